@@ -1,0 +1,23 @@
+"""Statistics of a collection of documents."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.operators import text
+from starsift.sources.lines import Paths, read_documents
+from starsift.sources.sinks import write_results
+
+
+def count_words(
+    spark: SparkSession, paths: Paths, output: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Count every word, and write ``word_counts`` sorted by word."""
+    counts = text.word_count(read_documents(spark, paths))
+    return write_results(counts, output, "word_counts", file_format=file_format, sort_by=["word"])
+
+
+def describe_letters(
+    spark: SparkSession, paths: Paths, output: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Describe each letter's count per document, and write ``letter_stats`` sorted by letter."""
+    stats = text.letter_stats(read_documents(spark, paths))
+    return write_results(stats, output, "letter_stats", file_format=file_format, sort_by=["letter"])
