@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.feed_audit import audit_review_feed
-from starsift.sources.lines import Paths, read_lines
+from starsift.sources.lines import Paths, read_lines, source_files
 from starsift.sources.quarantine import (
     QUARANTINE,
     QUARANTINE_SCHEMA,
@@ -21,6 +22,8 @@ from starsift.sources.transactions import TRANSACTION_SCHEMA, parse_transactions
 Parser = Callable[[DataFrame], DataFrame]
 Update = Callable[[DataFrame], object]
 
+MAX_NAMED_FILES = 10_000
+
 LOADED_FILES = Table("loaded_files", "source_file string")
 QUARANTINED = Table(QUARANTINE, QUARANTINE_SCHEMA)
 REVIEWS = Table("reviews", REVIEW_SCHEMA)
@@ -35,15 +38,13 @@ def take_in_files(
     What ``update`` writes, the quarantined lines and the names of the files make one commit. A
     file is known by its path, so giving it again changes nothing.
     """
-    lines = read_lines(store.spark, paths)
-    new_lines = lines.join(store.read(LOADED_FILES), "source_file", "left_anti")
-    with parsed_once(parse(new_lines), strict) as parsed:
-        if store.has_table(LOADED_FILES) and parsed.isEmpty():
-            return
-        with store.commit():
-            store.append(LOADED_FILES, parsed.select("source_file").distinct())
-            store.append(QUARANTINED, invalid_lines(parsed))
-            update(valid_rows(parsed))
+    lines = _new_lines(store, paths)
+    if lines is None:
+        return
+    with parsed_once(parse(lines), strict) as parsed, store.commit():
+        store.append(LOADED_FILES, parsed.select("source_file").distinct())
+        store.append(QUARANTINED, invalid_lines(parsed))
+        update(valid_rows(parsed))
 
 
 def load_reviews(spark: SparkSession, paths: Paths, output: str, strict: bool = False) -> DataFrame:
@@ -68,3 +69,16 @@ def audit_reviews(spark: SparkSession, paths: Paths, output: str) -> DataFrame:
     """Report, for each review file, how many of its lines the jobs would lose."""
     audit = audit_review_feed(read_lines(spark, paths))
     return write_results(audit, output, "feed_audit")
+
+
+def _new_lines(store: Store, paths: Paths) -> DataFrame | None:
+    """The lines of the files that the store has not seen; None if there is no such file."""
+    lines, loaded = read_lines(store.spark, paths), store.read(LOADED_FILES)
+    if not store.has_table(LOADED_FILES):
+        return lines
+    new_files = source_files(store.spark, paths).join(loaded, "source_file", "left_anti")
+    names = [row.source_file for row in new_files.take(MAX_NAMED_FILES + 1)]
+    if len(names) > MAX_NAMED_FILES:
+        return lines.join(loaded, "source_file", "left_anti")
+    # This filter reaches the scan, which then does not open the old files.
+    return lines.where(F.col("source_file").isin(names)) if names else None

@@ -22,7 +22,9 @@ from starsift.sources.store import Store, Table, differences
 
 RATINGS = Table("ratings", f"{RATING_SCHEMA}, status string", RATING_KEYS)
 NEIGHBORS = Table(
-    "neighbors", "asin string, neighbor_asin string, rank int, sim double", ("asin", "neighbor_asin")
+    "neighbors",
+    "asin string, neighbor_asin string, rank int, sim double",
+    ("asin", "neighbor_asin"),
 )
 ARCHIVE_NEIGHBORS = Table("archive_neighbors", NEIGHBORS.schema, NEIGHBORS.keys)
 

@@ -43,7 +43,7 @@ def exact_sample_stats(
     """Write ``sample_stats``: the amounts' mean and std over an exact share of the keys."""
     with quarantining(parse_for(designs, read_lines(spark, paths)), output, strict) as rows:
         stats = sampling.exact_sample_stats(rows, designs)
-    return write_results(_with_key_position(stats), output, "sample_stats")
+    return write_results(with_key_position(stats), output, "sample_stats")
 
 
 def hash_sample_stats(
@@ -56,16 +56,16 @@ def hash_sample_stats(
     parsed = parse_hash_samples(designs, read_lines(spark, paths))
     with quarantining(parsed, output, strict) as rows:
         stats = sampling.hash_sample_stats(rows, designs)
-        return write_results(_with_key_position(stats), output, "sample_stats")
+        return write_results(with_key_position(stats), output, "sample_stats")
 
 
 def compare_samplers(
     spark: SparkSession, paths: Paths, output: str, designs: Sequence[Design], strict: bool = False
 ) -> DataFrame:
-    """Write ``sampler_comparison``: both samplers' estimates for each file, and its true figures."""
+    """Write ``sampler_comparison``: each file's true figures and both samplers' estimates."""
     with quarantining(parse_for(designs, read_lines(spark, paths)), output, strict) as rows:
         comparison = sampling.compare_samplers(rows, designs, ["source_file"])
-        return write_results(_with_key_position(comparison), output, "sampler_comparison")
+        return write_results(with_key_position(comparison), output, "sampler_comparison")
 
 
 def extract_exact_sample(rows: DataFrame, design: Design, output: str) -> DataFrame:
@@ -79,6 +79,7 @@ def extract_hash_sample(rows: DataFrame, design: Design, output: str) -> DataFra
     return write_results(sampling.sample_by_key_hash(rows, design), output, "sampled_rows")
 
 
-def _with_key_position(stats: DataFrame) -> DataFrame:
+def with_key_position(stats: DataFrame) -> DataFrame:
+    """Replace the ``key`` of designs made by ``by_field`` with their ``key_position``."""
     position = F.expr(f"int(replace(key, '{_FIELD}'))")
     return stats.withColumn("key", position).withColumnRenamed("key", "key_position")

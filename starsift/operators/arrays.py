@@ -48,7 +48,7 @@ def to_matrix_rows(matrix: np.ndarray, rows: np.ndarray | None = None) -> pa.Rec
 
 
 def sum_matrices(parts: DataFrame) -> DataFrame:
-    """Add up the matrices that tasks emitted as ``row, cells``. Each row is summed as it streams."""
+    """Add up the matrices that tasks emitted as ``row, cells``. Rows are summed as they come."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}

@@ -10,6 +10,7 @@ from starsift.sources.scratch import materialize
 
 SHRINKAGE = 5.0
 TOLERANCE = 0.004
+MAX_SWEEPS = 500
 
 
 def rating_baselines(
@@ -34,10 +35,9 @@ def rating_baselines(
     start = (F.sum("centred") / shrunk_n).alias("bias")
     items = materialize(centred.groupBy("asin").agg(n, start, F.lit(0.0).alias("velocity")))
     by_item, by_reviewer = KeySplit.measure(items, "asin", ["reviewer_id"]), None
-    while True:
-        reviewers = materialize(
-            by_item.join(centred, items.select("asin", "bias")).groupBy("reviewer_id").agg(n, solved)
-        )
+    for _ in range(MAX_SWEEPS):
+        given_items = by_item.join(centred, items.select("asin", "bias"))
+        reviewers = materialize(given_items.groupBy("reviewer_id").agg(n, solved))
         by_reviewer = by_reviewer or KeySplit.measure(reviewers, "reviewer_id", ["asin"])
         gain = (F.sum(F.col("n") / (F.col("n") + shrinkage)) / shrunk_n).alias("gain")
         swept = materialize(
@@ -48,13 +48,14 @@ def rating_baselines(
         )
         factor, change = swept.selectExpr("max(gain)", "max(abs(bias - before))").first()
         # This bounds the error of the items before the sweep, and so of both sides after it.
-        if factor is None or not change / (1 - factor) > tolerance:
+        if factor is None or change / (1 - factor) <= tolerance:
             return _labelled(reviewers, "reviewer").unionByName(_labelled(swept, "item"))
 
         root = math.sqrt(1 - factor)
         step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
         move = f"{step}D * (bias - before) + {momentum}D * velocity"
         items = swept.selectExpr("asin", f"before + {move} AS bias", f"{move} AS velocity")
+    raise ArithmeticError(f"the biases were not within {tolerance} after {MAX_SWEEPS} sweeps")
 
 
 def _labelled(biases: DataFrame, kind: str) -> DataFrame:

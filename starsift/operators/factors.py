@@ -112,7 +112,7 @@ def factor_item_neighbors(
     hash_tables: int = HASH_TABLES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each item's k closest others by the cosine of their factors: ``asin, rank, neighbor_asin, sim``.
+    """Each item's k closest by the cosine of factors: ``asin, rank, neighbor_asin, sim``.
 
     Items are compared only within buckets of about ``bucket_items``, formed by the sides of random
     hyperplanes (Charikar, 2002), with ``hash_tables`` independent attempts. Similarities are exact,

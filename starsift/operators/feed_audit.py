@@ -11,7 +11,9 @@ _COUNTED_LINES = {
     "n_mistyped": f"startswith(reason, '{MISTYPED}')",
     "n_malformed": f"reason = '{MALFORMED}'",
     "n_without_text": "reason IS NULL AND review_text IS NULL",
-    "n_without_rating": "reason IS NULL AND (reviewer_id IS NULL OR asin IS NULL OR overall IS NULL)",
+    "n_without_rating": (
+        "reason IS NULL AND (reviewer_id IS NULL OR asin IS NULL OR overall IS NULL)"
+    ),
 }
 
 

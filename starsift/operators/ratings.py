@@ -5,12 +5,12 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import is_finite
-from starsift.operators.relational import distinct_keys, latest_per_key
-from starsift.operators.skew import SLICE, KeySplit, broadcast_if_few, with_key_stats
+from starsift.operators.relational import in_parts, latest_per_key
+from starsift.operators.skew import KeySplit, broadcast_if_few, with_key_stats
 from starsift.sources.scratch import materialize
 
 RATING_KEYS = ("reviewer_id", "asin")
@@ -100,12 +100,12 @@ class UtilityMatrix:
 
 
 def target_table(spark: SparkSession, targets: Targets) -> DataFrame:
-    """The distinct non-null ``asin`` of a table or list of requested items."""
+    """The non-null ``asin`` of a table or list of requested items. Repeats stay."""
     if isinstance(targets, str):
         raise TypeError("expected a DataFrame or a list of item ids, got one string")
     if not isinstance(targets, DataFrame):
         targets = spark.createDataFrame(pa.table({"asin": pa.array(list(targets), pa.string())}))
-    return distinct_keys(targets, "asin")
+    return targets.select("asin").where("asin IS NOT NULL")
 
 
 def select_targets(items: DataFrame, targets: Targets) -> DataFrame:
@@ -113,25 +113,24 @@ def select_targets(items: DataFrame, targets: Targets) -> DataFrame:
     return items.join(target_table(items.sparkSession, targets), "asin", "left_semi")
 
 
-def item_profiles(ratings: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def item_profiles(ratings: DataFrame, part_rows: int | None = None) -> DataFrame:
     """The matrix by rows: ``asin, n, mean`` and the ``ratings`` listed by reviewer.
 
-    Spark limits a row to 2 GB, some 40 million ratings. With ``split``, a hot item comes as
-    several rows numbered by ``part``, each describing its own share of the ratings.
+    Spark limits a row to 2 GB, some 40 million ratings. With ``part_rows``, a larger item comes
+    as several rows numbered by ``part``, each describing its own share of the ratings.
     """
     listed = F.expr("sort_array(collect_list(struct(reviewer_id, rating))) AS ratings")
-    return _profile_groups(ratings, "asin", split).agg(
-        F.count("*").alias("n"), F.avg("rating").alias("mean"), listed
-    )
+    groups = in_parts(ratings, "asin", "reviewer_id", part_rows)
+    return groups.agg(F.count("*").alias("n"), F.avg("rating").alias("mean"), listed)
 
 
-def user_profiles(ratings: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def user_profiles(ratings: DataFrame, part_rows: int | None = None) -> DataFrame:
     """The matrix by columns: ``reviewer_id, n`` and the ``ratings`` listed by item.
 
-    ``split`` does the same as for ``item_profiles``.
+    ``part_rows`` does the same as for ``item_profiles``.
     """
     listed = F.expr("sort_array(collect_list(struct(asin, rating))) AS ratings")
-    return _profile_groups(ratings, "reviewer_id", split).agg(F.count("*").alias("n"), listed)
+    return in_parts(ratings, "reviewer_id", "asin", part_rows).agg(F.count("*").alias("n"), listed)
 
 
 def with_newest_rating(ratings: DataFrame) -> DataFrame:
@@ -156,8 +155,8 @@ def rating_core(matrix: UtilityMatrix) -> DataFrame:
     have just fallen short, and subtracts their ratings from the other side's counts, so the
     ratings are scanned but never rewritten.
     """
-    ratings = matrix.ratings.select(*RATING_KEYS, "rating")
-    needed = {"asin": matrix.rules.min_item_reviewers, "reviewer_id": matrix.rules.min_reviewer_items}
+    ratings, rules = matrix.ratings.select(*RATING_KEYS, "rating"), matrix.rules
+    needed = {"asin": rules.min_item_reviewers, "reviewer_id": rules.min_reviewer_items}
     support = {
         "asin": matrix.items.select("asin", "n"),
         "reviewer_id": ratings.groupBy("reviewer_id").agg(F.count("*").alias("n")),
@@ -165,9 +164,10 @@ def rating_core(matrix: UtilityMatrix) -> DataFrame:
     key, other = "asin", "reviewer_id"
     while n_short := (short := support[key].where(F.col("n") < needed[key])).count():
         lost = ratings.join(broadcast_if_few(short, n_short), key, "left_semi")
-        counts = support[other].unionByName(lost.select(other, F.lit(-1).alias("n")))
+        changes = support[other].unionByName(lost.select(other, F.lit(-1).alias("n")))
+        counts = changes.groupBy(other).agg(F.sum("n").alias("n"))
         # Keys peeled off earlier come out negative here, and those at 0 affect nobody else.
-        support[other] = materialize(counts.groupBy(other).agg(F.sum("n").alias("n")).where("n > 0"))
+        support[other] = materialize(counts.where("n > 0"))
         support[key] = support[key].where(F.col("n") >= needed[key])
         key, other = other, key
 
@@ -175,9 +175,3 @@ def rating_core(matrix: UtilityMatrix) -> DataFrame:
         split = KeySplit.measure(support[key], key, [other])
         ratings = split.join(ratings, support[key].select(key), "left_semi")
     return ratings.select(*RATING_KEYS, "rating")
-
-
-def _profile_groups(ratings: DataFrame, key: str, split: KeySplit | None) -> GroupedData:
-    if split is None:
-        return ratings.groupBy(key)
-    return split.salt(ratings).groupBy(key, F.col(SLICE).alias("part"))

@@ -22,13 +22,13 @@ from starsift.operators.ratings import (
     target_table,
     with_newest_rating,
 )
-from starsift.operators.relational import top_per_group
+from starsift.operators.relational import in_parts
 from starsift.operators.similarity import item_neighbors
-from starsift.operators.skew import SLICE, KeySplit
+from starsift.operators.skew import KeySplit
 from starsift.sources.scratch import materialize
 
-TOP_ITEMS = 10
 NEIGHBORHOOD_SIZES = (10, 25, 50, 100)
+PART_ROWS = 100_000
 
 _UNSPLIT = KeySplit("asin")
 
@@ -96,7 +96,7 @@ def predict_ratings(matrix: UtilityMatrix, targets: Targets | None = None) -> Da
 def complete_targets(matrix: UtilityMatrix, targets: Targets) -> DataFrame:
     """The targets' rows of the matrix, with known and predicted ratings side by side."""
     neighbors = materialize(item_neighbors(matrix, targets))
-    items = target_table(neighbors.sparkSession, targets)
+    items = target_table(neighbors.sparkSession, targets).distinct()
     return completed_rows(matrix.ratings, neighbors, items, matrix.rules, matrix.by_item)
 
 
@@ -104,28 +104,21 @@ def explain_predictions(matrix: UtilityMatrix, targets: Targets) -> DataFrame:
     """The ratings behind each prediction, each with its ``sim`` and its ``weight`` in the mean."""
     neighbors = materialize(item_neighbors(matrix, targets))
     known = matrix.by_item.join(matrix.ratings, neighbors.where("rank = 1"), "left_semi")
-    evidence = drop_already_rated(neighbor_ratings(matrix.ratings, neighbors, matrix.by_item), known)
+    evidence = neighbor_ratings(matrix.ratings, neighbors, matrix.by_item)
     prediction = Window.partitionBy("asin", "reviewer_id")
     return (
-        evidence.withColumn("weight", F.col("sim") / F.sum("sim").over(prediction))
+        drop_already_rated(evidence, known)
+        .withColumn("weight", F.col("sim") / F.sum("sim").over(prediction))
         .withColumn("n_rated", F.count("*").over(prediction))
         .where(F.col("n_rated") >= matrix.rules.min_rated_neighbors)
         .drop("n_rated")
     )
 
 
-def top_items(predictions: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
-    """Each reviewer's k best predictions, by ``rank`` from 1; ties go to the smaller asin."""
-    best = top_per_group(predictions, ["reviewer_id"], [F.desc("prediction"), "asin"], k)
-    return best.select("reviewer_id", "rank", "asin", "prediction")
-
-
-def predictions_by_item(predictions: DataFrame) -> DataFrame:
-    """Nest ``predictions`` under their item, by reviewer. A hot item comes in several ``part``s."""
-    predictions = materialize(predictions)
-    split = KeySplit.measure(predictions.groupBy("asin").count(), "asin", ["reviewer_id"], "count")
+def predictions_by_item(predictions: DataFrame, part_rows: int | None = PART_ROWS) -> DataFrame:
+    """Nest ``predictions`` under their item, by reviewer. A hot item has several ``part`` rows."""
     listed = F.expr("sort_array(collect_list(struct(reviewer_id, prediction))) AS predictions")
-    return split.salt(predictions).groupBy("asin", F.col(SLICE).alias("part")).agg(listed)
+    return in_parts(predictions, "asin", "reviewer_id", part_rows).agg(listed)
 
 
 def target_coverage(latest: DataFrame, targets: Targets, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -140,7 +133,7 @@ def target_coverage(latest: DataFrame, targets: Targets, rules: Rules = DEFAULT_
         matrix.items.selectExpr("asin", "n AS n_kept"),
         item_neighbors(matrix, targets).groupBy("asin").agg(F.max("rank").alias("n_neighbors")),
     )
-    coverage = target_table(latest.sparkSession, targets)
+    coverage = target_table(latest.sparkSession, targets).distinct()
     for tally in tallies:
         coverage = coverage.join(tally, "asin", "left")
     return coverage.fillna(0).selectExpr(

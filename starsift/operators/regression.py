@@ -95,12 +95,13 @@ def slope_t_test(fits: DataFrame) -> DataFrame:
     return fits.select("*", t_statistic()).withColumn("p", p).drop("r_squared", "tolerance")
 
 
-def bonferroni(tests: DataFrame, n_tests: int | Column | None = None, cap: bool = True) -> DataFrame:
+def bonferroni(tests: DataFrame, n_tests: int | None = None, cap: bool = True) -> DataFrame:
     """Add ``p_corrected``: ``p`` times the number of tests, by default those with a p."""
     if n_tests is None:
         tests = materialize(tests)
-        n_tests = tests.agg(F.count("p")).scalar()
-    corrected = F.col("p") * n_tests
+        corrected = F.col("p") * tests.agg(F.count("p")).scalar()
+    else:
+        corrected = F.col("p") * n_tests
     if cap:
         corrected = F.when(F.col("p").isNotNull(), F.least(corrected, F.lit(1.0)))
     return tests.withColumn("p_corrected", corrected)

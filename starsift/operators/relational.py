@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from starsift.functions.columns import ColumnOrName
+from starsift.functions.hashing import key_hash
+from starsift.operators.skew import with_key_stats
 from starsift.sources.scratch import materialize
 
 
@@ -45,6 +47,18 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
+def in_parts(rows: DataFrame, key: str, member: str, part_rows: int | None) -> GroupedData:
+    """Group by key, and by a ``part`` number that keeps groups to about ``part_rows`` members.
+
+    For aggregates that gather a group into one row. Without ``part_rows``, keys stay whole.
+    """
+    if part_rows is None:
+        return rows.groupBy(key)
+    n_parts = F.ceil(F.count("*") / part_rows).alias("_n_parts")
+    sized = with_key_stats(materialize(rows), key, n_parts, spread_by=[member])
+    return sized.groupBy(key, (key_hash(member) % F.col("_n_parts")).cast("int").alias("part"))
+
+
 def keyed_sum(rows: DataFrame, key: str, values: str) -> DataFrame:
     """Per key, ``n_rows`` and the ``totals`` of a number, or of an array position by position.
 
@@ -58,23 +72,22 @@ def keyed_sum(rows: DataFrame, key: str, values: str) -> DataFrame:
         sums = keyed_sum(present.withColumn(values, F.array(values)), key, values)
         return sums.withColumn("totals", F.get("totals", 0))
 
-    value = F.expr("coalesce(_value, 0)")
-    if isinstance(value_type.elementType, IntegralType):
-        value, total = value.cast("decimal(28, 0)"), F.col("_total").cast("bigint")
-    else:
-        total = F.col("_total")
+    exact = isinstance(value_type.elementType, IntegralType)
+    term_type, total_type = ("decimal(28, 0)", "bigint") if exact else ("double", "double")
     # A leading null gives every row a position 0, which therefore counts the key's rows.
-    cells = present.select(key, F.posexplode(F.array_prepend(values, None)).alias("_at", "_value"))
-    sums = cells.groupBy(key, "_at").agg(F.count("*").alias("_n"), F.sum(value).alias("_total"))
-    positions = F.sort_array(F.collect_list(F.struct("_at", "_n", "_total")))
-    total_type = sums.select(total).schema[0].dataType
-    complete = F.expr("filter(_sums, sum -> sum._at > 0 AND sum._n = _sums[0]._n)._total")
+    complete = "filter(_sums, sum -> sum._at > 0 AND sum._n = _sums[0]._n)._total"
     return (
-        sums.groupBy(key)
-        .agg(positions.alias("_sums"))
+        present.select(key, F.posexplode(F.array_prepend(values, None)).alias("_at", "_value"))
+        .groupBy(key, "_at")
+        .agg(
+            F.expr("count(*) AS _n"),
+            F.expr(f"sum(CAST(coalesce(_value, 0) AS {term_type})) AS _total"),
+        )
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(_at, _n, _total))) AS _sums"))
         .select(
             key,
             F.expr("_sums[0]._n AS n_rows"),
-            complete.cast(ArrayType(total_type)).alias("totals"),
+            F.expr(f"CAST({complete} AS array<{total_type}>) AS totals"),
         )
     )

@@ -19,8 +19,9 @@ from starsift.operators.relational import distinct_keys
 from starsift.sources.scratch import materialize
 
 DEFAULT_FRACTION = 0.01
-# The exact sampler ranks keys within 2**16 ranges of the hash.
-_RANGE_BITS = 16
+# The exact sampler ranks keys in ranges of the hash that hold about this many, 2**18 at most.
+RANGE_KEYS = 1024
+_MAX_RANGE_BITS = 18
 _DESIGN_COLUMNS = ("key", "fraction")
 
 
@@ -173,7 +174,8 @@ def _draw(keys: DataFrame, by: list[str], fractions: Column, bounded: bool) -> D
     ranges that contribute are sorted, each on its own, so no task ever holds the whole sample.
     ``bounded`` says that the number of groups, and so the histogram, does not grow with the data.
     """
-    ranged = keys.withColumn("_range", F.shiftright("_hash", KEY_HASH_BITS - _RANGE_BITS))
+    range_bits = min((keys.count() // RANGE_KEYS).bit_length(), _MAX_RANGE_BITS)
+    ranged = keys.withColumn("_range", F.shiftright("_hash", KEY_HASH_BITS - range_bits))
     group = Window.partitionBy(*by)
     quotas = (
         ranged.groupBy(*by, "_range")

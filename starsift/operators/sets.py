@@ -20,7 +20,7 @@ def sided_elements(sets: DataFrame, left: str = LEFT_LABEL) -> DataFrame:
 
 
 def element_tallies(sets: DataFrame, left: str = LEFT_LABEL) -> DataFrame:
-    """Per ``element``, its ``n`` deliveries and whether ``only_left`` made them. Runs on streams."""
+    """Per ``element``, its ``n`` deliveries and whether ``only_left`` made them."""
     return (
         sided_elements(sets, left)
         .groupBy("element")

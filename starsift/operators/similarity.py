@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.hashing import every_slot, hash_slot
 from starsift.functions.numeric import round2
 from starsift.operators.graph import connected_components
-from starsift.operators.ratings import Targets, UtilityMatrix, target_table
+from starsift.operators.ratings import Targets, UtilityMatrix, select_targets, target_table
 from starsift.operators.relational import top_per_group
 from starsift.sources.scratch import materialize
 
@@ -29,6 +29,8 @@ APPROX_QUALITY = 0.9
 _FIRST_LOOK = 20
 _WIDENING = 8
 _WIDEST_LOOK = 0.25
+# A look is skipped unless the items it could settle cause this share of the remaining work.
+_WORTH_A_LOOK = 0.5
 
 
 def co_rated_pairs(
@@ -53,8 +55,9 @@ def co_rated_pairs(
     items = _flag(_flag(items, "is_target", targets), "is_partner", partners)
     n_tiles = F.expr(f"ceil(n_rated / {tile_ratings:d})")
 
-    def side(role: str, own_tile: str, every_tile: str) -> DataFrame:
-        return matrix.by_item.join(ratings, items.where(role)).select(
+    def side(chosen: Targets | None, own_tile: str, every_tile: str) -> DataFrame:
+        rated = ratings if chosen is None else select_targets(ratings, chosen)
+        return matrix.by_item.join(rated, items).select(
             "reviewer_id",
             hash_slot(n_tiles, "asin").alias(own_tile),
             every_slot(n_tiles).alias(every_tile),
@@ -65,8 +68,8 @@ def co_rated_pairs(
             _centred("busiest_rating").alias("busiest"),
         )
 
-    left = side("is_target", "tile_row", "tile_column").alias("a")
-    right = side("is_partner", "tile_column", "tile_row").alias("b")
+    left = side(targets, "tile_row", "tile_column").alias("a")
+    right = side(partners, "tile_column", "tile_row").alias("b")
     terms = (
         left.join(right, ["reviewer_id", "tile_row", "tile_column"])
         .selectExpr(
@@ -120,7 +123,7 @@ def top_neighbors(similarities: DataFrame, k: int) -> DataFrame:
 def item_neighbors(
     matrix: UtilityMatrix, targets: Targets | None = None, partners: Targets | None = None
 ) -> DataFrame:
-    """The neighbour lists ``asin, neighbor_asin, rank, sim, n_common`` of the targets, or of all."""
+    """The targets' neighbours, or all items': ``asin, neighbor_asin, rank, sim, n_common``."""
     similarities = item_similarity(co_rated_pairs(matrix, targets, partners))
     return top_neighbors(positive_similarities(similarities), matrix.rules.max_neighbors)
 
@@ -138,19 +141,22 @@ def approx_item_neighbors(matrix: UtilityMatrix, quality: float = APPROX_QUALITY
     if share > _WIDEST_LOOK:
         return item_neighbors(matrix)
 
-    pending = materialize(matrix.ratings.groupBy("asin").agg(F.sum("n_rated").alias("n_terms")))
-    settled = []
+    # An item's busiest reviewer is left out of its cost, since they alone give it no partner.
+    n_terms = F.expr("sum(n_rated) - max(n_rated) AS n_terms")
+    pending, settled = materialize(matrix.ratings.groupBy("asin").agg(n_terms)), []
     while share <= _WIDEST_LOOK:
-        costly = pending.where(F.col("n_terms") * share >= _FIRST_LOOK * k)
-        if not costly.isEmpty():
+        is_costly = F.col("n_terms") * share >= _FIRST_LOOK * k
+        at_stake = F.try_divide(F.sum(F.when(is_costly, F.col("n_terms"))), F.sum("n_terms"))
+        if pending.select(at_stake >= _WORTH_A_LOOK).first()[0]:
             part = matrix.items.where(hash_slot(2**30, "asin") < share * 2**30)
-            found = materialize(item_neighbors(matrix, costly, part))
+            found = materialize(item_neighbors(matrix, pending.where(is_costly), part))
             totals = found.groupBy("asin").agg(F.sum("sim").alias("total"))
             proven = totals.where(F.col("total") >= quality * k)
             settled.append(found.join(proven, "asin", "left_semi"))
             pending = materialize(pending.join(proven, "asin", "left_anti"))
         share *= _WIDENING
-    return reduce(DataFrame.unionByName, settled, item_neighbors(matrix, pending))
+    rest = item_neighbors(matrix, pending if settled else None)
+    return reduce(DataFrame.unionByName, settled, rest)
 
 
 def item_families(
@@ -185,10 +191,12 @@ def _set_aside_busiest(matrix: UtilityMatrix, prolific: int) -> tuple[DataFrame,
 
 
 def _flag(items: DataFrame, flag: str, chosen: Targets | None) -> DataFrame:
+    """Mark the chosen items. Unlike an outer join, this leaves the planner sure of their size."""
     if chosen is None:
         return items.withColumn(flag, F.lit(True))
-    marks = target_table(items.sparkSession, chosen).withColumn(flag, F.lit(True))
-    return materialize(items.join(marks, "asin", "left").fillna(False, [flag]))
+    others = items.join(target_table(items.sparkSession, chosen), "asin", "left_anti")
+    marked = select_targets(items, chosen).withColumn(flag, F.lit(True))
+    return marked.unionByName(others.withColumn(flag, F.lit(False)))
 
 
 def _centred(rating: str) -> Column:

@@ -48,7 +48,7 @@ class KeySplit:
         """Assign each row to one slice of its key."""
         if self.hot is None:
             return rows.withColumn(SLICE, F.lit(0))
-        return self._with_slice(rows, hash_slot(_n_slices(), *self.spread_by))
+        return self._with_slice(rows, hash_slot(_n_slices(), self.key, *self.spread_by))
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """Repeat each row for every slice of its key."""

@@ -54,7 +54,7 @@ def text_item_neighbors(
             F.expr("collect_list(IF(place IS NULL, NULL, struct(place, total))) AS totals"),
         )
     )
-    n_targets = target_table(spark, targets).agg(F.count("*")).scalar()
+    n_targets = target_table(spark, targets).agg(F.count_distinct("asin")).scalar()
     n_items, n_reviews, n_targets = (
         profiles.selectExpr("count(*)", "sum(n_reviews)").select("*", n_targets).first()
     )

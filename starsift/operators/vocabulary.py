@@ -34,18 +34,18 @@ def token_frequencies(usable: DataFrame) -> DataFrame:
     Tokens are sorted inside the row, where each run's length is a count. That takes no shuffle and
     no review id. Other columns stay.
     """
-    run_ends = "filter(sequence(1, size(_sorted)), i -> NOT get(_sorted, i - 1) <=> get(_sorted, i))"
+    # A run's start is sought in the shortest stretch that surely holds it, which keeps the work
+    # linear in the length of the text.
+    stretches = " ".join(f"WHEN get(_sorted, _at - {n}) != token THEN {n}" for n in (16, 256, 4096))
+    stretch = f"CASE {stretches} ELSE _at + 1 END"
+    run = f"{stretch} + 1 - array_position(slice(_sorted, _at + 2 - {stretch}, {stretch}), token)"
     return (
         usable.selectExpr("* EXCEPT (tokens)", "sort_array(tokens) AS _sorted")
-        .selectExpr("*", f"{run_ends} AS _ends")
         # The outer form keeps Catalyst from adding a filter that would tokenise a second time.
-        .selectExpr("*", "posexplode_outer(_ends) AS (_run, _end)")
-        .selectExpr("*", "bigint(_end - coalesce(get(_ends, _run - 1), 0)) AS n")
-        .selectExpr(
-            "* EXCEPT (_sorted, _ends, _run, _end)",
-            "get(_sorted, _end - 1) AS token",
-            "n / size(_sorted) AS frequency",
-        )
+        .selectExpr("*", "posexplode_outer(_sorted) AS (_at, token)")
+        .where("NOT get(_sorted, _at + 1) <=> token")
+        .selectExpr("*", f"IF(get(_sorted, _at - 1) = token, {run}, 1) AS n")
+        .selectExpr("* EXCEPT (_sorted, _at)", "n / size(_sorted) AS frequency")
     )
 
 
@@ -103,9 +103,8 @@ def term_observations(usable: DataFrame, size: int = VOCABULARY_SIZE) -> DataFra
     """
     vocabulary = materialize(vocabulary_of(usable, size))
     stratum = ["token", "verified", "overall"]
-    present = materialize(
-        only_vocabulary(token_frequencies(usable), vocabulary).groupBy(*stratum, "frequency").count()
-    )
+    cells = only_vocabulary(token_frequencies(usable), vocabulary)
+    present = materialize(cells.groupBy(*stratum, "frequency").count())
     all_reviews = usable.groupBy("verified", "overall").count().select("*", every_token(vocabulary))
     absent = (
         all_reviews.unionByName(present.selectExpr(*stratum, "-count AS count"))

@@ -22,7 +22,12 @@ from starsift.operators.regression import (
 )
 from starsift.operators.relational import top_per_group
 from starsift.operators.sampling import Design, sample_by_key_hash
-from starsift.operators.vocabulary import VOCABULARY_SIZE, only_vocabulary, vocabulary_of
+from starsift.operators.vocabulary import (
+    VOCABULARY_SIZE,
+    only_vocabulary,
+    top_vocabulary,
+    vocabulary_of,
+)
 from starsift.operators.word_summary import WordSummary
 from starsift.sources.scratch import materialize
 
@@ -103,9 +108,12 @@ def word_associations_by_item(
 
 def word_effects_by_year(usable: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Every word's ``mean_frequency`` and ``beta`` in each UTC year, over one shared vocabulary."""
-    vocabulary = vocabulary_of(usable, vocabulary_size)
-    dated = usable.withColumn("year", utc_year("unix_review_time")).where("year IS NOT NULL")
-    words = WordSummary.of(dated, ["year"], vocabulary).padded(vocabulary).correlations()
+    # Years are few, so summarising every token costs less than tokenising a second time.
+    summary = WordSummary.of(usable.withColumn("year", utc_year("unix_review_time")), ["year"])
+    sums = materialize(summary.tokens)
+    vocabulary = top_vocabulary(sums.groupBy("token").agg(F.sum("n").alias("n")), vocabulary_size)
+    yearly = WordSummary(only_vocabulary(sums, vocabulary), materialize(summary.ratings), ("year",))
+    words = yearly.padded(vocabulary).correlations()
     return words.selectExpr("word", "year", "n", "mean_frequency", "r_xy AS beta")
 
 

@@ -92,8 +92,8 @@ def fit_word_model(
     """
     if vocabulary_size > MAX_MODEL_WORDS or penalty <= 0:
         raise ValueError(f"expected at most {MAX_MODEL_WORDS} words and a positive penalty")
-    vocabulary = vocabulary_of(usable, vocabulary_size).selectExpr("sort_array(collect_list(token))")
-    ratings = usable.agg(*moments("overall")).withColumn("words", vocabulary.scalar()).first()
+    words = vocabulary_of(usable, vocabulary_size).selectExpr("sort_array(collect_list(token))")
+    ratings = usable.agg(*moments("overall")).withColumn("words", words.scalar()).first()
     if not ratings.n_rows:
         return None
 
@@ -126,8 +126,8 @@ def joint_word_effects(
     """Each ``word`` with its ``beta`` when all other words and ``verified`` are held constant."""
     model = fit_word_model(usable, vocabulary_size, penalty)
     words, betas = (model.words, model.betas) if model else ([], [])
-    effects = pa.table({"word": pa.array(words, pa.string()), "beta": pa.array(betas, pa.float64())})
-    return usable.sparkSession.createDataFrame(effects)
+    effects = {"word": pa.array(words, pa.string()), "beta": pa.array(betas, pa.float64())}
+    return usable.sparkSession.createDataFrame(pa.table(effects))
 
 
 def _mean_products(
@@ -150,7 +150,8 @@ def _mean_products(
             upper[n_words:, n_words:] += np.triu(dense @ dense.T)
         yield to_matrix_rows(upper)
 
-    parts = usable.select("tokens", "verified", "overall").mapInArrow(accumulate, MATRIX_ROWS_SCHEMA)
+    reviews = usable.select("tokens", "verified", "overall")
+    parts = reviews.mapInArrow(accumulate, MATRIX_ROWS_SCHEMA)
     upper = to_matrix(sum_matrices(parts).toArrow().sort_by("row")["cells"])
     return (upper + np.triu(upper, 1).T) / n_reviews
 

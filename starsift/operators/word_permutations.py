@@ -21,10 +21,11 @@ from starsift.operators.vocabulary import VOCABULARY_SIZE
 from starsift.operators.word_summary import WordSummary
 from starsift.sources.tables import empty_table
 
-SHUFFLES = 400
+SHUFFLES = 255
 BLOCK_REVIEWS = 10_000
 
-_TIE = 1e-9
+# Shuffled betas are summed in single precision, and count as equal to within its noise.
+_TIE = 1e-6
 
 
 def word_permutation_test(
@@ -59,13 +60,15 @@ def word_permutation_test(
     def shuffled_betas(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
         """One block's share of every word's beta (rows) in every shuffle (columns)."""
         block = block.sort_by("lot")
-        ratings = np.tile(block["overall"].to_numpy() - mean_rating, (shuffles, 1))
+        centred = (block["overall"].to_numpy() - mean_rating).astype(np.float32)
+        ratings = np.tile(centred, (shuffles, 1))
         random = np.random.default_rng([abs(seed), key[0].as_py()])
         shuffled = np.ascontiguousarray(random.permuted(ratings, axis=1, out=ratings).T)
         cells = frequency_cells(block["tokens"].combine_chunks(), words)
+        rows, frequencies = cells.rows, cells.values.astype(np.float32)
         by_word = np.argsort(cells.columns, kind="stable")
         word_starts = np.searchsorted(cells.columns[by_word], np.arange(1, len(words)))
-        sums = [cells.values[at] @ shuffled[cells.rows[at]] for at in np.split(by_word, word_starts)]
+        sums = [frequencies[at] @ shuffled[rows[at]] for at in np.split(by_word, word_starts)]
         return pa.Table.from_batches([to_matrix_rows(np.stack(sums) / scales[:, None])])
 
     parts = (

@@ -8,7 +8,7 @@ from starsift.operators import matrices, relational, sets, sketches, text
 from starsift.plans.inputs import passages
 from starsift.sources.scratch import output_folder
 from starsift.sources.sinks import write_results
-from starsift.sources.tables import read_table, table_path
+from starsift.sources.tables import read_table, spread, table_path
 
 
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def approx_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the intersection and the difference for every pair of sets."""
-    return sets.set_overlaps(read_table(spark, data_dir, "labelled_sets"))
+    return sets.set_overlaps(spread(read_table(spark, data_dir, "labelled_sets")))
 
 
 def to_sparse_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -30,7 +30,9 @@ SET_DIFFERENCE = f"""
 SELECT element FROM members WHERE label = 'R' EXCEPT SELECT element FROM members WHERE label != 'R'
 """
 
-DELIVERED_ONCE = f"{_MEMBERS} SELECT element FROM members GROUP BY element HAVING list(label) = ['R']"
+DELIVERED_ONCE = f"""
+{_MEMBERS} SELECT element FROM members GROUP BY element HAVING list(label) = ['R']
+"""
 
 SET_OVERLAPS = f"""
 {_MEMBERS}, whole AS (SELECT label, list(DISTINCT element) AS elements FROM members GROUP BY label)

@@ -40,7 +40,8 @@ SELECT source_file,
        count(*) FILTER (object IS NULL) AS n_malformed,
        count(*) FILTER (valid AND (object ->> 'reviewText') IS NULL) AS n_without_text,
        count(*) FILTER (
-           valid AND (object ->> 'reviewerID') || (object ->> 'asin') || (object ->> 'overall') IS NULL
+           valid
+           AND (object ->> 'reviewerID') || (object ->> 'asin') || (object ->> 'overall') IS NULL
        ) AS n_without_rating,
        count(*) - count(DISTINCT line) AS n_repeats
 FROM ({_CHECKED_REVIEW_LINES}) GROUP BY source_file

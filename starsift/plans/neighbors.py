@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import ratings as jobs
-from starsift.operators import recommend, similarity, text_neighbors
-from starsift.operators.ratings import UtilityMatrix, latest_ratings
+from starsift.operators import recommend, similarity, text_neighbors, top_items
+from starsift.operators.ratings import latest_ratings
 from starsift.plans.inputs import targets, tokenized_reviews, utility_matrix
 from starsift.sources.reviews import read_reviews
 from starsift.sources.scratch import materialize, output_folder
@@ -72,7 +72,9 @@ def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept rating of a target's neighbour, with that neighbour's similarity."""
-    return _evidence(utility_matrix(spark, data_dir), targets(spark, data_dir))
+    matrix = utility_matrix(spark, data_dir)
+    neighbors = materialize(similarity.item_neighbors(matrix, targets(spark, data_dir)))
+    return recommend.neighbor_ratings(matrix.ratings, neighbors, matrix.by_item)
 
 
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +84,13 @@ def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def still_open_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's predictions for the targets, less those whose reviewer has since rated them."""
-    predictions = recommend.predict_ratings(utility_matrix(spark, data_dir), targets(spark, data_dir))
     feed = read_reviews(spark, table_path(data_dir, "review_lines"))
-    return recommend.drop_already_rated(predictions, latest_ratings(feed))
+    return recommend.drop_already_rated(_archive_predictions(spark, data_dir), latest_ratings(feed))
 
 
 def predictions_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's predictions for the targets, nested under their item."""
-    predictions = recommend.predict_ratings(utility_matrix(spark, data_dir), targets(spark, data_dir))
-    return recommend.predictions_by_item(predictions)
+    return recommend.predictions_by_item(_archive_predictions(spark, data_dir))
 
 
 def completed_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each reviewer's ten unrated items with the highest predicted rating."""
-    best = recommend.top_items(recommend.predict_ratings(utility_matrix(spark, data_dir)))
+    best = top_items.recommend_top_items(utility_matrix(spark, data_dir))
     return write_results(best, output_folder(spark, output), "recommendations")
 
 
@@ -120,6 +120,5 @@ def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.target_coverage(latest, targets(spark, data_dir))
 
 
-def _evidence(matrix: UtilityMatrix, wanted: DataFrame) -> DataFrame:
-    neighbors = materialize(similarity.item_neighbors(matrix, wanted))
-    return recommend.neighbor_ratings(matrix.ratings, neighbors, matrix.by_item)
+def _archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.predict_ratings(utility_matrix(spark, data_dir), targets(spark, data_dir))

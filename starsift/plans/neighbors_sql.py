@@ -1,6 +1,6 @@
 """The results of ``starsift.plans.neighbors`` in DuckDB SQL."""
 
-from starsift.plans.common_sql import round2
+from starsift.plans.common_sql import key_hash, round2
 from starsift.plans.feeds_sql import POOLED_REVIEWS, VALID_REVIEWS
 from starsift.plans.ratings_sql import LATEST_RATINGS, kept_ratings, latest_ratings
 from starsift.plans.words_sql import word_matrix
@@ -58,12 +58,13 @@ STILL_OPEN_PREDICTIONS = f"""
 FROM predictions ANTI JOIN ({latest_ratings(f"({VALID_REVIEWS})")}) USING (asin, reviewer_id)
 """
 
-# Holds while no item has predictions enough to be cut into parts.
 NESTED_PREDICTIONS = f"""
 {recommender()}
-SELECT asin, 0 AS part,
+SELECT asin, ({key_hash("reviewer_id")} % n_parts)::INT AS part,
        list(struct_pack(reviewer_id, prediction) ORDER BY reviewer_id) AS predictions
-FROM predictions GROUP BY asin
+FROM (
+    SELECT *, ceil(count(*) OVER (PARTITION BY asin) / 100000)::BIGINT AS n_parts FROM predictions
+) GROUP BY ALL
 """
 
 NEIGHBOR_CHANGES = f"""
@@ -153,7 +154,9 @@ cosines AS (
     WHERE a.asin != b.asin GROUP BY ALL HAVING least(sum(a.x * a.x), sum(b.x * b.x)) > 1e-24
 )
 SELECT asin,
-       row_number() OVER (PARTITION BY asin ORDER BY round(sim, 9) DESC, neighbor_asin)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY asin ORDER BY round(sim, 9) DESC, neighbor_asin
+       )::INT AS rank,
        neighbor_asin, sim
 FROM cosines WHERE round(sim, 9) > 0 QUALIFY rank <= 50
 """

@@ -111,8 +111,8 @@ def approx_distinct_users(
         sketches.distinct_sketches(dated, "user_id", ["month"]),
         output_folder(spark, output),
         "user_sketches",
-    )
-    monthly = sketches.estimate_distinct(stored.withColumn("period", month_label("month")), ["period"])
+    ).withColumn("period", month_label("month"))
+    monthly = sketches.estimate_distinct(stored, ["period"])
     overall = sketches.estimate_distinct(stored).selectExpr("'all' AS period", "*")
     return _of_users(monthly.unionByName(overall))
 

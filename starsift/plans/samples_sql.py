@@ -78,7 +78,9 @@ LEFT JOIN ({LEDGER}) ON {key_hash("user_id")} % 50 = bucket GROUP BY bucket
 
 MEAN_INTERVAL = f"""
 WITH panel AS ({LEDGER} AND {_IN_PANEL}),
-deviations AS (SELECT sum(amount - (SELECT avg(amount) FROM panel)) AS d FROM panel GROUP BY user_id)
+deviations AS (
+    SELECT sum(amount - (SELECT avg(amount) FROM panel)) AS d FROM panel GROUP BY user_id
+)
 SELECT n_users, n_rows, mean,
        CASE WHEN n_users >= 2
             THEN sqrt(0.98 * n_users / (n_users - 1) * squares) / n_rows END AS std_error,

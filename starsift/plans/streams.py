@@ -28,7 +28,8 @@ def stream_key_sample(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_sample_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a running mean and std of amounts for 2% and for 0.5% of the users."""
     lines, output = table_path(data_dir, "withdrawal_lines"), output_folder(spark, output)
-    return transactions.stream_sample_stats(spark, lines, output, USER_SAMPLES).finish().drop("key")
+    stats = transactions.stream_sample_stats(spark, lines, output, USER_SAMPLES).finish()
+    return stats.drop("key_position")
 
 
 def stream_fixed_size_sample(

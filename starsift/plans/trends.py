@@ -72,4 +72,5 @@ def _rating_trends(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
 
 def _review_lengths(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     usable = tokenized_reviews(spark, data_dir).where(F.col(key).isNotNull())
-    return usable.select(key, "overall", "verified", evaluated_once(F.size("tokens").alias("length")))
+    length = evaluated_once(F.size("tokens").alias("length"))
+    return usable.select(key, "overall", "verified", length)

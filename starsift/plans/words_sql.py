@@ -31,7 +31,9 @@ def vocabulary(source: str = "reviews") -> str:
 def word_matrix(source: str = "reviews", words_from: str | None = None) -> str:
     """A WITH clause for ``counted``, ``words``, ``cells`` and ``dense``; ``x`` is the frequency."""
     return f"""
-    WITH counted AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM ({counted_reviews(source)})),
+    WITH counted AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id FROM ({counted_reviews(source)})
+    ),
     words AS ({vocabulary(words_from or source)}),
     cells AS (
         SELECT id, word, count(*) AS n, count(*) / any_value(size) AS x

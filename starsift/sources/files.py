@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,11 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob pattern, if any does."""
-    system, resolved = resolve(spark, pattern)
-    matches = system.globStatus(resolved)
-    return matches[-1].getPath().toString() if matches else None
+def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in a folder that match a glob pattern, relative to it and last name first."""
+    system, resolved = resolve(spark, child(folder, pattern))
+    depth = len(pattern.split("/"))
+    for status in reversed(system.globStatus(resolved) or []):
+        yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

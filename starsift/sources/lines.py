@@ -12,7 +12,7 @@ from starsift.sources.tables import LINES_SCHEMA, spread, stream_parquet
 
 Paths = str | Sequence[str]
 
-_FROM_TEXT = ("_metadata.file_path AS source_file", "value AS line")
+_SOURCE_FILE = "_metadata.file_path AS source_file"
 # A gzip file cannot be split. Above this size, its lines are shuffled before they are parsed.
 LARGE_GZIP_BYTES = 64 * 2**20
 
@@ -22,10 +22,18 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     paths = _as_list(paths)
     if _are_archives(paths):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(*paths))
-    lines = spark.read.text(paths).selectExpr(*_FROM_TEXT)
+    lines = spark.read.text(paths).selectExpr(_SOURCE_FILE, "value AS line")
     return lines.hint("rebalance") if _has_large_gzip(spark, paths) else spread(lines)
 
 
+def source_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each ``source_file`` that ``read_lines`` would read, found without reading any line."""
+    paths = _as_list(paths)
+    if _are_archives(paths):
+        return spark.read.schema(LINES_SCHEMA).parquet(*paths).select("source_file").distinct()
+    return _listing(spark, paths, "*").where("length > 0").selectExpr(_SOURCE_FILE)
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the lines of the files that arrive in a folder. Files must appear whole."""
     if _are_archives([path]):
@@ -33,7 +41,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).selectExpr(*_FROM_TEXT)
+    return reader.text(path).selectExpr(_SOURCE_FILE, "value AS line")
 
 
 def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -56,6 +64,9 @@ def _are_archives(paths: Sequence[str]) -> bool:
 
 
 def _has_large_gzip(spark: SparkSession, paths: list[str]) -> bool:
-    # Without its content column, this source lists files and opens none.
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(paths)
-    return not listing.where(f"length > {LARGE_GZIP_BYTES}").isEmpty()
+    return not _listing(spark, paths, "*.gz").where(f"length > {LARGE_GZIP_BYTES}").isEmpty()
+
+
+def _listing(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
+    # As long as its content column is not used, this source lists files and opens none.
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)

@@ -89,8 +89,8 @@ def parse_texts(lines: DataFrame) -> DataFrame:
 def _in_doubt() -> Column:
     # If the only closing brace is the last character, nothing can follow the object.
     odd_shape = F.expr(
-        "_typed IS NULL OR _typed._unparsed IS NOT NULL "
-        "OR NOT startswith(line, '{') OR instr(line, '}') != length(line)"
+        "_typed IS NULL OR _typed._unparsed IS NOT NULL OR NOT startswith(line, '{') "
+        "OR octet_length(substring_index(line, '}', 1)) != octet_length(line) - 1"
     )
     odd_strings = [
         F.col(f"_typed.{field.json_name}").rlike(_NON_STRING_VALUE)

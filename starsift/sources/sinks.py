@@ -19,7 +19,7 @@ _WRITE_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV}
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "nullValue": "￿"},
+    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "nullValue": "\uffff"},
 }
 FORMATS = tuple(_WRITE_OPTIONS)
 

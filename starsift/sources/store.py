@@ -45,9 +45,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        latest = files.last_match(spark, files.child(root, "_commits", "*.json"))
+        latest = next(files.matches(spark, root, "_commits/*.json"), None)
         self._state = (
-            files.read_json(spark, latest)
+            files.read_json(spark, files.child(root, latest))
             if latest
             else {"version": 0, "batch_id": -1, "rows": {}, "changes": {}}
         )
@@ -85,6 +85,15 @@ class Store:
         rows = self.read(table)
         return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
+    def unused_paths(self) -> list[str]:
+        """The subfolders that commits up to this one superseded or abandoned."""
+        listed = self._listed_folders()
+        return [
+            files.child(self.root, folder)
+            for folder in files.matches(self.spark, self.root, "[a-z]*/[0-9]*-*")
+            if folder not in listed and int(folder.split("/")[1].split("-")[0]) <= self.version
+        ]
+
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish the writes made inside the block together, unless the block raises."""
@@ -173,11 +182,13 @@ class Store:
         self._own_paths.add(folder)
         return folder
 
+    def _listed_folders(self) -> set[str]:
+        return set().union(*self._state["rows"].values(), *self._state["changes"].values())
+
     def _remove_superseded(self, record: str) -> None:
         """Remove what this object wrote and no recent commit lists. Earlier runs' files stay."""
         self._own_paths.add(record)
-        listed = [*self._state["rows"].values(), *self._state["changes"].values()]
-        self._recent_paths.append({record}.union(*listed))
+        self._recent_paths.append({record} | self._listed_folders())
         for path in self._own_paths.difference(*self._recent_paths):
             system, resolved = files.resolve(self.spark, files.child(self.root, path))
             system.delete(resolved, True)

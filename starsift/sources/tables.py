@@ -52,7 +52,7 @@ def spread(scan: DataFrame) -> DataFrame:
     enough and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= 0.75 * cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -40,9 +40,8 @@ def stream_letter_stats(
     documents = stream_parquet(spark, path, SCHEMAS["passages"], pace.files_per_batch)
     store = Store(spark, output)
     publish = partial(store.replace, LETTER_STATS)
-    return follow(
-        letter_stats(documents), store, publish, lambda now: now.read(LETTER_STATS), pace, "complete"
-    )
+    stats = letter_stats(documents)
+    return follow(stats, store, publish, lambda now: now.read(LETTER_STATS), pace, "complete")
 
 
 def stream_set_difference(

@@ -83,7 +83,8 @@ def follow(
             update(batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    return RunningJob(start(writer, store.root, pace), lambda: result(Store(store.spark, store.root)))
+    query = start(writer, store.root, pace)
+    return RunningJob(query, lambda: result(Store(store.spark, store.root)))
 
 
 def follow_lines(
@@ -102,7 +103,8 @@ def follow_lines(
             store.append(QUARANTINED, invalid_lines(parsed))
             update(valid_rows(parsed))
 
-    return follow(stream_lines(store.spark, path, pace.files_per_batch), store, screen, result, pace)
+    stream = stream_lines(store.spark, path, pace.files_per_batch)
+    return follow(stream, store, screen, result, pace)
 
 
 def pin_settings(spark: SparkSession, output: str, settings: Mapping[str, Any]) -> None:

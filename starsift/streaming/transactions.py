@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED, KEY_HASH_BITS, key_hash
 from starsift.jobs.intake import TRANSACTIONS
-from starsift.jobs.samples import parse_hash_samples
+from starsift.jobs.samples import parse_hash_samples, with_key_position
 from starsift.operators.moments import MOMENTS_SCHEMA, describe, moments, pool_moments
 from starsift.operators.sampling import (
     Design,
@@ -89,7 +89,7 @@ def stream_sample_stats(
         store.replace(SAMPLE_MOMENTS, pool_moments(both, ["key", "fraction"]))
 
     def result(now: Store) -> DataFrame:
-        return describe(now.read(SAMPLE_MOMENTS))
+        return with_key_position(describe(now.read(SAMPLE_MOMENTS)))
 
     parse = partial(parse_hash_samples, designs)
     return follow_lines(path, store, parse, merge, result, pace, strict)
