@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsift.operators.skew import ROWS_PER_SLICE_SETTING
 from starsift.sources.tables import SCHEMAS, table_path
 
 TOLERANCE = 1e-9
+# These take the paths meant for large data: keys count as hot, and Spark broadcasts nothing.
+AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: 7, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def arrow_table(schema: str, rows: Sequence[Sequence[Any]]) -> pa.Table:
@@ -30,7 +33,7 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence[Any]]) -> Da
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as a sorted list of tuples."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _to_arrow(result)
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
@@ -46,7 +49,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and types, and the same rows in any order."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_to_arrow(actual), _to_arrow(expected)]
     schemas = [from_arrow_schema(table.schema, True).simpleString() for table in tables]
     assert schemas[0] == schemas[1], schemas
     assert_rows(tables[0], rows_of(tables[1]))
@@ -79,6 +82,10 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def _to_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(a: Any, b: Any, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)):
         both_nan = math.isnan(a) and math.isnan(b)
