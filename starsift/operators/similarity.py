@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.hashing import every_slot, hash_slot
 from starsift.functions.numeric import round2
 from starsift.operators.graph import connected_components
-from starsift.operators.ratings import Targets, UtilityMatrix, select_targets, target_table
+from starsift.operators.ratings import Targets, UtilityMatrix, select_targets
 from starsift.operators.relational import top_per_group
 from starsift.sources.scratch import materialize
 
@@ -46,61 +46,49 @@ def co_rated_pairs(
 
     This is a sparse matrix product, and three things keep it in bounds without changing it:
 
-    * A pair wanted in both orders is summed once and mirrored.
+    * Over the whole catalogue, each pair is summed in one order and then mirrored.
     * A prolific reviewer's share is cut into tiles, which go to different tasks.
     * The most prolific reviewer is left out of the join altogether. A pair needs a second common
       reviewer, who proposes it anyway, and the missing term is added to those pairs alone.
     """
     ratings, items = _set_aside_busiest(matrix, tile_ratings)
-    items = _flag(_flag(items, "is_target", targets), "is_partner", partners)
     n_tiles = F.expr(f"ceil(n_rated / {tile_ratings:d})")
 
     def side(chosen: Targets | None, own_tile: str, every_tile: str) -> DataFrame:
-        rated = ratings if chosen is None else select_targets(ratings, chosen)
-        return matrix.by_item.join(rated, items).select(
+        wanted = items if chosen is None else materialize(select_targets(items, chosen))
+        return matrix.by_item.join(ratings, wanted).select(
             "reviewer_id",
             hash_slot(n_tiles, "asin").alias(own_tile),
             every_slot(n_tiles).alias(every_tile),
             "asin",
-            "is_target",
-            "is_partner",
             _centred("rating").alias("centred"),
             _centred("busiest_rating").alias("busiest"),
         )
 
+    mirrored = targets is None and partners is None
     left = side(targets, "tile_row", "tile_column").alias("a")
     right = side(partners, "tile_column", "tile_row").alias("b")
-    terms = (
-        left.join(right, ["reviewer_id", "tile_row", "tile_column"])
-        .selectExpr(
-            "a.asin",
-            "b.asin AS other_asin",
-            "b.is_target AND a.is_partner AS mirrored",
-            "a.centred AS x",
-            "b.centred AS y",
-            "IF(b.busiest IS NULL, NULL, a.busiest) AS busiest_x",
-            "IF(a.busiest IS NULL, NULL, b.busiest) AS busiest_y",
-        )
-        .where("asin < other_asin OR (NOT mirrored AND asin > other_asin)")
-    )
-    sums = terms.groupBy("asin", "other_asin", "mirrored", "busiest_x", "busiest_y").agg(
-        F.expr("count(*) + IF(busiest_x IS NULL, 0, 1) AS n_common"),
-        F.expr("sum(x * y) + coalesce(busiest_x * busiest_y, 0) AS products"),
-        F.expr("sum(x * x) + coalesce(busiest_x * busiest_x, 0) AS squares"),
-        F.expr("sum(y * y) + coalesce(busiest_y * busiest_y, 0) AS other_squares"),
+    terms = left.join(right, ["reviewer_id", "tile_row", "tile_column"]).selectExpr(
+        "a.asin",
+        "b.asin AS other_asin",
+        "a.centred AS x",
+        "b.centred AS y",
+        "IF(b.busiest IS NULL, NULL, a.busiest) AS busiest_x",
+        "IF(a.busiest IS NULL, NULL, b.busiest) AS busiest_y",
     )
-    return (
-        sums.where(f"n_common >= {matrix.rules.min_co_raters:d}")
-        .selectExpr("*", "explode(IF(mirrored, array(false, true), array(false))) AS swapped")
-        .selectExpr(
-            "IF(swapped, other_asin, asin) AS asin",
-            "IF(swapped, asin, other_asin) AS other_asin",
-            "n_common",
-            "products",
-            "IF(swapped, other_squares, squares) AS squares",
-            "IF(swapped, squares, other_squares) AS other_squares",
+    pairs = (
+        terms.where("asin < other_asin" if mirrored else "asin != other_asin")
+        .groupBy("asin", "other_asin", "busiest_x", "busiest_y")
+        .agg(
+            F.expr("count(*) + IF(busiest_x IS NULL, 0, 1) AS n_common"),
+            F.expr("sum(x * y) + coalesce(busiest_x * busiest_y, 0) AS products"),
+            F.expr("sum(x * x) + coalesce(busiest_x * busiest_x, 0) AS squares"),
+            F.expr("sum(y * y) + coalesce(busiest_y * busiest_y, 0) AS other_squares"),
         )
+        .where(f"n_common >= {matrix.rules.min_co_raters:d}")
+        .drop("busiest_x", "busiest_y")
     )
+    return _in_both_orders(pairs) if mirrored else pairs
 
 
 def item_similarity(pairs: DataFrame) -> DataFrame:
@@ -190,13 +178,10 @@ def _set_aside_busiest(matrix: UtilityMatrix, prolific: int) -> tuple[DataFrame,
     return matrix.ratings.where(~is_busiest), materialize(matrix.items.join(theirs, "asin", "left"))
 
 
-def _flag(items: DataFrame, flag: str, chosen: Targets | None) -> DataFrame:
-    """Mark the chosen items. Unlike an outer join, this leaves the planner sure of their size."""
-    if chosen is None:
-        return items.withColumn(flag, F.lit(True))
-    others = items.join(target_table(items.sparkSession, chosen), "asin", "left_anti")
-    marked = select_targets(items, chosen).withColumn(flag, F.lit(True))
-    return marked.unionByName(others.withColumn(flag, F.lit(False)))
+def _in_both_orders(pairs: DataFrame) -> DataFrame:
+    swapped = ("other_asin", "asin", "n_common", "products", "other_squares", "squares")
+    mirror = F.struct(*(F.col(source).alias(name) for source, name in zip(swapped, pairs.columns)))
+    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirror)))
 
 
 def _centred(rating: str) -> Column:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can plan on a union staying partitioned, and then fail to run it that way.
+    "spark.sql.unionOutputPartitioning": "false",
     # The jobs have many small stages, and streams repeat theirs, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for every column expression.

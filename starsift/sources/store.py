@@ -156,7 +156,7 @@ class Store:
         changes = reduce(DataFrame.unionByName, sets)
         if len(sets) > 1:
             last = F.max("_order").over(Window.partitionBy(*table.keys))
-            changes = changes.withColumn("_last", last).where("_order = _last")
+            changes = changes.withColumn("_last", last).where("_order = _last").hint("rebalance")
         return changes.drop("_order", "_last")
 
     def _fold_changes(self, table: Table) -> None:
