@@ -12,15 +12,19 @@ MATRIX_ROWS_SCHEMA = "row int, cells array<double>"
 
 
 class Cells(NamedTuple):
-    """The non-zero cells of a matrix, ordered by row and then by column."""
+    """Some cells of a matrix, as three parallel arrays."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
 
+    def take(self, which: np.ndarray) -> "Cells":
+        """The cells that a mask or an array of indices selects."""
+        return Cells(self.rows[which], self.columns[which], self.values[which])
+
 
 def frequency_cells(tokens: pa.ListArray, vocabulary: list[str]) -> Cells:
-    """The review-by-word matrix of relative frequencies, for one batch of token lists."""
+    """A batch's non-zero relative frequencies, ordered by review (row) and then word (column)."""
     lengths = pc.list_value_length(tokens).to_numpy()
     words = pc.index_in(pc.list_flatten(tokens), pa.array(vocabulary, pa.string()))
     words = words.fill_null(-1).to_numpy()

@@ -7,7 +7,6 @@ with array arithmetic inside a task, and only its best predictions ever become r
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.functions.hashing import every_slot, hash_slot
+from starsift.operators.arrays import Cells
 from starsift.operators.ratings import RATING_KEYS, UtilityMatrix
 from starsift.operators.recommend import missing_ratings
 from starsift.operators.relational import top_per_group
@@ -26,11 +26,14 @@ from starsift.sources.scratch import materialize
 TOP_ITEMS = 10
 TILE_RATINGS = 500_000
 TILE_NEIGHBORS = 2_000_000
-# An item that reaches this share of a tile's items is added as a dense vector, which is quicker.
-HUB_SHARE = 1 / 8
+# An item is a hub if it is a neighbour of more than this share of a tile's items.
+HUB_SHARE = 1 / 16
+# The first and the largest number of items that are searched in one step.
+SEARCH_STEPS = (256, 4096)
+# Inside a task, reviewers are scored in batches of at most about this size.
+BATCH_CELLS = 2**19
+BATCH_REVIEWERS = 2**10
 
-# One integer tallies both the rated neighbours, in this unit, and their similarity in hundredths.
-_ONE_NEIGHBOR = 2**32
 _MAX_TASKS = 100_000
 _PREDICTIONS = pa.schema(
     {"reviewer_id": pa.string(), "asin": pa.string(), "prediction": pa.float64()}
@@ -95,91 +98,144 @@ def predict_in_tiles(
     def score(rated: pa.Table, lists: pa.Table) -> pa.Table:
         if not rated.num_rows:
             return _PREDICTIONS.empty_table()
-        return _Tile(lists, min_rated, k).score(rated)
+        return Tile(lists, min_rated, k).score(rated)
 
     tiles = tiled(ratings, hash_slot(rows, "reviewer_id")).cogroup(tiled(reach, every_slot(rows)))
     return tiles.applyInArrow(score, from_arrow_schema(_PREDICTIONS))
 
 
 def _reach_lists(neighbors: DataFrame, columns: int) -> DataFrame:
-    """The neighbour lists inverted, for each tile ``column``.
+    """The neighbour lists inverted: what each ``asin`` ``reaches`` in each tile ``column``.
 
-    A column's items each have a ``place``, in asin order. An ``asin`` comes with its own place, if
-    it is in the column, and ``reaches`` the places of the items whose neighbour it is.
+    A column's items each have a ``place``, in asin order. An item reaches those whose neighbour it
+    is, with the similarity in hundredths as ``weight``, and itself with weight 0.
     """
     places = (
         neighbors.where("rank = 1")
         .select("asin", hash_slot(columns, "asin").alias("column"))
         .withColumn("place", F.row_number().over(Window.partitionBy("column").orderBy("asin")) - 1)
     )
-    reaches = (
+    others = (
         neighbors.join(places, "asin")
         .groupBy("column", F.col("neighbor_asin").alias("asin"))
-        .agg(F.expr("collect_list(struct(place, int(rint(sim * 100)) AS weight)) AS reaches"))
+        .agg(F.expr("collect_list(struct(place, int(rint(sim * 100)) AS weight)) AS others"))
+    )
+    own = places.selectExpr("column", "asin", "array(struct(place, 0 AS weight)) AS own")
+    return others.join(own, ["column", "asin"], "full").selectExpr(
+        "column", "asin", "coalesce(concat(own, others), own, others) AS reaches"
     )
-    return reaches.join(places, ["column", "asin"], "full")
-
-
-class _Reach(NamedTuple):
-    """Where a rating of one item counts, with what weights, and what it adds to the tallies."""
 
-    places: np.ndarray | slice
-    weights: np.ndarray
-    tallies: np.ndarray
 
+class Tile:
+    """Scores reviewers against the items of one column.
 
-class _Tile:
-    """Scores reviewers against the items of one column."""
+    The few items that a reviewer's ordinary ratings reach are scored outright. The many that only
+    hubs reach are searched in asin order, and scored only if they might still get into the top k.
+    A *cell* is a reviewer and a place, as the number ``reviewer * width + place``.
+    """
 
     def __init__(self, lists: pa.Table, min_rated: int, k: int) -> None:
+        reaches = lists["reaches"].combine_chunks()
+        items = pc.list_parent_indices(reaches).to_numpy()
+        places, weights = map(np.asarray, reaches.flatten().flatten())
         self.min_rated, self.k = min_rated, k
-        self.listed_asins = lists["asin"]
-        self.own_places = lists["place"].fill_null(-1).to_numpy()
-        self.placed_asins = lists.filter(self.own_places >= 0).sort_by("place")["asin"]
-        ends = np.cumsum(pc.list_value_length(lists["reaches"]).fill_null(0).to_numpy())[:-1]
-        fields = pc.list_flatten(lists["reaches"]).flatten()
-        places, weights = (np.split(field.to_numpy().astype(np.int64), ends) for field in fields)
-        self.reaches = list(map(self._reach, places, weights))
+        self.items = lists["asin"]
+        self.asins = self.items.take(items[weights == 0]).sort()
+        self.width = len(self.asins)
+
+        self.is_hub = np.bincount(items) > HUB_SHARE * self.width
+        self.hub_numbers = np.cumsum(self.is_hub) - 1
+        dense = self.is_hub[items] & (weights > 0)
+        self.hub_weights = np.zeros((self.is_hub.sum(), self.width), np.float32)
+        self.hub_weights[self.hub_numbers[items[dense]], places[dense]] = weights[dense]
+        self.lists = Cells(items[~dense], places[~dense], weights[~dense])
 
     def score(self, rated: pa.Table) -> pa.Table:
-        """The best predictions for all reviewers in a table of ratings."""
+        """The best predictions for all reviewers in a table of ratings, a batch at a time."""
+        rated = rated.sort_by("reviewer_id")
         reviewers = rated["reviewer_id"].combine_chunks().dictionary_encode()
-        numbers = reviewers.indices.to_numpy()
-        histories = np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers))[:-1])
-        items = pc.index_in(rated["asin"], self.listed_asins).to_numpy()
+        rows = reviewers.indices.to_numpy().astype(np.int64)
+        items = pc.index_in(rated["asin"], self.items).to_numpy()
         ratings = rated["rating"].to_numpy()
-        places, predictions = zip(*(self._best(items[rows], ratings[rows]) for rows in histories))
-        owners = np.repeat(np.arange(len(places)), [len(best) for best in places])
-        columns = [
-            reviewers.dictionary.take(owners),
-            self.placed_asins.take(np.concatenate(places)),
-            np.concatenate(predictions),
-        ]
-        return pa.table(columns, schema=_PREDICTIONS)
-
-    def _reach(self, places: np.ndarray, weights: np.ndarray) -> _Reach:
-        if len(places) <= HUB_SHARE * len(self.placed_asins):
-            return _Reach(places, weights.astype(float), weights + _ONE_NEIGHBOR)
-        dense = np.bincount(places, weights, len(self.placed_asins))
-        return _Reach(slice(None), dense, dense.astype(np.int64) + _ONE_NEIGHBOR * (dense > 0))
-
-    def _best(self, items: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places and predictions of one reviewer's k best items."""
-        sums = np.zeros(len(self.placed_asins))
-        tallies = np.zeros(len(sums), np.int64)
-        for item, rating in zip(items.tolist(), ratings.tolist()):
-            reach = self.reaches[item]
-            sums[reach.places] += rating * reach.weights
-            tallies[reach.places] += reach.tallies
-        rated = self.own_places[items]
-        tallies[rated[rated >= 0]] = 0
-        places = np.flatnonzero(tallies >= self.min_rated * _ONE_NEIGHBOR)
-        means = sums[places] / (tallies[places] & (_ONE_NEIGHBOR - 1))
-        if len(places) > self.k:
-            # Whatever could tie with the kth best once it is rounded stays in the running.
-            close = means >= np.partition(means, -self.k)[-self.k] - 0.011
-            places, means = places[close], means[close]
-        # The same two steps as ``round2``.
-        rounded = np.rint(np.rint(means * 1e9) / 1e7) / 100 + 0.0
-        best = np.argsort(-rounded, kind="stable")[: self.k]
-        return places[best], rounded[best]
+        cost = np.bincount(rows, np.bincount(self.lists.rows, minlength=len(self.items))[items])
+        batches = np.cumsum(cost / BATCH_CELLS + 1 / BATCH_REVIEWERS).astype(int)[rows]
+        found = []
+        for batch in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(batches)) + 1):
+            first = rows[batch[0]]
+            best = self._search(Cells(rows[batch] - first, items[batch], ratings[batch]))
+            names = reviewers.dictionary.take(best.rows + first), self.asins.take(best.columns)
+            found.append(pa.table([*names, best.values], schema=_PREDICTIONS))
+        return pa.concat_tables(found)
+
+    def _search(self, ratings: Cells) -> Cells:
+        """The k best places and predictions for each reviewer of a batch."""
+        at_hubs = self.is_hub[ratings.columns]
+        hubs = ratings._replace(columns=self.hub_numbers[ratings.columns]).take(at_hubs)
+        rating, entry = _matching(ratings.columns, self.lists.rows)
+        cells = ratings.rows[rating] * self.width + self.lists.columns[entry]
+        reached, cell = np.unique(cells, return_inverse=True)
+        weights = self.lists.values[entry]
+        totals = _totals(cell, weights, ratings.values[rating], len(reached))
+        # A rated item reaches itself, which rules it out.
+        totals[0, cell[weights == 0]] = -np.inf
+        best = self._top(self._predict(reached, totals, hubs))
+
+        hub_ratings = np.full((ratings.rows[-1] + 1, len(self.hub_weights)), np.nan)
+        hub_ratings[hubs.rows, hubs.columns] = hubs.values
+        start, step = 0, SEARCH_STEPS[0]
+        while start < self.width:
+            cells = self._contenders(hub_ratings, best, slice(start, start + step))
+            cells = cells[np.searchsorted(reached, cells) == np.searchsorted(reached, cells + 1)]
+            more = self._predict(cells, np.zeros((3, len(cells))), hubs)
+            best = self._top(Cells(*map(np.concatenate, zip(best, more))))
+            start, step = start + step, min(2 * step, SEARCH_STEPS[1])
+        return best
+
+    def _contenders(self, hub_ratings: np.ndarray, best: Cells, places: slice) -> np.ndarray:
+        """The cells among some places whose hubs alone might put them in the top k."""
+        # The least mean that could round to a place in the top k, with room for single precision.
+        scale = np.nan_to_num(np.abs(hub_ratings)).max(axis=1, initial=0)
+        bars = -1 - scale
+        last = best.take(_ranks(best.rows) == self.k - 1)
+        bars[last.rows] = last.values + np.where(last.columns < places.start, 0.004, -0.006)
+        margins = hub_ratings - (bars - 1e-4 * scale)[:, None]
+        has_rated = ~np.isnan(margins)
+        hopeful = np.flatnonzero((margins >= 0).any(axis=1) & (has_rated.sum(1) >= self.min_rated))
+        weights = self.hub_weights[:, places]
+        above = np.nan_to_num(margins[hopeful]).astype(np.float32) @ weights >= 0
+        enough = has_rated[hopeful].astype(np.float32) @ np.sign(weights) >= self.min_rated
+        rows, columns = np.divmod(np.flatnonzero(above & enough), weights.shape[1])
+        return hopeful[rows] * self.width + places.start + columns
+
+    def _predict(self, cells: np.ndarray, totals: np.ndarray, hubs: Cells) -> Cells:
+        """Add the hubs' share to the cells' totals, and round as ``round2`` does."""
+        rows, places = np.divmod(cells, self.width)
+        cell, rating = _matching(rows, hubs.rows)
+        weights = self.hub_weights[hubs.columns[rating], places[cell]]
+        counts, weights, sums = totals + _totals(cell, weights, hubs.values[rating], len(cells))
+        kept = counts >= self.min_rated
+        rounded = np.rint(np.rint(sums[kept] / weights[kept] * 1e9) / 1e7) / 100 + 0.0
+        return Cells(rows[kept], places[kept], rounded)
+
+    def _top(self, scores: Cells) -> Cells:
+        ordered = scores.take(np.lexsort((scores.columns, -scores.values, scores.rows)))
+        return ordered.take(_ranks(ordered.rows) < self.k)
+
+
+def _totals(cells: np.ndarray, weights: np.ndarray, ratings: np.ndarray, size: int) -> np.ndarray:
+    """Each cell's number of rated neighbours, their total weight and their weighted ratings."""
+    sums = [np.bincount(cells, terms, size) for terms in (weights > 0, weights, weights * ratings)]
+    return np.array(sums, float)
+
+
+def _matching(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index pairs at which ``keys`` equals the sorted array ``ordered``."""
+    starts = np.searchsorted(ordered, keys)
+    left = np.repeat(np.arange(len(keys)), np.searchsorted(ordered, keys, "right") - starts)
+    return left, starts[left] + _ranks(left)
+
+
+def _ranks(ordered: np.ndarray) -> np.ndarray:
+    """Each element's position among its equals in a sorted array of non-negative integers."""
+    counts = np.bincount(ordered)
+    return np.arange(len(ordered)) - (np.cumsum(counts) - counts)[ordered]

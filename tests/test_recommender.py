@@ -113,6 +113,7 @@ def test_tiles_and_the_busiest_reviewer_change_no_sum(
 
 def test_top_items_are_the_same_in_tiles_and_by_join(spark, lopsided, as_if_large, monkeypatch):
     monkeypatch.setattr(top_items, "HUB_SHARE", 0.3)
+    monkeypatch.setattr(top_items, "SEARCH_STEPS", (2, 4))
     matrix = matrix_of(spark, lopsided, replace(ANY_SUPPORT, max_neighbors=10))
     neighbors = materialize(similarity.item_neighbors(matrix))
     joined = top_items.top_items(recommend.missing_ratings(matrix.ratings, neighbors), 3).toArrow()
