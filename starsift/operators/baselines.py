@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import KeySplit
+from starsift.operators.skew import SLICE, KeySplit
 from starsift.sources.scratch import materialize
 
 SHRINKAGE = 5.0
@@ -27,29 +27,42 @@ def rating_baselines(
     """
     if shrinkage <= 0 or tolerance <= 0:
         raise ValueError("shrinkage and tolerance must be positive")
-    mean = ratings.agg(F.avg("rating")).first()[0]
+    counts = materialize(ratings.groupBy("reviewer_id").agg(_count(), F.sum("rating").alias("sum")))
+    mean = counts.selectExpr("sum(sum) / sum(n)").first()[0]
     centred = ratings.select("reviewer_id", "asin", (F.col("rating") - mean).alias("centred"))
-    n, shrunk_n = F.count("*").alias("n"), F.count("*") + shrinkage
-    solved = (F.expr("sum(centred - bias)") / shrunk_n).alias("bias")
+    by_reviewer = KeySplit.measure(counts, "reviewer_id", ["asin"])
+    clustered = by_reviewer.cluster(centred).persist()
+    try:
+        reviewers, items = _sweep_until_settled(clustered, by_reviewer, shrinkage, tolerance)
+    finally:
+        clustered.unpersist()
+    return _labelled(reviewers, "reviewer").unionByName(_labelled(items, "item"))
+
 
+def _sweep_until_settled(
+    clustered: DataFrame, by_reviewer: KeySplit, shrinkage: float, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the reviewers' and the items' ``n`` and ``bias``."""
+    centred, shrunk_n = clustered.drop(SLICE), F.count("*") + shrinkage
     start = (F.sum("centred") / shrunk_n).alias("bias")
-    items = materialize(centred.groupBy("asin").agg(n, start, F.lit(0.0).alias("velocity")))
-    by_item, by_reviewer = KeySplit.measure(items, "asin", ["reviewer_id"]), None
+    solved = (F.expr("sum(centred - bias)") / shrunk_n).alias("bias")
+    gain = (F.sum(F.col("n") / (F.col("n") + shrinkage)) / shrunk_n).alias("gain")
+
+    items = materialize(centred.groupBy("asin").agg(_count(), start, F.lit(0.0).alias("velocity")))
+    by_item = KeySplit.measure(items, "asin", ["reviewer_id"])
     for _ in range(MAX_SWEEPS):
         given_items = by_item.join(centred, items.select("asin", "bias"))
-        reviewers = materialize(given_items.groupBy("reviewer_id").agg(n, solved))
-        by_reviewer = by_reviewer or KeySplit.measure(reviewers, "reviewer_id", ["asin"])
-        gain = (F.sum(F.col("n") / (F.col("n") + shrinkage)) / shrunk_n).alias("gain")
+        reviewers = materialize(given_items.groupBy("reviewer_id").agg(_count(), solved))
         swept = materialize(
-            by_reviewer.join(centred, reviewers)
+            by_reviewer.join_clustered(clustered, reviewers)
             .groupBy("asin")
-            .agg(n, solved, gain)
+            .agg(_count(), solved, gain)
             .join(items.selectExpr("asin", "bias AS before", "velocity"), "asin")
         )
         factor, change = swept.selectExpr("max(gain)", "max(abs(bias - before))").first()
         # This bounds the error of the items before the sweep, and so of both sides after it.
         if factor is None or change / (1 - factor) <= tolerance:
-            return _labelled(reviewers, "reviewer").unionByName(_labelled(swept, "item"))
+            return reviewers, swept
 
         root = math.sqrt(1 - factor)
         step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
@@ -58,5 +71,9 @@ def rating_baselines(
     raise ArithmeticError(f"the biases were not within {tolerance} after {MAX_SWEEPS} sweeps")
 
 
+def _count() -> Column:
+    return F.count("*").alias("n")
+
+
 def _labelled(biases: DataFrame, kind: str) -> DataFrame:
     return biases.selectExpr(f"'{kind}' AS kind", f"{biases.columns[0]} AS id", "n", "bias")

@@ -62,6 +62,15 @@ class KeySplit:
             return rows.join(other, self.key, how)
         return self.salt(rows).join(self.replicate(other), [self.key, SLICE], how).drop(SLICE)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Salt, partition and sort rows by key. Once cached, joins need not shuffle them again."""
+        columns = [self.key] if self.hot is None else [self.key, SLICE]
+        return self.salt(rows).repartition(*columns).sortWithinPartitions(*columns)
+
+    def join_clustered(self, clustered: DataFrame, other: DataFrame) -> DataFrame:
+        """The inner ``join`` for rows that ``cluster`` has prepared."""
+        return clustered.join(self.replicate(other), [self.key, SLICE]).drop(SLICE)
+
     def _with_slice(self, rows: DataFrame, slot: Column) -> DataFrame:
         return rows.join(self.hot, self.key, "left").withColumn(SLICE, slot).drop("_n_slices")
 

@@ -22,6 +22,8 @@ from starsift.sources.tables import empty_table
 
 DELETED = "deleted"
 
+# A table that has been appended to in more folders than this has its small ones folded together.
+MAX_APPENDS = 64
 # A keyed table's change sets are folded into one when there are more than this many, and into
 # the table itself once they have grown to this share of its size.
 MAX_CHANGE_SETS = 8
@@ -112,8 +114,10 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        folder = self._write(table, rows, table.schema)
-        self._state["rows"].setdefault(table.name, []).append(folder)
+        folders = self._state["rows"].setdefault(table.name, [])
+        folders.append(self._write(table, rows, table.schema))
+        if len(folders) > MAX_APPENDS:
+            self._fold_appends(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -159,17 +163,27 @@ class Store:
             changes = changes.withColumn("_last", last).where("_order = _last").hint("rebalance")
         return changes.drop("_order", "_last")
 
+    def _fold_appends(self, table: Table) -> None:
+        """Rewrite the smallest folders as one, sparing any that outweighs the rest of them."""
+        sizes = {folder: self._size(folder) for folder in self._state["rows"][table.name]}
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        folded = self._write(table, self._scan(small, table.schema), table.schema)
+        self._state["rows"][table.name] = [*sorted(sizes.keys() - small), folded]
+
     def _fold_changes(self, table: Table) -> None:
-        row_bytes, change_bytes = (
-            sum(files.size_in_bytes(self.spark, files.child(self.root, path)) for path in paths)
-            for paths in (self._state["rows"][table.name], self._state["changes"][table.name])
-        )
+        row_bytes = sum(map(self._size, self._state["rows"][table.name]))
+        change_bytes = sum(map(self._size, self._state["changes"][table.name]))
         if change_bytes > MAX_CHANGE_SHARE * row_bytes:
             self.compact(table)
         else:
             folded = self._write(table, self._net_changes(table), _change_schema(table))
             self._state["changes"][table.name] = [folded]
 
+    def _size(self, folder: str) -> int:
+        return files.size_in_bytes(self.spark, files.child(self.root, folder))
+
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)

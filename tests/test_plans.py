@@ -26,7 +26,7 @@ from starsift.plans import (
 )
 from starsift.sources.tables import SCHEMAS
 from tests.odd_tables import write_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, rows_of, run_sql
 
 EXPECTED = {
     feeds.load_reviews: feeds_sql.VALID_REVIEWS,
@@ -124,14 +124,34 @@ EXPECTED = {
     streams.stream_predictions: streams_sql.POOLED_PREDICTIONS,
 }
 
+# The plans without an exact result, and what each gives for empty tables.
+ESTIMATES = {
+    words.approx_top_vocabulary: [],
+    words.word_permutation_test: [],
+    words.joint_word_effects: [],
+    words.rating_from_words: [],
+    ratings.rating_baselines: [],
+    ratings.factor_model_ratings: [],
+    ratings.factor_item_neighbors: [],
+    neighbors.approx_item_neighbors: [],
+    samples.bootstrap_sample_error: [(0, None, None, None, None)],
+    samples.approx_distinct_users: [("all", 0, 0)],
+    collections.approx_set_difference: [],
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def tables(request, spark, tmp_path_factory):
+def tables(request, spark):
     """A data folder. The odd tables are read as if they were large, and far from UTC."""
     if request.param == "sample":
         yield str(request.getfixturevalue("data_root") / "sf0.01")
     elif request.param == "empty":
-        yield write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+        yield request.getfixturevalue("empty_dir")
     else:
         with configured(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}):
             yield request.getfixturevalue("odd_dir")
@@ -154,3 +174,8 @@ def results(request, spark, tables):
 def test_plan_matches_its_sql(plan, tables, results):
     expected = run_sql(EXPECTED[plan], tables)
     assert_same_rows(results[plan].result(), expected)
+
+
+@pytest.mark.parametrize("plan", ESTIMATES, ids=lambda plan: plan.__name__)
+def test_estimates_from_empty_tables(plan, spark, empty_dir):
+    assert rows_of(plan(spark, empty_dir)) == ESTIMATES[plan]

@@ -34,6 +34,17 @@ def test_upserts_and_deletions_survive_folding(spark, tmp_path, monkeypatch, cha
         assert_rows(Store(spark, str(tmp_path)).read(STOCK), live)
 
 
+def test_many_appends_are_folded_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 3)
+    store = Store(spark, str(tmp_path))
+    for size in (50_000, 1, 1, 1, 1, 1):
+        with store.commit():
+            store.append(LOG, spark.range(0, size, 1, 1).selectExpr("id AS item", "id AS n"))
+    folders = {Path(path).parent.name for path in store.read(LOG).inputFiles()}
+    assert (len(folders), store.read(LOG).count()) == (3, 50_005)
+    assert int(min(folders).split("-")[0]) == 1
+
+
 def test_a_stopped_commit_changes_no_table_and_can_be_run_again(spark, tmp_path):
     def deliver(store, rows, stop=False):
         with store.commit():
