@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.hashing import DEFAULT_SEED
-from starsift.jobs import documents, intake, ratings, samples, words
+from starsift.jobs import collections, intake, ratings, samples, words
 from starsift.operators.ratings import DEFAULT_RULES, Rules
 from starsift.operators.sampling import DEFAULT_FRACTION, Design
 from starsift.session import build_session
@@ -19,7 +19,9 @@ from starsift.sources.reviews import REVIEW_SCHEMA
 from starsift.sources.sinks import FORMATS, write_results
 from starsift.sources.tables import spread
 from starsift.sources.transactions import KEY_POSITIONS, RECORD_POSITION
-from starsift.streaming import collections, reviews, transactions
+from starsift.streaming import collections as collection_streams
+from starsift.streaming import reviews as review_streams
+from starsift.streaming import transactions as transaction_streams
 from starsift.streaming.runner import Pace, RunningJob
 
 SHOWN_ROWS = 20
@@ -42,25 +44,27 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "exact-sample": samples.exact_sample_stats,
     "hash-sample": samples.hash_sample_stats,
     "compare-samplers": samples.compare_samplers,
-    "word-count": documents.count_words,
-    "letter-stats": documents.describe_letters,
+    "word-count": collections.count_words,
+    "letter-stats": collections.describe_letters,
+    "set-difference": collections.subtract_sets,
+    "sparse-matrix": collections.sparsify_matrices,
     "load-reviews": intake.load_reviews,
     "load-transactions": intake.load_transactions,
     "audit-reviews": intake.audit_reviews,
     "upsert-ratings": ratings.upsert_latest_ratings,
     "refresh-neighbors": ratings.refresh_item_neighbors,
     "refresh-words": words.refresh_word_effects,
-    "stream-transactions": transactions.land_transactions,
-    "stream-key-sample": transactions.stream_key_sample,
-    "stream-sample-stats": transactions.stream_sample_stats,
-    "stream-fixed-sample": transactions.stream_fixed_size_sample,
-    "stream-word-count": collections.stream_word_count,
-    "stream-letter-stats": collections.stream_letter_stats,
-    "stream-set-difference": collections.stream_set_difference,
-    "stream-ratings": reviews.stream_latest_ratings,
-    "stream-item-means": reviews.stream_item_means,
-    "stream-word-effects": reviews.stream_word_effects,
-    "stream-predictions": reviews.stream_predictions,
+    "stream-transactions": transaction_streams.land_transactions,
+    "stream-key-sample": transaction_streams.stream_key_sample,
+    "stream-sample-stats": transaction_streams.stream_sample_stats,
+    "stream-fixed-sample": transaction_streams.stream_fixed_size_sample,
+    "stream-word-count": collection_streams.stream_word_count,
+    "stream-letter-stats": collection_streams.stream_letter_stats,
+    "stream-set-difference": collection_streams.stream_set_difference,
+    "stream-ratings": review_streams.stream_latest_ratings,
+    "stream-item-means": review_streams.stream_item_means,
+    "stream-word-effects": review_streams.stream_word_effects,
+    "stream-predictions": review_streams.stream_predictions,
     "plan": run_plan,
 }
 
@@ -111,6 +115,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             add("paths", nargs="+", metavar="INPUT", help="files, folders or globs")
         case "path":
             add("path", metavar="FOLDER", help="the folder in which files arrive")
+        case "table":
+            add("table", help="a Parquet file or folder")
         case "plan":
             add("plan", help="a function of starsift.plans, such as words.top_vocabulary")
         case "data_dir":
@@ -121,6 +127,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             add("--archive", required=True, help="Parquet table of earlier reviews")
         case "strict":
             add("--strict", action="store_true", help="stop at an invalid line")
+        case "only_once":
+            add("--only-once", action="store_true", help="leave out repeated elements")
         case "file_format":
             add("--format", dest="file_format", choices=FORMATS, default=parameter.default)
         case "targets":

@@ -55,7 +55,7 @@ def recommend_top_items(
     reach = neighbors.groupBy(F.col("neighbor_asin").alias("asin")).count()
     n_ratings, n_neighbors, n_joined = (
         matrix.items.join(reach, "asin", "left")
-        .selectExpr("sum(n) AS a", "sum(count) AS b", "sum(double(n) * count) AS c")
+        .selectExpr("sum(n)", "sum(count)", "sum(double(n) * count)")
         .fillna(0)
         .first()
     )

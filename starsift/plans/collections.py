@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import split_words
-from starsift.jobs import documents as jobs
+from starsift.jobs import collections as jobs
 from starsift.operators import matrices, relational, sets, sketches, text
 from starsift.plans.inputs import passages
 from starsift.sources.scratch import output_folder
-from starsift.sources.sinks import write_results
 from starsift.sources.tables import read_table, spread, table_path
 
 
@@ -34,9 +33,8 @@ def letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_difference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the elements of set R that are in no other set, sorted."""
-    difference = sets.set_difference(read_table(spark, data_dir, "labelled_sets"))
-    output = output_folder(spark, output)
-    return write_results(difference, output, "set_difference", sort_by=["element"])
+    pieces = table_path(data_dir, "labelled_sets")
+    return jobs.subtract_sets(spark, pieces, output_folder(spark, output))
 
 
 def set_difference_only_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +54,8 @@ def set_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_sparse_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dense matrices as the coordinates of their non-zero cells."""
-    cells = matrices.to_sparse_matrix(read_table(spark, data_dir, "matrix_rows"))
-    return write_results(cells, output_folder(spark, output), "sparse_matrix")
+    dense = table_path(data_dir, "matrix_rows")
+    return jobs.sparsify_matrices(spark, dense, output_folder(spark, output))
 
 
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ class Store:
             if latest
             else {"version": 0, "batch_id": -1, "rows": {}, "changes": {}}
         )
+        self._committing = False
         self._own_paths: set[str] = set()
         self._recent_paths: deque[set[str]] = deque(maxlen=RETAINED_COMMITS + 1)
 
@@ -63,7 +64,9 @@ class Store:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been committed already."""
-        return batch_id <= self._state["batch_id"]
+        if batch_id < self._state["batch_id"]:
+            raise ValueError(f"{self.root} is past batch {batch_id}; was its checkpoint removed?")
+        return batch_id == self._state["batch_id"]
 
     def has_table(self, table: Table) -> bool:
         """Whether a table was ever written."""
@@ -99,7 +102,7 @@ class Store:
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish the writes made inside the block together, unless the block raises."""
-        before = copy.deepcopy(self._state)
+        before, self._committing = copy.deepcopy(self._state), True
         try:
             yield
             self._state["version"] += 1
@@ -110,6 +113,8 @@ class Store:
         except BaseException:
             self._state = before
             raise
+        finally:
+            self._committing = False
         self._remove_superseded(record)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -124,10 +129,10 @@ class Store:
         self._state["rows"][table.name] = [self._write(table, rows, table.schema)]
         self._state["changes"].pop(table.name, None)
 
-    def keep_copy(self, table: Table, name: Table) -> None:
+    def keep_copy(self, table: Table, kept: Table) -> None:
         """Keep a table's present content under a second name. No data is copied."""
         for part in (self._state["rows"], self._state["changes"]):
-            part[name.name] = list(part.get(table.name, []))
+            part[kept.name] = list(part.get(table.name, []))
 
     def upsert(self, table: Table, changes: DataFrame) -> DataFrame:
         """Insert or update one row per key, or delete it if its ``deleted`` column is true.
@@ -160,6 +165,7 @@ class Store:
         changes = reduce(DataFrame.unionByName, sets)
         if len(sets) > 1:
             last = F.max("_order").over(Window.partitionBy(*table.keys))
+            # Rebalanced, so that no later join relies on a union keeping this partitioning.
             changes = changes.withColumn("_last", last).where("_order = _last").hint("rebalance")
         return changes.drop("_order", "_last")
 
@@ -191,6 +197,8 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame, schema: str) -> str:
+        if not self._committing:
+            raise RuntimeError("a store is written inside `with store.commit():`")
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
         rows.to(StructType.fromDDL(schema)).write.parquet(files.child(self.root, folder))
         self._own_paths.add(folder)

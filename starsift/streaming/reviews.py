@@ -57,11 +57,13 @@ def stream_item_means(
     store = Store(spark, output)
 
     def merge(reviews: DataFrame) -> None:
-        changed = merge_ratings(store, reviews)
+        changed = merge_ratings(store, reviews).select("asin").distinct()
+        # Catalyst joins before aggregating only if it can broadcast, so no hot item is shuffled.
         means = (
-            store.lookup(RATINGS, changed.select("asin"))
+            store.read(RATINGS)
             .groupBy("asin")
             .agg(F.count("*").alias("n_reviewers"), F.avg("rating").alias("mean"))
+            .join(changed, "asin", "left_semi")
             .withColumn("supported", F.col("n_reviewers") >= rules.min_item_reviewers)
         )
         store.upsert(ITEM_MEANS, means)

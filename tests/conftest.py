@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -65,6 +65,20 @@ def test_a_stopped_commit_changes_no_table_and_can_be_run_again(spark, tmp_path)
     assert (rows_of(store.read(LOG)), rows_of(store.read(STOCK))) == ([(1, 1), (1, 2)], [(1, 2)])
 
 
+def test_a_write_outside_a_commit_is_refused(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="commit"):
+        Store(spark, str(tmp_path)).replace(STOCK, stock(spark, []))
+
+
+def test_only_the_last_batch_can_be_a_replay(spark, tmp_path):
+    with Store(spark, str(tmp_path)).commit(batch_id=3):
+        pass
+    store = Store(spark, str(tmp_path))
+    assert (store.has_batch(3), store.has_batch(4)) == (True, False)
+    with pytest.raises(ValueError, match="checkpoint"):
+        store.has_batch(0)
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.commit():
