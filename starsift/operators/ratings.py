@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import is_finite
 from starsift.operators.relational import in_parts, latest_per_key
 from starsift.operators.skew import KeySplit, broadcast_if_few, with_key_stats
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import is_small, materialize, with_known_size
 
 RATING_KEYS = ("reviewer_id", "asin")
 RATING_SCHEMA = "reviewer_id string, asin string, rating double, unix_review_time bigint"
@@ -91,11 +91,13 @@ class UtilityMatrix:
     def items(self) -> DataFrame:
         """Each ``asin`` with the number ``n`` and the ``mean`` of its ratings."""
         stats = F.count("*").alias("n"), F.avg("rating").alias("mean")
-        return materialize(self.ratings.groupBy("asin").agg(*stats))
+        return with_known_size(self.ratings.groupBy("asin").agg(*stats))
 
     @cached_property
     def by_item(self) -> KeySplit:
         """For joining ratings on ``asin`` without sending a bestseller through one task."""
+        if is_small(self.ratings):
+            return KeySplit("asin")
         return KeySplit.measure(self.items, "asin", ["reviewer_id"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, IntegralType
 from starsift.functions.columns import ColumnOrName
 from starsift.functions.hashing import key_hash
 from starsift.operators.skew import with_key_stats
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, with_known_size
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -20,10 +20,11 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 def rows_for_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows whose key is among ``keys``.
 
-    The keys are stored first, so Spark broadcasts them only if they are few, and otherwise can
+    The keys are sized first, so Spark broadcasts them only if they are few, and otherwise can
     split the partitions of hot keys.
     """
-    return rows.join(materialize(distinct_keys(keys, key)), key, "left_semi").select(*rows.columns)
+    wanted = with_known_size(distinct_keys(keys, key))
+    return rows.join(wanted, key, "left_semi").select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

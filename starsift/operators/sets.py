@@ -6,7 +6,11 @@ Labels match exactly. Null labels, null lists and null elements are ignored.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.sources.scratch import materialize
+
 LEFT_LABEL = "R"
+# This many labels fit the bits of one integer.
+MASK_LABELS = 64
 
 
 def sided_elements(sets: DataFrame, left: str = LEFT_LABEL) -> DataFrame:
@@ -44,20 +48,11 @@ def set_overlaps(sets: DataFrame) -> DataFrame:
     per region of the Venn diagram and not once per element. The list of labels is the square root
     of the result in size.
     """
-    members = sets.selectExpr("label", "explode(elements) AS element").where(
-        "label IS NOT NULL AND element IS NOT NULL"
-    )
-    regions = (
-        members.groupBy("element")
-        .agg(F.expr("sort_array(collect_set(label)) AS labels"))
-        .groupBy("labels")
-        .count()
-    )
+    filled = sets.where("label IS NOT NULL AND exists(elements, element -> element IS NOT NULL)")
     # An empty region shared by all sets gives disjoint pairs their rows.
-    everywhere = (
-        sets.where("exists(elements, element -> element IS NOT NULL)")
-        .selectExpr("collect_set(label) AS labels", "0L AS count")
-    )
+    everywhere = materialize(filled.selectExpr("collect_set(label) AS labels", "0L AS count"))
+    few = everywhere.where(F.size("labels").between(1, MASK_LABELS)).first()
+    regions = _regions_by_mask(filled, few.labels) if few else _regions_by_list(filled)
     common = (
         regions.unionByName(everywhere)
         .selectExpr("explode(labels) AS left_label", "labels", "count")
@@ -72,3 +67,25 @@ def set_overlaps(sets: DataFrame) -> DataFrame:
         .where("left_label != right_label")
         .selectExpr("*", "n_left - n_common AS n_only_left")
     )
+
+
+def _regions_by_list(sets: DataFrame) -> DataFrame:
+    """Each combination of ``labels``, with the ``count`` of elements in just those sets."""
+    members = sets.selectExpr("label", "explode(elements) AS element").where("element IS NOT NULL")
+    labels = F.expr("sort_array(collect_set(label)) AS labels")
+    return members.groupBy("element").agg(labels).groupBy("labels").count()
+
+
+def _regions_by_mask(sets: DataFrame, labels: list[str]) -> DataFrame:
+    """The same with one bit per label, which Spark aggregates without sorting."""
+    listed = F.lit(labels)
+    return (
+        sets.select(F.array_position(listed, F.col("label")).alias("place"), "elements")
+        .selectExpr("shiftleft(1L, int(place) - 1) AS bit", "explode(elements) AS element")
+        .where("element IS NOT NULL")
+        .groupBy("element")
+        .agg(F.bit_or("bit").alias("mask"))
+        .groupBy("mask")
+        .count()
+        .select(F.filter(listed, lambda _, at: F.getbit("mask", at) == 1).alias("labels"), "count")
+    )

@@ -7,7 +7,7 @@ correlation of the common ones. The rounded value decides signs, ranks and weigh
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
@@ -15,7 +15,7 @@ from starsift.functions.numeric import round2
 from starsift.operators.graph import connected_components
 from starsift.operators.ratings import Targets, UtilityMatrix, select_targets
 from starsift.operators.relational import top_per_group
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, with_known_size
 
 # A reviewer with more ratings than this is joined in square tiles of about this side.
 TILE_RATINGS = 1000
@@ -51,11 +51,13 @@ def co_rated_pairs(
     * The most prolific reviewer is left out of the join altogether. A pair needs a second common
       reviewer, who proposes it anyway, and the missing term is added to those pairs alone.
     """
-    ratings, items = _set_aside_busiest(matrix, tile_ratings)
+    prolific = matrix.ratings.select("reviewer_id", "n_rated").where(f"n_rated > {tile_ratings:d}")
+    busiest = prolific.orderBy(F.desc("n_rated"), "reviewer_id").first()
+    ratings, items = _set_aside(matrix, busiest)
     n_tiles = F.expr(f"ceil(n_rated / {tile_ratings:d})")
 
     def side(chosen: Targets | None, own_tile: str, every_tile: str) -> DataFrame:
-        wanted = items if chosen is None else materialize(select_targets(items, chosen))
+        wanted = items if chosen is None else with_known_size(select_targets(items, chosen))
         return matrix.by_item.join(ratings, wanted).select(
             "reviewer_id",
             hash_slot(n_tiles, "asin").alias(own_tile),
@@ -68,6 +70,9 @@ def co_rated_pairs(
     mirrored = targets is None and partners is None
     left = side(targets, "tile_row", "tile_column").alias("a")
     right = side(partners, "tile_column", "tile_row").alias("b")
+    if busiest:
+        # Tiles spread the work only in a shuffled join, however few the ratings are.
+        right = right.hint("merge")
     terms = left.join(right, ["reviewer_id", "tile_row", "tile_column"]).selectExpr(
         "a.asin",
         "b.asin AS other_asin",
@@ -167,10 +172,8 @@ def item_families(
     )
 
 
-def _set_aside_busiest(matrix: UtilityMatrix, prolific: int) -> tuple[DataFrame, DataFrame]:
-    """The ratings without the most prolific reviewer's, and the items with ``busiest_rating``."""
-    candidates = matrix.ratings.select("reviewer_id", "n_rated").where(f"n_rated > {prolific:d}")
-    busiest = candidates.orderBy(F.desc("n_rated"), "reviewer_id").first()
+def _set_aside(matrix: UtilityMatrix, busiest: Row | None) -> tuple[DataFrame, DataFrame]:
+    """The ratings without the busiest reviewer's, and the items with that ``busiest_rating``."""
     if busiest is None or matrix.rules.min_co_raters < 2:
         return matrix.ratings, matrix.items.selectExpr("*", "double(NULL) AS busiest_rating")
     is_busiest = F.col("reviewer_id") == busiest.reviewer_id

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import is_small, with_known_size
 
 ROWS_PER_SLICE_SETTING = "spark.starsift.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -88,8 +88,11 @@ def with_key_stats(
     """
     grouped = rows.where(F.col(key).isNotNull()).groupBy(key)
     stats = grouped.agg(F.count("*").alias("_size"), *aggregates).where(f"_size >= {min_rows:d}")
-    stats = materialize(stats)
-    return KeySplit.measure(stats, key, spread_by, "_size").join(rows, stats.drop("_size"))
+    stats, how = with_known_size(stats), "inner" if aggregates else "left_semi"
+    if is_small(stats):
+        # A broadcast leaves the rows where they are, however hot their key.
+        return rows.join(F.broadcast(stats.drop("_size")), key, how)
+    return KeySplit.measure(stats, key, spread_by, "_size").join(rows, stats.drop("_size"), how)
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:

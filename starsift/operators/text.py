@@ -1,20 +1,34 @@
-"""Word, token and letter statistics of a text column. The aggregates also run on streams."""
+"""Word, token and letter statistics of a text column."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import round2
 from starsift.functions.text import LETTERS, count_letters, split_words, tokenize
 
+_LETTER = f"substring('{LETTERS}', _place + 1, 1) AS letter"
+
 
 def word_count(documents: DataFrame, text: str = "text") -> DataFrame:
-    """How often each ``word`` occurs, as ``n``. ``bad,`` and ``bad`` are different words."""
-    return _occurrences(documents, split_words(text), "word")
+    """How often each ``word`` occurs, as ``n``; ``bad,`` is not ``bad``. Also runs on streams."""
+    words = documents.select(F.explode(split_words(text)).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def token_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """How often each ``token`` occurs, as ``n``."""
-    return _occurrences(documents, tokenize(text), "token")
+    """How often each ``token`` occurs, as ``n``.
+
+    No token spans a space. So the pieces between spaces are counted first, which is cheap, and the
+    tokeniser runs only once for each distinct piece.
+    """
+    return (
+        documents.select(F.explode(F.split(text, " ")).alias("piece"))
+        .groupBy("piece")
+        .count()
+        .select(F.explode(tokenize("piece")).alias("token"), "count")
+        .groupBy("token")
+        .agg(F.sum("count").alias("n"))
+    )
 
 
 def letter_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -26,7 +40,7 @@ def letter_stats(documents: DataFrame, text: str = "text") -> DataFrame:
     """Each letter's ``total``, ``total_squares``, ``n_docs``, ``mean`` and population ``std``.
 
     Every non-null text is a document, also where the letter is absent. The variance is formed in
-    exact integers, and mean and std are rounded to 2 decimals.
+    exact integers, and mean and std are rounded to 2 decimals. Also runs on streams.
     """
     sums = (
         _letter_counts(documents, text)
@@ -50,9 +64,6 @@ def letter_stats(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-_LETTER = f"substring('{LETTERS}', _place + 1, 1) AS letter"
-
-
 def _letter_counts(documents: DataFrame, text: str) -> DataFrame:
     others = [name for name in documents.columns if name != text]
     return (
@@ -61,8 +72,3 @@ def _letter_counts(documents: DataFrame, text: str) -> DataFrame:
         .select(*others, F.posexplode(count_letters("_lowered")).alias("_place", "n"))
         .withColumn("n", F.col("n").cast("bigint"))
     )
-
-
-def _occurrences(documents: DataFrame, pieces: Column, name: str) -> DataFrame:
-    exploded = documents.select(F.explode(pieces).alias(name))
-    return exploded.groupBy(name).agg(F.count("*").alias("n"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numeric import is_finite
 from starsift.functions.text import has_token, tokenize
+from starsift.operators.text import token_counts
 from starsift.sources.scratch import materialize
 
 VOCABULARY_SIZE = 1000
@@ -19,20 +20,18 @@ MAX_VOCABULARY_SIZE = 100_000
 def usable_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews with a token and a finite rating, on which all word statistics rest.
 
-    ``review_text`` becomes ``tokens``, and ``verified`` becomes 1 for true and otherwise 0.
+    ``tokens`` is added, and ``verified`` becomes 1 for true and otherwise 0. Later steps work
+    without ``review_text``, so it need not be stored.
     """
-    return (
-        reviews.where(is_finite("overall") & has_token("review_text"))
-        .withColumns({"tokens": tokenize("review_text"), "verified": F.expr("IF(verified, 1, 0)")})
-        .drop("review_text")
-    )
+    derived = {"tokens": tokenize("review_text"), "verified": F.expr("IF(verified, 1, 0)")}
+    return reviews.where(is_finite("overall") & has_token("review_text")).withColumns(derived)
 
 
 def token_frequencies(usable: DataFrame) -> DataFrame:
     """One row per review and distinct ``token``, with its count ``n`` and its ``frequency``.
 
     Tokens are sorted inside the row, where each run's length is a count. That takes no shuffle and
-    no review id. Other columns stay.
+    no review id. Columns other than the text stay.
     """
     # A run's start is sought in the shortest stretch that surely holds it, which keeps the work
     # linear in the length of the text.
@@ -40,7 +39,8 @@ def token_frequencies(usable: DataFrame) -> DataFrame:
     stretch = f"CASE {stretches} ELSE _at + 1 END"
     run = f"{stretch} + 1 - array_position(slice(_sorted, _at + 2 - {stretch}, {stretch}), token)"
     return (
-        usable.selectExpr("* EXCEPT (tokens)", "sort_array(tokens) AS _sorted")
+        usable.drop("review_text")
+        .selectExpr("* EXCEPT (tokens)", "sort_array(tokens) AS _sorted")
         # The outer form keeps Catalyst from adding a filter that would tokenise a second time.
         .selectExpr("*", "posexplode_outer(_sorted) AS (_at, token)")
         .where("NOT get(_sorted, _at + 1) <=> token")
@@ -58,8 +58,12 @@ def top_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
 def vocabulary_of(usable: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The reviews' vocabulary as one column, ``token``."""
-    counts = usable.selectExpr("explode_outer(tokens) AS token").groupBy("token").count()
-    return top_vocabulary(counts.withColumnRenamed("count", "n"), size).select("token")
+    if "review_text" in usable.columns:
+        counts = token_counts(usable, "review_text")
+    else:
+        tokens = usable.selectExpr("explode_outer(tokens) AS token")
+        counts = tokens.groupBy("token").agg(F.count("*").alias("n"))
+    return top_vocabulary(counts, size).select("token")
 
 
 def only_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:

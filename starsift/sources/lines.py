@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.tables import LINES_SCHEMA, spread, stream_parquet
+from starsift.sources.tables import LINES_SCHEMA, spread, stream_parquet, stream_reader
 
 Paths = str | Sequence[str]
 
@@ -38,10 +38,8 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     """Follow the lines of the files that arrive in a folder. Files must appear whole."""
     if _are_archives([path]):
         return stream_parquet(spark, path, LINES_SCHEMA, files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).selectExpr(_SOURCE_FILE, "value AS line")
+    texts = stream_reader(spark, files_per_batch).text(path)
+    return texts.selectExpr(_SOURCE_FILE, "value AS line")
 
 
 def read_documents(spark: SparkSession, paths: Paths) -> DataFrame:

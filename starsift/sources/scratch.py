@@ -49,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join: ``materialize`` it, unless it is known to be small already."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @functools.lru_cache(maxsize=8)
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder that belongs to this run alone, and have it removed when the run ends."""

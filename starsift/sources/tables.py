@@ -1,9 +1,12 @@
 """The Parquet tables that the jobs read, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.sources import files
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 LINES_SCHEMA = "source_file string, line string"
 SCHEMAS = {
     "reviews": (
@@ -39,10 +42,15 @@ def stream_parquet(
     if system.isFile(resolved):
         # A file stream takes a folder or a glob, so name a single file by a glob.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A file stream reader that works off a backlog in batches that suit the cluster's size."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import math
+from itertools import permutations
 
 import numpy as np
+import pytest
 
 from starsift.operators.matrices import to_sparse_matrix, transposed_product
-from starsift.operators.sets import set_difference, set_overlaps
+from starsift.operators.sets import MASK_LABELS, set_difference, set_overlaps
 from starsift.operators.text import letter_stats, word_count
 from starsift.sources.tables import SCHEMAS
 from tests.support import assert_rows, frame, rows_of
@@ -52,6 +54,17 @@ def test_overlaps_include_disjoint_pairs_but_no_empty_set(spark):
     ]
 
 
+@pytest.mark.parametrize("n_sets", [MASK_LABELS, MASK_LABELS + 1])
+def test_overlaps_of_many_sets(spark, n_sets):
+    members = {f"s{n}": set(range(n, 90, n + 1)) for n in range(n_sets)}
+    rows = [(label, [*elements, None]) for label, elements in members.items()] * 2
+    expected = [
+        (a, b, len(members[a]), len(members[a] & members[b]), len(members[a] - members[b]))
+        for a, b in permutations(members, 2)
+    ]
+    assert_rows(set_overlaps(frame(spark, SCHEMAS["labelled_sets"], rows)), expected)
+
+
 def test_sparse_cells_keep_their_place_and_count_once(spark):
     rows = [("M", 0, [-0.0, None, 2.0, math.nan])] * 2 + [("M", 1, [0.0]), ("M", 2, None)]
     cells = to_sparse_matrix(frame(spark, SCHEMAS["matrix_rows"], rows))

@@ -4,7 +4,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.operators.vocabulary import token_frequencies, top_vocabulary, usable_reviews
+from starsift.operators.vocabulary import (
+    token_frequencies,
+    top_vocabulary,
+    usable_reviews,
+    vocabulary_of,
+)
 from starsift.operators.word_effects import extreme_terms, significant_tokens, word_associations
 from starsift.operators.word_models import WordModel, fit_word_model, joint_word_effects
 from starsift.operators.word_permutations import word_permutation_test
@@ -85,6 +90,11 @@ def test_ties_go_to_the_smaller_word(spark):
         top_vocabulary(counts, 10**9)
 
 
+def test_stored_tokens_give_the_same_vocabulary_as_the_texts(spark, odd_dir):
+    reviews = tokenized_reviews(spark, odd_dir)
+    assert_same_rows(vocabulary_of(reviews.drop("review_text"), 9), vocabulary_of(reviews, 9))
+
+
 def test_merged_summaries_equal_the_summary_of_all(spark):
     reviews = usable(spark)
     first, second = (WordSummary.of(reviews.where(f"review_id {op} 3")) for op in ("<", ">="))
