@@ -12,6 +12,8 @@ SHRINKAGE = 5.0
 TOLERANCE = 0.004
 MAX_SWEEPS = 500
 
+_TASK_RATINGS = 2_000_000
+
 
 def rating_baselines(
     ratings: DataFrame, shrinkage: float = SHRINKAGE, tolerance: float = TOLERANCE
@@ -28,10 +30,11 @@ def rating_baselines(
     if shrinkage <= 0 or tolerance <= 0:
         raise ValueError("shrinkage and tolerance must be positive")
     counts = materialize(ratings.groupBy("reviewer_id").agg(_count(), F.sum("rating").alias("sum")))
-    mean = counts.selectExpr("sum(sum) / sum(n)").first()[0]
+    mean, n_ratings = counts.selectExpr("sum(sum) / sum(n)", "coalesce(sum(n), 0)").first()
     centred = ratings.select("reviewer_id", "asin", (F.col("rating") - mean).alias("centred"))
     by_reviewer = KeySplit.measure(counts, "reviewer_id", ["asin"])
-    clustered = by_reviewer.cluster(centred).persist()
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    clustered = by_reviewer.cluster(centred, max(cores, n_ratings // _TASK_RATINGS)).persist()
     try:
         reviewers, items = _sweep_until_settled(clustered, by_reviewer, shrinkage, tolerance)
     finally:

@@ -23,9 +23,9 @@ MAX_BROADCAST_ROWS = 250_000
 class KeySplit:
     """How to cut the hot values of ``key`` into slices that different tasks can join.
 
-    A row's slice is a hash of its ``spread_by`` columns. The other side of a join is repeated once
-    per slice, but only for hot keys. ``hot`` lists those with their number of slices; without it,
-    joins are plain ones.
+    A row's slice is a hash of its key and ``spread_by`` columns. The other side of a join is
+    repeated once per slice, but only for hot keys. ``hot`` lists those with their number of slices;
+    without it, joins are plain ones.
     """
 
     key: str
@@ -33,7 +33,9 @@ class KeySplit:
     hot: DataFrame | None = None
 
     @classmethod
-    def measure(cls, sizes: DataFrame, key: str, spread_by: Sequence[str], size: str = "n"):
+    def measure(
+        cls, sizes: DataFrame, key: str, spread_by: Sequence[str], size: str = "n"
+    ) -> "KeySplit":
         """Find the hot keys in a stored table of row counts per key."""
         setting = sizes.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, None)
         rows_per_slice = int(setting or DEFAULT_ROWS_PER_SLICE)
@@ -62,10 +64,10 @@ class KeySplit:
             return rows.join(other, self.key, how)
         return self.salt(rows).join(self.replicate(other), [self.key, SLICE], how).drop(SLICE)
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
+    def cluster(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Salt, partition and sort rows by key. Once cached, joins need not shuffle them again."""
         columns = [self.key] if self.hot is None else [self.key, SLICE]
-        return self.salt(rows).repartition(*columns).sortWithinPartitions(*columns)
+        return self.salt(rows).repartition(partitions, *columns).sortWithinPartitions(*columns)
 
     def join_clustered(self, clustered: DataFrame, other: DataFrame) -> DataFrame:
         """The inner ``join`` for rows that ``cluster`` has prepared."""

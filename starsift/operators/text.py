@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import round2
 from starsift.functions.text import LETTERS, count_letters, split_words, tokenize
 
-_LETTER = f"substring('{LETTERS}', _place + 1, 1) AS letter"
-
 
 def word_count(documents: DataFrame, text: str = "text") -> DataFrame:
     """How often each ``word`` occurs, as ``n``; ``bad,`` is not ``bad``. Also runs on streams."""
@@ -33,42 +31,46 @@ def token_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def letter_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """26 rows of ``letter, n`` for each non-null text, zeros included. Other columns stay."""
-    return _letter_counts(documents, text).selectExpr("* EXCEPT (_place, n)", _LETTER, "n")
+    return (
+        _with_counts(documents, text)
+        .selectExpr("* EXCEPT (_counts)", "posexplode_outer(_counts) AS (_at, n)")
+        .selectExpr("* EXCEPT (_at, n)", f"substring('{LETTERS}', _at + 1, 1) AS letter", "n")
+    )
 
 
 def letter_stats(documents: DataFrame, text: str = "text") -> DataFrame:
     """Each letter's ``total``, ``total_squares``, ``n_docs``, ``mean`` and population ``std``.
 
     Every non-null text is a document, also where the letter is absent. The variance is formed in
-    exact integers, and mean and std are rounded to 2 decimals. Also runs on streams.
+    exact integers, and mean and std are rounded to 2 decimals. All sums are one aggregate row,
+    which on a stream is the whole state.
     """
+    per_letter = (
+        f"struct('{letter}' AS letter, sum(_counts[{at}]) AS total, "
+        f"sum(_counts[{at}] * _counts[{at}]) AS total_squares)"
+        for at, letter in enumerate(LETTERS)
+    )
     sums = (
-        _letter_counts(documents, text)
-        .groupBy("_place")
-        .agg(
-            F.expr("sum(n) AS total"),
-            F.expr("sum(n * n) AS total_squares"),
-            F.expr("count(*) AS n_docs"),
-        )
+        _with_counts(documents, text)
+        .selectExpr(f"array({', '.join(per_letter)}) AS letters", "count(*) AS n_docs")
+        .where("n_docs > 0")
+        .selectExpr("inline(letters)", "n_docs")
     )
     total, squares, n_docs = (
         F.col(name).cast("decimal(19, 0)") for name in ("total", "total_squares", "n_docs")
     )
     return sums.select(
-        F.expr(_LETTER),
-        "total",
-        "total_squares",
-        "n_docs",
+        "*",
         round2(F.expr("total / n_docs")).alias("mean"),
         round2(F.sqrt(n_docs * squares - total * total) / F.col("n_docs")).alias("std"),
     )
 
 
-def _letter_counts(documents: DataFrame, text: str) -> DataFrame:
+def _with_counts(documents: DataFrame, text: str) -> DataFrame:
+    """The non-null texts, each replaced by the array of its letter counts."""
     others = [name for name in documents.columns if name != text]
     return (
         documents.where(F.col(text).isNotNull())
         .select(*others, F.lower(text).alias("_lowered"))
-        .select(*others, F.posexplode(count_letters("_lowered")).alias("_place", "n"))
-        .withColumn("n", F.col("n").cast("bigint"))
+        .select(*others, count_letters("_lowered").cast("array<bigint>").alias("_counts"))
     )

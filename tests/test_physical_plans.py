@@ -78,7 +78,7 @@ def test_clustered_rows_are_joined_without_another_shuffle(spark, rows_per_key):
     with configured(spark, AS_IF_LARGE):
         rows = spark.range(200).selectExpr(f"id DIV {rows_per_key} AS key", "id")
         split = KeySplit.measure(rows.groupBy("key").count(), "key", ["id"], "count")
-        clustered = split.cluster(rows).persist()
+        clustered = split.cluster(rows, 3).persist()
         clustered.count()
         joined = split.join_clustered(clustered, spark.range(200).toDF("key"))
         assert len(joined.collect()) == 200
