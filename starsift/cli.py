@@ -25,14 +25,26 @@ from starsift.streaming import transactions as transaction_streams
 from starsift.streaming.runner import Pace, RunningJob
 
 SHOWN_ROWS = 20
+PLAN_MODULES = "feeds words trends ratings neighbors samples collections custom streams".split()
+
+
+def find_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query, by ``module.function``."""
+    plans = {}
+    for area in PLAN_MODULES:
+        module = importlib.import_module(f"starsift.plans.{area}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                plans[f"{area}.{name}"] = function
+    return plans
 
 
 def run_plan(
     spark: SparkSession, plan: str, data_dir: str, output: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Run a ready-made query over a folder of tables, and write it as ``result``."""
-    module, _, name = plan.rpartition(".")
-    function = getattr(importlib.import_module(f"starsift.plans.{module}"), name)
+    function = find_plans()[plan]
     stores_tables = "output" in inspect.signature(function).parameters
     result = function(spark, data_dir, output) if stores_tables else function(spark, data_dir)
     return write_results(result, output, "result", file_format=file_format)
@@ -118,7 +130,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "table":
             add("table", help="a Parquet file or folder")
         case "plan":
-            add("plan", help="a function of starsift.plans, such as words.top_vocabulary")
+            add("plan", choices=find_plans(), metavar="PLAN", help="one of: %(choices)s")
         case "data_dir":
             add("data_dir", help="the folder of Parquet tables")
         case "output":

@@ -33,6 +33,15 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
         yield "/".join(status.getPath().toString().split("/")[-depth:])
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder is absent, or everything in it matches a glob pattern."""
+    system, resolved = resolve(spark, folder)
+    if not system.exists(resolved):
+        return True
+    matching = system.globStatus(resolved.suffix(f"/{pattern}"))
+    return len(matching or []) == len(system.listStatus(resolved))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     system, resolved = resolve(spark, folder)

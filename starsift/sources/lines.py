@@ -1,7 +1,8 @@
 """Raw input as rows of ``(source_file, line)``.
 
 Lines come from text files, plain or compressed, or from a Parquet archive that already has those
-two columns. A path ending in ``.parquet`` is taken to be such an archive.
+two columns. A path ending in ``.parquet`` is taken to be such an archive. Folders of text files
+are read with their subfolders.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,8 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     paths = _as_list(paths)
     if _are_archives(paths):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(*paths))
-    lines = spark.read.text(paths).selectExpr(_SOURCE_FILE, "value AS line")
+    texts = spark.read.text(paths, recursiveFileLookup=True)
+    lines = texts.selectExpr(_SOURCE_FILE, "value AS line")
     return lines.hint("rebalance") if _has_large_gzip(spark, paths) else spread(lines)
 
 
@@ -38,7 +40,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     """Follow the lines of the files that arrive in a folder. Files must appear whole."""
     if _are_archives([path]):
         return stream_parquet(spark, path, LINES_SCHEMA, files_per_batch)
-    texts = stream_reader(spark, files_per_batch).text(path)
+    texts = stream_reader(spark, files_per_batch).text(path, recursiveFileLookup=True)
     return texts.selectExpr(_SOURCE_FILE, "value AS line")
 
 
@@ -67,4 +69,4 @@ def _has_large_gzip(spark: SparkSession, paths: list[str]) -> bool:
 
 def _listing(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     # As long as its content column is not used, this source lists files and opens none.
-    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(paths)
+    return spark.read.load(paths, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)

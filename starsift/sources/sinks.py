@@ -22,6 +22,8 @@ _READ_OPTIONS = {
     "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "nullValue": "\uffff"},
 }
 FORMATS = tuple(_WRITE_OPTIONS)
+# What a finished or interrupted write leaves in its folder.
+_RESULT_FILES = "{part-*,.part-*,_SUCCESS,_temporary,__magic*}"
 
 
 def write_results(
@@ -34,13 +36,17 @@ def write_results(
 ) -> DataFrame:
     """Write rows as the table ``<output>/<name>`` and return a scan of what was written.
 
-    A rerun replaces that table and leaves the rest of the output folder alone. With ``sort_by``
-    the rows are range-partitioned, so the files hold them in order when taken by name.
+    A rerun replaces that table and leaves the rest of the output folder alone. A folder of that
+    name with anything else in it is refused. With ``sort_by`` the rows are range-partitioned, so
+    the files hold them in order when taken by name.
     """
     _check_format(file_format)
+    path = _table_path(output, name)
+    if not files.holds_only(rows.sparkSession, path, _RESULT_FILES):
+        raise FileExistsError(f"{path} is not an earlier result, so it is not replaced")
     ordered = rows.orderBy(*sort_by) if sort_by else rows
     writer = ordered.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.mode("overwrite").save(_table_path(output, name))
+    writer.mode("overwrite").save(path)
     return read_results(rows.sparkSession, output, name, rows.schema, file_format=file_format)
 
 

@@ -95,8 +95,8 @@ class Store:
         listed = self._listed_folders()
         return [
             files.child(self.root, folder)
-            for folder in files.matches(self.spark, self.root, "[a-z]*/[0-9]*-*")
-            if folder not in listed and int(folder.split("/")[1].split("-")[0]) <= self.version
+            for folder in files.matches(self.spark, self.root, "tables/*/*")
+            if folder not in listed and int(folder.split("/")[-1].split("-")[0]) <= self.version
         ]
 
     @contextmanager
@@ -199,7 +199,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, schema: str) -> str:
         if not self._committing:
             raise RuntimeError("a store is written inside `with store.commit():`")
-        folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
+        folder = f"tables/{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
         rows.to(StructType.fromDDL(schema)).write.parquet(files.child(self.root, folder))
         self._own_paths.add(folder)
         return folder

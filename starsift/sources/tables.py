@@ -47,10 +47,12 @@ def stream_parquet(
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A file stream reader that works off a backlog in batches that suit the cluster's size."""
+    # By default, Spark would skip a late file whose time stamp is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "100000d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def spread(scan: DataFrame) -> DataFrame:

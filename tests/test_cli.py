@@ -6,6 +6,7 @@ import pytest
 
 from starsift import cli
 from tests.support import assert_rows, rows_of
+from tests.test_plans import ESTIMATES, EXPECTED
 
 
 @pytest.fixture
@@ -83,3 +84,7 @@ def test_strict_mode_fails_with_the_line(run, capsys):
 def test_any_plan_runs_by_name(spark, odd_dir, tmp_path):
     result = cli.run_plan(spark, "collections.set_difference", odd_dir, str(tmp_path))
     assert rows_of(result) == rows_of(pq.read_table(tmp_path / "set_difference"))
+
+
+def test_every_plan_on_offer_is_tested():
+    assert set(cli.find_plans().values()) == {*EXPECTED, *ESTIMATES}

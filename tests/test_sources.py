@@ -105,7 +105,8 @@ def test_a_key_may_stand_after_the_amount(spark):
 def test_plain_and_gzip_files_are_read_with_keys_verbatim(spark, tmp_path, monkeypatch, large_gzip):
     monkeypatch.setattr(lines, "LARGE_GZIP_BYTES", large_gzip)
     (tmp_path / "a.csv").write_bytes(b"1,t,07,1\r\n2,t,,2\r\nbad")
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"3,t, 7,3\n'))
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "b.csv.gz").write_bytes(gzip.compress(b'"3,t, 7,3\n'))
     found = rows_of(read_transactions(spark, str(tmp_path)))
     assert [(Path(file).name, *rest) for file, *rest in found] == [
         ("a.csv", "1", "07", 1.0),
@@ -154,6 +155,15 @@ def test_sorted_output_is_in_order_across_files_and_a_rerun_replaces_only_it(spa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_is_no_earlier_result_is_not_replaced(spark, tmp_path):
+    (tmp_path / "json").mkdir()
+    for path in (tmp_path / "json" / "mine.json", tmp_path / "csv"):
+        path.write_text("kept")
+        with pytest.raises(FileExistsError):
+            write_results(spark.range(1), str(tmp_path), path.relative_to(tmp_path).parts[0])
+        assert path.read_text() == "kept"
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_leave_the_output_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="table name"):

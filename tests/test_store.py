@@ -97,7 +97,7 @@ def test_only_a_runs_own_superseded_files_are_removed(spark, tmp_path, monkeypat
                 store.replace(STOCK, stock(spark, [(value, value)]))
                 if value == 2:
                     store.keep_copy(STOCK, LOG)
-    versions = sorted(int(path.name.split("-")[0]) for path in (tmp_path / "stock").iterdir())
+    versions = sorted(int(path.name.split("-")[0]) for path in tmp_path.glob("tables/stock/*"))
     assert versions == [1, 2, 4, 5]
     assert rows_of(store.read(LOG)) == [(2, 2)]
     assert sorted(int(Path(path).name.split("-")[0]) for path in store.unused_paths()) == [1, 4]

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batching, and across stops and replays."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -94,6 +95,15 @@ def test_a_stream_cannot_resume_with_another_sample(spark, inbox, tmp_path):
         transactions.stream_key_sample(spark, *paths, Design("user_id", seed=1))
 
 
+def test_a_file_counts_however_old_its_time_stamp(spark, inbox, tmp_path):
+    paths = str(inbox), str(tmp_path / "output")
+    arrive(inbox, "1.csv", "1,x,u1,10\n")
+    transactions.land_transactions(spark, *paths).finish()
+    arrive(inbox, "2.csv", "2,x,u2,20\n")
+    os.utime(inbox / "2.csv", (0, 0))
+    assert transactions.land_transactions(spark, *paths).finish().count() == 2
+
+
 def test_a_strict_stream_stops_and_loses_nothing(spark, inbox, tmp_path):
     arrive(inbox, "1.csv", "1,x,u1,10\n2,x,u2,n/a\n")
     paths = str(inbox), str(tmp_path / "output")
