@@ -5,6 +5,7 @@ word's frequency, so without a control it is the Pearson correlation with the ra
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -127,6 +128,7 @@ def word_effects_within_item(
     """
     of_items = usable.where("asin IS NOT NULL")
     summary = WordSummary.of(of_items, ["asin"], vocabulary_of(of_items, vocabulary_size))
+    summary = replace(summary, ratings=materialize(summary.ratings))
     words = summary.correlations().groupBy("word")
     sums = words.agg(F.expr("sum(cxx) AS cxx"), F.expr("sum(cxy) AS cxy"))
     ratings = summary.ratings.selectExpr(
@@ -149,8 +151,8 @@ def sampled_word_effects(
     words = WordSummary.of(usable).commonest(vocabulary_size).correlations()
     full = materialize(words.selectExpr("word", "r_xy AS beta_full"))
     vocabulary = full.selectExpr("word AS token")
-    sample = WordSummary.of(sample_by_key_hash(usable, design), vocabulary=vocabulary)
-    in_sample = sample.padded(vocabulary).correlations()
+    sample = materialize(sample_by_key_hash(usable, design).select("tokens", "overall", "verified"))
+    in_sample = WordSummary.of(sample, vocabulary=vocabulary).padded(vocabulary).correlations()
     return in_sample.selectExpr("word", "n AS n_sample", "r_xy AS beta_sample").join(full, "word")
 
 
