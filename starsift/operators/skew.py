@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
@@ -19,6 +19,11 @@ MAX_SLICES = 65_536
 MAX_BROADCAST_ROWS = 250_000
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given before the key counts as hot."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, None) or DEFAULT_ROWS_PER_SLICE)
+
+
 @dataclass(frozen=True)
 class KeySplit:
     """How to cut the hot values of ``key`` into slices that different tasks can join.
@@ -37,12 +42,11 @@ class KeySplit:
         cls, sizes: DataFrame, key: str, spread_by: Sequence[str], size: str = "n"
     ) -> "KeySplit":
         """Find the hot keys in a stored table of row counts per key."""
-        setting = sizes.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, None)
-        rows_per_slice = int(setting or DEFAULT_ROWS_PER_SLICE)
-        hot = sizes.where(F.col(size) > rows_per_slice)
+        most = rows_per_slice(sizes.sparkSession)
+        hot = sizes.where(F.col(size) > most)
         if hot.isEmpty():
             return cls(key, spread_by)
-        n_slices = F.least(F.ceil(F.col(size) / rows_per_slice), F.lit(MAX_SLICES))
+        n_slices = F.least(F.ceil(F.col(size) / most), F.lit(MAX_SLICES))
         hottest = hot.orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
         return cls(key, spread_by, F.broadcast(hottest.select(key, n_slices.alias("_n_slices"))))
 

@@ -4,14 +4,19 @@ import functools
 import logging
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,18 +46,51 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting lineage, this tells the planner the table's true size: it broadcasts the table
     only if it is small, and otherwise plans a join that adaptive execution can split for skew.
-    Scratch tables last until the application ends.
+    A scratch table lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
     path = files.child(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again.
+
+    Only what ``materialize`` returned in this run is removed; any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _written.pop(table, None):
+            system, resolved = files.resolve(table.sparkSession, path)
+            system.delete(resolved, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    Otherwise they stay until the next garbage collection, and a chain of steps needs the disk
+    space of all its shuffles at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for a stored table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
