@@ -4,6 +4,9 @@ Rare words and star ratings are far from normal, which strains the t-test. Shuff
 assumes nothing about either.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,10 @@ from starsift.sources.tables import empty_table
 SHUFFLES = 255
 BLOCK_REVIEWS = 10_000
 
+# Each task takes about a hundred blocks, as long as that makes between this many tasks.
+_TASK_BLOCKS, _MIN_TASKS, _MAX_TASKS = 100, 16, 65_536
+# Ratings closer than this many standard deviations are shuffled as one value, their mean.
+_RATING_STEP = 1 / 64
 # Shuffled betas are summed in single precision, and count as equal to within its noise.
 _TIE = 1e-6
 
@@ -38,9 +45,11 @@ def word_permutation_test(
     """Each ``word`` with a defined ``beta``, and ``p_family``.
 
     ``p_family`` is the share of shuffles in which some word's absolute beta reaches this one's;
-    the observed ratings count as one shuffle. Reviews are dealt into blocks by a hash of their
-    unique ``review_id``, and ratings are shuffled within blocks. As the blocks are random, that is
-    a valid permutation test, and all shuffles take one exchange of the reviews between them.
+    the observed ratings count as one shuffle.
+
+    Each shuffle is uniform over all reviews. It puts all ratings in an urn, deals them out to the
+    tasks and on to their blocks without replacement, and orders each block's share at random. So
+    ``block_reviews`` only bounds memory, and all shuffles take one exchange of the reviews.
     """
     spark = usable.sparkSession
     observed = (
@@ -48,34 +57,45 @@ def word_permutation_test(
         .commonest(vocabulary_size)
         .correlations()
         .where("r_xy IS NOT NULL")
-        .selectExpr("word", "r_xy AS beta", "sqrt(cxx * cyy) AS scale", "n", "mean_rating")
+        .selectExpr("word", "r_xy AS beta", "cxx", "cyy", "n", "mean_rating")
         .toArrow()
     )
     if not observed.num_rows:
         return empty_table(spark, "word string, beta double, p_family double")
-    words, scales = observed["word"].to_pylist(), observed["scale"].to_numpy()
-    mean_rating = observed["mean_rating"][0].as_py()
-    n_blocks = max(1, observed["n"][0].as_py() // block_reviews)
-
-    def shuffled_betas(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
-        """One block's share of every word's beta (rows) in every shuffle (columns)."""
-        block = block.sort_by("lot")
-        centred = (block["overall"].to_numpy() - mean_rating).astype(np.float32)
-        ratings = np.tile(centred, (shuffles, 1))
-        random = np.random.default_rng([abs(seed), key[0].as_py()])
-        shuffled = np.ascontiguousarray(random.permuted(ratings, axis=1, out=ratings).T)
-        cells = frequency_cells(block["tokens"].combine_chunks(), words)
-        rows, frequencies = cells.rows, cells.values.astype(np.float32)
-        by_word = np.argsort(cells.columns, kind="stable")
-        word_starts = np.searchsorted(cells.columns[by_word], np.arange(1, len(words)))
-        sums = [frequencies[at] @ shuffled[rows[at]] for at in np.split(by_word, word_starts)]
-        return pa.Table.from_batches([to_matrix_rows(np.stack(sums) / scales[:, None])])
+    n, mean, cyy = (observed[name][0].as_py() for name in ("n", "mean_rating", "cyy"))
+    words, scales = observed["word"].to_pylist(), np.sqrt(observed["cxx"].to_numpy() * n)
+    n_blocks = math.ceil(n / block_reviews)
+    n_tasks = min(n_blocks, max(_MIN_TASKS, n_blocks // _TASK_BLOCKS), _MAX_TASKS)
+    lot = F.xxhash64("review_id", F.lit(seed))
+    reviews = usable.select(
+        "tokens",
+        ((F.col("overall") - mean) / math.sqrt(cyy / n)).alias("z"),
+        lot.alias("lot"),
+        F.pmod(lot, F.lit(n_tasks)).cast("int").alias("task"),
+    )
+    values, counts, task_sizes = _tally(reviews, n_tasks)
+
+    def shuffled_betas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's share of every word's beta (rows) in every shuffle (columns)."""
+        urns, sums = None, np.zeros((len(words), shuffles))
+        for batch in batches:
+            if urns is None:
+                task = batch["task"][0].as_py()
+                urns = _task_share(np.tile(counts, (shuffles, 1)), task_sizes, task, seed)
+                random = np.random.default_rng([abs(seed), task, task + 1])
+            for start in range(0, len(batch), block_reviews):
+                tokens = batch["tokens"].slice(start, block_reviews)
+                dealt = draw_from_urns(urns, len(tokens), random)
+                urns -= dealt
+                ratings = np.repeat(np.tile(values, shuffles), dealt.ravel()).reshape(shuffles, -1)
+                _add_products(sums, tokens, words, random.permuted(ratings, axis=1).T.copy())
+        yield to_matrix_rows(sums / scales[:, None])
 
     parts = (
-        usable.select("tokens", "overall", F.xxhash64("review_id", F.lit(seed)).alias("lot"))
-        .withColumn("block", F.pmod("lot", F.lit(n_blocks)))
-        .groupBy("block")
-        .applyInArrow(shuffled_betas, MATRIX_ROWS_SCHEMA)
+        reviews.repartitionById(n_tasks, "task")
+        .sortWithinPartitions("lot")
+        .select("task", "tokens")
+        .mapInArrow(shuffled_betas, MATRIX_ROWS_SCHEMA)
     )
     maxima = (
         sum_matrices(parts)
@@ -88,3 +108,58 @@ def word_permutation_test(
     return with_scalars(spark.createDataFrame(observed), maxima).selectExpr(
         "word", "beta", f"({reached} + 1) / {shuffles + 1:d} AS p_family"
     )
+
+
+def draw_from_urns(urns: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """Draw ``size`` balls without replacement from each row of counts by colour.
+
+    NumPy's own sampler ends at a billion balls. Here every ball is picked with the same chance; a
+    pick that falls short is kept and topped up, and one that is too large is picked from again.
+    No step favours any ball, so all subsets are equally likely.
+    """
+    drawn = np.zeros_like(urns)
+    while (wanted := size - drawn.sum(axis=1, keepdims=True)).any():
+        in_urn = urns.sum(axis=1, keepdims=True)
+        if (wanted > in_urn).any():
+            raise ValueError("the urn holds too few balls")
+        picked = random.binomial(urns, wanted / np.maximum(in_urn, 1))
+        fits = picked.sum(axis=1, keepdims=True) <= wanted
+        drawn += picked * fits
+        urns = np.where(fits, urns - picked, picked)
+    return drawn
+
+
+def _tally(reviews: DataFrame, n_tasks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct standardised ratings, their counts, and each task's number of reviews."""
+    rows = (
+        reviews.withColumn("level", F.rint(F.col("z") / _RATING_STEP))
+        .groupingSets([["level"], ["task"]], "level", "task")
+        .agg(F.avg("z").alias("z"), F.count("*").alias("n"))
+        .collect()
+    )
+    values, counts = zip(*sorted((row.z, row.n) for row in rows if row.task is None))
+    sizes = {row.task: row.n for row in rows}
+    task_sizes = [sizes.get(task, 0) for task in range(n_tasks)]
+    return np.array(values, np.float32), np.array(counts), np.array(task_sizes)
+
+
+def _task_share(urns: np.ndarray, task_sizes: np.ndarray, task: int, seed: int) -> np.ndarray:
+    """Halve the tasks and the urns until one task is left. All tasks draw each halving alike."""
+    low, high = 0, len(task_sizes)
+    while high - low > 1:
+        middle, random = (low + high) // 2, np.random.default_rng([abs(seed), low, high])
+        lower = draw_from_urns(urns, task_sizes[low:middle].sum(), random)
+        urns, low, high = (lower, low, middle) if task < middle else (urns - lower, middle, high)
+    return urns
+
+
+def _add_products(
+    sums: np.ndarray, tokens: pa.ListArray, words: list[str], ratings: np.ndarray
+) -> None:
+    """Add each word's frequencies times the ratings, which have one row per review."""
+    cells = frequency_cells(tokens, words)
+    frequencies = cells.values.astype(np.float32)
+    by_word = np.argsort(cells.columns, kind="stable")
+    present, starts = np.unique(cells.columns[by_word], return_index=True)
+    for word, at in zip(present, np.split(by_word, starts[1:])):
+        sums[word] += frequencies[at] @ ratings[cells.rows[at]]

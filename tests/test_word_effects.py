@@ -12,7 +12,7 @@ from starsift.operators.vocabulary import (
 )
 from starsift.operators.word_effects import extreme_terms, significant_tokens, word_associations
 from starsift.operators.word_models import WordModel, fit_word_model, joint_word_effects
-from starsift.operators.word_permutations import word_permutation_test
+from starsift.operators.word_permutations import draw_from_urns, word_permutation_test
 from starsift.operators.word_summary import WordSummary
 from starsift.plans import words
 from starsift.plans.inputs import tokenized_reviews
@@ -156,3 +156,32 @@ def test_shuffling_within_blocks_matches_shuffling_everything(spark, odd_dir):
         shuffles=3000,
         block_reviews=200,
     )
+
+
+def test_a_strong_word_hides_no_borderline_ones_however_small_the_blocks(spark):
+    rng = np.random.default_rng(1)
+    stars = rng.integers(1, 6, 20_000).astype(float)
+    slopes = {"strong": 0.3, "a": 0.004, "b": 0.006, "c": 0.008, "d": 0.01, "e": 0.012}
+    columns = [
+        np.where(rng.random(len(stars)) < 0.5 + slope * (stars - 3), word, f"not-{word}")
+        for word, slope in slopes.items()
+    ]
+    texts = map(" ".join, zip(*columns))
+    reviews = usable(spark, [(text, star, star > 2) for text, star in zip(texts, stars.tolist())])
+    vocabulary, betas, found = zip(*rows_of(word_permutation_test(reviews, block_reviews=20)))
+    matrix = standardized_columns(reviews, vocabulary)
+    x, y = matrix[:, :-2] / len(matrix), matrix[:, -1]
+    maxima = np.array([np.abs(rng.permutation(y) @ x).max() for _ in range(2000)])
+    expected = [(maxima >= abs(beta)).mean() for beta in betas]
+    assert max(betas) > 0.7
+    assert sum(0.001 < p < 0.8 for p in expected) >= 4
+    assert found == pytest.approx(expected, abs=0.1)
+
+
+def test_urn_draws_are_hypergeometric_at_any_size():
+    rng = np.random.default_rng(2)
+    few = draw_from_urns(np.tile([2, 0, 3], (40_000, 1)), 2, rng)
+    assert np.bincount(few[:, 0]) / len(few) == pytest.approx([0.3, 0.6, 0.1], abs=0.01)
+    many = draw_from_urns(np.full((4000, 2), 2 * 10**12), 2 * 10**12, rng)
+    assert (many.sum(axis=1) == 2 * 10**12).all()
+    assert many[:, 0].std() == pytest.approx(500_000, rel=0.05)
