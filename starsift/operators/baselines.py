@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import SLICE, KeySplit
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 
 SHRINKAGE = 5.0
 TOLERANCE = 0.004
@@ -39,6 +39,7 @@ def rating_baselines(
         reviewers, items = _sweep_until_settled(clustered, by_reviewer, shrinkage, tolerance)
     finally:
         clustered.unpersist()
+    release(counts)
     return _labelled(reviewers, "reviewer").unionByName(_labelled(items, "item"))
 
 
@@ -51,8 +52,9 @@ def _sweep_until_settled(
     solved = (F.expr("sum(centred - bias)") / shrunk_n).alias("bias")
     gain = (F.sum(F.col("n") / (F.col("n") + shrinkage)) / shrunk_n).alias("gain")
 
-    items = materialize(centred.groupBy("asin").agg(_count(), start, F.lit(0.0).alias("velocity")))
-    by_item = KeySplit.measure(items, "asin", ["reviewer_id"])
+    first = materialize(centred.groupBy("asin").agg(_count(), start, F.lit(0.0).alias("velocity")))
+    by_item = KeySplit.measure(first, "asin", ["reviewer_id"])
+    items, superseded = first, ()
     for _ in range(MAX_SWEEPS):
         given_items = by_item.join(centred, items.select("asin", "bias"))
         reviewers = materialize(given_items.groupBy("reviewer_id").agg(_count(), solved))
@@ -62,9 +64,12 @@ def _sweep_until_settled(
             .agg(_count(), solved, gain)
             .join(items.selectExpr("asin", "bias AS before", "velocity"), "asin")
         )
+        release(*superseded)
+        superseded = reviewers, swept
         factor, change = swept.selectExpr("max(gain)", "max(abs(bias - before))").first()
         # This bounds the error of the items before the sweep, and so of both sides after it.
         if factor is None or change / (1 - factor) <= tolerance:
+            release(first)
             return reviewers, swept
 
         root = math.sqrt(1 - factor)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import with_key_stats
-from starsift.sources.scratch import materialize
+from starsift.operators.skew import join_skewed, with_key_stats
+from starsift.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,8 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node. The method is randomised contraction (Bögeholz,
     Brand and Todor, 2020): every node merges into the first of itself and its neighbours in a fresh
     random order, until no edge is left. The graph shrinks geometrically, so even a long chain
-    takes a logarithmic number of steps. All joins are between stored tables, where adaptive
-    execution splits the partitions of hubs.
+    takes a logarithmic number of steps. The edges of hubs are salted in every join.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = []
@@ -26,21 +25,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(first).node AS parent"))
         )
         merges.append(parents)
-        edges = materialize(
-            edges.join(parents.toDF("a", "parent_a"), "a")
-            .join(parents.toDF("b", "parent_b"), "b")
+        moved = join_skewed(edges, parents.toDF("a", "parent_a"), "a", ["b"])
+        contracted = materialize(
+            join_skewed(moved, parents.toDF("b", "parent_b"), "b", ["a"], counted=edges)
             .where("parent_a != parent_b")
             .selectExpr("least(parent_a, parent_b) AS a", "greatest(parent_a, parent_b) AS b")
             .distinct()
         )
-
-    roots = merges.pop().toDF("node", "root")
-    for parents in reversed(merges):
-        roots = parents.join(roots.toDF("parent", "root"), "parent", "left").selectExpr(
-            "node", "coalesce(root, parent) AS root"
-        )
+        release(edges)
+        edges = contracted
+
+    roots = merges[-1].toDF("node", "root")
+    for parents in reversed(merges[:-1]):
+        joined = join_skewed(parents, roots.toDF("parent", "root"), "parent", ["node"], "left")
+        roots = joined.selectExpr("node", "coalesce(root, parent) AS root")
+    roots = materialize(roots)
+    release(edges, *merges)
     stats = F.min("node").alias("component"), F.count("*").alias("size")
-    return with_key_stats(materialize(roots), "root", *stats, spread_by=["node"]).drop("root")
+    return with_key_stats(roots, "root", *stats, spread_by=["node"]).drop("root")
 
 
 def _place(node: str, seed: int) -> Column:

@@ -24,7 +24,7 @@ from starsift.operators.ratings import (
 )
 from starsift.operators.relational import in_parts
 from starsift.operators.similarity import item_neighbors
-from starsift.operators.skew import KeySplit
+from starsift.operators.skew import KeySplit, join_skewed
 from starsift.sources.scratch import materialize
 
 NEIGHBORHOOD_SIZES = (10, 25, 50, 100)
@@ -159,11 +159,12 @@ def evaluate_predictions(
     training = marked.where("asin != newest_asin")
     rules = replace(matrix.rules, max_neighbors=max(sizes))
     neighbors = materialize(item_neighbors(UtilityMatrix(training, rules)))
-    edges = neighbors.selectExpr("asin AS newest_asin", "neighbor_asin AS asin", "rank", "sim")
+    edges = neighbors.selectExpr("array(asin, neighbor_asin) AS pair", "rank", "sim")
+    rated = training.withColumn("pair", F.array("newest_asin", "asin"))
 
     every_size = F.explode(F.lit(sorted(set(sizes)))).alias("k")
     errors = (
-        training.join(edges, ["newest_asin", "asin"])
+        join_skewed(rated, edges, "pair", ["reviewer_id"])
         .select("*", every_size)
         .where("rank <= k")
         .groupBy("k", "reviewer_id", "newest_rating")

@@ -1,5 +1,6 @@
 """Key-wise operations on any table."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -8,7 +9,7 @@ from pyspark.sql.types import ArrayType, IntegralType
 
 from starsift.functions.columns import ColumnOrName
 from starsift.functions.hashing import key_hash
-from starsift.operators.skew import with_key_stats
+from starsift.operators.skew import join_skewed, with_key_stats
 from starsift.sources.scratch import materialize, with_known_size
 
 
@@ -20,11 +21,12 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 def rows_for_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows whose key is among ``keys``.
 
-    The keys are sized first, so Spark broadcasts them only if they are few, and otherwise can
-    split the partitions of hot keys.
+    The keys are sized first. They are broadcast if they are few, and otherwise hot keys are salted.
     """
     wanted = with_known_size(distinct_keys(keys, key))
-    return rows.join(wanted, key, "left_semi").select(*rows.columns)
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    keyed = rows.where(F.col(key).isNotNull())
+    return join_skewed(keyed, wanted, key, hashable, "left_semi").select(*rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
-from starsift.sources.scratch import is_small, with_known_size
+from starsift.sources.scratch import is_small, materialize, release, with_known_size
 
 ROWS_PER_SLICE_SETTING = "spark.starsift.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -85,6 +85,28 @@ def _n_slices() -> Column:
     return F.expr("coalesce(_n_slices, 1)")
 
 
+def join_skewed(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows whose hot keys are not known yet: by broadcast if ``other`` is small, else salted.
+
+    The keys are counted in ``rows``, or in ``counted`` if that has the same keys and costs less.
+    """
+    if is_small(other):
+        return rows.join(F.broadcast(other), key, how)
+    sizes = (counted or rows).groupBy(key).agg(F.count("*").alias("_size"))
+    hot = materialize(sizes.where(F.col("_size") > rows_per_slice(rows.sparkSession)))
+    split = KeySplit.measure(hot, key, spread_by, "_size")
+    if split.hot is None:
+        release(hot)
+    return split.join(rows, other, how)
+
+
 def with_key_stats(
     rows: DataFrame, key: str, *aggregates: Column, spread_by: Sequence[str], min_rows: int = 1
 ) -> DataFrame:

@@ -30,7 +30,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,8 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,29 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """A table's physical plan."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all tables that are written inside the block."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments):
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments)
+
+        return record_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+        yield plans
+
+
 def _to_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

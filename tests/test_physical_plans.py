@@ -1,7 +1,6 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from starsift.operators.sampling import Design, sample_by_key_hash
 from starsift.operators.skew import KeySplit
@@ -12,28 +11,7 @@ from starsift.sources.quarantine import valid_rows
 from starsift.sources.reviews import parse_reviews
 from starsift.sources.tables import read_table
 from starsift.sources.transactions import parse_transactions
-from tests.support import AS_IF_LARGE, configured
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables that are written during the test."""
-    plans = []
-
-    def recording(write):
-        def record_and_write(writer, *arguments):
-            plans.append(plan_of(writer._df))
-            write(writer, *arguments)
-
-        return record_and_write
-
-    for name in ("parquet", "save"):
-        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
-    return plans
+from tests.support import AS_IF_LARGE, configured, plan_of, recorded_plans
 
 
 @pytest.mark.parametrize(
@@ -48,8 +26,9 @@ def written_plans(monkeypatch):
     ],
     ids=lambda plan: plan.__name__,
 )
-def test_jobs_use_neither_cross_joins_nor_python(spark, odd_dir, written_plans, plan):
-    everything = "".join([plan_of(plan(spark, odd_dir)), *written_plans])
+def test_jobs_use_neither_cross_joins_nor_python(spark, odd_dir, plan):
+    with recorded_plans() as written:
+        everything = "".join([plan_of(plan(spark, odd_dir)), *written])
     for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow"):
         assert operator not in everything
 
