@@ -1,39 +1,32 @@
 """A latent-factor model: rating ≈ item mean + reviewer bias + reviewer factors · item factors."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import with_scalars
-from starsift.functions.hashing import DEFAULT_SEED, hash_slot
-from starsift.operators.arrays import to_matrix
+from starsift.functions.hashing import DEFAULT_SEED
+from starsift.operators.arrays import to_matrix, to_matrix_rows
 from starsift.operators.baselines import SHRINKAGE
-from starsift.operators.skew import SLICE, KeySplit, with_key_stats
-from starsift.operators.vectors import best_in_tiles, rank_matches
-from starsift.sources.scratch import materialize
+from starsift.operators.nearest import CELL_ITEMS, nearest_items
+from starsift.operators.skew import KeySplit, join_skewed
+from starsift.sources.scratch import materialize, release
 from starsift.sources.sinks import read_results, write_results
-from starsift.sources.tables import empty_table
 
 RANK = 8
 ITERATIONS = 6
 REGULARIZATION = 0.15
 
 NEIGHBORS = 10
-BUCKET_ITEMS = 2000
-HASH_TABLES = 6
 
 _TABLES = {
     "reviewer_factors": "reviewer_id string, bias double, factors array<double>",
     "item_factors": "asin string, bias double, factors array<double>",
     "rating_scale": "mean double, low double, high double",
 }
-_RATINGS_PER_BLOCK = 2_000_000
-_ID_LANES = 4096
 
 
 @dataclass(frozen=True)
@@ -60,7 +53,8 @@ class FactorModel:
         """
         reviewers = self.reviewer_factors.toDF("reviewer_id", "_reviewer_bias", "_taste")
         items = self.item_factors.toDF("asin", "_item_bias", "_traits")
-        known = pairs.join(reviewers, "reviewer_id", "left").join(items, "asin", "left")
+        known = join_skewed(pairs, reviewers, "reviewer_id", ["asin"], "left")
+        known = join_skewed(known, items, "asin", ["reviewer_id"], "left", counted=pairs)
         affinity = "aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
         terms = " + ".join(f"coalesce({x}, 0)" for x in ("_reviewer_bias", "_item_bias", affinity))
         return with_scalars(known, self.rating_scale.toDF("_mean", "_low", "_high")).select(
@@ -75,102 +69,71 @@ def fit_factor_model(
     regularization: float = REGULARIZATION,
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
-    """Learn shrunk biases from a stored table of ratings, and factors of the rest by MLlib's ALS.
+    """Learn shrunk biases from a stored table of ratings, and factors of the rest.
 
-    ALS gathers all ratings of an id in one task. A hot item or reviewer therefore trains as several
-    ids, each with a slice of its ratings, and the factors of those are averaged afterwards.
+    The method is alternating least squares with a penalty in proportion to an id's ratings (Zhou
+    et al., 2008). An id's normal equations are sums over all its ratings, which tasks add up in
+    part. No task gathers a hot item or reviewer, and how they are sliced does not affect the model.
     """
-    spark = ratings.sparkSession
+    if min(rank, iterations) < 1 or regularization <= 0:
+        raise ValueError("rank, iterations and regularization must be positive")
     scale = ratings.selectExpr(
-        "avg(rating) AS mean", "min(rating) AS low", "max(rating) AS high", "count(*) AS n"
+        "avg(rating) AS mean", "min(rating) AS low", "max(rating) AS high"
     ).toArrow()
-    mean, n_ratings = scale["mean"][0].as_py(), scale["n"][0].as_py()
-
-    rest = ratings.select("reviewer_id", "asin", (F.col("rating") - mean).alias("rest"))
-    items, rest = _take_out_bias(rest, "asin", "item", spread_by="reviewer_id")
-    reviewers, rest = _take_out_bias(rest, "reviewer_id", "user", spread_by="asin")
-
-    if n_ratings:
-        cores = spark.sparkContext.defaultParallelism
-        blocks = max(math.ceil(n_ratings / _RATINGS_PER_BLOCK), min(cores, 1 + n_ratings // 50_000))
-        als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
-        fitted = als.setNumBlocks(blocks).setRatingCol("rest").fit(rest)
-        taste, traits = fitted.userFactors, fitted.itemFactors
-    else:
-        taste = traits = empty_table(spark, "id int, features array<float>")
+    centred = F.col("rating") - scale["mean"][0].as_py()
+    rest = ratings.select("reviewer_id", "asin", centred.alias("rest"))
+    item_biases, by_item, rest = _take_out_bias(rest, "asin", spread_by="reviewer_id")
+    reviewer_biases, by_reviewer, rest = _take_out_bias(rest, "reviewer_id", spread_by="asin")
+    rest = materialize(rest)
+
+    draws = ", ".join(f"xxhash64(asin, {seed:d}, {i}) / {2**64}D" for i in range(rank))
+    traits = taste = item_biases.selectExpr("asin", f"array({draws}) AS factors")
+    for _ in range(iterations):
+        superseded = taste, traits
+        taste = _solve(by_item.join(rest, traits), "reviewer_id", rank, regularization)
+        traits = _solve(by_reviewer.join(rest, taste), "asin", rank, regularization)
+        release(*superseded)
+    release(rest)
     return FactorModel(
-        _average_slices(reviewers, taste, "reviewer_id", "user", rank),
-        _average_slices(items, traits, "asin", "item", rank),
-        spark.createDataFrame(scale.drop_columns("n")),
+        reviewer_biases.join(taste, "reviewer_id"),
+        item_biases.join(traits, "asin"),
+        ratings.sparkSession.createDataFrame(scale),
     )
 
 
 def factor_item_neighbors(
-    item_factors: DataFrame,
-    k: int = NEIGHBORS,
-    bucket_items: int = BUCKET_ITEMS,
-    hash_tables: int = HASH_TABLES,
-    seed: int = DEFAULT_SEED,
+    item_factors: DataFrame, k: int = NEIGHBORS, cell_items: int = CELL_ITEMS
 ) -> DataFrame:
-    """Each item's k closest by the cosine of factors: ``asin, rank, neighbor_asin, sim``.
-
-    Items are compared only within buckets of about ``bucket_items``, formed by the sides of random
-    hyperplanes (Charikar, 2002), with ``hash_tables`` independent attempts. Similarities are exact,
-    but in a catalogue larger than one bucket a close item is now and then missed.
-    """
-    items = materialize(item_factors.select("asin", "factors"))
-    n_items, rank = items.selectExpr("count(*)", "max(size(factors))").first()
-    if n_items <= bucket_items:
-        bucketed = items.selectExpr("*", "0 AS bucket", "0 AS part")
-    else:
-        n_planes = math.ceil(math.log2(n_items / bucket_items))
-        planes = np.random.default_rng(seed).normal(size=(hash_tables, n_planes, rank))
-        bucketed = _bucket_by_planes(items, planes, bucket_items)
-
-    def factors_of(tile: pa.Table) -> np.ndarray:
-        return to_matrix(tile["factors"])
-
-    matches = best_in_tiles(bucketed, bucketed, ["bucket", "part"], factors_of, k)
-    return rank_matches(matches.groupBy("asin", "neighbor_asin").agg(F.max("sim").alias("sim")), k)
+    """Each item's true k closest by the cosine of factors: ``asin, rank, neighbor_asin, sim``."""
+    return nearest_items(item_factors.selectExpr("asin", "factors AS vector"), k, cell_items)
 
 
 def _take_out_bias(
-    rest: DataFrame, key: str, number: str, spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """One side's slices with their ``bias`` and a ``number`` for ALS, and the ratings left over."""
+    rest: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, KeySplit, DataFrame]:
+    """One side's ids with their ``bias``, how to join on them, and the ratings left over."""
     bias = (F.sum("rest") / (F.count("*") + SHRINKAGE)).alias("bias")
     stats = materialize(rest.groupBy(key).agg(F.count("*").alias("n"), bias))
-    split = KeySplit.measure(stats, key, [spread_by])
-    # Numbering within interleaved lanes gives small unique integers without a global sort.
-    place = F.row_number().over(Window.partitionBy("lane").orderBy(key, SLICE))
-    slices = materialize(
-        split.replicate(stats)
-        .withColumn("lane", hash_slot(_ID_LANES, key, SLICE))
-        .select(key, SLICE, "bias", (place * _ID_LANES + F.col("lane")).alias(number))
+    biases, split = stats.drop("n"), KeySplit.measure(stats, key, [spread_by])
+    left_over = split.join(rest, biases).withColumn("rest", F.expr("rest - bias"))
+    return biases, split, left_over.drop("bias")
+
+
+def _solve(rated: DataFrame, key: str, rank: int, regularization: float) -> DataFrame:
+    """Store each key's best ``factors``, given its ratings with the other side's factors."""
+    upper = np.triu_indices(rank)
+    gram = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*upper))
+    moments = ", ".join(f"sum(factors[{i}] * rest)" for i in range(rank))
+
+    @F.arrow_udf("array<double>")
+    def solution(counts: pa.Array, grams: pa.Array, targets: pa.Array) -> pa.Array:
+        normal = np.empty((len(counts), rank, rank))
+        normal[:, upper[0], upper[1]] = normal[:, upper[1], upper[0]] = to_matrix(grams)
+        normal += regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
+        factors = np.linalg.solve(normal, to_matrix(targets)[:, :, None])[:, :, 0]
+        return to_matrix_rows(factors)["cells"]
+
+    sums = rated.groupBy(key).agg(
+        F.expr("count(*) AS n"), F.expr(f"array({gram}) AS a"), F.expr(f"array({moments}) AS b")
     )
-    numbered = split.salt(rest).join(slices, [key, SLICE])
-    return slices, numbered.withColumn("rest", F.expr("rest - bias")).drop(SLICE, "bias")
-
-
-def _average_slices(
-    slices: DataFrame, learned: DataFrame, key: str, number: str, rank: int
-) -> DataFrame:
-    means = ", ".join(f"avg(features[{index}])" for index in range(rank))
-    joined = slices.join(learned.toDF(number, "features"), number)
-    return joined.groupBy(key, "bias").agg(F.expr(f"array({means}) AS factors"))
-
-
-def _bucket_by_planes(items: DataFrame, planes: np.ndarray, bucket_items: int) -> DataFrame:
-    """Each item once per hash table, with its ``bucket``, and its ``part`` if that is overfull."""
-    hash_tables, n_planes, _ = planes.shape
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(factors: pa.Array) -> pa.Array:
-        sides = np.einsum("if,tpf->itp", to_matrix(factors), planes) > 0
-        numbers = (sides @ 2 ** np.arange(n_planes)) * hash_tables + np.arange(hash_tables)
-        return pa.array(list(numbers), pa.list_(pa.int64()))
-
-    hashed = materialize(items.withColumn("bucket", F.explode(buckets("factors"))))
-    n_parts = F.ceil(F.count("*") / (2 * bucket_items)).alias("n_parts")
-    sized = with_key_stats(hashed, "bucket", n_parts, spread_by=["asin"])
-    return sized.withColumn("part", hash_slot(F.col("n_parts"), "asin", "bucket")).drop("n_parts")
+    return materialize(sums.select(key, solution("n", "a", "b").alias("factors")))

@@ -11,10 +11,16 @@ from starsift.functions.numeric import billionths
 from starsift.operators.relational import top_per_group
 
 # A vector this short is all zero but for rounding noise, and has no direction.
-_ZERO_NORM = 1e-12
+ZERO_NORM = 1e-12
 _MATCHES = pa.schema({"asin": pa.string(), "neighbor_asin": pa.string(), "sim": pa.float64()})
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1, or to 0 if it has no direction."""
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(norms > ZERO_NORM, norms, np.inf)
+
+
 def best_in_tiles(
     queries: DataFrame,
     candidates: DataFrame,
@@ -29,16 +35,11 @@ def best_in_tiles(
     only ``asin, neighbor_asin, sim`` of the best come out.
     """
 
-    def directions(side: pa.Table) -> np.ndarray:
-        vectors = vectors_of(side)
-        norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        return vectors / np.where(norms > _ZERO_NORM, norms, np.inf)
-
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return _MATCHES.empty_table()
         right = right.sort_by("asin")
-        cosines = (directions(left) @ directions(right).T).clip(max=1)
+        cosines = (directions(vectors_of(left)) @ directions(vectors_of(right)).T).clip(max=1)
         own = pc.index_in(left["asin"], right["asin"]).fill_null(-1).to_numpy()
         cosines[np.flatnonzero(own >= 0), own[own >= 0]] = 0
         # One exact integer orders by the cosine at 9 decimals, and then by the smaller asin.
