@@ -5,7 +5,7 @@ mean, rounded to 2 decimals. That mean covers all the item's ratings, so this is
 correlation of the common ones. The rounded value decides signs, ranks and weights.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from starsift.functions.numeric import round2
 from starsift.operators.graph import connected_components
 from starsift.operators.ratings import Targets, UtilityMatrix, select_targets
 from starsift.operators.relational import top_per_group
-from starsift.sources.scratch import materialize, with_known_size
+from starsift.sources.scratch import materialize, release, with_known_size
 
 # A reviewer with more ratings than this is joined in square tiles of about this side.
 TILE_RATINGS = 1000
@@ -24,76 +24,94 @@ FAMILY_MIN_CO_RATERS = 10
 FAMILY_MIN_SIMILARITY = 0.8
 
 APPROX_QUALITY = 0.9
-# The approximate search first looks at this many items for each neighbour wanted, then at eight
-# times as many each time, as long as that is at most a quarter of the catalogue.
-_FIRST_LOOK = 20
-_WIDENING = 8
-_WIDEST_LOOK = 0.25
-# A look is skipped unless the items it could settle cause this share of the remaining work.
-_WORTH_A_LOOK = 0.5
+# The approximate search starts with the pairs of items whose hashes agree in this many bits.
+APPROX_HALVINGS = 3
 
+_EACH_PAIR_ONCE = "a.asin < b.asin"
 
-def co_rated_pairs(
-    matrix: UtilityMatrix,
-    targets: Targets | None = None,
-    partners: Targets | None = None,
-    tile_ratings: int = TILE_RATINGS,
-) -> DataFrame:
-    """Each target with each other partner item that shares enough reviewers; None means all items.
 
-    Columns: ``asin, other_asin, n_common`` and the sums over the common reviewers of the centred
-    ratings' ``products``, ``squares`` and ``other_squares``.
+class CoRatings:
+    """Sums over the common reviewers of pairs of items.
 
-    This is a sparse matrix product, and three things keep it in bounds without changing it:
+    This is a sparse matrix product, and two things keep it in bounds without changing it:
 
-    * Over the whole catalogue, each pair is summed in one order and then mirrored.
     * A prolific reviewer's share is cut into tiles, which go to different tasks.
     * The most prolific reviewer is left out of the join altogether. A pair needs a second common
       reviewer, who proposes it anyway, and the missing term is added to those pairs alone.
     """
-    prolific = matrix.ratings.select("reviewer_id", "n_rated").where(f"n_rated > {tile_ratings:d}")
-    busiest = prolific.orderBy(F.desc("n_rated"), "reviewer_id").first()
-    ratings, items = _set_aside(matrix, busiest)
-    n_tiles = F.expr(f"ceil(n_rated / {tile_ratings:d})")
-
-    def side(chosen: Targets | None, own_tile: str, every_tile: str) -> DataFrame:
-        wanted = items if chosen is None else with_known_size(select_targets(items, chosen))
-        return matrix.by_item.join(ratings, wanted).select(
-            "reviewer_id",
-            hash_slot(n_tiles, "asin").alias(own_tile),
-            every_slot(n_tiles).alias(every_tile),
-            "asin",
+
+    def __init__(self, matrix: UtilityMatrix, tile_ratings: int = TILE_RATINGS) -> None:
+        counts = matrix.ratings.select("reviewer_id", "n_rated")
+        prolific = counts.where(f"n_rated > {tile_ratings:d}")
+        self._busiest = prolific.orderBy(F.desc("n_rated"), "reviewer_id").first()
+        self._ratings, self.items = _set_aside(matrix, self._busiest)
+        self._matrix, self._n_tiles = matrix, F.expr(f"ceil(n_rated / {tile_ratings:d})")
+
+    def sums(self, a: DataFrame, b: DataFrame, wanted: str, on: Sequence[str] = ()) -> DataFrame:
+        """The ``co_rated_pairs`` between two subsets of ``items``, which may have more columns.
+
+        A pair must be equal in the columns ``on``, and meet the SQL condition ``wanted``.
+        """
+        left = self._tiled(a, "tile_row", "tile_column").alias("a")
+        right = self._tiled(b, "tile_column", "tile_row").alias("b")
+        if self._busiest:
+            # Tiles spread the work only in a shuffled join, however few the ratings are.
+            right = right.hint("merge")
+        joined = left.join(right, ["reviewer_id", "tile_row", "tile_column", *on])
+        terms = joined.where(wanted).selectExpr(
+            "a.asin",
+            "b.asin AS other_asin",
+            "a.centred AS x",
+            "b.centred AS y",
+            "IF(b.busiest IS NULL, NULL, a.busiest) AS busiest_x",
+            "IF(a.busiest IS NULL, NULL, b.busiest) AS busiest_y",
+        )
+        return (
+            terms.groupBy("asin", "other_asin", "busiest_x", "busiest_y")
+            .agg(
+                F.expr("count(*) + IF(busiest_x IS NULL, 0, 1) AS n_common"),
+                F.expr("sum(x * y) + coalesce(busiest_x * busiest_y, 0) AS products"),
+                F.expr("sum(x * x) + coalesce(busiest_x * busiest_x, 0) AS squares"),
+                F.expr("sum(y * y) + coalesce(busiest_y * busiest_y, 0) AS other_squares"),
+            )
+            .where(f"n_common >= {self._matrix.rules.min_co_raters:d}")
+            .drop("busiest_x", "busiest_y")
+        )
+
+    def all_pairs(self) -> DataFrame:
+        """The sums of all pairs, each once, with the smaller item first."""
+        return self.sums(self.items, self.items, _EACH_PAIR_ONCE)
+
+    def _tiled(self, items: DataFrame, own_tile: str, every_tile: str) -> DataFrame:
+        return self._matrix.by_item.join(self._ratings, items).select(
+            "*",
+            hash_slot(self._n_tiles, "asin").alias(own_tile),
+            every_slot(self._n_tiles).alias(every_tile),
             _centred("rating").alias("centred"),
             _centred("busiest_rating").alias("busiest"),
         )
 
-    mirrored = targets is None and partners is None
-    left = side(targets, "tile_row", "tile_column").alias("a")
-    right = side(partners, "tile_column", "tile_row").alias("b")
-    if busiest:
-        # Tiles spread the work only in a shuffled join, however few the ratings are.
-        right = right.hint("merge")
-    terms = left.join(right, ["reviewer_id", "tile_row", "tile_column"]).selectExpr(
-        "a.asin",
-        "b.asin AS other_asin",
-        "a.centred AS x",
-        "b.centred AS y",
-        "IF(b.busiest IS NULL, NULL, a.busiest) AS busiest_x",
-        "IF(a.busiest IS NULL, NULL, b.busiest) AS busiest_y",
-    )
-    pairs = (
-        terms.where("asin < other_asin" if mirrored else "asin != other_asin")
-        .groupBy("asin", "other_asin", "busiest_x", "busiest_y")
-        .agg(
-            F.expr("count(*) + IF(busiest_x IS NULL, 0, 1) AS n_common"),
-            F.expr("sum(x * y) + coalesce(busiest_x * busiest_y, 0) AS products"),
-            F.expr("sum(x * x) + coalesce(busiest_x * busiest_x, 0) AS squares"),
-            F.expr("sum(y * y) + coalesce(busiest_y * busiest_y, 0) AS other_squares"),
-        )
-        .where(f"n_common >= {matrix.rules.min_co_raters:d}")
-        .drop("busiest_x", "busiest_y")
+
+def co_rated_pairs(
+    matrix: UtilityMatrix,
+    targets: Targets | None = None,
+    partners: Targets | None = None,
+    tile_ratings: int = TILE_RATINGS,
+) -> DataFrame:
+    """Each target with each other partner item that shares enough reviewers; None means all items.
+
+    Columns: ``asin, other_asin, n_common`` and the sums over the common reviewers of the centred
+    ratings' ``products``, ``squares`` and ``other_squares``. Over the whole catalogue, each pair is
+    summed in one order and then mirrored.
+    """
+    common = CoRatings(matrix, tile_ratings)
+    if targets is None and partners is None:
+        return _in_both_orders(common.all_pairs())
+    sides = (
+        common.items if chosen is None else with_known_size(select_targets(common.items, chosen))
+        for chosen in (targets, partners)
     )
-    return _in_both_orders(pairs) if mirrored else pairs
+    return common.sums(*sides, "a.asin != b.asin")
 
 
 def item_similarity(pairs: DataFrame) -> DataFrame:
@@ -121,35 +139,45 @@ def item_neighbors(
     return top_neighbors(positive_similarities(similarities), matrix.rules.max_neighbors)
 
 
-def approx_item_neighbors(matrix: UtilityMatrix, quality: float = APPROX_QUALITY) -> DataFrame:
+def approx_item_neighbors(
+    matrix: UtilityMatrix, quality: float = APPROX_QUALITY, halvings: int = APPROX_HALVINGS
+) -> DataFrame:
     """Neighbour lists whose true similarities add up to at least ``quality`` of the best possible.
 
-    Items with many partners cost the most, but also have the most to choose from. They are scored
-    against a random part of the catalogue first. No similarity exceeds 1, so a list adding up to
-    ``quality`` times its full length is proven good enough, and its item is done. The rest look at
-    a wider part, and in the end at all items. Sparse data thus gets exact lists.
+    The pairs are scored exactly, in ``halvings + 1`` looks. The first takes one in 2 ** halvings,
+    chosen by hash, and each later one as many new pairs as all before it. Items with many partners
+    cost the most, but also soon have good lists. After each look the best-off items are settled,
+    and a pair of two settled items is never scored.
+
+    No similarity exceeds 1, which bounds what a settled item can still miss. Only as many are
+    settled as keep the sum of these bounds within the loss allowed, so the quality is proven for
+    any data. Lists that stay far from full are exact.
     """
-    k = matrix.rules.max_neighbors
-    share = _FIRST_LOOK * k / max(matrix.items.count(), 1)
-    if share > _WIDEST_LOOK:
-        return item_neighbors(matrix)
-
-    # An item's busiest reviewer is left out of its cost, since they alone give it no partner.
-    n_terms = F.expr("sum(n_rated) - max(n_rated) AS n_terms")
-    pending, settled = materialize(matrix.ratings.groupBy("asin").agg(n_terms)), []
-    while share <= _WIDEST_LOOK:
-        is_costly = F.col("n_terms") * share >= _FIRST_LOOK * k
-        at_stake = F.try_divide(F.sum(F.when(is_costly, F.col("n_terms"))), F.sum("n_terms"))
-        if pending.select(at_stake >= _WORTH_A_LOOK).first()[0]:
-            part = matrix.items.where(hash_slot(2**30, "asin") < share * 2**30)
-            found = materialize(item_neighbors(matrix, pending.where(is_costly), part))
-            totals = found.groupBy("asin").agg(F.sum("sim").alias("total"))
-            proven = totals.where(F.col("total") >= quality * k)
-            settled.append(found.join(proven, "asin", "left_semi"))
-            pending = materialize(pending.join(proven, "asin", "left_anti"))
-        share *= _WIDENING
-    rest = item_neighbors(matrix, pending if settled else None)
-    return reduce(DataFrame.unionByName, settled, rest)
+    if not 0 < quality <= 1 or not 0 <= halvings < 63:
+        raise ValueError("quality must be in (0, 1], and halvings from 0 to 62")
+    common, k = CoRatings(matrix), matrix.rules.max_neighbors
+
+    def part(items: DataFrame, bits: int, flip: int = 0) -> DataFrame:
+        prefix = F.expr(f"shiftright(xxhash64(asin) & {2**63 - 1}, {63 - bits}) ^ {flip}")
+        return items.withColumn("part", prefix)
+
+    def best(pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
+        found = positive_similarities(item_similarity(_in_both_orders(pairs)))
+        for lists in earlier:
+            found = found.union(lists.select("asin", "neighbor_asin", "n_common", "sim"))
+        return materialize(top_neighbors(found, k))
+
+    everyone = part(common.items, halvings)
+    lists = best(common.sums(everyone, everyone, _EACH_PAIR_ONCE, ["part"]))
+    items = common.items.withColumn("settled", F.lit(False))
+    for bits in range(halvings, 0, -1):
+        superseded = lists, items
+        items = _settle(items, lists, k, quality)
+        # These pairs agree in all of their first bits but the last.
+        sides = part(items.where("NOT settled"), bits), part(items, bits, flip=1)
+        lists = best(common.sums(*sides, f"b.settled OR {_EACH_PAIR_ONCE}", ["part"]), lists)
+        release(*superseded)
+    return lists
 
 
 def item_families(
@@ -161,10 +189,8 @@ def item_families(
 
     A family is named after its smallest asin. An item without links is a family of one.
     """
-    links = item_similarity(co_rated_pairs(matrix)).where(
-        (F.col("asin") < F.col("other_asin"))
-        & (F.col("n_common") >= min_co_raters)
-        & F.col("sim").between(min_similarity, 1)
+    links = item_similarity(CoRatings(matrix).all_pairs()).where(
+        (F.col("n_common") >= min_co_raters) & F.col("sim").between(min_similarity, 1)
     )
     components = connected_components(links.select("asin", "other_asin"))
     return matrix.items.join(components, F.col("asin") == F.col("node"), "left").selectExpr(
@@ -172,6 +198,25 @@ def item_families(
     )
 
 
+def _settle(items: DataFrame, lists: DataFrame, k: int, quality: float) -> DataFrame:
+    """Mark more items as ``settled``, fullest lists first, as far as the loss allowed goes."""
+    totals = lists.groupBy("asin").agg(F.sum("sim").alias("total"))
+    graded = (
+        items.join(totals, "asin", "left")
+        .fillna({"total": 0})
+        .withColumn("grade", F.expr(f"IF(settled, 101, floor(100 * round(total, 6) / {k:d}))"))
+    )
+    grades = graded.groupBy("grade").agg(F.count("*"), F.sum("total")).collect()
+    allowed, lowest = (1 / quality - 1) * sum(total for _, _, total in grades), 101
+    for grade, n_items, total in sorted(grades, reverse=True):
+        allowed -= k * n_items - total
+        if allowed < 0:
+            break
+        lowest = grade
+    marked = graded.withColumn("settled", F.col("grade") >= lowest)
+    return materialize(marked.select(*items.columns))
+
+
 def _set_aside(matrix: UtilityMatrix, busiest: Row | None) -> tuple[DataFrame, DataFrame]:
     """The ratings without the busiest reviewer's, and the items with that ``busiest_rating``."""
     if busiest is None or matrix.rules.min_co_raters < 2:

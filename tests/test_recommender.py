@@ -8,7 +8,13 @@ import pytest
 
 from starsift.operators import recommend, similarity, top_items
 from starsift.operators.graph import connected_components
-from starsift.operators.ratings import Rules, UtilityMatrix, item_profiles, rating_core
+from starsift.operators.ratings import (
+    Rules,
+    UtilityMatrix,
+    item_profiles,
+    rating_core,
+    user_profiles,
+)
 from starsift.operators.text_neighbors import text_item_neighbors
 from starsift.plans import inputs, neighbors_sql
 from starsift.sources.scratch import materialize
@@ -130,6 +136,18 @@ def test_a_hot_items_profile_can_come_in_parts(spark, lopsided):
     assert dict(pair for part in parts for pair in part.ratings) == lopsided["i0"]
 
 
+@pytest.mark.parametrize("profiles", [item_profiles, user_profiles])
+def test_a_profile_with_a_third_of_the_ratings_is_cut_evenly(spark, as_if_large, profiles):
+    ratings = spark.range(3000).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id)) AS asin",
+        "IF(id % 3 = 1, 'hot', string(id)) AS reviewer_id",
+        "3D AS rating",
+    )
+    sizes = [row.n for row in profiles(ratings, part_rows=100).select("n").collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 150
+
+
 def test_approximate_neighbours_are_true_and_nearly_the_best(spark):
     rng = np.random.default_rng(6)
     dense = {f"i{n}": dict(zip("abcde", rng.uniform(1, 5, 5).tolist())) for n in range(200)}
@@ -145,6 +163,24 @@ def test_approximate_neighbours_are_true_and_nearly_the_best(spark):
     assert 0.9 * best <= sum(found.values()) < best
 
 
+def test_approximate_neighbours_of_the_sample_take_fewer_terms(spark, data_root, monkeypatch):
+    terms, sums = [], similarity.CoRatings.sums
+
+    def counting(*arguments):
+        pairs = materialize(sums(*arguments))
+        terms.append(pairs.selectExpr("coalesce(sum(n_common), 0)").first()[0])
+        return pairs
+
+    monkeypatch.setattr(similarity.CoRatings, "sums", counting)
+    matrix = inputs.utility_matrix(spark, str(data_root / "sf0.1"))
+    best, found = (
+        search(matrix).selectExpr("sum(sim)").first()[0]
+        for search in (similarity.item_neighbors, similarity.approx_item_neighbors)
+    )
+    assert 0.9 * best <= found <= best
+    assert sum(terms[1:]) < 0.75 * terms[0]
+
+
 def test_the_core_is_found_at_the_end_of_a_long_cascade(spark):
     core = {item: dict.fromkeys(["a", "b"], 3.0) for item in "AB"}
     users = ["a", "t1", "t2", "t3", "t4"]
