@@ -41,12 +41,22 @@ def find_plans() -> dict[str, Callable[..., DataFrame]]:
 
 
 def run_plan(
-    spark: SparkSession, plan: str, data_dir: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    plan: str,
+    data_dir: str,
+    output: str,
+    file_format: str = "parquet",
+    part_rows: int | None = None,
 ) -> DataFrame:
     """Run a ready-made query over a folder of tables, and write it as ``result``."""
     function = find_plans()[plan]
-    stores_tables = "output" in inspect.signature(function).parameters
-    result = function(spark, data_dir, output) if stores_tables else function(spark, data_dir)
+    accepted = inspect.signature(function).parameters
+    options = {"output": output} if "output" in accepted else {}
+    if part_rows is not None:
+        if "part_rows" not in accepted or part_rows < 1:
+            raise ValueError(f"{plan} cannot be cut into parts of {part_rows} rows")
+        options["part_rows"] = part_rows
+    result = function(spark, data_dir, **options)
     return write_results(result, output, "result", file_format=file_format)
 
 
@@ -135,6 +145,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             add("data_dir", help="the folder of Parquet tables")
         case "output":
             add("--output", required=True, help="the folder for this job's tables")
+        case "part_rows":
+            add("--part-rows", type=int, help="cut a profile into parts of this many ratings")
         case "archive":
             add("--archive", required=True, help="Parquet table of earlier reviews")
         case "strict":

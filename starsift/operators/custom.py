@@ -9,7 +9,7 @@ from itertools import islice, repeat
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,22 +107,18 @@ def map_then_reduce(
 def _reduce(
     pairs: DataFrame, by: list[str], function: GroupFunction, schema: StructType | str
 ) -> DataFrame:
-    whole_group = (
-        Window.partitionBy(*by)
-        .orderBy("value")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    # Each group's size is a row of its own, sorted ahead of its values, so nothing is buffered.
     runs = (
-        pairs.groupBy(*by, "value")
-        .count()
-        .withColumn("size", F.sum("count").over(whole_group))
-        .sortWithinPartitions(*by, "value")
-        .select("key", "size", "value", "count")
+        pairs.groupingSets([[*by, "value"], by], *by, "value")
+        .agg(F.count("*").alias("count"), F.grouping("value").alias("is_size"))
+        .repartition(*by)
+        .sortWithinPartitions(*by, F.desc("is_size"), "value")
+        .select("key", "value", "count")
     )
 
     def reduced(partition: Iterator[tuple]) -> Iterator[Sequence[Any]]:
-        for key, size, value, count in partition:
-            group = _runs_of_group(partition, size, value, count)
+        for key, _, size in partition:
+            group = _runs_of_group(partition, size)
             result = function(key, Values(size, group))
             for _ in group:
                 pass
@@ -132,13 +128,11 @@ def _reduce(
     return _stream_rows(runs, reduced, schema)
 
 
-def _runs_of_group(
-    partition: Iterator[tuple], size: int, value: Any, count: int
-) -> Iterator[tuple[Any, int]]:
-    """A group's first run, then the partition's next runs until ``size`` values are through."""
-    yield value, count
-    while size := size - count:
-        _, _, value, count = next(partition)
+def _runs_of_group(partition: Iterator[tuple], size: int) -> Iterator[tuple[Any, int]]:
+    """The partition's next values with their counts, until ``size`` values are through."""
+    while size:
+        _, value, count = next(partition)
+        size -= count
         yield value, count
 
 

@@ -39,14 +39,14 @@ def upsert_latest_ratings(
     return jobs.upsert_latest_ratings(archive, feed, output_folder(spark, output))
 
 
-def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's row of the utility matrix, with its mean rating."""
-    return ratings.item_profiles(_supported(spark, data_dir))
+def item_profiles(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
+    """Each item's row of the utility matrix with its mean, or parts of about ``part_rows``."""
+    return ratings.item_profiles(_supported(spark, data_dir), part_rows)
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reviewer's column of the utility matrix."""
-    return ratings.user_profiles(_supported(spark, data_dir))
+def user_profiles(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
+    """Each reviewer's column of the utility matrix, or parts of about ``part_rows`` ratings."""
+    return ratings.user_profiles(_supported(spark, data_dir), part_rows)
 
 
 def target_means(spark: SparkSession, data_dir: str) -> DataFrame:

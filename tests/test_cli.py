@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift import cli
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, rows_of
 from tests.test_plans import ESTIMATES, EXPECTED
 
@@ -86,5 +87,16 @@ def test_any_plan_runs_by_name(spark, odd_dir, tmp_path):
     assert rows_of(result) == rows_of(pq.read_table(tmp_path / "set_difference"))
 
 
+def test_profiles_can_be_written_in_parts(spark, tmp_path):
+    pairs = [(f"u{(item + n) % 100}", f"i{item}") for item in range(60) for n in range(25)]
+    reviews = [(n, *pair, 3.0, True, 1, "") for n, pair in enumerate(pairs)]
+    folder, output = write_tables(tmp_path, {"reviews": reviews}), tmp_path / "output"
+    cli.main(["plan", "ratings.user_profiles", folder, "--part-rows", "5", "--output", str(output)])
+    parts = pq.read_table(output / "result").to_pandas().query("reviewer_id == 'u30'")
+    assert (parts.n.sum(), set(parts.part) <= set(range(5)), len(parts) > 2) == (25, True, True)
+    with pytest.raises(ValueError, match="cannot be cut"):
+        cli.run_plan(spark, "ratings.rating_core", folder, str(output), part_rows=5)
+
+
 def test_every_plan_on_offer_is_tested():
     assert set(cli.find_plans().values()) == {*EXPECTED, *ESTIMATES}

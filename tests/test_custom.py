@@ -2,11 +2,12 @@ import math
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from starsift.operators.custom import flat_map_rows, map_then_reduce, reduce_groups
 from starsift.operators.text import word_count
 from starsift.sources.tables import read_table
-from tests.support import assert_rows, assert_same_rows, configured, frame, rows_of
+from tests.support import assert_rows, assert_same_rows, configured, frame, plan_of, rows_of
 
 
 def test_a_row_may_give_no_rows_or_more_than_a_batch(spark):
@@ -81,3 +82,11 @@ def test_reading_values_twice_is_an_error_and_not_silently_empty(spark):
 def test_a_mapper_must_give_pairs(spark):
     with pytest.raises(ValueError, match="key and a value"):
         map_then_reduce(spark.range(1), list, "key bigint", list, "key bigint")
+
+
+def test_a_key_with_a_third_of_the_rows_is_streamed_and_not_buffered(spark):
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
+    schema = "key bigint, n bigint, total bigint"
+    totals = reduce_groups(rows, "key", "id", lambda key, v: (key, len(v), sum(v)), schema)
+    assert "Window" not in plan_of(totals)
+    assert_rows(totals, rows_of(rows.groupBy("key").agg(F.count("*"), F.sum("id"))))
