@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.feed_audit import audit_review_feed
-from starsift.sources.lines import Paths, read_lines, source_files
+from starsift.sources.lines import Paths, deliveries, read_delivered_lines, read_lines
 from starsift.sources.quarantine import (
     QUARANTINE,
     QUARANTINE_SCHEMA,
@@ -36,13 +36,14 @@ def take_in_files(
     """Pass the valid rows of all files that are new to the store to ``update``.
 
     What ``update`` writes, the quarantined lines and the names of the files make one commit. A
-    file is known by its path, so giving it again changes nothing.
+    file is known by its path, or by its name and its archive's path, so giving it again changes
+    nothing.
     """
     lines = _new_lines(store, paths)
     if lines is None:
         return
     with parsed_once(parse(lines), strict) as parsed, store.commit():
-        store.append(LOADED_FILES, parsed.select("source_file").distinct())
+        store.append(LOADED_FILES, parsed.selectExpr("delivery AS source_file").distinct())
         store.append(QUARANTINED, invalid_lines(parsed))
         update(valid_rows(parsed))
 
@@ -73,12 +74,16 @@ def audit_reviews(spark: SparkSession, paths: Paths, output: str) -> DataFrame:
 
 def _new_lines(store: Store, paths: Paths) -> DataFrame | None:
     """The lines of the files that the store has not seen; None if there is no such file."""
-    lines, loaded = read_lines(store.spark, paths), store.read(LOADED_FILES)
+    lines = read_delivered_lines(store.spark, paths)
     if not store.has_table(LOADED_FILES):
         return lines
-    new_files = source_files(store.spark, paths).join(loaded, "source_file", "left_anti")
-    names = [row.source_file for row in new_files.take(MAX_NAMED_FILES + 1)]
-    if len(names) > MAX_NAMED_FILES:
-        return lines.join(loaded, "source_file", "left_anti")
+    loaded = store.read(LOADED_FILES).toDF("delivery")
+    unseen = deliveries(store.spark, paths).join(loaded, "delivery", "left_anti")
+    new = unseen.select("source_file", "delivery").take(MAX_NAMED_FILES + 1)
+    if not new:
+        return None
+    if len(new) > MAX_NAMED_FILES:
+        return lines.join(loaded, "delivery", "left_anti")
+    names, places = zip(*new)
     # This filter reaches the scan, which then does not open the old files.
-    return lines.where(F.col("source_file").isin(names)) if names else None
+    return lines.where(F.col("source_file").isin(*names) & F.col("delivery").isin(*places))

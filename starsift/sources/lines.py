@@ -14,26 +14,38 @@ from starsift.sources.tables import LINES_SCHEMA, spread, stream_parquet, stream
 Paths = str | Sequence[str]
 
 _SOURCE_FILE = "_metadata.file_path AS source_file"
+_DELIVERY = "_metadata.file_path AS delivery"
+_ARCHIVED_DELIVERY = "concat_ws('#', _metadata.file_path, source_file) AS delivery"
 # A gzip file cannot be split. Above this size, its lines are shuffled before they are parsed.
 LARGE_GZIP_BYTES = 64 * 2**20
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read the lines of files, folders or globs, spread so that no one file holds up parsing."""
+    return read_delivered_lines(spark, paths).drop("delivery")
+
+
+def read_delivered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``read_lines`` with each line's ``delivery``, which names the file it came in uniquely.
+
+    That is a text file's path, or the path of an archive's Parquet file with the name inside it.
+    """
     paths = _as_list(paths)
     if _are_archives(paths):
-        return spread(spark.read.schema(LINES_SCHEMA).parquet(*paths))
+        archives = spark.read.schema(LINES_SCHEMA).parquet(*paths)
+        return spread(archives.selectExpr("*", _ARCHIVED_DELIVERY))
     texts = spark.read.text(paths, recursiveFileLookup=True)
-    lines = texts.selectExpr(_SOURCE_FILE, "value AS line")
+    lines = texts.selectExpr(_SOURCE_FILE, "value AS line", _DELIVERY)
     return lines.hint("rebalance") if _has_large_gzip(spark, paths) else spread(lines)
 
 
-def source_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Each ``source_file`` that ``read_lines`` would read, found without reading any line."""
+def deliveries(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each ``source_file`` and ``delivery`` under these paths, found without reading any line."""
     paths = _as_list(paths)
     if _are_archives(paths):
-        return spark.read.schema(LINES_SCHEMA).parquet(*paths).select("source_file").distinct()
-    return _listing(spark, paths, "*").where("length > 0").selectExpr(_SOURCE_FILE)
+        archives = spark.read.schema(LINES_SCHEMA).parquet(*paths)
+        return archives.selectExpr("source_file", _ARCHIVED_DELIVERY).distinct()
+    return _listing(spark, paths, "*").where("length > 0").selectExpr(_SOURCE_FILE, _DELIVERY)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -101,17 +101,22 @@ def _in_doubt() -> Column:
 
 
 def _parse_strictly() -> Column:
-    """Parse the line as the first of two array elements, so that all of it has to be consumed."""
-    wrapped = F.concat(F.lit('{"_pair":['), "line", F.lit(',{"_closes_pair":true}]}'))
+    """Parse the line as the first of two array elements, so that all of it has to be consumed.
+
+    The second element holds the line's hash, which no line can hold itself.
+    """
+    template = '{"_pair":[%s,{"_line_hash":"%s"}]}'
+    wrapped = F.format_string(template, "line", F.sha2("line", 256))
     fields = ", ".join(f"{field.json_name} variant" for field in _FIELDS)
-    schema = f"_pair array<struct<{fields}, _closes_pair variant>>, _unparsed string"
+    schema = f"_pair array<struct<{fields}, _line_hash string>>, _unparsed string"
     return F.from_json(wrapped, schema, _STANDARD_JSON)
 
 
 def _reason() -> Column:
     one_object = (
         "_strict._unparsed IS NULL AND size(_strict._pair) = 2 "
-        "AND get(_strict._pair, 0) IS NOT NULL AND get(_strict._pair, 1)._closes_pair IS NOT NULL"
+        "AND get(_strict._pair, 0) IS NOT NULL "
+        "AND get(_strict._pair, 1)._line_hash = sha2(line, 256)"
     )
     type_checks = " ".join(
         f"WHEN schema_of_variant(get(_strict._pair, 0).{field.json_name}) "

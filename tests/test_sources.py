@@ -42,6 +42,8 @@ REVIEW_REASONS = {
     '{"asin": "A"}{"asin": "B"}': "malformed",
     '{"asin": "A"},{"asin": "B"}': "malformed",
     '{"asin": "A"}]}': "malformed",
+    '{"asin": "A"},{"_closes_pair": 1}]} junk': "malformed",
+    '{"asin": "A"},{"_line_hash": "00"}]} junk': "malformed",
     "{'asin': 'A'}": "malformed",
     '{"overall": NaN}': "malformed",
     '{"overall": 04}': "malformed",
