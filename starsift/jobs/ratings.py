@@ -1,5 +1,7 @@
 """Predictions from review files, and stored ratings and neighbours that new files keep current."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.intake import take_in_files
@@ -11,12 +13,14 @@ from starsift.operators.ratings import (
     Targets,
     UtilityMatrix,
     latest_ratings,
+    target_table,
 )
 from starsift.operators.recommend import predict_ratings
 from starsift.operators.similarity import item_neighbors
 from starsift.sources.lines import Paths, read_lines
 from starsift.sources.quarantine import quarantining
 from starsift.sources.reviews import parse_ratings
+from starsift.sources.settings import pin_settings
 from starsift.sources.sinks import write_results
 from starsift.sources.store import Store, Table, differences
 
@@ -79,16 +83,17 @@ def refresh_item_neighbors(
 
     Returns every neighbour of the archive's lists or the current ones, with ``sim_before`` and
     ``sim_after``. One new rating moves its item's mean and with it all that item's similarities, so
-    the lists are scored anew from the stored ratings. Only the differences are written.
+    the lists are scored anew from the stored ratings. Only new ratings and the differences between
+    the lists are written. Other targets or rules than at the first run need another output.
     """
+    pin_recommender(archive.sparkSession, output, targets, rules)
     store = Store(archive.sparkSession, output)
 
     def current_neighbors() -> DataFrame:
-        return item_neighbors(UtilityMatrix.from_latest(store.read(RATINGS), rules), targets)
+        return item_neighbors(UtilityMatrix.around(store.read(RATINGS), targets, rules), targets)
 
     def apply_reviews(reviews: DataFrame) -> None:
         merge_ratings(store, reviews)
-        store.compact(RATINGS)
         changes = differences(store.read(NEIGHBORS), current_neighbors(), NEIGHBORS.keys)
         store.upsert(NEIGHBORS, changes)
 
@@ -104,6 +109,13 @@ def refresh_item_neighbors(
     return before.join(after, list(NEIGHBORS.keys), "full")
 
 
+def pin_recommender(spark: SparkSession, output: str, targets: Targets, rules: Rules) -> None:
+    """Tie an output to its rules and to its set of targets, in whatever order those are given."""
+    distinct = target_table(spark, targets).distinct()
+    digest = distinct.selectExpr("count(*) AS n_targets", "bit_xor(xxhash64(asin)) AS targets_hash")
+    pin_settings(spark, output, asdict(rules) | digest.first().asDict())
+
+
 def seed_ratings(store: Store, archive: DataFrame) -> None:
     """Make the archive's latest ratings the stored ones."""
     store.replace(RATINGS, latest_ratings(archive).selectExpr("*", "'unchanged' AS status"))

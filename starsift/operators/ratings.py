@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numeric import is_finite
 from starsift.operators.relational import in_parts, latest_per_key
 from starsift.operators.skew import KeySplit, broadcast_if_few, with_key_stats
-from starsift.sources.scratch import is_small, materialize, with_known_size
+from starsift.sources.scratch import is_small, materialize, release, with_known_size
 
 RATING_KEYS = ("reviewer_id", "asin")
 RATING_SCHEMA = "reviewer_id string, asin string, rating double, unix_review_time bigint"
@@ -38,17 +38,17 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def latest_ratings(reviews: DataFrame) -> DataFrame:
-    """Each reviewer's newest ``rating`` of each item; null times are oldest, ties go highest.
-
-    Reviews without a reviewer, an item or a finite rating are left out.
-    """
+def all_ratings(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a reviewer, an item and a finite ``rating``."""
     ratings = reviews.where("reviewer_id IS NOT NULL AND asin IS NOT NULL").selectExpr(
         *RATING_KEYS, "overall AS rating", "unix_review_time"
     )
-    return latest_per_key(
-        ratings.where(is_finite("rating")), RATING_KEYS, ["unix_review_time", "rating"]
-    )
+    return ratings.where(is_finite("rating"))
+
+
+def latest_ratings(reviews: DataFrame) -> DataFrame:
+    """Each reviewer's newest of ``all_ratings`` per item; null times are oldest, ties go highest."""
+    return latest_per_key(all_ratings(reviews), RATING_KEYS, ["unix_review_time", "rating"])
 
 
 def min_support_filter(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -72,10 +72,14 @@ def min_support_filter(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 @dataclass(frozen=True)
 class UtilityMatrix:
-    """The stored output of ``min_support_filter``, with the item statistics that jobs share."""
+    """The stored output of ``min_support_filter``, with the item statistics that jobs share.
+
+    If ``ratings`` holds only some of the reviewers, the statistics come from the ``whole`` matrix.
+    """
 
     ratings: DataFrame
     rules: Rules = DEFAULT_RULES
+    whole: DataFrame | None = None
 
     @classmethod
     def from_reviews(cls, reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> "UtilityMatrix":
@@ -87,11 +91,21 @@ class UtilityMatrix:
         """Build the matrix from a stored table of latest ratings."""
         return cls(materialize(min_support_filter(latest, rules)), rules)
 
+    @classmethod
+    def around(cls, latest: DataFrame, targets: Targets, rules: Rules) -> "UtilityMatrix":
+        """Store only what the targets' similarities need: the ratings of their own reviewers."""
+        whole = min_support_filter(latest, rules)
+        raters = materialize(
+            select_targets(whole, targets).select("reviewer_id", "n_rated").distinct()
+        )
+        split = KeySplit.measure(raters, "reviewer_id", ["asin"], "n_rated")
+        return cls(materialize(split.join(whole, raters, "left_semi")), rules, whole)
+
     @cached_property
     def items(self) -> DataFrame:
         """Each ``asin`` with the number ``n`` and the ``mean`` of its ratings."""
         stats = F.count("*").alias("n"), F.avg("rating").alias("mean")
-        return with_known_size(self.ratings.groupBy("asin").agg(*stats))
+        return with_known_size((self.whole or self.ratings).groupBy("asin").agg(*stats))
 
     @cached_property
     def by_item(self) -> KeySplit:
@@ -163,7 +177,7 @@ def rating_core(matrix: UtilityMatrix) -> DataFrame:
         "asin": matrix.items.select("asin", "n"),
         "reviewer_id": ratings.groupBy("reviewer_id").agg(F.count("*").alias("n")),
     }
-    key, other = "asin", "reviewer_id"
+    key, other, stored = "asin", "reviewer_id", []
     while n_short := (short := support[key].where(F.col("n") < needed[key])).count():
         lost = ratings.join(broadcast_if_few(short, n_short), key, "left_semi")
         changes = support[other].unionByName(lost.select(other, F.lit(-1).alias("n")))
@@ -171,6 +185,8 @@ def rating_core(matrix: UtilityMatrix) -> DataFrame:
         # Keys peeled off earlier come out negative here, and those at 0 affect nobody else.
         support[other] = materialize(counts.where("n > 0"))
         support[key] = support[key].where(F.col("n") >= needed[key])
+        stored.append(support[other])
+        release(*stored[-3:-2])
         key, other = other, key
 
     for key, other in (RATING_KEYS, RATING_KEYS[::-1]):

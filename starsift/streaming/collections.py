@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.sets import LEFT_LABEL, element_tallies
 from starsift.operators.text import letter_stats, word_count
+from starsift.sources.settings import pin_settings
 from starsift.sources.store import DELETED, Store, Table
 from starsift.sources.tables import SCHEMAS, stream_parquet
-from starsift.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    RunningJob,
-    follow,
-    pin_settings,
-    state_on_disk,
-)
+from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow, state_on_disk
 
 WORD_COUNTS = Table("word_counts", "word string, n bigint", ("word",))
 LETTER_STATS = Table(

@@ -1,30 +1,56 @@
-"""Streams of review lines: ratings, item means, word effects and predictions."""
+"""Streams of review lines: ratings, item means, word effects and predictions.
 
-from dataclasses import asdict
+What must be remembered of a rating is kept in Spark's keyed state, so a batch reads and writes only
+the ratings that it holds.
+"""
+
+from collections.abc import Iterator
 from functools import partial
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starsift.jobs.ratings import NEIGHBORS, RATINGS, merge_ratings, seed_ratings
+from starsift.functions.numeric import round2
+from starsift.jobs.ratings import NEIGHBORS, pin_recommender
 from starsift.jobs.words import add_to_summary, stored_summary
-from starsift.operators.ratings import DEFAULT_RULES, Rules, Targets, UtilityMatrix
-from starsift.operators.recommend import missing_ratings
+from starsift.operators.ratings import (
+    DEFAULT_RULES,
+    RATING_KEYS,
+    RATING_SCHEMA,
+    Rules,
+    Targets,
+    UtilityMatrix,
+    all_ratings,
+    latest_ratings,
+)
 from starsift.operators.similarity import item_neighbors
+from starsift.operators.skew import KeySplit, broadcast_if_few, join_skewed
 from starsift.operators.vocabulary import VOCABULARY_SIZE, usable_reviews, vocabulary_of
 from starsift.operators.word_summary import WordSummary
+from starsift.sources import files
 from starsift.sources.reviews import parse_ratings, parse_texts
-from starsift.sources.store import Store, Table, differences
-from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow_lines, pin_settings
-
+from starsift.sources.scratch import materialize, release, with_known_size
+from starsift.sources.settings import pin_settings
+from starsift.sources.sinks import read_results, write_results
+from starsift.sources.store import DELETED, Store, Table
+from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow_keyed_state, follow_lines
+
+LATEST_RATINGS = Table("ratings", RATING_SCHEMA, RATING_KEYS)
+ITEM_SUMS = Table(
+    "item_sums", "asin string, magnitude int, n bigint, total double", ("asin", "magnitude")
+)
 ITEM_MEANS = Table(
     "item_means", "asin string, n_reviewers bigint, mean double, supported boolean", ("asin",)
 )
 VOCABULARY = Table("vocabulary", "token string")
-WATCHED_ITEMS = Table("watched_items", "asin string")
 PREDICTIONS = Table(
     "predictions", "asin string, reviewer_id string, prediction double", ("asin", "reviewer_id")
 )
+ARCHIVE_RATINGS = "archive_ratings"
 
 
 def stream_latest_ratings(
@@ -32,12 +58,10 @@ def stream_latest_ratings(
 ) -> RunningJob:
     """Keep each reviewer's latest rating of each item, by review time and not by arrival."""
     store = Store(spark, output)
-
-    def result(now: Store) -> DataFrame:
-        return now.read(RATINGS).drop("status")
-
-    merge = partial(merge_ratings, store)
-    return follow_lines(path, store, parse_ratings, merge, result, pace, strict)
+    upsert = partial(store.upsert, LATEST_RATINGS)
+    return follow_keyed_state(
+        path, store, parse_ratings, latest_ratings, upsert, LATEST_RATINGS, pace, strict
+    )
 
 
 def stream_item_means(
@@ -50,26 +74,32 @@ def stream_item_means(
 ) -> RunningJob:
     """Keep each item's ``n_reviewers``, ``mean`` rating and whether it is ``supported``.
 
-    The items whose ratings a batch changed are aggregated anew from the stored ratings, so a
-    replaced rating leaves no trace.
+    A new rating is added to its item's count and sum, and the one it replaces is taken out. Ratings
+    of very different magnitude have separate sums, so even an absurd one leaves no trace.
     """
     pin_settings(spark, output, {"min_item_reviewers": rules.min_item_reviewers})
     store = Store(spark, output)
 
-    def merge(reviews: DataFrame) -> None:
-        changed = merge_ratings(store, reviews).select("asin").distinct()
-        # Catalyst joins before aggregating only if it can broadcast, so no hot item is shuffled.
+    def add_up(changes: DataFrame) -> None:
+        magnitude = "int(coalesce(rint(log2(abs(rating)) / 16), 0)) AS magnitude"
+        sums = materialize(
+            changes.selectExpr("asin", magnitude, "n", "n * rating AS total")
+            .unionByName(store.lookup(ITEM_SUMS, changes.select("asin")))
+            .groupBy(*ITEM_SUMS.keys)
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        )
         means = (
-            store.read(RATINGS)
+            sums.where("n > 0")
             .groupBy("asin")
-            .agg(F.count("*").alias("n_reviewers"), F.avg("rating").alias("mean"))
-            .join(changed, "asin", "left_semi")
+            .agg(F.expr("sum(n) AS n_reviewers"), F.expr("sum(total) / sum(n) AS mean"))
             .withColumn("supported", F.col("n_reviewers") >= rules.min_item_reviewers)
         )
+        store.upsert(ITEM_SUMS, sums.withColumn(DELETED, F.col("n") == 0))
         store.upsert(ITEM_MEANS, means)
+        release(sums)
 
-    return follow_lines(
-        path, store, parse_ratings, merge, lambda now: now.read(ITEM_MEANS), pace, strict
+    return follow_keyed_state(
+        path, store, parse_ratings, _rating_changes, add_up, ITEM_MEANS, pace, strict
     )
 
 
@@ -113,33 +143,108 @@ def stream_predictions(
 ) -> RunningJob:
     """Keep the targets' predicted ratings current, with neighbours learned from the archive.
 
-    The neighbours are fixed at the first start, and only ratings of them and of the targets are
-    stored. Each batch scores anew the reviewers whose ratings it changed. A prediction is withdrawn
-    once its reviewer rates the item.
+    Targets, rules and neighbours are fixed at the first start; other targets or rules need another
+    output. The archive's ratings of the targets and their neighbours join the first batch. A
+    prediction is withdrawn once its reviewer rates the item.
     """
-    pin_settings(archive.sparkSession, output, asdict(rules))
-    store = Store(archive.sparkSession, output)
+    spark = archive.sparkSession
+    pin_recommender(spark, output, targets, rules)
+    store = Store(spark, output)
+    if not store.has_table(NEIGHBORS):
+        with store.commit():
+            latest = materialize(latest_ratings(archive))
+            matrix = UtilityMatrix.around(latest, targets, rules)
+            store.replace(NEIGHBORS, item_neighbors(matrix, targets))
+            edges = _edges(store.read(NEIGHBORS))
+            watched = join_skewed(latest, edges, "asin", ["reviewer_id"], "left_semi")
+            write_results(watched, output, ARCHIVE_RATINGS)
+        release(latest, matrix.ratings)
+
+    archived = read_results(spark, output, ARCHIVE_RATINGS, RATING_SCHEMA)
+    sizes = with_known_size(archived.groupBy("asin").count())
+    by_item = KeySplit.measure(sizes, "asin", ["reviewer_id"], "count")
+    edges = _edges(store.read(NEIGHBORS))
+    edges = broadcast_if_few(edges, edges.count())
+
+    def predict(reviews: DataFrame) -> DataFrame:
+        seed = spark.readStream.schema(RATING_SCHEMA).parquet(files.child(output, ARCHIVE_RATINGS))
+        return _predictions(by_item.join(all_ratings(reviews).unionByName(seed), edges), rules)
+
+    upsert = partial(store.upsert, PREDICTIONS)
+    return follow_keyed_state(
+        path, store, parse_ratings, predict, upsert, PREDICTIONS, pace, strict
+    )
 
-    def watched(reviews: DataFrame) -> DataFrame:
-        return reviews.join(store.read(WATCHED_ITEMS), "asin", "left_semi")
 
-    def predict(ratings: DataFrame) -> DataFrame:
-        return missing_ratings(ratings, store.read(NEIGHBORS), rules)
+def _edges(neighbors: DataFrame) -> DataFrame:
+    """Each ``asin`` with every ``target`` it bears on: as a neighbour, or as itself at rank 0."""
+    others = neighbors.selectExpr("neighbor_asin AS asin", "asin AS target", "rank", "sim")
+    return others.union(neighbors.where("rank = 1").selectExpr("asin", "asin", "0", "NULL"))
 
-    if not store.has_table(PREDICTIONS):
-        with store.commit():
-            matrix = UtilityMatrix.from_reviews(archive, rules)
-            store.replace(NEIGHBORS, item_neighbors(matrix, targets))
-            ends = store.read(NEIGHBORS).selectExpr("explode(array(asin, neighbor_asin)) AS asin")
-            store.replace(WATCHED_ITEMS, ends.distinct())
-            seed_ratings(store, watched(archive))
-            store.replace(PREDICTIONS, predict(store.read(RATINGS)))
 
-    def merge(reviews: DataFrame) -> None:
-        reviewers = merge_ratings(store, watched(reviews)).select("reviewer_id")
-        old, new = store.lookup(PREDICTIONS, reviewers), predict(store.lookup(RATINGS, reviewers))
-        store.upsert(PREDICTIONS, differences(old, new, PREDICTIONS.keys))
+def _predictions(evidence: DataFrame, rules: Rules) -> DataFrame:
+    """Per target and reviewer, state of fixed size: their latest rating at each rank."""
+    latest = ", ".join(
+        f"max(IF(rank = {rank}, struct(unix_review_time, rating, sim), NULL))"
+        for rank in range(rules.max_neighbors + 1)
+    )
+    weighted_mean = F.expr(
+        "aggregate(rated, 0D, (sum, x) -> sum + x.rating * x.sim)"
+        " / aggregate(rated, 0D, (sum, x) -> sum + x.sim)"
+    )
+    return (
+        evidence.groupBy("target", "reviewer_id")
+        .agg(F.expr(f"array({latest}) AS by_rank"))
+        .withColumn("rated", F.expr("filter(by_rank, x -> x.sim IS NOT NULL)"))
+        .where(F.size("rated") >= rules.min_rated_neighbors)
+        .select(
+            F.col("target").alias("asin"),
+            "reviewer_id",
+            round2(weighted_mean).alias("prediction"),
+            F.expr("by_rank[0] IS NOT NULL").alias(DELETED),
+        )
+    )
 
-    return follow_lines(
-        path, store, parse_ratings, merge, lambda now: now.read(PREDICTIONS), pace, strict
+
+def _rating_changes(reviews: DataFrame) -> DataFrame:
+    """Each ``rating`` of an ``asin`` that starts to count (``n`` is 1) or is replaced (-1).
+
+    A built-in streaming aggregate would give a key's new value, but not the one it replaces.
+    """
+    ratings = all_ratings(reviews).selectExpr(
+        *RATING_KEYS,
+        "unix_review_time IS NOT NULL AS dated",
+        "coalesce(unix_review_time, 0) AS time",
+        "rating",
     )
+    return (
+        ratings.mapInArrow(_latest_of_batch, ratings.schema)
+        .groupBy(*RATING_KEYS)
+        .applyInPandasWithState(
+            _replace_rating,
+            "asin string, rating double, n bigint",
+            "dated boolean, time bigint, rating double",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _latest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on one rating per key and batch, so that a flood on one key is not shuffled."""
+    for batch in batches:
+        order = pc.sort_indices(batch, [(name, "ascending") for name in batch.column_names[2:]])
+        keys = pa.table(batch.select(RATING_KEYS).take(order)).append_column("row", order)
+        last = keys.group_by(RATING_KEYS, use_threads=False).aggregate([("row", "last")])
+        yield batch.take(last["row_last"].combine_chunks())
+
+
+def _replace_rating(
+    key: tuple[str, str], parts: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    old = tuple(state.get) if state.exists else ()
+    new = max(tuple(row[2:]) for part in parts for row in part.to_numpy().tolist())
+    if new > old:
+        state.update(new)
+        changes = [(key[1], version[-1], n) for version, n in ((old, -1), (new, 1)) if version]
+        yield pd.DataFrame(changes, columns=["asin", "rating", "n"])

@@ -1,9 +1,8 @@
 """Starting a stream that commits each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +11,7 @@ from starsift.jobs.intake import QUARANTINED, Parser, Update
 from starsift.sources import files
 from starsift.sources.lines import stream_lines
 from starsift.sources.quarantine import invalid_lines, parsed_once, valid_rows
-from starsift.sources.store import Store
+from starsift.sources.store import Store, Table
 from starsift.sources.tables import spread
 
 # State with one entry per key belongs on disk, and a batch should upload only what it changed.
@@ -107,13 +106,30 @@ def follow_lines(
     return follow(stream, store, screen, result, pace)
 
 
-def pin_settings(spark: SparkSession, output: str, settings: Mapping[str, Any]) -> None:
-    """Record the settings of a stream's first start, and refuse to resume with others."""
-    path = files.child(output, "_settings.json")
-    if not files.exists(spark, path):
-        files.create_json(spark, path, settings)
-    elif (pinned := files.read_json(spark, path)) != settings:
-        raise ValueError(f"{output} was started with {pinned} and cannot resume with {settings}")
+def follow_keyed_state(
+    path: str,
+    store: Store,
+    parse: Parser,
+    stateful: Callable[[DataFrame], DataFrame],
+    update: Update,
+    published: Table,
+    pace: Pace,
+    strict: bool,
+) -> RunningJob:
+    """Follow raw lines through a stateful operator: ``update`` gets the rows that it has changed.
+
+    Invalid lines bypass the state, and reach the quarantine in the same commit.
+    """
+
+    def screen(batch: DataFrame) -> None:
+        with parsed_once(batch, strict) as rows:
+            store.append(QUARANTINED, invalid_lines(rows))
+            update(valid_rows(rows))
+
+    parsed = parse(stream_lines(store.spark, path, pace.files_per_batch))
+    both = stateful(valid_rows(parsed)).unionByName(invalid_lines(parsed), allowMissingColumns=True)
+    with state_on_disk(store.spark):
+        return follow(both, store, screen, lambda now: now.read(published), pace, "update")
 
 
 @contextmanager

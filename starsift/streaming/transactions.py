@@ -18,22 +18,15 @@ from starsift.operators.sampling import (
     sample_by_key_hash,
 )
 from starsift.sources import files
+from starsift.sources.settings import pin_settings
 from starsift.sources.store import Store, Table
-from starsift.sources.tables import SCHEMAS, stream_parquet
+from starsift.sources.tables import LINES_SCHEMA, SCHEMAS, empty_table, stream_parquet
 from starsift.sources.transactions import (
     TRANSACTION_SCHEMA,
     parse_transactions,
     stream_transactions,
 )
-from starsift.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    RunningJob,
-    follow,
-    follow_lines,
-    pin_settings,
-    start,
-)
+from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow, follow_lines, start
 
 SAMPLE_USERS = 100
 
@@ -78,20 +71,23 @@ def stream_sample_stats(
     """Keep ``n_rows, mean, std`` of the amounts in each design's hash sample.
 
     The designs come from ``by_field``. The only state is the published row of moments per design,
-    into which each batch is merged.
+    into which each batch is merged. Before the first file arrives, every sample is empty.
     """
     pin_settings(spark, output, {"designs": [asdict(design) for design in designs]})
-    store = Store(spark, output)
+    store, parse = Store(spark, output), partial(parse_hash_samples, designs)
+
+    def moments_of(rows: DataFrame) -> DataFrame:
+        return hash_sample_moments(rows, designs).drop("n_buckets")
 
     def merge(rows: DataFrame) -> None:
-        batch = hash_sample_moments(rows, designs).drop("n_buckets")
-        both = store.read(SAMPLE_MOMENTS).unionByName(batch)
+        both = store.read(SAMPLE_MOMENTS).unionByName(moments_of(rows))
         store.replace(SAMPLE_MOMENTS, pool_moments(both, ["key", "fraction"]))
 
     def result(now: Store) -> DataFrame:
+        if not now.has_table(SAMPLE_MOMENTS):
+            return with_key_position(describe(moments_of(parse(empty_table(spark, LINES_SCHEMA)))))
         return with_key_position(describe(now.read(SAMPLE_MOMENTS)))
 
-    parse = partial(parse_hash_samples, designs)
     return follow_lines(path, store, parse, merge, result, pace, strict)
 
 

@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 
 from starsift.jobs import intake, ratings, words
+from starsift.operators.ratings import Rules
 from starsift.plans import feeds_sql, inputs, neighbors_sql, ratings_sql, words_sql
 from starsift.sources import files
 from starsift.sources.quarantine import InvalidLineError
 from starsift.sources.store import Store
-from starsift.sources.tables import read_table
-from tests.odd_tables import odd_rows
+from starsift.sources.tables import read_table, table_path
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -65,6 +66,15 @@ def test_loaded_files_are_not_opened_again(spark, tmp_path, output):
     assert rows_of(loaded) == [("1", "u", 1.0), ("2", "u", 2.0)]
 
 
+def test_archives_may_repeat_a_file_name(spark, tmp_path, output):
+    for amount, (name, part) in enumerate([("a", 0), ("b", 0), ("b", 1)]):
+        lines = {"withdrawal_lines": [("day.csv", f"1,t,u,{amount}")]}
+        path = table_path(write_tables(tmp_path / name, lines, part), "withdrawal_lines")
+        intake.load_transactions(spark, path, output)
+    loaded = intake.load_transactions(spark, path, output)
+    assert rows_of(loaded.select("amount")) == [(0.0,), (1.0,), (2.0,)]
+
+
 def test_more_new_files_than_can_be_named_all_load(spark, odd_dir, tmp_path, output, monkeypatch):
     monkeypatch.setattr(intake, "MAX_NAMED_FILES", 1)
     paths = deliver(tmp_path, "withdrawal_lines")
@@ -109,3 +119,14 @@ def test_neighbours_are_refreshed_in_steps(spark, odd_dir, archive, tmp_path, ou
         refreshed = ratings.refresh_item_neighbors(archive.limit(0), paths, targets, output)
     assert_same_rows(refreshed, run_sql(neighbors_sql.NEIGHBOR_CHANGES, odd_dir))
     assert Store(spark, output).version == 3
+    assert not [path for path in Store(spark, output).unused_paths() if "/ratings/" in path]
+
+
+def test_neighbours_are_not_refreshed_for_other_targets_or_rules(archive, tmp_path, output):
+    paths = deliver(tmp_path, "review_lines")
+    first = rows_of(ratings.refresh_item_neighbors(archive, paths, ["I0", "I1"], output))
+    assert first == rows_of(ratings.refresh_item_neighbors(archive, paths, ["I1", "I0"] * 2, output))
+    with pytest.raises(ValueError, match="cannot resume"):
+        ratings.refresh_item_neighbors(archive, paths, ["I0", "I2"], output)
+    with pytest.raises(ValueError, match="cannot resume"):
+        ratings.refresh_item_neighbors(archive, paths, ["I0", "I1"], output, Rules(max_neighbors=3))

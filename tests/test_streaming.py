@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batching, and across stops and replays."""
 
+import json
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,7 +19,15 @@ from starsift.sources.transactions import stream_transactions
 from starsift.streaming import collections, reviews, transactions
 from starsift.streaming.runner import Pace
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import assert_rows, assert_same_rows, frame, rows_of, run_sql
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    configured,
+    frame,
+    recorded_plans,
+    rows_of,
+    run_sql,
+)
 from tests.test_plans import EXPECTED
 
 STREAMS = [plan for plan in EXPECTED if plan.__module__ == streams.__name__]
@@ -140,3 +150,54 @@ def test_a_prediction_appears_moves_and_is_withdrawn(spark, inbox, tmp_path):
         arrive(inbox, f"{time}.json", "".join(lines))
         job = reviews.stream_predictions(archive, str(inbox), ["A"], str(tmp_path / "out"), rules)
         assert rows_of(job.finish()) == expected
+    with pytest.raises(ValueError, match="cannot resume"):
+        reviews.stream_predictions(archive, str(inbox), ["B"], str(tmp_path / "out"), rules)
+
+
+def test_samples_are_empty_before_the_first_file(spark, inbox, tmp_path):
+    designs = [by_field(2, 0.5), by_field(2, 0.1)]
+    job = transactions.stream_sample_stats(spark, str(inbox), str(tmp_path / "output"), designs)
+    assert rows_of(job.finish()) == [(2, 0.1, 0, None, None), (2, 0.5, 0, None, None)]
+
+
+def rating_line(reviewer, item, rating, time):
+    fields = {"reviewerID": reviewer, "asin": item, "overall": rating, "unixReviewTime": time}
+    return json.dumps(fields)
+
+
+def test_a_replaced_rating_leaves_no_trace_in_the_mean(spark, inbox, tmp_path):
+    late, output = 2**62, str(tmp_path / "output")
+    steps = [
+        ([("p", "A", 1e300, late), ("q", "A", 2, None), ("q", "A", 1, None)], 5e299),
+        ([("p", "A", 3, late + 1), ("p", "A", 4, late), ("q", "A", 0, -5)], 1.5),
+    ]
+    for n, (ratings, mean) in enumerate(steps):
+        arrive(inbox, f"{n}.json", "\n".join(["{", *(rating_line(*one) for one in ratings)]))
+        means = reviews.stream_item_means(spark, str(inbox), output).finish()
+        assert rows_of(means) == [("A", 2, mean, False)]
+    assert rows_of(Store(spark, output).read(QUARANTINED).select("line")) == [("{",), ("{",)]
+
+
+def test_a_strict_stream_with_state_stops_and_loses_nothing(spark, inbox, tmp_path):
+    arrive(inbox, "1.json", rating_line("p", "A", 3, 1) + "\n[]")
+    paths = str(inbox), str(tmp_path / "output")
+    with pytest.raises(StreamingQueryException, match="malformed"):
+        reviews.stream_latest_ratings(spark, *paths, strict=True).finish()
+    assert rows_of(reviews.stream_latest_ratings(spark, *paths).finish()) == [("p", "A", 3.0, 1)]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [streams.stream_latest_ratings, streams.stream_item_means, streams.stream_predictions],
+    ids=lambda plan: plan.__name__,
+)
+def test_a_batch_of_one_line_reads_no_stored_ratings(spark, tmp_path, plan):
+    folder, output = write_tables(tmp_path, odd_rows()), str(tmp_path / "output")
+    before = rows_of(plan(spark, folder, output))
+    target, reviewer, _ = rows_of(run_sql(EXPECTED[streams.stream_predictions], folder))[0]
+    line = rating_line(reviewer, target, 0.5, 2**40)
+    write_tables(tmp_path, {"review_lines": [("late.json", line)]}, part=1)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}), recorded_plans() as seen:
+        result = plan(spark, folder, output)
+    assert set(re.findall(r"output/(?:tables/)?([a-z]\w+)", "".join(seen))) <= {"item_sums", "neighbors"}
+    assert rows_of(result) != before
