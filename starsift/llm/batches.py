@@ -1,9 +1,11 @@
 """Arrow batches as NumPy arrays, for the operators that run Python in their tasks."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
@@ -46,3 +48,32 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """Bytes cut into strings at the offsets, without a copy."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each row of large arrays, given as a one-row table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield from work(pa.table(batch.slice(i, 1))).to_batches()
+
+    return blocks.mapInArrow(run, schema)
+
+
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The stable order of shard numbers. In a narrow type, NumPy finds it by a radix sort."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+
+
+def rows_by_shard(shards: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """Turn columns sorted by ``shard`` into one row of lists for each; matrices go row by row."""
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    offsets = np.append(starts, len(shards))
+
+    def cut(values: np.ndarray | pa.Array) -> pa.ListArray:
+        if isinstance(values, np.ndarray) and values.ndim == 2:
+            return as_lists(values.ravel(), offsets * values.shape[1])
+        return as_lists(values, offsets)
+
+    return pa.table({"shard": shards[starts], **{name: cut(one) for name, one in columns.items()}})

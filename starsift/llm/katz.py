@@ -22,12 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import flat, offsets_of
+from starsift.llm.batches import flat, map_blocks, offsets_of
 from starsift.llm.ngram_tables import (
     NGRAMS_PER_SHARD,
     SHARD_FIELDS,
     NgramTable,
-    map_blocks,
     map_blocks_with_lookups,
     matrix,
     partial_sums,
@@ -51,16 +50,20 @@ class KatzModel:
       higher counts.
     * ``contexts``: each context's count, and its backoff weight as the mass that its n-grams give
       up and the mass that their words keep after the shorter context.
-    * ``n_tokens``, ``n_types`` and ``unknown_mass``: the totals of the unigrams.
+    * ``empty_context``: the same three figures for the unigrams, and ``n_types``: their number.
     """
 
     vocabulary: DataFrame
     counts: Sequence[NgramTable]
     discounts: Sequence[np.ndarray]
     contexts: Sequence[NgramTable]
-    n_tokens: int
+    empty_context: tuple[int, int, int]
     n_types: int
-    unknown_mass: int
+
+    @property
+    def n_tokens(self) -> int:
+        """The number of training tokens."""
+        return self.empty_context[0]
 
 
 def train_katz(
@@ -86,8 +89,8 @@ def train_katz(
             for n in range(1, order)
         ]
     unknown_mass = sum(n * int(_given_up(r, discounts[0])) for r, n in spectra[0].items())
-    n_types = sum(spectra[0].values())
-    return KatzModel(corpus.vocabulary, counts, discounts, contexts, totals[0], n_types, unknown_mass)
+    empty_context, n_types = (totals[0], unknown_mass, 0), sum(spectra[0].values())
+    return KatzModel(corpus.vocabulary, counts, discounts, contexts, empty_context, n_types)
 
 
 def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
@@ -104,7 +107,7 @@ def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
     if corpus.vocabulary is not model.vocabulary:
         raise ValueError("number the corpus with the model's vocabulary")
     order, discounts = len(model.counts), model.discounts
-    no_context = np.array([[model.n_tokens, model.unknown_mass, 0]])
+    no_context = np.array([model.empty_context])
     base_total = model.n_tokens + BASE_PSEUDO_COUNT * (model.n_types + 1)
 
     def score(block: pa.Table, found: list[np.ndarray]) -> pa.Table:
@@ -113,7 +116,7 @@ def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
         per_token = {
             "n_known": (counts[0] > 0).astype(np.int64),
             "base_score": np.log10((counts[0] + BASE_PSEUDO_COUNT) / base_total),
-            "score": np.log10(_probability(counts, contexts, discounts)),
+            "score": np.log10(probability(counts, contexts, discounts)),
         }
         starts = offsets_of(lengths)[:-1]
         sums = {name: np.add.reduceat(terms, starts) for name, terms in per_token.items()}
@@ -143,16 +146,16 @@ def good_turing_discounts(spectrum: Mapping[int, int], max_discounted: int) -> n
     return discounts
 
 
-def _probability(
+def probability(
     counts: Sequence[np.ndarray], contexts: Sequence[np.ndarray], discounts: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """Each token's probability, given what was looked up for it at every order up to some."""
+    """Each token's probability, from its n-gram's count and context at each order, lowest first."""
     total, freed = _masses(contexts[-1])
     unseen = freed / total
     if len(counts) > 1:
         shorter_total = _masses(contexts[-2])[0]
         backoff = unseen * shorter_total / (shorter_total - contexts[-1][:, 2])
-        unseen = backoff * _probability(counts[:-1], contexts[:-1], discounts[:-1])
+        unseen = backoff * probability(counts[:-1], contexts[:-1], discounts[:-1])
     return np.where(counts[-1] > 0, _kept(counts[-1], discounts[-1]) / total, unseen)
 
 

@@ -6,7 +6,7 @@ same shard travel together in one row of arrays. The shards grow in number with
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
-from starsift.llm.batches import as_lists, flat, offsets_of
-from starsift.sources.scratch import materialize
+from starsift.llm.batches import as_lists, flat, map_blocks, offsets_of, rows_by_shard, shard_order
+from starsift.sources.scratch import materialize, release
 
 NGRAMS_PER_SHARD = 750_000
 SHARD_FIELDS = "shard bigint, ngrams array<bigint>, values array<bigint>"
@@ -45,7 +45,7 @@ class NgramTable:
 def partial_sums(ngrams: np.ndarray, values: np.ndarray, n_shards: int) -> pa.Table:
     """Add up rows of values by n-gram inside a task, and address the sums to their shards."""
     distinct, shards, places = _route(ngrams, n_shards)
-    return _by_shard(shards, ngrams=distinct, values=_add_up(places, values, len(distinct)))
+    return rows_by_shard(shards, ngrams=distinct, values=_add_up(places, values, len(distinct)))
 
 
 def store_sums(partials: DataFrame, n_shards: int, order: int, width: int) -> NgramTable:
@@ -59,17 +59,6 @@ def store_sums(partials: DataFrame, n_shards: int, order: int, width: int) -> Ng
     return NgramTable(shards, n_shards, order, width)
 
 
-def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a function to each row of blocks, given as a one-row table."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield from work(pa.table(batch.slice(i, 1))).to_batches()
-
-    return blocks.mapInArrow(run, schema)
-
-
 def map_blocks_with_lookups(
     blocks: DataFrame,
     n_ngrams: int,
@@ -77,15 +66,12 @@ def map_blocks_with_lookups(
     work: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply a function to each uniquely numbered ``block`` and to the values it looks up.
+    """Store what a function makes of each uniquely numbered ``block`` and the values it looks up.
 
     A lookup is a table and a function that lists a block's n-grams, at most ``n_ngrams`` over all
     blocks. It gives a row of values for each, zeros where the table has none.
     """
-    answers = [
-        materialize(_answers(blocks, n_ngrams, table, ngrams_of)).withColumn("lookup", F.lit(i))
-        for i, (table, ngrams_of) in enumerate(lookups)
-    ]
+    answers = [materialize(_answers(blocks, n_ngrams, *lookup)) for lookup in lookups]
     layouts = [(ngrams_of, table.n_shards, table.width) for table, ngrams_of in lookups]
 
     def run(block: pa.Table, received: pa.Table) -> pa.Table:
@@ -97,8 +83,11 @@ def map_blocks_with_lookups(
             found.append(matrix(own, "values", width)[places])
         return work(block, found)
 
-    by_block = reduce(DataFrame.union, answers).groupBy("block")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(run, schema)
+    labelled = (own.withColumn("lookup", F.lit(i)) for i, own in enumerate(answers))
+    by_block = reduce(DataFrame.union, labelled).groupBy("block")
+    result = materialize(blocks.groupBy("block").cogroup(by_block).applyInArrow(run, schema))
+    release(*answers)
+    return result
 
 
 def matrix(rows: pa.Table, column: str, width: int) -> np.ndarray:
@@ -111,13 +100,13 @@ def _answers(blocks: DataFrame, n_ngrams: int, table: NgramTable, ngrams_of: Ngr
 
     def ask(block: pa.Table) -> pa.Table:
         distinct, shards, _ = _route(ngrams_of(block), n_shards)
-        questions = _by_shard(shards, ngrams=distinct)
+        questions = rows_by_shard(shards, ngrams=distinct)
         return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         known, asked = matrix(shard, "ngrams", order), matrix(questions, "ngrams", order)
         # Known n-grams come first, so they get their own row number and all others a higher one.
-        rows = _row_numbers(np.vstack([known, asked]), sort=False)[len(known) :]
+        rows = _row_numbers(np.vstack([known, asked]))[len(known) :]
         values = np.vstack([matrix(shard, "values", width), np.zeros((1, width), np.int64)])
         offsets = offsets_of(pc.list_value_length(questions["ngrams"])) // order * width
         found = as_lists(values[np.minimum(rows, len(known))].ravel(), offsets)
@@ -136,14 +125,27 @@ def _answers(blocks: DataFrame, n_ngrams: int, table: NgramTable, ngrams_of: Ngr
 
 def _route(ngrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams in order of shard, their shards, and each n-gram's place among them."""
-    numbers = _row_numbers(ngrams, sort=True)
-    examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    shards = _shard_of(ngrams.take(examples, axis=0), n_shards)
-    by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    places = np.empty_like(by_shard)
-    places[by_shard] = np.arange(len(by_shard))
-    return ngrams.take(examples[by_shard], axis=0), shards[by_shard], places[numbers]
+    order = _row_order(ngrams)
+    ordered = ngrams.take(order, axis=0)
+    is_first = reduce(np.logical_or, (np.diff(column, prepend=-1) != 0 for column in ordered.T))
+    distinct = ordered.compress(is_first, axis=0)
+    shards = _shard_of(distinct, n_shards)
+    by_shard = shard_order(shards)
+    moved, places = np.empty_like(by_shard), np.empty_like(order)
+    moved[by_shard] = np.arange(len(by_shard))
+    places[order] = moved[np.cumsum(is_first) - 1]
+    return distinct.take(by_shard, axis=0), shards[by_shard], places
+
+
+def _row_order(ngrams: np.ndarray) -> np.ndarray:
+    """The order that sorts rows. Sorting values with their index attached beats ``argsort``."""
+    order = index = np.arange(len(ngrams))
+    bits = len(ngrams).bit_length()
+    if int(ngrams.max(initial=0)).bit_length() + bits > 63:
+        return np.lexsort(ngrams.T[::-1])
+    for column in ngrams.T[::-1]:
+        order = order[np.sort(column[order] << bits | index) & (2**bits - 1)]
+    return order
 
 
 def _shard_of(ngrams: np.ndarray, n_shards: int) -> np.ndarray:
@@ -162,11 +164,11 @@ def _mix(numbers: np.ndarray) -> np.ndarray:
     return numbers * MIXER >> 24
 
 
-def _row_numbers(ngrams: np.ndarray, sort: bool) -> np.ndarray:
-    """Number the distinct rows of a matrix from 0, in sorted order or else as they first occur."""
+def _row_numbers(ngrams: np.ndarray) -> np.ndarray:
+    """Number the distinct rows of a matrix from 0, as they first occur."""
     numbers = np.zeros(len(ngrams), np.int64)
     for column in ngrams.T:
-        numbers = pd.factorize(numbers * (column.max(initial=0) + 1) + column, sort=sort)[0]
+        numbers = pd.factorize(numbers * (column.max(initial=0) + 1) + column)[0]
     return numbers
 
 
@@ -175,10 +177,3 @@ def _add_up(places: np.ndarray, values: np.ndarray, n_places: int) -> np.ndarray
     for total, column in zip(sums, values.T):
         np.add.at(total, places, column)
     return sums.T
-
-
-def _by_shard(shards: np.ndarray, **matrices: np.ndarray) -> pa.Table:
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    offsets = np.append(starts, len(shards))
-    cut = {name: as_lists(rows.ravel(), offsets * rows.shape[1]) for name, rows in matrices.items()}
-    return pa.table({"shard": shards[starts], **cut})

@@ -1,26 +1,38 @@
 """A corpus as blocks of word numbers, the form in which n-grams are counted and scored.
 
-Texts are read once. Only each block's distinct words are shuffled, so the commonest word is no more
-rows than any other word of the block. Frequent words get small numbers, which compress well.
+Texts are read once. Only each block's distinct words are shuffled, in one list per shard, so the
+commonest word weighs no more than any other. Frequent words get small numbers, which compress well.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import constant_array
-from starsift.llm.batches import as_lists, flat, limit_batch_bytes, offsets_of
+from starsift.llm.batches import (
+    as_lists,
+    flat,
+    limit_batch_bytes,
+    map_blocks,
+    offsets_of,
+    rows_by_shard,
+    shard_order,
+)
 from starsift.llm.text import or_empty
 from starsift.sources.scratch import materialize, release, short_lived_shuffles
 
 # The boundary ends every text as a token, and fills the context before its first word.
 UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
-BLOCK_FIELDS = "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, tokens binary"
+WORDS_PER_SHARD = 500_000
+DOC_FIELDS = "doc_ids array<bigint>, training array<boolean>, lengths array<bigint>, tokens binary"
+WORD_FIELDS = "words array<string>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -47,23 +59,19 @@ def number_words(
         or_empty("text").alias("text"),
     )
     with short_lived_shuffles(docs.sparkSession):
-        local = materialize(
-            rows.mapInArrow(
-                _local_blocks, f"{BLOCK_FIELDS}, words array<string>, counts array<bigint>"
-            ).withColumn("block", F.monotonically_increasing_id())
-        )
+        local = rows.mapInArrow(_local_blocks, f"{DOC_FIELDS}, {WORD_FIELDS}, n_words bigint")
+        local = materialize(local.withColumn("block", F.monotonically_increasing_id()))
+        sizes = local.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))", "sum(n_words)")
+        n_tokens, n_words = (size or 0 for size in sizes.first())
+        n_shards = math.ceil(n_words / WORDS_PER_SHARD) or 1
         if vocabulary is None:
-            vocabulary = _ranked_words(local)
-        numbers = materialize(
-            local.select("block", F.posexplode("words").alias("place", "word"))
-            .join(vocabulary, "word")
-            .drop("word")
-        )
-        pairs = local.drop("words", "counts").groupBy("block").cogroup(numbers.groupBy("block"))
-        blocks = materialize(pairs.applyInArrow(_renumber, f"{BLOCK_FIELDS}, block bigint"))
+            vocabulary = _ranked(_word_counts(local, n_shards))
+        numbers = materialize(_look_up(local, vocabulary, n_shards))
+        texts = local.drop("words", "counts", "n_words").groupBy("block")
+        paired = texts.cogroup(numbers.groupBy("block"))
+        blocks = materialize(paired.applyInArrow(_renumber, f"{DOC_FIELDS}, block bigint"))
     release(local, numbers)
-    n_tokens = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0]
-    return NumberedCorpus(blocks, vocabulary, n_tokens or 0)
+    return NumberedCorpus(blocks, vocabulary, n_tokens)
 
 
 def block_ngrams(block: pa.Table, order: int) -> np.ndarray:
@@ -93,36 +101,87 @@ def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "tokens": _pack(tokens),
                 "words": as_lists(words.dictionary),
                 "counts": as_lists(np.bincount(learnt, minlength=len(words.dictionary))),
+                "n_words": [len(words.dictionary)],
             }
         )
 
 
-def _ranked_words(local: DataFrame) -> DataFrame:
-    """Number the training words by falling count: a distributed sort, plus partition offsets."""
+def _word_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+    return (hashes >> 1).astype(np.int64)
+
+
+def _by_word(words: pa.Array, n_shards: int, **columns: np.ndarray) -> pa.Table:
+    """Address words, and what goes with them, to their shards."""
+    shards = _word_hashes(words) % n_shards
+    order = shard_order(shards)
+    moved = {name: values[order] for name, values in columns.items()}
+    return rows_by_shard(shards[order], words=words.take(order), **moved)
+
+
+def _word_counts(local: DataFrame, n_shards: int) -> DataFrame:
+    """Each training ``word`` with its count ``n``, and the ``hash`` that decides its shard."""
+
+    def address(block: pa.Table) -> pa.Table:
+        words, counts = block["words"][0].values, flat(block["counts"])
+        return _by_word(words.filter(counts > 0), n_shards, counts=counts[counts > 0])
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        pairs = pa.table({"word": pc.list_flatten(parts["words"]), "n": flat(parts["counts"])})
+        sums = pairs.group_by("word", use_threads=False).aggregate([("n", "sum")])
+        words = sums["word"]
+        return pa.table({"word": words, "hash": _word_hashes(words), "n": sums["n_sum"]})
+
+    parts = map_blocks(local.select("words", "counts"), address, f"shard bigint, {WORD_FIELDS}")
+    return parts.groupBy("shard").applyInArrow(add_up, "word string, hash bigint, n bigint")
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    """Give words a ``number`` by falling count: a distributed sort, plus partition offsets."""
+    counts = materialize(counts)
     ranked = materialize(
-        local.select(F.inline(F.arrays_zip("words", "counts")))
-        .where("counts > 0")
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .selectExpr(
+        counts.orderBy(F.desc("n"), "word").selectExpr(
             "word",
+            "hash",
             "spark_partition_id() AS part",
             "monotonically_increasing_id() % shiftleft(1L, 33) AS row",
         )
     )
+    release(counts)
     sizes = dict(ranked.groupBy("part").count().collect())
     starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0))])
     number = constant_array(FIRST_WORD + starts, "bigint")[F.col("part")] + F.col("row")
-    return ranked.select("word", number.alias("number"))
+    return ranked.select("word", "hash", number.alias("number"))
+
+
+def _look_up(local: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFrame:
+    """For each block and shard, the ``numbers`` of the block's words at some ``places``."""
+
+    def ask(block: pa.Table) -> pa.Table:
+        words = block["words"][0].values
+        questions = _by_word(words, n_shards, places=np.arange(len(words), dtype=np.int32))
+        return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
+
+    def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
+        found = pc.index_in(pc.list_flatten(questions["words"]), known["word"]).fill_null(-1)
+        numbers = np.append(known["number"].to_numpy(), UNKNOWN)[found.to_numpy()]
+        lists = as_lists(numbers, offsets_of(pc.list_value_length(questions["places"])))
+        return questions.select(["block", "places"]).append_column("numbers", lists)
+
+    schema = "shard bigint, words array<string>, places array<int>, block bigint"
+    return (
+        map_blocks(local.select("block", "words"), ask, schema)
+        .groupBy("shard")
+        .cogroup(vocabulary.withColumn("shard", F.col("hash") % n_shards).groupBy("shard"))
+        .applyInArrow(answer, "block bigint, places array<int>, numbers array<bigint>")
+    )
 
 
-def _renumber(block: pa.Table, numbers: pa.Table) -> pa.Table:
-    tokens = _unpack(block)
-    renamed = np.full(tokens.max() + 1, UNKNOWN)
-    renamed[BOUNDARY] = BOUNDARY
-    renamed[FIRST_WORD + numbers["place"].to_numpy()] = numbers["number"].to_numpy()
-    return block.drop_columns("tokens").append_column("tokens", _pack(renamed[tokens]))
+def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
+    places = flat(answers["places"])
+    renamed = np.arange(FIRST_WORD + len(places))
+    renamed[FIRST_WORD + places] = flat(answers["numbers"])
+    return block.drop_columns("tokens").append_column("tokens", _pack(renamed[_unpack(block)]))
 
 
 def _pack(tokens: np.ndarray) -> pa.Array:
