@@ -41,16 +41,17 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute rows now, write them as a scratch table and return a scan of that table.
 
     Besides cutting lineage, this tells the planner the table's true size: it broadcasts the table
     only if it is small, and otherwise plans a join that adaptive execution can split for skew.
-    A scratch table lasts until it is released or the application ends.
+    A scratch table lasts until it is released or the application ends. ``options`` are those of
+    the Parquet writer.
     """
     spark = rows.sparkSession
     path = files.child(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _written[table] = path
     return table
