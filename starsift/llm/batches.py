@@ -7,8 +7,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.scratch import materialize
+
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+# Parquet's defaults suit small rows. With large ones, a writer or reader would hold gigabytes.
+LARGE_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -61,19 +71,15 @@ def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema:
     return blocks.mapInArrow(run, schema)
 
 
-def shard_order(shards: np.ndarray) -> np.ndarray:
-    """The stable order of shard numbers. In a narrow type, NumPy finds it by a radix sort."""
-    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-
-
-def rows_by_shard(shards: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """Turn columns sorted by ``shard`` into one row of lists for each; matrices go row by row."""
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    offsets = np.append(starts, len(shards))
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """``materialize`` for rows that may be megabytes each."""
+    return materialize(blocks, **LARGE_ROW_OPTIONS)
 
-    def cut(values: np.ndarray | pa.Array) -> pa.ListArray:
-        if isinstance(values, np.ndarray) and values.ndim == 2:
-            return as_lists(values.ravel(), offsets * values.shape[1])
-        return as_lists(values, offsets)
 
-    return pa.table({"shard": shards[starts], **{name: cut(one) for name, one in columns.items()}})
+def split_by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that groups items by shard, the shards that occur, and their offsets."""
+    # In a narrow type, NumPy uses a radix sort.
+    narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    sizes = np.bincount(narrow)
+    used = np.flatnonzero(sizes)
+    return np.argsort(narrow, kind="stable"), used, offsets_of(sizes[used])

@@ -13,7 +13,7 @@ depend on partitioning, and the weights lose no digits to cancellation.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,14 +26,14 @@ from starsift.llm.batches import flat, map_blocks, offsets_of
 from starsift.llm.ngram_tables import (
     NGRAMS_PER_SHARD,
     SHARD_FIELDS,
+    Layout,
+    Ngrams,
     NgramTable,
     map_blocks_with_lookups,
-    matrix,
-    partial_sums,
     store_sums,
 )
-from starsift.llm.numbered_corpus import NumberedCorpus, block_ngrams
-from starsift.sources.scratch import short_lived_shuffles
+from starsift.llm.numbered_corpus import FIRST_WORD, NumberedCorpus, block_ngrams
+from starsift.sources.scratch import release, short_lived_shuffles
 
 UNIT = 2**16
 MAX_DISCOUNTED = 5
@@ -80,8 +80,10 @@ def train_katz(
     if order < 1:
         raise ValueError(f"the order must be at least 1, not {order}")
     n_shards = n_shards or math.ceil(corpus.n_tokens / NGRAMS_PER_SHARD) or 1
+    max_word = FIRST_WORD + corpus.vocabulary.count()
+    layouts = [Layout(n_shards, n, 1, max_word, corpus.n_tokens) for n in range(1, order + 1)]
     with short_lived_shuffles(corpus.blocks.sparkSession):
-        counts = [_count_ngrams(corpus, n, n_shards) for n in range(1, order + 1)]
+        counts = [_count_ngrams(corpus, layout) for layout in layouts]
         spectra, totals = zip(*(_count_counts(table, max_discounted + 2) for table in counts))
         discounts = [good_turing_discounts(spectrum, max_discounted) for spectrum in spectra]
         contexts = [
@@ -122,8 +124,11 @@ def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
         sums = {name: np.add.reduceat(terms, starts) for name, terms in per_token.items()}
         return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "n_tokens": lengths, **sums})
 
-    lookups = [(table, partial(block_ngrams, order=table.order)) for table in model.counts]
-    lookups += [(table, partial(_block_contexts, length=table.order)) for table in model.contexts]
+    lookups = [
+        (table, partial(block_ngrams, order=table.layout.order, lag=lag))
+        for lag, tables in enumerate([model.counts, model.contexts])
+        for table in tables
+    ]
     with short_lived_shuffles(corpus.blocks.sparkSession):
         return map_blocks_with_lookups(corpus.blocks, corpus.n_tokens, lookups, score, SCORE_FIELDS)
 
@@ -173,25 +178,25 @@ def _kept(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * UNIT - _given_up(counts, discounts)
 
 
-def _block_contexts(block: pa.Table, length: int) -> np.ndarray:
-    return block_ngrams(block, length + 1)[:, :-1]
-
-
-def _count_ngrams(corpus: NumberedCorpus, order: int, n_shards: int) -> NgramTable:
+def _count_ngrams(corpus: NumberedCorpus, layout: Layout) -> NgramTable:
     def count(block: pa.Table) -> pa.Table:
-        learnt = np.repeat(flat(block["training"]), flat(block["lengths"]))
-        ngrams = block_ngrams(block, order).compress(learnt, axis=0)
-        return partial_sums(ngrams, np.ones((len(ngrams), 1), np.int64), n_shards)
+        learnt = np.repeat(flat(block["training"]).astype(np.int64), flat(block["lengths"]))
+        return layout.partial_sums(block_ngrams(block, layout.order), learnt[:, None])
 
-    return store_sums(map_blocks(corpus.blocks, count, SHARD_FIELDS), n_shards, order, 1)
+    return store_sums(map_blocks(corpus.blocks, count, SHARD_FIELDS), layout)
 
 
 def _count_counts(table: NgramTable, highest: int) -> tuple[dict[int, int], int]:
     """How many n-grams have each count, all from ``highest`` on taken together; and their sum."""
+    layout = table.layout
+
+    def tally(shard: pa.Table) -> pa.Table:
+        return pa.table(list(np.unique(layout.values(shard), return_counts=True)), ["count", "n"])
+
     rows = (
-        table.shards.select(F.explode("values").alias("n"))
-        .groupBy(F.least("n", F.lit(highest)))
-        .agg(F.count("*"), F.sum("n"))
+        map_blocks(table.shards.select("values"), tally, "count bigint, n bigint")
+        .groupBy(F.least("count", F.lit(highest)))
+        .agg(F.sum("n"), F.expr("sum(count * n)"))
         .collect()
     )
     return {count: n for count, n, _ in rows}, sum(total for _, _, total in rows)
@@ -204,17 +209,19 @@ def _weigh_contexts(
     shorter_discounts: np.ndarray,
     n_tokens: int,
 ) -> NgramTable:
-    order, n_shards = table.order, table.n_shards
+    counted = table.layout
+    weighed = replace(counted, order=counted.order - 1, width=3, max_value=n_tokens * UNIT)
 
-    def suffixes(shard: pa.Table) -> np.ndarray:
-        return matrix(shard, "ngrams", order)[:, 1:]
+    def suffixes(shard: pa.Table) -> Ngrams:
+        return Ngrams.of(counted.ngrams(shard)[:, 1:])
 
     def weigh(shard: pa.Table, found: list[np.ndarray]) -> pa.Table:
-        counts = flat(shard["values"])
-        masses = counts, _given_up(counts, discounts), _kept(found[0][:, 0], shorter_discounts)
-        contexts = matrix(shard, "ngrams", order)[:, :-1]
-        return partial_sums(contexts, np.column_stack(masses), n_shards)
+        counts = counted.values(shard)
+        masses = counts, _given_up(counts, discounts), _kept(found[0], shorter_discounts)
+        return weighed.partial_sums(Ngrams.of(counted.ngrams(shard)[:, :-1]), np.hstack(masses))
 
     shards = table.shards.withColumnRenamed("shard", "block")
     partials = map_blocks_with_lookups(shards, n_tokens, [(shorter, suffixes)], weigh, SHARD_FIELDS)
-    return store_sums(partials, n_shards, order - 1, 3)
+    contexts = store_sums(partials, weighed)
+    release(partials)
+    return contexts

@@ -2,13 +2,14 @@
 
 These are a grouped sum and a join. A Spark row for each token would cost many times the corpus in
 shuffle, so a block of work first reduces its n-grams to the distinct ones, and those bound for the
-same shard travel together in one row of arrays. The shards grow in number with the data.
+same shard travel together in one row. The shards grow in number with the data.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,51 +19,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
-from starsift.llm.batches import as_lists, flat, map_blocks, offsets_of, rows_by_shard, shard_order
-from starsift.sources.scratch import materialize, release
+from starsift.llm.batches import (
+    as_strings,
+    bytes_of,
+    map_blocks,
+    offsets_of,
+    split_by_shard,
+    store_blocks,
+)
+from starsift.sources.scratch import release
 
 NGRAMS_PER_SHARD = 750_000
-SHARD_FIELDS = "shard bigint, ngrams array<bigint>, values array<bigint>"
+SHARD_FIELDS = "shard bigint, ngrams binary, values binary"
 # The odd multiplier of Fibonacci hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-NgramsOf = Callable[[pa.Table], np.ndarray]
+
+class Ngrams(NamedTuple):
+    """A sequence of n-grams, as a matrix of the ``distinct`` ones and each one's row in it."""
+
+    distinct: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, ngrams: np.ndarray) -> "Ngrams":
+        """Find the distinct rows of a matrix, in sorted order."""
+        order = _row_order(ngrams)
+        ordered = ngrams.take(order, axis=0)
+        changes = (np.diff(column, prepend=-1) != 0 for column in ordered.T)
+        is_first, places = reduce(np.logical_or, changes), np.empty_like(order)
+        places[order] = np.cumsum(is_first) - 1
+        return cls(ordered.compress(is_first, axis=0), places)
 
 
 @dataclass(frozen=True)
-class NgramTable:
-    """A stored table with one row per shard.
+class Layout:
+    """How a table is cut into shards, and how its rows hold ``ngrams`` and ``values``.
 
-    Its ``ngrams`` and ``values`` are matrices written row by row, ``order`` and ``width`` wide.
+    Both are matrices, ``order`` and ``width`` wide, written row by row in the narrowest unsigned
+    type that holds ``max_word`` or ``max_value``.
     """
 
-    shards: DataFrame
     n_shards: int
     order: int
     width: int
+    max_word: int
+    max_value: int
+
+    def ngrams(self, rows: pa.Table) -> np.ndarray:
+        """The n-grams of some rows, one below the other."""
+        return _decode(rows["ngrams"], self.max_word, self.order)
+
+    def values(self, rows: pa.Table) -> np.ndarray:
+        """The values of some rows, one below the other."""
+        return _decode(rows["values"], self.max_value, self.width)
+
+    def partial_sums(self, ngrams: Ngrams, values: np.ndarray) -> pa.Table:
+        """Add up rows of values by n-gram in a task, and address all but zeros to their shards."""
+        sums = np.zeros((self.width, len(ngrams.distinct)), np.int64)
+        for total, column in zip(sums, values.T):
+            np.add.at(total, ngrams.places, column)
+        used = np.flatnonzero(sums.any(axis=0))
+        order, shards, offsets = self.route(ngrams.distinct.take(used, axis=0))
+        keys, sums = (rows.take(used[order], axis=0) for rows in (ngrams.distinct, sums.T))
+        columns = _encode(keys, self.max_word, offsets), _encode(sums, self.max_value, offsets)
+        return pa.table([shards, *columns], ["shard", "ngrams", "values"])
+
+    def route(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``split_by_shard``, keeping a rare first word together and spreading a frequent one.
+
+        The word of rank r starts at most 1 / r of all n-grams. Cutting them into 4 * n_shards / r
+        slices, by their other words, leaves no slice with more than a quarter of a shard's share.
+        """
+        first, *others = ngrams.view(np.uint64).T
+        rest = reduce(lambda mixed, word: _mix(mixed + word), others, np.zeros_like(first))
+        n_slices = 4 * self.n_shards // (first + 1) + 1
+        return split_by_shard(_mix(_mix(first) + rest % n_slices) % self.n_shards)
 
 
-def partial_sums(ngrams: np.ndarray, values: np.ndarray, n_shards: int) -> pa.Table:
-    """Add up rows of values by n-gram inside a task, and address the sums to their shards."""
-    distinct, shards, places = _route(ngrams, n_shards)
-    return rows_by_shard(shards, ngrams=distinct, values=_add_up(places, values, len(distinct)))
+@dataclass(frozen=True)
+class NgramTable:
+    """A stored table with one row per shard."""
 
+    shards: DataFrame
+    layout: Layout
+
+
+Lookup = tuple[NgramTable, Callable[[pa.Table], Ngrams]]
 
-def store_sums(partials: DataFrame, n_shards: int, order: int, width: int) -> NgramTable:
+
+def store_sums(partials: DataFrame, layout: Layout) -> NgramTable:
     """Add up all ``partial_sums`` and store the result."""
 
     def combine(parts: pa.Table) -> pa.Table:
-        ngrams, values = matrix(parts, "ngrams", order), matrix(parts, "values", width)
-        return partial_sums(ngrams, values, n_shards)
+        return layout.partial_sums(Ngrams.of(layout.ngrams(parts)), layout.values(parts))
 
-    shards = materialize(partials.groupBy("shard").applyInArrow(combine, SHARD_FIELDS))
-    return NgramTable(shards, n_shards, order, width)
+    shards = partials.groupBy("shard").applyInArrow(combine, SHARD_FIELDS)
+    return NgramTable(store_blocks(shards), layout)
 
 
 def map_blocks_with_lookups(
     blocks: DataFrame,
     n_ngrams: int,
-    lookups: Sequence[tuple[NgramTable, NgramsOf]],
+    lookups: Sequence[Lookup],
     work: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
 ) -> DataFrame:
@@ -71,99 +130,83 @@ def map_blocks_with_lookups(
     A lookup is a table and a function that lists a block's n-grams, at most ``n_ngrams`` over all
     blocks. It gives a row of values for each, zeros where the table has none.
     """
-    answers = [materialize(_answers(blocks, n_ngrams, *lookup)) for lookup in lookups]
-    layouts = [(ngrams_of, table.n_shards, table.width) for table, ngrams_of in lookups]
+    answers = [store_blocks(_answers(blocks, n_ngrams, lookup)) for lookup in lookups]
+    questions = [(table.layout, ngrams_of) for table, ngrams_of in lookups]
 
     def run(block: pa.Table, received: pa.Table) -> pa.Table:
         found = []
-        for i, (ngrams_of, n_shards, width) in enumerate(layouts):
-            # Routing again gives the order in which was asked, so answers need not carry n-grams.
-            places = _route(ngrams_of(block), n_shards)[2]
+        for i, (layout, ngrams_of) in enumerate(questions):
+            # Routing again gives the order of the questions, so answers need not carry n-grams.
+            ngrams = ngrams_of(block)
+            asked_as = np.empty(len(ngrams.distinct), np.int64)
+            asked_as[layout.route(ngrams.distinct)[0]] = np.arange(len(asked_as))
             own = received.filter(pc.equal(received["lookup"], i)).sort_by("shard")
-            found.append(matrix(own, "values", width)[places])
+            found.append(layout.values(own).take(asked_as[ngrams.places], axis=0))
         return work(block, found)
 
     labelled = (own.withColumn("lookup", F.lit(i)) for i, own in enumerate(answers))
     by_block = reduce(DataFrame.union, labelled).groupBy("block")
-    result = materialize(blocks.groupBy("block").cogroup(by_block).applyInArrow(run, schema))
+    result = store_blocks(blocks.groupBy("block").cogroup(by_block).applyInArrow(run, schema))
     release(*answers)
     return result
 
 
-def matrix(rows: pa.Table, column: str, width: int) -> np.ndarray:
-    """The matrices in a column, one below the other."""
-    return flat(rows[column]).reshape(-1, width)
-
-
-def _answers(blocks: DataFrame, n_ngrams: int, table: NgramTable, ngrams_of: NgramsOf) -> DataFrame:
-    n_shards, order, width = table.n_shards, table.order, table.width
+def _answers(blocks: DataFrame, n_ngrams: int, lookup: Lookup) -> DataFrame:
+    table, ngrams_of = lookup
+    layout = table.layout
 
     def ask(block: pa.Table) -> pa.Table:
-        distinct, shards, _ = _route(ngrams_of(block), n_shards)
-        questions = rows_by_shard(shards, ngrams=distinct)
-        return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
+        distinct = ngrams_of(block).distinct
+        order, shards, offsets = layout.route(distinct)
+        ngrams = _encode(distinct.take(order, axis=0), layout.max_word, offsets)
+        asker = pa.repeat(block["block"][0], len(shards))
+        return pa.table({"block": asker, "shard": shards, "ngrams": ngrams})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        known, asked = matrix(shard, "ngrams", order), matrix(questions, "ngrams", order)
+        known, asked = layout.ngrams(shard), layout.ngrams(questions)
         # Known n-grams come first, so they get their own row number and all others a higher one.
-        rows = _row_numbers(np.vstack([known, asked]))[len(known) :]
-        values = np.vstack([matrix(shard, "values", width), np.zeros((1, width), np.int64)])
-        offsets = offsets_of(pc.list_value_length(questions["ngrams"])) // order * width
-        found = as_lists(values[np.minimum(rows, len(known))].ravel(), offsets)
+        rows = np.minimum(_row_numbers(np.vstack([known, asked]))[len(known) :], len(known))
+        values = np.vstack([layout.values(shard), np.zeros((1, layout.width), np.int64)])
+        row_bytes = layout.order * np.min_scalar_type(layout.max_word).itemsize
+        offsets = offsets_of(pc.binary_length(questions["ngrams"])) // row_bytes
+        found = _encode(values.take(rows, axis=0), layout.max_value, offsets)
         return questions.select(["block", "shard"]).append_column("values", found)
 
     # A table that is small beside the questions is repeated, so no task gets too many of them.
-    copies = math.ceil(n_ngrams / (n_shards * NGRAMS_PER_SHARD)) or 1
-    questions = map_blocks(blocks, ask, "shard bigint, ngrams array<bigint>, block bigint")
+    copies = math.ceil(n_ngrams / (layout.n_shards * NGRAMS_PER_SHARD)) or 1
     return (
-        questions.withColumn("copy", hash_slot(copies, "block"))
+        map_blocks(blocks, ask, "block bigint, shard bigint, ngrams binary")
+        .withColumn("copy", hash_slot(copies, "block"))
         .groupBy("shard", "copy")
         .cogroup(table.shards.withColumn("copy", every_slot(copies)).groupBy("shard", "copy"))
-        .applyInArrow(answer, "block bigint, shard bigint, values array<bigint>")
+        .applyInArrow(answer, "block bigint, shard bigint, values binary")
     )
 
 
-def _route(ngrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams in order of shard, their shards, and each n-gram's place among them."""
-    order = _row_order(ngrams)
-    ordered = ngrams.take(order, axis=0)
-    is_first = reduce(np.logical_or, (np.diff(column, prepend=-1) != 0 for column in ordered.T))
-    distinct = ordered.compress(is_first, axis=0)
-    shards = _shard_of(distinct, n_shards)
-    by_shard = shard_order(shards)
-    moved, places = np.empty_like(by_shard), np.empty_like(order)
-    moved[by_shard] = np.arange(len(by_shard))
-    places[order] = moved[np.cumsum(is_first) - 1]
-    return distinct.take(by_shard, axis=0), shards[by_shard], places
+def _encode(matrix: np.ndarray, largest: int, offsets: np.ndarray) -> pa.Array:
+    narrow = matrix.astype(np.min_scalar_type(largest), order="C")
+    starts = offsets * narrow.itemsize * narrow.shape[1]
+    return as_strings(narrow.ravel().view(np.uint8), starts).cast(pa.binary())
+
+
+def _decode(column: pa.ChunkedArray, largest: int, width: int) -> np.ndarray:
+    data, _ = bytes_of(column.combine_chunks())
+    return data.view(np.min_scalar_type(largest)).astype(np.int64).reshape(-1, width)
 
 
 def _row_order(ngrams: np.ndarray) -> np.ndarray:
     """The order that sorts rows. Sorting values with their index attached beats ``argsort``."""
     order = index = np.arange(len(ngrams))
-    bits = len(ngrams).bit_length()
-    if int(ngrams.max(initial=0)).bit_length() + bits > 63:
+    index_bits, word_bits = len(ngrams).bit_length(), int(ngrams.max(initial=1)).bit_length()
+    at_once = (63 - index_bits) // word_bits
+    if not at_once:
         return np.lexsort(ngrams.T[::-1])
-    for column in ngrams.T[::-1]:
-        order = order[np.sort(column[order] << bits | index) & (2**bits - 1)]
+    for start in reversed(range(0, ngrams.shape[1], at_once)):
+        key = reduce(lambda high, low: high << word_bits | low, ngrams.T[start : start + at_once])
+        order = order[np.sort(key[order] << index_bits | index) & (2**index_bits - 1)]
     return order
 
 
-def _shard_of(ngrams: np.ndarray, n_shards: int) -> np.ndarray:
-    """Keep the n-grams of a rare first word together, and spread those of a frequent one.
-
-    The word of rank r starts at most 1 / r of all n-grams. Cutting them into 4 * n_shards / r
-    slices, by their other words, leaves no slice with more than a quarter of a shard's share.
-    """
-    first, *others = ngrams.astype(np.uint64).T
-    rest = reduce(lambda mixed, word: _mix(mixed + word), others, np.zeros_like(first))
-    n_slices = 4 * n_shards // (first + 1) + 1
-    return (_mix(_mix(first) + rest % n_slices) % n_shards).astype(np.int64)
-
-
-def _mix(numbers: np.ndarray) -> np.ndarray:
-    return numbers * MIXER >> 24
-
-
 def _row_numbers(ngrams: np.ndarray) -> np.ndarray:
     """Number the distinct rows of a matrix from 0, as they first occur."""
     numbers = np.zeros(len(ngrams), np.int64)
@@ -172,8 +215,5 @@ def _row_numbers(ngrams: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _add_up(places: np.ndarray, values: np.ndarray, n_places: int) -> np.ndarray:
-    sums = np.zeros((values.shape[1], n_places), np.int64)
-    for total, column in zip(sums, values.T):
-        np.add.at(total, places, column)
-    return sums.T
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    return numbers * MIXER >> 24

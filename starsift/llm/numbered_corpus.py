@@ -22,9 +22,10 @@ from starsift.llm.batches import (
     limit_batch_bytes,
     map_blocks,
     offsets_of,
-    rows_by_shard,
-    shard_order,
+    split_by_shard,
+    store_blocks,
 )
+from starsift.llm.ngram_tables import Ngrams
 from starsift.llm.text import or_empty
 from starsift.sources.scratch import materialize, release, short_lived_shuffles
 
@@ -37,7 +38,10 @@ WORD_FIELDS = "words array<string>, counts array<bigint>"
 
 @dataclass(frozen=True)
 class NumberedCorpus:
-    """Stored ``blocks`` of documents, and the ``vocabulary`` of ``word`` and ``number`` in them."""
+    """Stored ``blocks`` of documents, and the ``vocabulary`` of ``word`` and ``number`` in them.
+
+    A block has the sorted ``numbers`` of its distinct words, and its ``tokens`` as places in those.
+    """
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -60,26 +64,33 @@ def number_words(
     )
     with short_lived_shuffles(docs.sparkSession):
         local = rows.mapInArrow(_local_blocks, f"{DOC_FIELDS}, {WORD_FIELDS}, n_words bigint")
-        local = materialize(local.withColumn("block", F.monotonically_increasing_id()))
+        local = store_blocks(local.withColumn("block", F.monotonically_increasing_id()))
         sizes = local.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))", "sum(n_words)")
         n_tokens, n_words = (size or 0 for size in sizes.first())
         n_shards = math.ceil(n_words / WORDS_PER_SHARD) or 1
         if vocabulary is None:
             vocabulary = _ranked(_word_counts(local, n_shards))
-        numbers = materialize(_look_up(local, vocabulary, n_shards))
+        numbers = store_blocks(_look_up(local, vocabulary, n_shards))
         texts = local.drop("words", "counts", "n_words").groupBy("block")
         paired = texts.cogroup(numbers.groupBy("block"))
-        blocks = materialize(paired.applyInArrow(_renumber, f"{DOC_FIELDS}, block bigint"))
+        schema = f"{DOC_FIELDS}, numbers binary, block bigint"
+        blocks = store_blocks(paired.applyInArrow(_renumber, schema))
     release(local, numbers)
     return NumberedCorpus(blocks, vocabulary, n_tokens)
 
 
-def block_ngrams(block: pa.Table, order: int) -> np.ndarray:
-    """For each token of a one-row table of blocks, a row of the n-gram that ends with it."""
-    tokens, lengths = _unpack(block), flat(block["lengths"])
+def block_ngrams(block: pa.Table, order: int, lag: int = 0) -> Ngrams:
+    """For each token of a one-row table of blocks, the n-gram that ends ``lag`` tokens before."""
+    numbers, tokens = np.cumsum(_unpack(block["numbers"])), _unpack(block["tokens"])
+    lengths = flat(block["lengths"])
     position = np.arange(len(tokens)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    steps = reversed(range(order))
-    return np.column_stack([np.where(position < k, BOUNDARY, np.roll(tokens, k)) for k in steps])
+    boundary = np.searchsorted(numbers, BOUNDARY)
+    steps = reversed(range(lag, lag + order))
+    columns = [np.where(position < k, boundary, np.roll(tokens, k)) for k in steps]
+    if order == 1:
+        return Ngrams(numbers[:, None], columns[0])
+    local = Ngrams.of(np.column_stack(columns))
+    return local._replace(distinct=numbers[local.distinct])
 
 
 def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +124,9 @@ def _word_hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _by_word(words: pa.Array, n_shards: int, **columns: np.ndarray) -> pa.Table:
     """Address words, and what goes with them, to their shards."""
-    shards = _word_hashes(words) % n_shards
-    order = shard_order(shards)
-    moved = {name: values[order] for name, values in columns.items()}
-    return rows_by_shard(shards[order], words=words.take(order), **moved)
+    order, shards, offsets = split_by_shard(_word_hashes(words) % n_shards)
+    lists = {name: as_lists(values[order], offsets) for name, values in columns.items()}
+    return pa.table({"shard": shards, "words": as_lists(words.take(order), offsets), **lists})
 
 
 def _word_counts(local: DataFrame, n_shards: int) -> DataFrame:
@@ -181,16 +191,21 @@ def _renumber(block: pa.Table, answers: pa.Table) -> pa.Table:
     places = flat(answers["places"])
     renamed = np.arange(FIRST_WORD + len(places))
     renamed[FIRST_WORD + places] = flat(answers["numbers"])
-    return block.drop_columns("tokens").append_column("tokens", _pack(renamed[_unpack(block)]))
+    numbers, moved = np.unique(renamed, return_inverse=True)
+    return (
+        block.drop_columns("tokens")
+        .append_column("tokens", _pack(moved[_unpack(block["tokens"])]))
+        .append_column("numbers", _pack(np.diff(numbers, prepend=0)))
+    )
 
 
-def _pack(tokens: np.ndarray) -> pa.Array:
-    """Compress numbers with their bytes sorted by significance, since the high ones are zero."""
-    planes = tokens.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return pa.array([pa.compress(planes, "zstd", asbytes=True)])
+def _pack(numbers: np.ndarray) -> pa.Array:
+    """Numbers as one value: their width, then their bytes by significance, which compress best."""
+    narrow = numbers.astype(np.min_scalar_type(numbers.max()))
+    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T
+    return pa.array([bytes([len(planes)]) + planes.tobytes()])
 
 
-def _unpack(block: pa.Table) -> np.ndarray:
-    size = 8 * int(flat(block["lengths"]).sum())
-    planes = np.frombuffer(pa.decompress(block["tokens"][0].as_buffer(), size, "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view("<i8").ravel()
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(column[0].as_buffer(), np.uint8)
+    return np.column_stack(data[1:].reshape(data[0], -1)).view(f"u{data[0]}").ravel().astype(int)

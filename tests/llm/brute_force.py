@@ -74,7 +74,8 @@ def contamination(docs, benchmark):
                     hit.update(range(i, i + width))
                     items |= found - {None}
         digest = sha256(",".join(sorted(map(str, items))))
-        yield doc_id, len(own), len(hit), len(items), digest, bool(hit) and 20 * len(hit) >= len(own)
+        contaminated = bool(hit) and 20 * len(hit) >= len(own)
+        yield doc_id, len(own), len(hit), len(items), digest, contaminated
 
 
 class Katz:
@@ -102,7 +103,7 @@ class Katz:
         share = (self.most + 1) * n[self.most + 1] / n[1] if n[1] else 1
         turing_ratio = (count + 1) * n[count + 1] / (count * n[count])
         ratio = (turing_ratio - share) / (1 - share) if share < 1 else 0
-        return ratio * count if 1e-9 < ratio < 1 - 1e-9 else count - 0.5
+        return round(ratio * count * 2**16) / 2**16 if 1e-9 < ratio < 1 - 1e-9 else count - 0.5
 
     def probability(self, context, word):
         if context not in self.fitted:
