@@ -29,7 +29,7 @@ TILE_NEIGHBORS = 2_000_000
 # An item is a hub if it is a neighbour of more than this share of a tile's items.
 HUB_SHARE = 1 / 16
 # The first and the largest number of items that are searched in one step.
-SEARCH_STEPS = (256, 4096)
+SEARCH_STEPS = (256, 1024)
 # Inside a task, reviewers are scored in batches of at most about this size.
 BATCH_CELLS = 2**19
 BATCH_REVIEWERS = 2**10
@@ -130,7 +130,8 @@ class Tile:
     """Scores reviewers against the items of one column.
 
     The few items that a reviewer's ordinary ratings reach are scored outright. The many that only
-    hubs reach are searched in asin order, and scored only if they might still get into the top k.
+    hubs reach are searched in ranges of asin order. A reviewer skips each range whose best case
+    misses their top k, and the search ends when nobody's hubs are rated high enough to get in.
     A *cell* is a reviewer and a place, as the number ``reviewer * width + place``.
     """
 
@@ -149,6 +150,11 @@ class Tile:
         self.hub_weights = np.zeros((self.is_hub.sum(), self.width), np.float32)
         self.hub_weights[self.hub_numbers[items[dense]], places[dense]] = weights[dense]
         self.lists = Cells(items[~dense], places[~dense], weights[~dense])
+        self.ranges, start, step = [], 0, SEARCH_STEPS[0]
+        while start < self.width:
+            places = slice(start, start + step)
+            self.ranges.append((places, _largest_shares(self.hub_weights[:, places])))
+            start, step = start + step, min(2 * step, SEARCH_STEPS[1])
 
     def score(self, rated: pa.Table) -> pa.Table:
         """The best predictions for all reviewers in a table of ratings, a batch at a time."""
@@ -158,6 +164,7 @@ class Tile:
         items = pc.index_in(rated["asin"], self.items).to_numpy()
         ratings = rated["rating"].to_numpy()
         cost = np.bincount(rows, np.bincount(self.lists.rows, minlength=len(self.items))[items])
+        cost += np.bincount(rows, self.is_hub[items]) ** 2
         batches = np.cumsum(cost / BATCH_CELLS + 1 / BATCH_REVIEWERS).astype(int)[rows]
         found = []
         for batch in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(batches)) + 1):
@@ -182,30 +189,44 @@ class Tile:
 
         hub_ratings = np.full((ratings.rows[-1] + 1, len(self.hub_weights)), np.nan)
         hub_ratings[hubs.rows, hubs.columns] = hubs.values
-        start, step = 0, SEARCH_STEPS[0]
-        while start < self.width:
-            cells = self._contenders(hub_ratings, best, slice(start, start + step))
+        scale = np.nan_to_num(np.abs(hub_ratings)).max(axis=1, initial=0)
+        # No prediction exceeds the weighted mean of the two highest ratings behind it.
+        first, second = _matching(hubs.rows, hubs.rows)
+        ordered = (hubs.values[first] >= hubs.values[second]) & (first != second)
+        ordered = ordered if self.min_rated > 1 else first == second
+        high, low = hubs.take(first[ordered]), hubs.take(second[ordered])
+        for places, shares in self.ranges:
+            bars = self._bars(best, scale, places.start)
+            high, low = (side.take(high.values >= bars[high.rows]) for side in (high, low))
+            if not len(high.rows):
+                break
+            share = shares[high.columns, low.columns]
+            best_case = low.values + share * (high.values - low.values)
+            hopeful = np.unique(high.rows[(share > 0) & (best_case >= bars[high.rows])])
+            rows, columns = self._contenders(hub_ratings[hopeful] - bars[hopeful, None], places)
+            cells = hopeful[rows] * self.width + places.start + columns
             cells = cells[np.searchsorted(reached, cells) == np.searchsorted(reached, cells + 1)]
-            more = self._predict(cells, np.zeros((3, len(cells))), hubs)
-            best = self._top(Cells(*map(np.concatenate, zip(best, more))))
-            start, step = start + step, min(2 * step, SEARCH_STEPS[1])
+            best = self._merge(best, self._predict(cells, np.zeros((3, len(cells))), hubs))
         return best
 
-    def _contenders(self, hub_ratings: np.ndarray, best: Cells, places: slice) -> np.ndarray:
-        """The cells among some places whose hubs alone might put them in the top k."""
-        # The least mean that could round to a place in the top k, with room for single precision.
-        scale = np.nan_to_num(np.abs(hub_ratings)).max(axis=1, initial=0)
+    def _bars(self, best: Cells, scale: np.ndarray, start: int) -> np.ndarray:
+        """The least mean that could round into each top k, with room for single precision."""
         bars = -1 - scale
         last = best.take(_ranks(best.rows) == self.k - 1)
-        bars[last.rows] = last.values + np.where(last.columns < places.start, 0.004, -0.006)
-        margins = hub_ratings - (bars - 1e-4 * scale)[:, None]
-        has_rated = ~np.isnan(margins)
-        hopeful = np.flatnonzero((margins >= 0).any(axis=1) & (has_rated.sum(1) >= self.min_rated))
+        bars[last.rows] = last.values + np.where(last.columns < start, 0.004, -0.006)
+        return bars - 1e-4 * scale
+
+    def _contenders(self, margins: np.ndarray, places: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Which places hubs alone lift to the bar, given their ratings' margins over it."""
         weights = self.hub_weights[:, places]
-        above = np.nan_to_num(margins[hopeful]).astype(np.float32) @ weights >= 0
-        enough = has_rated[hopeful].astype(np.float32) @ np.sign(weights) >= self.min_rated
-        rows, columns = np.divmod(np.flatnonzero(above & enough), weights.shape[1])
-        return hopeful[rows] * self.width + places.start + columns
+        above = np.nan_to_num(margins).astype(np.float32) @ weights >= 0
+        enough = (~np.isnan(margins)).astype(np.float32) @ np.sign(weights) >= self.min_rated
+        return np.divmod(np.flatnonzero(above & enough), weights.shape[1])
+
+    def _merge(self, best: Cells, more: Cells) -> Cells:
+        moved = np.isin(best.rows, more.rows)
+        merged = _join(best.take(~moved), self._top(_join(best.take(moved), more)))
+        return merged.take(np.argsort(merged.rows, kind="stable"))
 
     def _predict(self, cells: np.ndarray, totals: np.ndarray, hubs: Cells) -> Cells:
         """Add the hubs' share to the cells' totals, and round as ``round2`` does."""
@@ -222,6 +243,20 @@ class Tile:
         return ordered.take(_ranks(ordered.rows) < self.k)
 
 
+def _largest_shares(weights: np.ndarray) -> np.ndarray:
+    """For each two hubs (rows), the most that the first has of their weight in any one list."""
+    places, hubs = np.nonzero(weights.T)
+    own, (first, second) = weights[hubs, places], _matching(places, places)
+    shares = np.zeros(len(weights) ** 2, np.float32)
+    pairs = hubs[first] * len(weights) + hubs[second]
+    np.maximum.at(shares, pairs, own[first] / (own[first] + own[second]))
+    return shares.reshape(len(weights), len(weights))
+
+
+def _join(first: Cells, second: Cells) -> Cells:
+    return Cells(*map(np.concatenate, zip(first, second)))
+
+
 def _totals(cells: np.ndarray, weights: np.ndarray, ratings: np.ndarray, size: int) -> np.ndarray:
     """Each cell's number of rated neighbours, their total weight and their weighted ratings."""
     sums = [np.bincount(cells, terms, size) for terms in (weights > 0, weights, weights * ratings)]
