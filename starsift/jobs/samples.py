@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import DEFAULT_SEED
 from starsift.operators import sampling
+from starsift.operators.priority_sampling import priority_sample
 from starsift.operators.sampling import DEFAULT_FRACTION, Design
+from starsift.operators.skew import KeySplit
 from starsift.sources.lines import Paths, read_lines
 from starsift.sources.quarantine import quarantining
 from starsift.sources.sinks import write_results
@@ -79,6 +81,19 @@ def extract_hash_sample(rows: DataFrame, design: Design, output: str) -> DataFra
     return write_results(sampling.sample_by_key_hash(rows, design), output, "sampled_rows")
 
 
+def extract_weighted_sample(rows: DataFrame, design: Design, output: str) -> DataFrame:
+    """Write a priority sample as ``sampled_keys``, and their weighted rows as ``sampled_rows``.
+
+    Returns the keys.
+    """
+    drawn = write_results(priority_sample(rows, design), output, "sampled_keys")
+    measured = sampling.measured_rows(rows, design.key)
+    split = KeySplit.measure(drawn, design.key, rows.columns, "n_rows")
+    weighted = split.join(measured, drawn.select(design.key, "weight"))
+    write_results(weighted.select(*rows.columns, "weight"), output, "sampled_rows")
+    return drawn
+
+
 def with_key_position(stats: DataFrame) -> DataFrame:
     """Replace the ``key`` of designs made by ``by_field`` with their ``key_position``."""
     position = F.expr(f"int(replace(key, '{_FIELD}'))")

@@ -50,6 +50,24 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
+def numbered(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1 in a total order, without the single task that a window would need.
+
+    The rows are range-sorted and stored. Each then adds the sizes of the partitions before its own.
+    """
+    stored = materialize(
+        rows.orderBy(*order_by).selectExpr(
+            "*",
+            "spark_partition_id() AS _part",
+            "monotonically_increasing_id() % shiftleft(1L, 33) AS _row",
+        )
+    )
+    start = F.sum("count").over(Window.orderBy("_part")) - F.col("count") + 1
+    starts = stored.groupBy("_part").count().select("_part", start.alias("_start"))
+    number = (F.col("_start") + F.col("_row")).alias(name)
+    return stored.join(F.broadcast(starts), "_part").select(*rows.columns, number)
+
+
 def in_parts(rows: DataFrame, key: str, member: str, part_rows: int | None) -> GroupedData:
     """Group by key, and by a ``part`` number that keeps groups to about ``part_rows`` members.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import ratings as jobs
-from starsift.operators import recommend, similarity, text_neighbors, top_items
+from starsift.operators import backtest, recommend, similarity, text_neighbors, top_items
 from starsift.operators.ratings import latest_ratings
 from starsift.plans.inputs import targets, tokenized_reviews, utility_matrix
 from starsift.sources.reviews import read_reviews
@@ -109,6 +109,17 @@ def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None =
     return write_results(best, output_folder(spark, output), "recommendations")
 
 
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the archive's top-ten lists fare in the feed, beside recommending what is popular."""
+    matrix = utility_matrix(spark, data_dir)
+    methods = {
+        "neighbors": top_items.recommend_top_items(matrix),
+        "popular": backtest.recommend_popular_items(matrix),
+    }
+    feed = read_reviews(spark, table_path(data_dir, "review_lines"))
+    return backtest.backtest(methods, materialize(latest_ratings(feed)))
+
+
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's error and coverage on held-out ratings, for four neighbourhood sizes."""
     return recommend.evaluate_predictions(utility_matrix(spark, data_dir))

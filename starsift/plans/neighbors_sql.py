@@ -94,6 +94,25 @@ SELECT reviewer_id,
 FROM predictions QUALIFY rank <= 10
 """
 
+RECOMMENDATION_OUTCOMES = f"""
+WITH rated AS ({kept_ratings()}),
+lists AS (
+    SELECT 'neighbors' AS method, reviewer_id, asin FROM ({TOP_RECOMMENDATIONS})
+    UNION ALL
+    SELECT 'popular', reviewer_id, asin
+    FROM (
+        FROM (SELECT DISTINCT reviewer_id FROM rated),
+             (SELECT asin, count(*) AS n FROM rated GROUP BY ALL)
+    ) ANTI JOIN rated USING (reviewer_id, asin)
+    QUALIFY row_number() OVER (PARTITION BY reviewer_id ORDER BY n DESC, asin) <= 10
+)
+SELECT method, count(asin) AS n_recommended, count(rating) AS n_rated, avg(rating) AS mean_rating
+FROM (VALUES ('neighbors'), ('popular')) AS methods(method)
+LEFT JOIN lists USING (method)
+LEFT JOIN ({latest_ratings(f"({VALID_REVIEWS})")}) USING (reviewer_id, asin)
+GROUP BY ALL
+"""
+
 _BY_AGE = f"""
 SELECT *, row_number() OVER (
     PARTITION BY reviewer_id ORDER BY unix_review_time DESC NULLS LAST, asin DESC

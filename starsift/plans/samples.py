@@ -72,6 +72,14 @@ def exact_sample_rows(spark: SparkSession, data_dir: str, output: str | None = N
     return jobs.extract_exact_sample(rows, USER_PANEL, output_folder(spark, output))
 
 
+def weighted_user_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store 2% of the users, favouring busy ones, with weights for estimating ledger totals."""
+    rows = read_table(spark, data_dir, "withdrawals")
+    return jobs.extract_weighted_sample(rows, USER_PANEL, output_folder(spark, output))
+
+
 def hash_sample_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all reviews by about 2% of the reviewers, as a small set with whole histories."""
     rows = read_table(spark, data_dir, "reviews")

@@ -92,3 +92,18 @@ MONTHLY_PANEL_STATS = f"""
 SELECT strftime(booked_at, '%Y-%m') AS month, {_USER_STATS}, 50 * sum(amount) AS estimated_total
 {LEDGER} AND {_IN_PANEL} AND booked_at IS NOT NULL GROUP BY ALL
 """
+
+PRIORITY_SAMPLE = f"""
+WITH users AS (
+    SELECT user_id, count(*) AS n_rows, sum(amount) AS total,
+           n_rows * pow(2, 60) / ({key_hash("user_id")} + 1) AS priority
+    {LEDGER} GROUP BY user_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (ORDER BY priority DESC, user_id) <= count(*) OVER () // 50 AS drawn
+    FROM users
+)
+SELECT user_id, n_rows, total,
+       greatest((SELECT max(priority) FROM ranked WHERE NOT drawn) / n_rows, 1) AS weight
+FROM ranked WHERE drawn
+"""

@@ -82,6 +82,7 @@ EXPECTED = {
     neighbors.completed_target_rows: neighbors_sql.COMPLETED_TARGET_ROWS,
     neighbors.explain_predictions: neighbors_sql.PREDICTION_WEIGHTS,
     neighbors.recommend_top_items: neighbors_sql.TOP_RECOMMENDATIONS,
+    neighbors.backtest_recommendations: neighbors_sql.RECOMMENDATION_OUTCOMES,
     neighbors.evaluate_predictions: neighbors_sql.HELD_OUT_ERRORS,
     neighbors.target_coverage: neighbors_sql.TARGET_COVERAGE,
     samples.exact_sample_stats: samples_sql.EXACT_SAMPLE_STATS,
@@ -94,6 +95,7 @@ EXPECTED = {
     samples.panel_withdrawals: samples_sql.PANEL_WITHDRAWALS,
     samples.active_user_histories: samples_sql.ACTIVE_USER_HISTORIES,
     samples.exact_sample_rows: samples_sql.DRAWN_USER_HISTORIES,
+    samples.weighted_user_sample: samples_sql.PRIORITY_SAMPLE,
     samples.hash_sample_reviews: samples_sql.PANEL_REVIEWS,
     samples.bucket_sample_spread: samples_sql.BUCKET_SPREAD,
     samples.sample_mean_interval: samples_sql.MEAN_INTERVAL,

@@ -6,7 +6,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from starsift.operators import recommend, similarity, top_items
+from starsift.operators import backtest, recommend, similarity, top_items
 from starsift.operators.graph import connected_components
 from starsift.operators.ratings import (
     Rules,
@@ -75,6 +75,18 @@ def test_predictions_need_two_rated_neighbours_and_an_unrated_item(example):
     ]
 
 
+def test_popular_items_skip_what_is_rated_and_are_judged_by_later_ratings(spark, example):
+    popular = backtest.recommend_popular_items(example, k=2)
+    expected = [("u3", 1, "E"), ("u4", 1, "D"), ("u4", 2, "A"), ("u5", 1, "C"), ("u5", 2, "A")]
+    assert rows_of(popular) == expected
+    later = [("u4", "D", 5.0), ("u5", "A", 2.0), ("u5", "E", 1.0), ("new", "B", 1.0)]
+    outcomes = backtest.backtest(
+        {"popular": popular, "nothing": popular.limit(0)},
+        frame(spark, "reviewer_id string, asin string, rating double", later),
+    )
+    assert rows_of(outcomes) == [("nothing", 0, 0, None), ("popular", 5, 2, 3.5)]
+
+
 def test_targets_are_data_and_never_code(example):
     with pytest.raises(TypeError, match="one string"):
         recommend.predict_ratings(example, "['A']")

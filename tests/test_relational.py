@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from starsift.operators import skew
 from starsift.operators.moments import describe, moments, pool_moments
-from starsift.operators.relational import keyed_sum, latest_per_key, rows_for_keys
+from starsift.operators.relational import keyed_sum, latest_per_key, numbered, rows_for_keys
 from starsift.operators.skew import SLICE, KeySplit, with_key_stats
-from tests.support import assert_rows, assert_same_rows, frame, rows_of
+from tests.support import assert_rows, assert_same_rows, configured, frame, rows_of
 
 
 @pytest.fixture
@@ -76,3 +76,9 @@ def test_pooled_moments_keep_their_digits_beside_a_huge_mean(spark):
     equal, none, spread = rows_of(pooled)
     assert (equal, none) == (("equal", 50, 0.1, 0.0), ("none", 0, None, None))
     assert spread[1:] == pytest.approx((98, 1e9 + 0.5, 0.5), rel=0, abs=1e-6)
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = numbered(spark.range(500), [F.desc("id")], "place")
+    assert_rows(found, [(n, 500 - n) for n in range(500)])

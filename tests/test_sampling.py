@@ -3,7 +3,8 @@ import hashlib
 import numpy as np
 import pytest
 
-from starsift.operators import sampling
+from starsift.jobs.samples import extract_weighted_sample
+from starsift.operators import priority_sampling, sampling
 from starsift.operators.sample_error import bootstrap_error, bucket_spread, mean_interval
 from starsift.operators.sampling import (
     Design,
@@ -100,3 +101,23 @@ def test_bootstrap_matches_resampling_whole_users(spark, hot_rows):
     assert found[:3] == pytest.approx((30, everything.mean(), everything.std()), rel=1e-9)
     errors = np.std([(amounts.mean(), amounts.std()) for amounts in resamples], axis=0)
     assert found[3:] == pytest.approx(errors, rel=0.12)
+
+
+@pytest.mark.parametrize(("fraction", "bins"), [(0.25, 1), (0.25, 4096), (1.0, 1), (0.001, 1)])
+def test_a_priority_sample_takes_the_busy_keys_and_weighs_the_others(
+    spark, tmp_path, as_if_large, monkeypatch, fraction, bins
+):
+    monkeypatch.setattr(priority_sampling, "BINS_PER_DOUBLING", bins)
+    sizes = {"hot": 200, "": 2} | {f"u{n}": 1 + n % 3 for n in range(198)}
+    lots = {key: int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:15], 16) + 1 for key in sizes}
+    ranked = sorted(((n * 2**60 / lots[key], key) for key, n in sizes.items()), reverse=True)
+    k = int(len(sizes) * fraction)
+    threshold = ranked[k][0] if k < len(ranked) else 0
+    weights = {key: max(threshold / sizes[key], 1.0) for _, key in ranked[:k]}
+
+    rows = [(key, 2.0) for key, n in sizes.items() for _ in range(n)]
+    ledger = frame(spark, "user_id string, amount double", [*rows, (None, 1.0), ("hot", None)])
+    drawn = extract_weighted_sample(ledger, Design("user_id", fraction), str(tmp_path))
+    assert_rows(drawn, [(key, sizes[key], 2.0 * sizes[key], w) for key, w in weights.items()])
+    stored = spark.read.parquet(str(tmp_path / "sampled_rows"))
+    assert_rows(stored, [(*row, weights[row[0]]) for row in rows if row[0] in weights])
