@@ -131,6 +131,7 @@ SECRET = r"(?<![\w+/-])[\w+/-]{20,200}+(?![\w+/-])"
 
 CARD_CUES = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
 PHONE_CUES = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "telephone")
+SECRET_CUES = ("bearer", "key", "password", "secret", "token")
 RECOGNIZERS = (
     Recognizer("email", EMAIL, _always, 0.8, ("contact", "email", "mail", "mailto"), base=True),
     Recognizer("ip", IP_ADDRESS, _is_ip_address, 0.6, ("client", "host", "ip"), base=True),
@@ -140,7 +141,7 @@ RECOGNIZERS = (
     Recognizer("phone", NATIONAL_PHONE, _is_phone_number, 0.3, PHONE_CUES),
     Recognizer("iban", IBAN, is_iban, 0.85, ("account", "bank", "compte", "iban", "konto")),
     Recognizer("ssn", SSN, _is_issuable_ssn, 0.3, ("social security", "ssn", "taxpayer")),
-    Recognizer("secret", SECRET, _looks_random, 0.2, ("bearer", "key", "password", "secret", "token")),
+    Recognizer("secret", SECRET, _looks_random, 0.2, SECRET_CUES),
 )
 # Every span of the recognizers above holds one of these, so other texts need no further search.
 TELLTALE = "[0-9@]"

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from starsift.llm.tables import SCHEMAS
 from starsift.sources.tables import table_path
@@ -13,6 +14,11 @@ TEXTS = "doc_id bigint, text string"
 SYLLABLES = "ka lo mi ne ru sa ti vo".split()
 LEXICON = [a + b + c for a in SYLLABLES for b in SYLLABLES for c in ("", *SYLLABLES)]
 FOOTER = "All rights reserved by nobody"
+CLASHING_NAMES = (
+    "_document _finding _KEPT _n_words _terms a.b block component_id contaminated count document "
+    "fingerprint hash keep kept leader line N_WORDS n_hit n_lines n_tokens pii_spans position row "
+    "shard size token_ids training trusted verdict words"
+).split()
 
 
 def prose(seed: int, n_words: int = 60) -> str:
@@ -90,10 +96,16 @@ def documents(spark, rows):
     return frame(spark, TEXTS, numbered)
 
 
+def with_clashing_columns(rows):
+    """Add columns named like the operators' results and working columns."""
+    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))
+
+
 def write_corpus(folder: Path, docs=(), labels=(), benchmark=(), pages=()) -> str:
     """Write a data folder from short rows."""
+    full = [(i, text, None, "web", None if text is None else len(text)) for i, text in docs]
     tables = {
-        "documents": [(i, text, None, "web", None if text is None else len(text)) for i, text in docs],
+        "documents": full,
         "labels": labels,
         "benchmark": benchmark,
         "pages": [(i, url, None) for i, url in pages],

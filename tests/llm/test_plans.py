@@ -3,9 +3,11 @@
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.llm import plans
+from starsift.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpora import read_pairs
 from tests.support import assert_rows, rows_of
@@ -62,9 +64,7 @@ def test_language_model_scores(spark, corpus, docs):
     model = brute_force.Katz(training, plans.MODEL_ORDER)
     total = model.after[()].total()
     expected = [(i, held_out[i], n, k, total, *logs) for i, n, k, *logs in model.scores(docs)]
-    assert_rows(result.drop_columns("score"), [row[:-1] for row in expected])
-    # The model rounds its discounts to 16 binary places, and the longest text has 20,000 words.
-    assert_rows(result, expected, tolerance=0.1)
+    assert_rows(result, expected)
 
 
 def test_personal_data(spark, corpus, docs):
@@ -85,8 +85,8 @@ def test_repeated_lines(spark, corpus, docs):
         plans.repeated_lines(spark, corpus),
         "doc_id bigint, n_lines bigint, n_dropped bigint, kept_sha256 string",
     )
-    expected = [(*counts, brute_force.sha256(text)) for *counts, text in brute_force.kept_lines(docs)]
-    assert_rows(result, expected)
+    kept = brute_force.kept_lines(docs)
+    assert_rows(result, [(*counts, brute_force.sha256(text)) for *counts, text in kept])
 
 
 def test_token_round_trips(spark, corpus, docs, tokenizer):
@@ -99,7 +99,8 @@ def test_token_round_trips(spark, corpus, docs, tokenizer):
 
 def test_near_duplicates(spark, corpus, docs):
     result = leading(
-        plans.near_duplicates(spark, corpus), "doc_id bigint, fingerprint string, component_id bigint"
+        plans.near_duplicates(spark, corpus),
+        "doc_id bigint, fingerprint string, component_id bigint",
     )
     assert_rows(result, list(brute_force.near_duplicates(docs)))
 
@@ -131,3 +132,9 @@ def test_shard_manifest(spark, corpus, docs):
         slots[shard].append(slot)
     assert set(slots) == set(range(24 if docs else 0))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["shard_manifest", odd_corpus, "--output", str(tmp_path)])
+    assert len(pq.read_table(tmp_path / "result")) == len(read_pairs(odd_corpus, "documents"))
+    assert len(list(tmp_path.glob("slot-map-*.json"))) == 1
