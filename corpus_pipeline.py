@@ -5,6 +5,8 @@ All but the last return the columns they were given, extra ones included. An emp
 empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starsift.llm.plans import round_trip
 from starsift.llm.quality import fit_quality_model, keep_quality_documents
 from starsift.llm.simhash import drop_near_duplicates
 from starsift.llm.tables import on_all_cores, read_table, tokenizer_path, trusted_ids
+from starsift.session import build_session
 from starsift.sources.scratch import materialize, release
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of Parquet tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
