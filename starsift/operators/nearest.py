@@ -30,7 +30,7 @@ _ANGLE_SLACK = 1e-4
 
 
 def nearest_items(items: DataFrame, k: int, cell_items: int = CELL_ITEMS) -> DataFrame:
-    """For each ``asin``, the k others whose ``vector`` has the highest positive cosine with its own.
+    """For each ``asin``, the k others with the highest positive cosine of their ``vector``.
 
     Columns: ``asin, rank, neighbor_asin, sim``. Ties go to the smaller asin, and a zero vector has
     no neighbours.

@@ -47,7 +47,7 @@ def all_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:
-    """Each reviewer's newest of ``all_ratings`` per item; null times are oldest, ties go highest."""
+    """Each reviewer's newest rating of each item; null times are oldest, ties go highest."""
     return latest_per_key(all_ratings(reviews), RATING_KEYS, ["unix_review_time", "rating"])
 
 

@@ -245,17 +245,17 @@ def held_out_errors():
     held_out = {max(own, key=lambda r: (r.time is not None, r.time, r.asin)) for own in histories}
     training = by_item([r for r in KEPT if r not in held_out])
     for k in (10, 25, 50, 100):
-        cells = {r: evidence(training, neighbours(training, r.asin, k), r.reviewer) for r in held_out}
-        errors = np.array([weighted_mean(rated) - r.overall for r, rated in cells.items() if rated])
-        yield k, len(held_out), len(errors), math.sqrt(np.mean(errors**2)), float(abs(errors).mean())
+        sims = {item: neighbours(training, item, k) for item in {r.asin for r in held_out}}
+        cells = {r: evidence(training, sims[r.asin], r.reviewer) for r in held_out}
+        errors = np.abs([weighted_mean(rated) - r.overall for r, rated in cells.items() if rated])
+        yield k, len(held_out), len(errors), math.sqrt(np.mean(errors**2)), float(errors.mean())
 
 
 def coverage():
     for target in TARGETS:
-        n, n_neighbours = len(by_item(latest(ARCHIVE))[target]), len(neighbours(MATRIX, target))
-        hurdles = {"unknown": n == 0, "too_few_reviewers": n < 25, "too_few_neighbors": n_neighbours < 2}
-        status = next(filter(hurdles.get, hurdles), "ready")
-        yield target, n, len(MATRIX[target]), n_neighbours, status
+        n, near = len(by_item(latest(ARCHIVE))[target]), len(neighbours(MATRIX, target))
+        hurdles = {"unknown": n == 0, "too_few_reviewers": n < 25, "too_few_neighbors": near < 2}
+        yield target, n, len(MATRIX[target]), near, next(filter(hurdles.get, hurdles), "ready")
 
 
 def reviewer_profiles():

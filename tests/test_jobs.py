@@ -125,7 +125,8 @@ def test_neighbours_are_refreshed_in_steps(spark, odd_dir, archive, tmp_path, ou
 def test_neighbours_are_not_refreshed_for_other_targets_or_rules(archive, tmp_path, output):
     paths = deliver(tmp_path, "review_lines")
     first = rows_of(ratings.refresh_item_neighbors(archive, paths, ["I0", "I1"], output))
-    assert first == rows_of(ratings.refresh_item_neighbors(archive, paths, ["I1", "I0"] * 2, output))
+    again = rows_of(ratings.refresh_item_neighbors(archive, paths, ["I1", "I0"] * 2, output))
+    assert first == again
     with pytest.raises(ValueError, match="cannot resume"):
         ratings.refresh_item_neighbors(archive, paths, ["I0", "I2"], output)
     with pytest.raises(ValueError, match="cannot resume"):

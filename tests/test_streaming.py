@@ -199,5 +199,8 @@ def test_a_batch_of_one_line_reads_no_stored_ratings(spark, tmp_path, plan):
     write_tables(tmp_path, {"review_lines": [("late.json", line)]}, part=1)
     with configured(spark, {"spark.sql.maxMetadataStringLength": 10_000}), recorded_plans() as seen:
         result = plan(spark, folder, output)
-    assert set(re.findall(r"output/(?:tables/)?([a-z]\w+)", "".join(seen))) <= {"item_sums", "neighbors"}
+    scanned = set(re.findall(r"output/(?:tables/)?([a-z]\w+)", "".join(seen)))
+    assert seen
+    assert scanned <= {"item_sums", "neighbors"}
+    assert ("item_sums" in scanned) == (plan is streams.stream_item_means)
     assert rows_of(result) != before
