@@ -31,6 +31,7 @@ MAX_DISTANCE = 2
 BITS = 64
 BUCKET_LIMIT = 4096
 PROBES_PER_BLOCK = 512
+BROADCAST_TREES = 128
 
 
 def near_duplicate_groups(
@@ -105,8 +106,9 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges that connect a stored table's distinct fingerprints as all links within a radius do.
 
-    The trees are broadcast while their measured size is within the limit. A larger forest reaches
-    its probes by a join on the shard, from executor to executor.
+    The largest trees take longest to search. They are broadcast, so that their probes can be spread
+    over all tasks. Broadcasting a whole large forest would take every fingerprint through one
+    machine, so any further trees reach their probes by a join on the shard.
     """
     if radius < 0 or 2**radius > bucket_limit:
         raise ValueError(f"the radius must be from 0 to log2({bucket_limit}), not {radius}")
@@ -123,39 +125,19 @@ def link_fingerprints(
                 links = search_tree(*(cell.values.to_numpy() for cell in row), radius)
                 yield pa.record_batch(list(_spanning_links(*links)), ["a", "b"])
 
-    shards = _shards(fingerprints, radius, bucket_limit).groupBy("shard")
+    shards = deal_into_shards(fingerprints, radius, bucket_limit).groupBy("shard")
     trees = materialize(
         shards.applyInArrow(plant, "shard int, nodes array<bigint>, edges array<bigint>")
     )
-    blocks = (
-        trees.withColumn("first", F.expr(f"explode(sequence(1, size(nodes), {PROBES_PER_BLOCK}))"))
-        .select("shard", F.slice("nodes", "first", PROBES_PER_BLOCK).alias("probes"))
-        .hint("rebalance")
-    )
-    return blocks.join(broadcast_if_small(trees), "shard").mapInArrow(search, "a bigint, b bigint")
-
-
-def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
-    """Each row's ``document`` key, ``fingerprint`` and ``leader``: its group's smallest key."""
-    rows = materialize(fingerprint_documents(docs, shingle_words))
-    distinct = materialize(
-        rows.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("document").alias("first"))
-    )
-    components = connected_components(link_fingerprints(distinct, radius, bucket_limit))
-    shared = materialize(
-        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("n > 1 OR component IS NOT NULL")
-        .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
-    )
-    smallest = F.min("first").alias("leader")
-    leaders = with_key_stats(shared, "component", smallest, spread_by=["fingerprint"])
-    leaders = materialize(leaders.select("fingerprint", "leader"))
-    release(shared)
-    led = KeySplit.measure(distinct, "fingerprint", ["document"]).join(rows, leaders, "left")
-    return led.withColumn("leader", F.coalesce("leader", "document"))
+    largest = trees.orderBy(F.size("nodes").desc(), "shard").select("shard").take(BROADCAST_TREES)
+    is_large = F.col("shard").isin([row.shard for row in largest])
+    large, other = materialize(trees.where(is_large)), trees.where(~is_large)
+    searches = _probe_blocks(large).hint("rebalance").join(broadcast_if_small(large), "shard")
+    searches = searches.union(_probe_blocks(other).join(other.hint("merge"), "shard"))
+    return searches.mapInArrow(search, "a bigint, b bigint")
 
 
-def _shards(fingerprints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
+def deal_into_shards(fingerprints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
     """Rows of ``shard`` and ``fingerprint`` in which any two within the radius share a shard.
 
     Cut the bits into radius + 1 blocks, and two such fingerprints agree on a whole block. A bucket
@@ -186,6 +168,32 @@ def _shards(fingerprints: DataFrame, radius: int, bucket_limit: int) -> DataFram
     return reduce(DataFrame.union, settled).select(shard.alias("shard"), "fingerprint")
 
 
+def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
+    """Each row's ``document`` key, ``fingerprint`` and ``leader``: its group's smallest key."""
+    rows = materialize(fingerprint_documents(docs, shingle_words))
+    distinct = materialize(
+        rows.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("document").alias("first"))
+    )
+    components = connected_components(link_fingerprints(distinct, radius, bucket_limit))
+    shared = materialize(
+        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where("n > 1 OR component IS NOT NULL")
+        .selectExpr("fingerprint", "first", "coalesce(component, fingerprint) AS component")
+    )
+    smallest = F.min("first").alias("leader")
+    leaders = with_key_stats(shared, "component", smallest, spread_by=["fingerprint"])
+    leaders = materialize(leaders.select("fingerprint", "leader"))
+    release(shared)
+    led = KeySplit.measure(distinct, "fingerprint", ["document"]).join(rows, leaders, "left")
+    return led.withColumn("leader", F.coalesce("leader", "document"))
+
+
+def _probe_blocks(trees: DataFrame) -> DataFrame:
+    firsts = F.explode(F.sequence(F.lit(1), F.size("nodes"), F.lit(PROBES_PER_BLOCK)))
+    block = F.slice("nodes", "first", PROBES_PER_BLOCK).alias("probes")
+    return trees.withColumn("first", firsts).select("shard", block)
+
+
 def _finer_masks(mask: int, radius: int) -> Column:
     free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
     return F.array(*(_long(mask | sum(free[i :: radius + 1])) for i in range(radius + 1)))
