@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import as_lists, as_strings, bytes_of, flat, limit_batch_bytes, offsets_of
 from starsift.llm.frames import annotated
+from starsift.llm.text import decodable
 from starsift.llm.vocabulary import NO_MERGE, Vocabulary, lists_by_owner, load_vocabulary
 
 
@@ -40,7 +41,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         columns = as_lists(ids, bounds), pa.array(sums, pa.string())
         return pa.StructArray.from_arrays(columns, ["token_ids", "ids_sha256"])
 
-    return annotated(docs, encode("text"))
+    return annotated(docs, encode(decodable("text")))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

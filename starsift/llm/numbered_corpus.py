@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import constant_array
 from starsift.llm.batches import (
     as_lists,
     flat,
@@ -26,7 +25,8 @@ from starsift.llm.batches import (
     store_blocks,
 )
 from starsift.llm.ngram_tables import Ngrams
-from starsift.llm.text import or_empty
+from starsift.llm.text import decodable
+from starsift.operators.relational import numbered
 from starsift.sources.scratch import materialize, release, short_lived_shuffles
 
 # The boundary ends every text as a token, and fills the context before its first word.
@@ -60,7 +60,7 @@ def number_words(
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.lit(training).eqNullSafe(True).alias("training"),
-        or_empty("text").alias("text"),
+        decodable("text").alias("text"),
     )
     with short_lived_shuffles(docs.sparkSession):
         local = rows.mapInArrow(_local_blocks, f"{DOC_FIELDS}, {WORD_FIELDS}, n_words bigint")
@@ -147,21 +147,11 @@ def _word_counts(local: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
-    """Give words a ``number`` by falling count: a distributed sort, plus partition offsets."""
+    """Give words a ``number`` by falling count."""
     counts = materialize(counts)
-    ranked = materialize(
-        counts.orderBy(F.desc("n"), "word").selectExpr(
-            "word",
-            "hash",
-            "spark_partition_id() AS part",
-            "monotonically_increasing_id() % shiftleft(1L, 33) AS row",
-        )
-    )
+    ranked = numbered(counts, [F.desc("n"), "word"], "rank")
     release(counts)
-    sizes = dict(ranked.groupBy("part").count().collect())
-    starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0))])
-    number = constant_array(FIRST_WORD + starts, "bigint")[F.col("part")] + F.col("row")
-    return ranked.select("word", "hash", number.alias("number"))
+    return ranked.select("word", "hash", (F.col("rank") + (FIRST_WORD - 1)).alias("number"))
 
 
 def _look_up(local: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFrame:

@@ -16,6 +16,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: ColumnOrName) -> Column:
+    """``or_empty`` for Python to read: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A to Z in lower case and every other character as it was."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

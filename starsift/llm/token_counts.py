@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import limit_batch_bytes, offsets_of
 from starsift.llm.frames import annotated
+from starsift.llm.text import decodable
 from starsift.llm.vocabulary import load_vocabulary
 
 
@@ -32,4 +33,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counts[rest] = pc.list_value_length(vocabulary.merge(words.dictionary.take(rest)))
         return pa.array(np.diff(offsets_of(counts[np.asarray(words.indices)])[offsets]))
 
-    return annotated(docs, F.struct(token_count("text").alias("n_tokens")))
+    return annotated(docs, F.struct(token_count(decodable("text")).alias("n_tokens")))

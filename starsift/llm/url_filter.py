@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bind
 from starsift.llm.frames import annotated, unused_name
-from starsift.llm.text import ascii_lower, or_empty
+from starsift.llm.text import ascii_lower, decodable
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -64,7 +64,7 @@ def judge_urls(
     * ``verdict``: that of the rule, or else that of the vocabulary. A null url is allowed.
     """
     terms = unused_name(pages, "_terms")
-    url = or_empty("url")
+    url = decodable("url")
     strict, soft = F.col(terms)["strict"], F.col(terms)["soft"]
     weight = vocabulary.limit * F.size(strict) + F.size(soft)
     by_terms = F.when(weight >= vocabulary.limit, BLOCK).otherwise(ALLOW)

@@ -63,6 +63,14 @@ def test_a_long_text_among_columns_with_clashing_names(spark, name):
     assert rows == [(i, value, *["mine"] * len(passed)) for i, value in enumerate(expected)]
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_no_operator(spark, name):
+    # A text that is broken on purpose.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(x'6120ff80c3') AS text")
+    operator, result, *_ = OPERATORS[name]
+    assert len(operator(docs).selectExpr(result).collect()) == 1
+
+
 @pytest.mark.parametrize(
     "plan",
     [
