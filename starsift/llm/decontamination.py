@@ -68,7 +68,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
     findings = _findings(docs, benchmark, window, min_hit_percent)
-    joined, name = join_findings(docs, findings.where("contaminated").select("document"))
+    joined, name = join_findings(docs, findings.where("contaminated").select("document", "n"))
     return joined.where(F.isnull(name)).drop(name)
 
 
@@ -77,7 +77,7 @@ def cut_benchmark_passages(
 ) -> DataFrame:
     """All rows, with each hit word and the separators after it cut out. Null texts stay null."""
     findings = _findings(docs, benchmark, window, 0)
-    joined, name = join_findings(docs, findings.select("document", "hit_spans"))
+    joined, name = join_findings(docs, findings.select("document", "n", "hit_spans"))
     text = F.col("text")
     pieces = matches(text, f"{WORD}[{SEPARATORS}]*")
     rest = replace_spans(pieces, F.col(name)["hit_spans"], lambda _: F.lit(""))
@@ -104,6 +104,7 @@ def _findings(
         reduce(DataFrame.union, parts)
         .groupBy("document", "n_words")
         .agg(
+            F.count("*").alias("n"),
             F.sort_array(F.collect_set("span")).alias("hit_spans"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
         )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import KeySplit
 from starsift.sources.scratch import estimated_bytes
 
 BROADCAST_BYTES_SETTING = "spark.starsift.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+ORIGIN = "origin"
 
 
 def own_columns(rows: DataFrame) -> list[Column]:
@@ -42,20 +44,31 @@ def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     """Add one struct column to the documents, and return its name too.
 
     It holds the row of the stored ``findings`` whose ``document`` is the document's key, or null.
-    Texts stay where they are while the findings can be broadcast. Beyond that it is a plain
-    shuffle join, in which adaptive execution splits the partition of a much repeated row.
+    Texts stay where they are while the findings can be broadcast. Beyond that they are shuffled,
+    and a much repeated row is salted by the partition it comes from. For that, each finding's ``n``
+    must be at least the number of rows with its key.
     """
-    key, name = unused_name(docs, "_document"), unused_name(docs, "_finding")
-    packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(packed, F.col(key) == F.col(name)["document"], "left").drop(key), name
+    neutral = [f"column_{i}" for i in range(len(docs.columns))]
+    keyed = docs.select("*", document_key()).toDF(*neutral, "document")
+    packed = findings.select("document", F.struct(findings.drop("document").columns).alias("found"))
+    if can_broadcast(findings):
+        joined = keyed.join(F.broadcast(packed), "document", "left")
+    else:
+        split = KeySplit.measure(findings, "document", [ORIGIN])
+        joined = split.join(with_origin(keyed), packed.hint("merge"), "left")
+    name = unused_name(docs, "_finding")
+    return joined.select(*neutral, "found").toDF(*docs.columns, name), name
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows, and else for a shuffle."""
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add the partition that each row is read in: the only salt there is for equal rows."""
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's measured size is within the limit."""
     limit = broadcast_limit(table)
-    small = estimated_bytes(table) <= limit and unpacked_bytes(table) <= limit
-    return table.hint("broadcast" if small else "merge")
+    return estimated_bytes(table) <= limit and unpacked_bytes(table) <= limit
 
 
 def broadcast_limit(table: DataFrame) -> int:

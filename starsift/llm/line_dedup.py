@@ -22,7 +22,7 @@ WORD_BITS = 64
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """A stored table of the ``document`` key and ``keep`` bitmap of those that lose lines.
+    """A stored table of the ``document`` key and ``keep`` bitmap of those that lose ``n`` lines.
 
     Lines are compared without surrounding white space and ASCII case. One of at least
     ``min_length`` code points stays only under the smallest ``doc_id`` that has it, however often.
@@ -33,13 +33,15 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     the last entry stay.
     """
     occurrences = materialize(_line_hashes(docs, min_length))
-    words = (
+    bits = F.expr(f"~bit_or(shiftleft(1L, position % {WORD_BITS}))")
+    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
+    bitmaps = materialize(
         _later_occurrences(occurrences)
         .groupBy("document", F.expr(f"int(position DIV {WORD_BITS})").alias("word"))
-        .agg(F.expr(f"~bit_or(shiftleft(1L, position % {WORD_BITS}))").alias("bits"))
+        .agg(F.count("*").alias("n"), bits.alias("bits"))
+        .groupBy("document")
+        .agg(F.sum("n").alias("n"), bind(in_order, _compress).alias("keep"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("word", "bits")))
-    bitmaps = materialize(words.groupBy("document").agg(bind(in_order, _compress).alias("keep")))
     release(occurrences)
     return bitmaps
 

@@ -20,7 +20,14 @@ from starsift.functions.hashing import hash_slot
 from starsift.llm.arrays import bind, windows
 from starsift.llm.batches import as_lists, flat, limit_batch_bytes
 from starsift.llm.bk_tree import build_tree, search_tree
-from starsift.llm.frames import broadcast_if_small, document_key, join_findings, own_columns
+from starsift.llm.frames import (
+    ORIGIN,
+    can_broadcast,
+    document_key,
+    join_findings,
+    own_columns,
+    with_origin,
+)
 from starsift.llm.text import WORD, ascii_lower, matches, or_empty
 from starsift.operators.graph import connected_components
 from starsift.operators.skew import KeySplit, with_key_stats
@@ -66,9 +73,8 @@ def drop_near_duplicates(
     findings = materialize(
         _groups(docs, shingle_words, max_distance, bucket_limit)
         .groupBy("document", F.expr("document = leader").alias("leads"))
-        .count()
-        .where("count > 1 OR NOT leads")
-        .drop("count")
+        .agg(F.count("*").alias("n"))
+        .where("n > 1 OR NOT leads")
     )
     joined, name = join_findings(docs, findings)
     kept = joined.where(F.isnull(name)).drop(name)
@@ -132,7 +138,8 @@ def link_fingerprints(
     largest = trees.orderBy(F.size("nodes").desc(), "shard").select("shard").take(BROADCAST_TREES)
     is_large = F.col("shard").isin([row.shard for row in largest])
     large, other = materialize(trees.where(is_large)), trees.where(~is_large)
-    searches = _probe_blocks(large).hint("rebalance").join(broadcast_if_small(large), "shard")
+    sent = large.hint("broadcast" if can_broadcast(large) else "merge")
+    searches = _probe_blocks(large).hint("rebalance").join(sent, "shard")
     searches = searches.union(_probe_blocks(other).join(other.hint("merge"), "shard"))
     return searches.mapInArrow(search, "a bigint, b bigint")
 
@@ -184,7 +191,8 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int)
     leaders = with_key_stats(shared, "component", smallest, spread_by=["fingerprint"])
     leaders = materialize(leaders.select("fingerprint", "leader"))
     release(shared)
-    led = KeySplit.measure(distinct, "fingerprint", ["document"]).join(rows, leaders, "left")
+    split = KeySplit.measure(distinct, "fingerprint", ["document", ORIGIN])
+    led = split.join(with_origin(rows), leaders, "left")
     return led.withColumn("leader", F.coalesce("leader", "document"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.llm import plans
 from starsift.llm.bpe import decode_documents, encode_documents
 from starsift.llm.decontamination import find_contamination
-from starsift.llm.frames import BROADCAST_BYTES_SETTING, broadcast_if_small
+from starsift.llm.frames import BROADCAST_BYTES_SETTING, can_broadcast, document_key, join_findings
 from starsift.llm.katz import score_documents, train_katz
 from starsift.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from starsift.llm.numbered_corpus import number_words
@@ -91,6 +91,18 @@ def test_these_operators_run_neither_python_nor_cross_joins(spark, odd_corpus, p
 
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
     table = materialize(spark.range(100).withColumn("filler", F.repeat(F.lit("x"), 10_000)))
-    for limit, join in ((100_000, "SortMergeJoin"), (2_000_000, "BroadcastHashJoin")):
+    for limit, allowed in ((100_000, False), (2_000_000, True)):
         with configured(spark, {BROADCAST_BYTES_SETTING: limit}):
-            assert join in plan_of(spark.range(5).join(broadcast_if_small(table), "id", "left"))
+            assert can_broadcast(table) == allowed
+
+
+def test_a_row_that_is_a_third_of_the_table_is_joined_in_several_tasks(spark, as_if_large):
+    docs = spark.range(0, 6000, 1, 24).selectExpr("IF(id % 3 = 0, NULL, id) doc_id", "'' AS text")
+    findings = materialize(docs.groupBy(document_key().alias("document")).agg(F.expr("count(*) n")))
+    settings = {BROADCAST_BYTES_SETTING: 1, "spark.sql.adaptive.enabled": False}
+    with configured(spark, settings):
+        joined, name = join_findings(docs.withColumn("_slice", F.lit("mine")), findings)
+        hot = joined.where(F.col(name)["n"].eqNullSafe(2000) & (F.col("_slice") == "mine"))
+        sizes = [n for _, n in rows_of(hot.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 1000
