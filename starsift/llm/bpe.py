@@ -22,24 +22,30 @@ from starsift.llm.text import decodable
 from starsift.llm.vocabulary import NO_MERGE, Vocabulary, lists_by_owner, load_vocabulary
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, each whole text under a byte-level BPE tokenizer file.
 
     No token is added, and a special string inside a text becomes its one id. Null and empty texts
     give an empty list. ``ids_sha256`` is the checksum of the ids as little-endian unsigned 32-bit
     integers, the form in which trainers usually read them. Nothing is shuffled.
+
+    ``decode`` also does the work of ``decode_documents``, without a second Python worker per task.
     """
     limit_batch_bytes(docs.sparkSession)
-    encoder = SpeculativeEncoder(load_vocabulary(docs.sparkSession, tokenizer_path))
+    vocabulary = load_vocabulary(docs.sparkSession, tokenizer_path)
+    encoder = SpeculativeEncoder(vocabulary)
+    fields = ["token_ids: array<int>", "ids_sha256: string"] + ["decoded_text: string"] * decode
 
-    @F.arrow_udf("struct<token_ids: array<int>, ids_sha256: string>")
+    @F.arrow_udf(f"struct<{', '.join(fields)}>")
     def encode(texts: pa.Array) -> pa.Array:
-        words, offsets = encoder.vocabulary.pre_tokenizer.split(texts)
+        words, offsets = vocabulary.pre_tokenizer.split(texts)
         encoded = encoder.encode(words.dictionary).take(words.indices)
         ids, bounds = flat(encoded), np.asarray(encoded.offsets)[offsets]
         sums = [hashlib.sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in pairwise(bounds)]
-        columns = as_lists(ids, bounds), pa.array(sums, pa.string())
-        return pa.StructArray.from_arrays(columns, ["token_ids", "ids_sha256"])
+        columns = {"token_ids": as_lists(ids, bounds), "ids_sha256": pa.array(sums, pa.string())}
+        if decode:
+            columns["decoded_text"] = _decode(columns["token_ids"], vocabulary.tokens)
+        return pa.record_batch(columns).to_struct_array()
 
     return annotated(docs, encode(decodable("text")))
 
@@ -55,15 +61,19 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        ids = np.asarray(lists.flatten().fill_null(-1))
-        data, starts = bytes_of(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0))
-        texts = as_strings(data, starts[bounds]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _decode(lists, tokens)
 
     return annotated(encoded, F.struct(decode("token_ids").alias("decoded_text")))
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = np.asarray(lists.flatten().fill_null(-1))
+    data, starts = bytes_of(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
+    bounds = offsets_of(pc.list_value_length(lists).fill_null(0))
+    texts = as_strings(data, starts[bounds]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 class SpeculativeEncoder:
     """Encodes many words at once. Each token must come from one merge, of earlier tokens."""
 

@@ -6,7 +6,7 @@ Long outputs, such as texts and token ids, are reported as digests, so that runs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.bpe import decode_documents, encode_documents
+from starsift.llm.bpe import encode_documents
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.katz import score_documents, train_katz
 from starsift.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -125,7 +125,7 @@ def token_round_trips(
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each document's ``token_ids`` with their number, their digest and that of their decoding."""
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select(
+    return encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "ids_sha256",
