@@ -6,19 +6,24 @@ Fitting is one scan that shuffles only bucket counts. Judging is a second scan w
 """
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import ColumnOrName
 from starsift.llm.arrays import bind, constant_array, covered, span, windows
 from starsift.llm.frames import annotated, unused_name
 from starsift.llm.text import WORD, lines, matches, or_empty
 
 SYMBOL = r"[#*$%&|<>]"
+# Listed one by one, characters are matched by table lookup, which is faster than a named class.
+PUNCTUATION = "".join(f"\\{mark}" for mark in string.punctuation)
 # Runs of punctuation are tokens of their own, and case is kept: both tell junk from prose.
-TOKEN = r"[^\p{Punct}\s]+|\p{Punct}+"
+TOKEN = rf"[^{PUNCTUATION} \t\n\x0B\f\r]+|[{PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
@@ -44,24 +49,14 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams; null if it has none."""
         table = constant_array(self.log_ratios, "double")
+        bucket = partial(_bucket, len(self.log_ratios))
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-            return F.try_divide(total, F.size(buckets))
+        def mean(tokens: Column) -> Column:
+            buckets = F.concat(F.transform(tokens, lambda t: bucket(t)), windows(tokens, 2, bucket))
+            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, one: so_far + table[one])
+            return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens) - 1))
 
-        return bind(ngram_buckets(text, len(self.log_ratios)), mean)
-
-
-def ngram_buckets(text: Column, n_buckets: int) -> Column:
-    """The hash bucket of every unigram and bigram of a text."""
-
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.xxhash64(*ngram), F.lit(n_buckets))
-
-    def buckets(tokens: Column) -> Column:
-        return F.concat(windows(tokens, 1, bucket), windows(tokens, 2, bucket))
-
-    return bind(matches(text, TOKEN), buckets)
+        return bind(matches(text, TOKEN), mean)
 
 
 def fit_quality_model(
@@ -79,12 +74,14 @@ def fit_quality_model(
     """
     ids = trusted_ids.select("doc_id").dropna().distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    bigram = F.when(F.col("next").isNotNull(), _bucket(n_buckets, "token", "next"))
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
-        .select("trusted", ngram_buckets(or_empty("text"), n_buckets).alias("buckets"))
-        # A plain explode would make the optimiser tokenise again, to filter out empty arrays.
-        .select("trusted", F.explode_outer("buckets").alias("bucket"))
+        .select("trusted", matches(or_empty("text"), TOKEN).alias("token"))
+        .withColumn("next", F.slice("token", 2, F.size("token")))
+        .select("trusted", F.inline(F.arrays_zip("token", "next")))
+        .select("trusted", F.explode(F.array(_bucket(n_buckets, "token"), bigram)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*"), F.count("trusted"))
     )
@@ -123,6 +120,10 @@ def keep_quality_documents(
     return docs.withColumn(kept, verdict).where(kept).drop(kept)
 
 
+def _bucket(n_buckets: int, *ngram: ColumnOrName) -> Column:
+    return F.pmod(F.xxhash64(*ngram), F.lit(n_buckets))
+
+
 def _log_ratios(raw: Sequence[int], trusted: Sequence[int], prior: float) -> list[float]:
     n_raw, n_trusted = sum(raw), sum(trusted)
     if not n_trusted:

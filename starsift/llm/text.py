@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import ColumnOrName
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, ``\s`` is just those six characters.
+WORD = r"\S+"
 
 
 def or_empty(text: ColumnOrName) -> Column:
