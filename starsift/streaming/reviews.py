@@ -1,18 +1,13 @@
 """Streams of review lines: ratings, item means, word effects and predictions.
 
-What must be remembered of a rating is kept in Spark's keyed state, so a batch reads and writes only
-the ratings that it holds.
+What must be remembered of a rating is kept in Spark's keyed state, so no batch has to scan all the
+ratings so far.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.functions.numeric import round2
 from starsift.jobs.ratings import NEIGHBORS, pin_recommender
@@ -40,6 +35,7 @@ from starsift.sources.store import DELETED, Store, Table
 from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow_keyed_state, follow_lines
 
 LATEST_RATINGS = Table("ratings", RATING_SCHEMA, RATING_KEYS)
+REVISITED = Table("revisited", "reviewer_id string, asin string, rating double", RATING_KEYS)
 ITEM_SUMS = Table(
     "item_sums", "asin string, magnitude int, n bigint, total double", ("asin", "magnitude")
 )
@@ -80,11 +76,12 @@ def stream_item_means(
     pin_settings(spark, output, {"min_item_reviewers": rules.min_item_reviewers})
     store = Store(spark, output)
 
-    def add_up(changes: DataFrame) -> None:
+    def add_up(pairs: DataFrame) -> None:
         magnitude = "int(coalesce(rint(log2(abs(rating)) / 16), 0)) AS magnitude"
         sums = materialize(
-            changes.selectExpr("asin", magnitude, "n", "n * rating AS total")
-            .unionByName(store.lookup(ITEM_SUMS, changes.select("asin")))
+            _rating_changes(store, pairs)
+            .selectExpr("asin", magnitude, "n", "n * rating AS total")
+            .unionByName(store.lookup(ITEM_SUMS, pairs.select("asin")))
             .groupBy(*ITEM_SUMS.keys)
             .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         )
@@ -99,7 +96,7 @@ def stream_item_means(
         release(sums)
 
     return follow_keyed_state(
-        path, store, parse_ratings, _rating_changes, add_up, ITEM_MEANS, pace, strict
+        path, store, parse_ratings, _latest_and_earlier, add_up, ITEM_MEANS, pace, strict
     )
 
 
@@ -206,45 +203,41 @@ def _predictions(evidence: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _rating_changes(reviews: DataFrame) -> DataFrame:
-    """Each ``rating`` of an ``asin`` that starts to count (``n`` is 1) or is replaced (-1).
+def _latest_and_earlier(reviews: DataFrame) -> DataFrame:
+    """Each pair's latest ``rating``, and its ``earlier`` one in another batch, null if it is new.
 
-    A built-in streaming aggregate would give a key's new value, but not the one it replaces.
+    The state holds a pair's latest ratings in the batches with the highest and the lowest time
+    stamp. So ``earlier`` is the rating being replaced when the pair comes for the second time.
     """
-    ratings = all_ratings(reviews).selectExpr(
-        *RATING_KEYS,
-        "unix_review_time IS NOT NULL AS dated",
-        "coalesce(unix_review_time, 0) AS time",
-        "rating",
-    )
+    now = "unix_millis(current_timestamp())"
     return (
-        ratings.mapInArrow(_latest_of_batch, ratings.schema)
+        all_ratings(reviews)
+        .withColumn("batch", F.expr(now))
         .groupBy(*RATING_KEYS)
-        .applyInPandasWithState(
-            _replace_rating,
-            "asin string, rating double, n bigint",
-            "dated boolean, time bigint, rating double",
-            "update",
-            GroupStateTimeout.NoTimeout,
+        .agg(
+            F.expr("max(struct(unix_review_time, rating)).rating AS rating"),
+            F.expr("max(struct(batch, unix_review_time, rating)) AS last"),
+            F.expr("max(struct(-batch AS batch, unix_review_time, rating)) AS first"),
+        )
+        .selectExpr(
+            *RATING_KEYS,
+            "rating",
+            f"CASE WHEN last.batch != {now} THEN last.rating "
+            f"WHEN -first.batch != {now} THEN first.rating END AS earlier",
         )
     )
 
 
-def _latest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on one rating per key and batch, so that a flood on one key is not shuffled."""
-    for batch in batches:
-        order = pc.sort_indices(batch, [(name, "ascending") for name in batch.column_names[2:]])
-        keys = pa.table(batch.select(RATING_KEYS).take(order)).append_column("row", order)
-        last = keys.group_by(RATING_KEYS, use_threads=False).aggregate([("row", "last")])
-        yield batch.take(last["row_last"].combine_chunks())
-
-
-def _replace_rating(
-    key: tuple[str, str], parts: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    old = tuple(state.get) if state.exists else ()
-    new = max(tuple(row[2:]) for part in parts for row in part.to_numpy().tolist())
-    if new > old:
-        state.update(new)
-        changes = [(key[1], version[-1], n) for version, n in ((old, -1), (new, 1)) if version]
-        yield pd.DataFrame(changes, columns=["asin", "rating", "n"])
+def _rating_changes(store: Store, pairs: DataFrame) -> DataFrame:
+    """Each ``rating`` of an ``asin`` that starts to count (``n`` is 1) or is replaced (-1).
+
+    A streaming aggregate does not give the value it replaces. For the few pairs that come in more
+    than one batch, the rating that counts is therefore also kept in a table.
+    """
+    added, again = pairs.selectExpr("asin", "rating", "1 AS n"), pairs.where("earlier IS NOT NULL")
+    if again.isEmpty():
+        return added
+    counted = store.lookup(REVISITED, again.select(*RATING_KEYS)).toDF(*RATING_KEYS, "counted")
+    store.upsert(REVISITED, again)
+    replaced = again.join(counted, list(RATING_KEYS), "left")
+    return added.union(replaced.selectExpr("asin", "coalesce(counted, earlier)", "-1"))

@@ -170,12 +170,14 @@ def test_a_replaced_rating_leaves_no_trace_in_the_mean(spark, inbox, tmp_path):
     steps = [
         ([("p", "A", 1e300, late), ("q", "A", 2, None), ("q", "A", 1, None)], 5e299),
         ([("p", "A", 3, late + 1), ("p", "A", 4, late), ("q", "A", 0, -5)], 1.5),
+        ([("p", "A", 5, 0), ("q", "A", 1, -4)], 2.0),
+        ([("p", "A", 2, late + 2), ("q", "A", 1, -4)], 1.5),
     ]
     for n, (ratings, mean) in enumerate(steps):
         arrive(inbox, f"{n}.json", "\n".join(["{", *(rating_line(*one) for one in ratings)]))
         means = reviews.stream_item_means(spark, str(inbox), output).finish()
         assert rows_of(means) == [("A", 2, mean, False)]
-    assert rows_of(Store(spark, output).read(QUARANTINED).select("line")) == [("{",), ("{",)]
+    assert rows_of(Store(spark, output).read(QUARANTINED).select("line")) == [("{",)] * len(steps)
 
 
 def test_a_strict_stream_with_state_stops_and_loses_nothing(spark, inbox, tmp_path):
