@@ -1,6 +1,7 @@
 """Arrow batches as NumPy arrays, for the operators that run Python in their tasks."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from starsift.sources.scratch import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 # Parquet's defaults suit small rows. With large ones, a writer or reader would hold gigabytes.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -60,6 +62,13 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply a memory-hungry function to about a megabyte of whole texts at a time."""
+    starts = bytes_of(texts)[1][:-1]
+    cuts = [0, *np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1, len(texts)]
+    return pa.concat_arrays([work(texts[start:end]) for start, end in pairwise(cuts)])
+
+
 def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to each row of large arrays, given as a one-row table."""
 

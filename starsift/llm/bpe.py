@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import as_lists, as_strings, bytes_of, flat, limit_batch_bytes, offsets_of
+from starsift.llm.batches import (
+    as_lists,
+    as_strings,
+    bytes_of,
+    flat,
+    in_slices,
+    limit_batch_bytes,
+    offsets_of,
+)
 from starsift.llm.frames import annotated
 from starsift.llm.text import decodable
 from starsift.llm.vocabulary import NO_MERGE, Vocabulary, lists_by_owner, load_vocabulary
@@ -36,8 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
     encoder = SpeculativeEncoder(vocabulary)
     fields = ["token_ids: array<int>", "ids_sha256: string"] + ["decoded_text: string"] * decode
 
-    @F.arrow_udf(f"struct<{', '.join(fields)}>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode_slice(texts: pa.Array) -> pa.Array:
         words, offsets = vocabulary.pre_tokenizer.split(texts)
         encoded = encoder.encode(words.dictionary).take(words.indices)
         ids, bounds = flat(encoded), np.asarray(encoded.offsets)[offsets]
@@ -47,6 +54,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
             columns["decoded_text"] = _decode(columns["token_ids"], vocabulary.tokens)
         return pa.record_batch(columns).to_struct_array()
 
+    @F.arrow_udf(f"struct<{', '.join(fields)}>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, encode_slice)
+
     return annotated(docs, encode(decodable("text")))
 
 
