@@ -15,6 +15,8 @@ from starsift.sources.scratch import materialize
 VOCABULARY_SIZE = 1000
 # A vocabulary is broadcast, which this bound makes safe.
 MAX_VOCABULARY_SIZE = 100_000
+# Stands for a review as a whole. No real token is empty.
+WHOLE_REVIEW = ""
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
@@ -27,12 +29,15 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(is_finite("overall") & has_token("review_text")).withColumns(derived)
 
 
-def token_frequencies(usable: DataFrame) -> DataFrame:
+def token_frequencies(usable: DataFrame, with_review: bool = False) -> DataFrame:
     """One row per review and distinct ``token``, with its count ``n`` and its ``frequency``.
 
     Tokens are sorted inside the row, where each run's length is a count. That takes no shuffle and
-    no review id. Columns other than the text stay.
+    no review id. Columns other than the text stay. ``with_review`` adds a row whose token is
+    ``WHOLE_REVIEW`` to each review, and leaves the other frequencies as they are.
     """
+    tokens = F.sort_array("tokens")
+    tokens = F.array_append(tokens, WHOLE_REVIEW) if with_review else tokens
     # A run's start is sought in the shortest stretch that surely holds it, which keeps the work
     # linear in the length of the text.
     stretches = " ".join(f"WHEN get(_sorted, _at - {n}) != token THEN {n}" for n in (16, 256, 4096))
@@ -40,20 +45,26 @@ def token_frequencies(usable: DataFrame) -> DataFrame:
     run = f"{stretch} + 1 - array_position(slice(_sorted, _at + 2 - {stretch}, {stretch}), token)"
     return (
         usable.drop("review_text")
-        .selectExpr("* EXCEPT (tokens)", "sort_array(tokens) AS _sorted")
+        .withColumn("_sorted", tokens)
+        .drop("tokens")
         # The outer form keeps Catalyst from adding a filter that would tokenise a second time.
         .selectExpr("*", "posexplode_outer(_sorted) AS (_at, token)")
         .where("NOT get(_sorted, _at + 1) <=> token")
         .selectExpr("*", f"IF(get(_sorted, _at - 1) = token, {run}, 1) AS n")
-        .selectExpr("* EXCEPT (_sorted, _at)", "n / size(_sorted) AS frequency")
+        .selectExpr("* EXCEPT (_sorted, _at)", f"n / (size(_sorted) - {with_review:d}) AS frequency")
     )
 
 
-def top_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The ``size`` rows with the largest ``n``; ties go to the smaller ``token``."""
+def checked_size(size: int) -> int:
+    """The size of a vocabulary, once it is known to be within the bound."""
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"vocabulary size must be in [1, {MAX_VOCABULARY_SIZE}], got {size}")
-    return counts.orderBy(F.desc("n"), "token").limit(size)
+    return size
+
+
+def top_vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The ``size`` rows with the largest ``n``; ties go to the smaller ``token``."""
+    return counts.orderBy(F.desc("n"), "token").limit(checked_size(size))
 
 
 def vocabulary_of(usable: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

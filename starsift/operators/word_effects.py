@@ -29,7 +29,11 @@ from starsift.operators.vocabulary import (
     top_vocabulary,
     vocabulary_of,
 )
-from starsift.operators.word_summary import WordSummary
+from starsift.operators.word_summary import (
+    WordSummary,
+    grouped_correlations,
+    vocabulary_correlations,
+)
 from starsift.sources.scratch import materialize
 
 TOP_WORDS = 20
@@ -57,14 +61,14 @@ def word_associations(
     k: int = TOP_WORDS,
     models: Sequence[str] = tuple(MODELS),
 ) -> DataFrame:
-    """The words most tied to high and low ratings, from a single pass of the tokeniser.
+    """The words most tied to high and low ratings, from a single scan of the reviews.
 
     Model 'simple' regresses the rating on a word's frequency, and 'controlled' adds ``verified``.
     Columns: ``model, direction, rank, word, beta`` and ``p_corrected``, the two-sided p times the
     vocabulary size, uncapped.
     """
     fits = [F.struct(F.lit(model).alias("model"), *MODELS[model]()) for model in models]
-    words = WordSummary.of(usable).commonest(vocabulary_size).correlations()
+    words = vocabulary_correlations(usable, vocabulary_size)
     extremes = extreme_terms(words.select("word", F.inline(F.array(*fits))), ["model"], k)
     tested = bonferroni(slope_t_test(extremes), vocabulary_size, cap=False)
     return tested.select("model", "direction", "rank", "word", "beta", "p_corrected")
@@ -72,7 +76,7 @@ def word_associations(
 
 def word_effects_controlled(usable: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Every word's ``beta_simple``, and its ``beta, t, p, p_corrected`` given ``verified``."""
-    words = WordSummary.of(usable).commonest(vocabulary_size).correlations()
+    words = vocabulary_correlations(usable, vocabulary_size)
     fits = words.select("word", "n", F.col("r_xy").alias("beta_simple"), *controlled_fit())
     return bonferroni(slope_t_test(fits).drop("df"))
 
@@ -102,7 +106,7 @@ def word_associations_by_item(
 ) -> DataFrame:
     """For each item with enough reviews, the words most tied to its own high and low ratings."""
     vocabulary = vocabulary_of(usable, vocabulary_size)
-    words = WordSummary.of(usable.where("asin IS NOT NULL"), ["asin"], vocabulary).correlations()
+    words = grouped_correlations(usable.where("asin IS NOT NULL"), ["asin"], vocabulary)
     fits = words.where(F.col("n") >= min_reviews).selectExpr("asin", "word", "r_xy AS beta")
     return extreme_terms(fits, ["asin"], k).select("asin", "direction", "rank", "word", "beta")
 
@@ -148,7 +152,7 @@ def sampled_word_effects(
     usable: DataFrame, design: Design, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """Every word's ``beta_sample`` in a hash sample of the reviews, beside its ``beta_full``."""
-    words = WordSummary.of(usable).commonest(vocabulary_size).correlations()
+    words = vocabulary_correlations(usable, vocabulary_size)
     full = materialize(words.selectExpr("word", "r_xy AS beta_full"))
     vocabulary = full.selectExpr("word AS token")
     sample = materialize(sample_by_key_hash(usable, design).select("tokens", "overall", "verified"))

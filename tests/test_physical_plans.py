@@ -39,6 +39,19 @@ def test_word_sums_tokenise_once_shuffle_once_and_read_three_columns(spark, odd_
     assert "ReadSchema: struct<overall:double,verified:boolean,review_text:string>" in plan
 
 
+@pytest.mark.parametrize(
+    ("plan", "n_scans"),
+    [
+        (words.word_associations, 1),
+        (words.word_associations_controlled, 1),
+        (words.word_associations_by_item, 2),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_ratings_are_summed_in_the_same_scan_as_the_words(spark, odd_dir, plan, n_scans):
+    assert plan_of(plan(spark, odd_dir)).count("FileScan") == n_scans
+
+
 def test_filters_do_not_repeat_the_parsing(spark, odd_dir):
     reviews = valid_rows(parse_reviews(read_table(spark, odd_dir, "review_lines")))
     assert plan_of(usable_reviews(reviews)).count("from_json") == 2
