@@ -23,6 +23,8 @@ DEFAULT_FRACTION = 0.01
 RANGE_KEYS = 1024
 _MAX_RANGE_BITS = 18
 _DESIGN_COLUMNS = ("key", "fraction")
+# The labels of some rows, and the condition that picks them.
+_Subset = tuple[list[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -68,17 +70,7 @@ def hash_sample_moments(
     rows: DataFrame, designs: Sequence[Design], value: str = "amount", by: Sequence[str] = ()
 ) -> DataFrame:
     """The moments of ``value`` in each design's hash sample, all from one aggregate."""
-    _check_distinct(designs)
-    sampled = {
-        f"_sample_{index}": F.when(design.takes_row(), F.col(value))
-        for index, design in enumerate(designs)
-    }
-    summaries = [
-        F.struct(*_labels(design), F.lit(design.n_buckets).alias("n_buckets"), *moments(name))
-        for name, design in zip(sampled, designs)
-    ]
-    summary = rows.withColumns(sampled).groupBy(*by).agg(F.array(*summaries).alias("_samples"))
-    return summary.select(*by, F.inline("_samples"))
+    return _subset_moments(rows, _hash_samples(designs), value, by)
 
 
 def hash_sample_stats(
@@ -156,15 +148,37 @@ def exact_sample_stats(
 def compare_samplers(
     rows: DataFrame, designs: Sequence[Design], by: Sequence[str], value: str = "amount"
 ) -> DataFrame:
-    """Both samplers' estimates for each group and design, beside the group's true figures."""
-    estimates = [
-        sampler(rows, designs, value, by).select(
-            *by, *_DESIGN_COLUMNS, F.lit(name).alias("sampler"), "n_rows", "mean", "std"
-        )
-        for name, sampler in (("exact", exact_sample_stats), ("hash", hash_sample_stats))
-    ]
-    truth = mean_std(rows, value, by).selectExpr(*by, "mean AS full_mean", "std AS full_std")
-    return estimates[0].unionByName(estimates[1]).join(truth, list(by))
+    """Both samplers' estimates for each group and design, beside the group's true figures.
+
+    The hash samples and the true figures come from the same aggregate.
+    """
+    everything = [F.lit(None).alias(name) for name in (*_DESIGN_COLUMNS, "n_buckets")], F.lit(True)
+    hashed = describe(_subset_moments(rows, [*_hash_samples(designs), everything], value, by))
+    exact = exact_sample_stats(rows, designs, value, by)
+    first, second = (
+        stats.select(*by, *_DESIGN_COLUMNS, F.lit(name).alias("sampler"), "n_rows", "mean", "std")
+        for name, stats in (("exact", exact), ("hash", hashed))
+    )
+    truth = {
+        f"full_{name}": F.max(F.when(F.isnull("key"), F.col(name))).over(Window.partitionBy(*by))
+        for name in ("mean", "std")
+    }
+    return first.union(second).withColumns(truth).where("key IS NOT NULL")
+
+
+def _hash_samples(designs: Sequence[Design]) -> list[_Subset]:
+    _check_distinct(designs)
+    return [([*_labels(d), F.lit(d.n_buckets).alias("n_buckets")], d.takes_row()) for d in designs]
+
+
+def _subset_moments(
+    rows: DataFrame, subsets: Sequence[_Subset], value: str, by: Sequence[str]
+) -> DataFrame:
+    """For each group, one row per subset with its labels and the moments of ``value`` in it."""
+    values = {f"_subset_{i}": F.when(holds, F.col(value)) for i, (_, holds) in enumerate(subsets)}
+    summaries = [F.struct(*labels, *moments(name)) for name, (labels, _) in zip(values, subsets)]
+    summary = rows.withColumns(values).groupBy(*by).agg(F.array(*summaries).alias("_subsets"))
+    return summary.select(*by, F.inline("_subsets"))
 
 
 def _draw(keys: DataFrame, by: list[str], fractions: Column, bounded: bool) -> DataFrame:
