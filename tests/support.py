@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -38,10 +40,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of a data folder."""
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
+    """Run DuckDB SQL over the named tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
@@ -106,6 +108,36 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark loses all shuffle output once per job, as when an executor dies.
+
+    The losses race with the tasks. If none was hit, the test has shown nothing and is skipped.
+    """
+    status = spark.sparkContext.statusTracker()
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not done.wait(0.002):
+            if jobs := set(status.getActiveJobsIds()) - struck:
+                outputs.removeOutputsOnHost(host)
+                struck.update(jobs)
+
+    host = spark.sparkContext._jsc.sc().env().blockManager().blockManagerId().host()
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striking.result()
+    jobs = filter(None, map(status.getJobInfo, struck))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    if not any(stage.currentAttemptId for stage in stages):
+        pytest.skip("no stage had to be run again")
+
+
 def _to_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
