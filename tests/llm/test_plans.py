@@ -6,11 +6,17 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from starsift.llm import plans
+from starsift.llm import plans, plans_sql
 from starsift.llm.__main__ import main
+from starsift.llm.tables import SCHEMAS
 from tests.llm import brute_force
 from tests.llm.corpora import read_pairs
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, assert_same_rows, rows_of, run_sql
+
+EXPECTED = {
+    plans.benchmark_contamination: plans_sql.BENCHMARK_CONTAMINATION,
+    plans.repeated_lines: plans_sql.REPEATED_LINES,
+}
 
 
 @pytest.fixture
@@ -25,6 +31,11 @@ def leading(result, schema):
     return result.toArrow().select(range(len(fields)))
 
 
+@pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
+def test_a_query_equals_its_sql(spark, corpus, plan):
+    assert_same_rows(plan(spark, corpus), run_sql(EXPECTED[plan], corpus, SCHEMAS))
+
+
 def test_document_quality(spark, corpus, docs):
     result = leading(
         plans.document_quality(spark, corpus),
