@@ -1,18 +1,20 @@
 """Arrow batches as NumPy arrays, for the operators that run Python in their tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources.scratch import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
+PORTION_BYTES = 16 * 2**20
 # Parquet's defaults suit small rows. With large ones, a writer or reader would hold gigabytes.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
@@ -80,6 +82,57 @@ def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema:
     return blocks.mapInArrow(run, schema)
 
 
+def map_groups(
+    groups: GroupedData, work: Callable[[Iterator[pa.Table]], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """Apply a function to each group, given in portions of some megabytes however large it is."""
+    limit = PORTION_BYTES
+
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            if size >= limit:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(batch)
+            size += batch.nbytes
+        yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(portions(batches)):
+            yield from result.to_batches()
+
+    return groups.applyInArrow(run, schema)
+
+
+def answer_groups(
+    questions: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    answer: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to portions of each key's questions, with all ``known`` rows of that key.
+
+    Unlike a cogroup, this holds only the known rows whole: they are sorted ahead of the questions.
+    """
+
+    def run(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        held = []
+        for rows in portions:
+            n_known = len(rows) - pc.sum(rows["asks"]).as_py()
+            if n_known or not held:
+                held.append(rows.slice(0, n_known))
+            if n_known < len(rows):
+                yield answer(rows.slice(n_known), pa.concat_tables(held))
+
+    both = known.withColumn("asks", F.lit(False)).unionByName(
+        questions.withColumn("asks", F.lit(True)), allowMissingColumns=True
+    )
+    ordered = both.repartition(*keys).sortWithinPartitions(*keys, "asks")
+    return map_groups(ordered.groupBy(*keys), run, schema)
+
+
 def store_blocks(blocks: DataFrame) -> DataFrame:
     """``materialize`` for rows that may be megabytes each."""
     return materialize(blocks, **LARGE_ROW_OPTIONS)

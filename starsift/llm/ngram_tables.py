@@ -6,7 +6,7 @@ same shard travel together in one row. The shards grow in number with the data.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import every_slot, hash_slot
 from starsift.llm.batches import (
+    answer_groups,
     as_strings,
     bytes_of,
     map_blocks,
+    map_groups,
     offsets_of,
     split_by_shard,
     store_blocks,
@@ -109,12 +111,19 @@ Lookup = tuple[NgramTable, Callable[[pa.Table], Ngrams]]
 
 
 def store_sums(partials: DataFrame, layout: Layout) -> NgramTable:
-    """Add up all ``partial_sums`` and store the result."""
+    """Add up all ``partial_sums`` and store the result.
 
-    def combine(parts: pa.Table) -> pa.Table:
-        return layout.partial_sums(Ngrams.of(layout.ngrams(parts)), layout.values(parts))
+    A frequent n-gram has one from every block, so they are added a portion at a time.
+    """
+
+    def combine(portions: Iterator[pa.Table]) -> list[pa.Table]:
+        sums = []
+        for portion in portions:
+            parts = pa.concat_tables([*sums, portion], promote_options="permissive")
+            sums = [layout.partial_sums(Ngrams.of(layout.ngrams(parts)), layout.values(parts))]
+        return sums
 
-    shards = partials.groupBy("shard").applyInArrow(combine, SHARD_FIELDS)
+    shards = map_groups(partials.groupBy("shard"), combine, SHARD_FIELDS)
     return NgramTable(store_blocks(shards), layout)
 
 
@@ -174,12 +183,13 @@ def _answers(blocks: DataFrame, n_ngrams: int, lookup: Lookup) -> DataFrame:
 
     # A table that is small beside the questions is repeated, so no task gets too many of them.
     copies = math.ceil(n_ngrams / (layout.n_shards * NGRAMS_PER_SHARD)) or 1
-    return (
-        map_blocks(blocks, ask, "block bigint, shard bigint, ngrams binary")
-        .withColumn("copy", hash_slot(copies, "block"))
-        .groupBy("shard", "copy")
-        .cogroup(table.shards.withColumn("copy", every_slot(copies)).groupBy("shard", "copy"))
-        .applyInArrow(answer, "block bigint, shard bigint, values binary")
+    questions = map_blocks(blocks, ask, "block bigint, shard bigint, ngrams binary")
+    return answer_groups(
+        questions.withColumn("copy", hash_slot(copies, "block")),
+        table.shards.withColumn("copy", every_slot(copies)),
+        ["shard", "copy"],
+        answer,
+        "block bigint, shard bigint, values binary",
     )
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import (
+    answer_groups,
     as_lists,
     flat,
     limit_batch_bytes,
     map_blocks,
+    map_groups,
     offsets_of,
     split_by_shard,
     store_blocks,
@@ -67,7 +69,9 @@ def number_words(
         local = store_blocks(local.withColumn("block", F.monotonically_increasing_id()))
         sizes = local.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))", "sum(n_words)")
         n_tokens, n_words = (size or 0 for size in sizes.first())
-        n_shards = math.ceil(n_words / WORDS_PER_SHARD) or 1
+        # An earlier corpus may have far more words than this one.
+        n_known = 0 if vocabulary is None else vocabulary.count()
+        n_shards = math.ceil(max(n_words, n_known) / WORDS_PER_SHARD) or 1
         if vocabulary is None:
             vocabulary = _ranked(_word_counts(local, n_shards))
         numbers = store_blocks(_look_up(local, vocabulary, n_shards))
@@ -136,14 +140,16 @@ def _word_counts(local: DataFrame, n_shards: int) -> DataFrame:
         words, counts = block["words"][0].values, flat(block["counts"])
         return _by_word(words.filter(counts > 0), n_shards, counts=counts[counts > 0])
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        pairs = pa.table({"word": pc.list_flatten(parts["words"]), "n": flat(parts["counts"])})
-        sums = pairs.group_by("word", use_threads=False).aggregate([("n", "sum")])
-        words = sums["word"]
-        return pa.table({"word": words, "hash": _word_hashes(words), "n": sums["n_sum"]})
+    def add_up(portions: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        sums = pa.schema({"word": pa.string(), "n": pa.int64()}).empty_table()
+        for parts in portions:
+            new = pa.table({"word": pc.list_flatten(parts["words"]), "n": flat(parts["counts"])})
+            words = pa.concat_tables([sums, new]).group_by("word", use_threads=False)
+            sums = words.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        yield sums.add_column(1, "hash", pa.array(_word_hashes(sums["word"])))
 
     parts = map_blocks(local.select("words", "counts"), address, f"shard bigint, {WORD_FIELDS}")
-    return parts.groupBy("shard").applyInArrow(add_up, "word string, hash bigint, n bigint")
+    return map_groups(parts.groupBy("shard"), add_up, "word string, hash bigint, n bigint")
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
@@ -169,11 +175,12 @@ def _look_up(local: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFram
         return questions.select(["block", "places"]).append_column("numbers", lists)
 
     schema = "shard bigint, words array<string>, places array<int>, block bigint"
-    return (
-        map_blocks(local.select("block", "words"), ask, schema)
-        .groupBy("shard")
-        .cogroup(vocabulary.withColumn("shard", F.col("hash") % n_shards).groupBy("shard"))
-        .applyInArrow(answer, "block bigint, places array<int>, numbers array<bigint>")
+    return answer_groups(
+        map_blocks(local.select("block", "words"), ask, schema),
+        vocabulary.select((F.col("hash") % n_shards).alias("shard"), "word", "number"),
+        ["shard"],
+        answer,
+        "block bigint, places array<int>, numbers array<bigint>",
     )
 
 
