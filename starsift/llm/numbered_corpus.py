@@ -168,16 +168,22 @@ def _look_up(local: DataFrame, vocabulary: DataFrame, n_shards: int) -> DataFram
         questions = _by_word(words, n_shards, places=np.arange(len(words), dtype=np.int32))
         return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
 
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order, shards, offsets = split_by_shard(np.asarray(batch["hash"]) % n_shards)
+            lists = (as_lists(batch[name].take(order), offsets) for name in ("word", "number"))
+            yield pa.record_batch([shards, *lists], ["shard", "words", "numbers"])
+
     def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-        found = pc.index_in(pc.list_flatten(questions["words"]), known["word"]).fill_null(-1)
-        numbers = np.append(known["number"].to_numpy(), UNKNOWN)[found.to_numpy()]
+        found = pc.index_in(*(pc.list_flatten(rows["words"]) for rows in (questions, known)))
+        numbers = np.append(flat(known["numbers"]), UNKNOWN)[found.fill_null(-1).to_numpy()]
         lists = as_lists(numbers, offsets_of(pc.list_value_length(questions["places"])))
         return questions.select(["block", "places"]).append_column("numbers", lists)
 
     schema = "shard bigint, words array<string>, places array<int>, block bigint"
     return answer_groups(
         map_blocks(local.select("block", "words"), ask, schema),
-        vocabulary.select((F.col("hash") % n_shards).alias("shard"), "word", "number"),
+        vocabulary.mapInArrow(address, "shard bigint, words array<string>, numbers array<bigint>"),
         ["shard"],
         answer,
         "block bigint, places array<int>, numbers array<bigint>",

@@ -41,7 +41,8 @@ def test_a_large_vocabulary_stays_in_shards_for_a_small_corpus(spark, monkeypatc
     answer_groups, shard_sizes = numbered_corpus.answer_groups, []
 
     def measuring(questions, known, *others):
-        shard_sizes.extend(n for _, n in rows_of(known.groupBy("shard").count()))
+        words = known.selectExpr("shard", "explode(words)")
+        shard_sizes.extend(n for _, n in rows_of(words.groupBy("shard").count()))
         return answer_groups(questions, known, *others)
 
     large = number_words(documents(spark, [" ".join(map(str, range(1000)))]))
