@@ -5,11 +5,11 @@ import logging
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.session import configured
 from starsift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -68,19 +68,13 @@ def release(*tables: DataFrame) -> None:
             system.delete(resolved, True)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Spark frees a query's shuffle files as soon as the query has ended.
 
     Otherwise they stay until the next garbage collection, and a chain of steps needs the disk
     space of all its shuffles at once.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from starsift.session import build_session
+from starsift.session import build_session, configured
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import AS_IF_LARGE, configured
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

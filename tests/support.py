@@ -2,7 +2,7 @@
 
 import math
 import threading
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -21,6 +21,8 @@ from starsift.sources.tables import SCHEMAS, table_path
 TOLERANCE = 1e-9
 # These take the paths meant for large data: keys count as hot, and Spark broadcasts nothing.
 AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: 7, "spark.sql.autoBroadcastJoinThreshold": -1}
+# This keeps a small table's shuffle partitions apart, as those of a large one are.
+UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def arrow_table(schema: str, rows: Sequence[Sequence[Any]]) -> pa.Table:
@@ -69,22 +71,6 @@ def assert_rows(
     assert len(found) == len(expected), f"got {len(found)} rows, expected {len(expected)}"
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(rows: DataFrame) -> str:
     """A table's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from starsift.operators.custom import flat_map_rows, map_then_reduce, reduce_groups
 from starsift.operators.text import word_count
+from starsift.session import configured
 from starsift.sources.tables import read_table
-from tests.support import assert_rows, assert_same_rows, configured, frame, plan_of, rows_of
+from tests.support import assert_rows, assert_same_rows, frame, plan_of, rows_of
 
 
 def test_a_row_may_give_no_rows_or_more_than_a_batch(spark):

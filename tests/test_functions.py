@@ -20,7 +20,8 @@ from starsift.functions.text import (
     split_words,
     tokenize,
 )
-from tests.support import configured, frame
+from starsift.session import configured
+from tests.support import frame
 
 
 def evaluate(spark, expression, value_type, values):

@@ -7,11 +7,12 @@ from starsift.operators.skew import KeySplit
 from starsift.operators.vocabulary import usable_reviews
 from starsift.operators.word_summary import WordSummary
 from starsift.plans import collections, neighbors, samples, words
+from starsift.session import configured
 from starsift.sources.quarantine import valid_rows
 from starsift.sources.reviews import parse_reviews
 from starsift.sources.tables import read_table
 from starsift.sources.transactions import parse_transactions
-from tests.support import AS_IF_LARGE, configured, plan_of, recorded_plans
+from tests.support import AS_IF_LARGE, plan_of, recorded_plans
 
 
 @pytest.mark.parametrize(

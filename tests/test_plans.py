@@ -24,9 +24,10 @@ from starsift.plans import (
     words,
     words_sql,
 )
+from starsift.session import configured
 from starsift.sources.tables import SCHEMAS
 from tests.odd_tables import write_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql
 
 EXPECTED = {
     feeds.load_reviews: feeds_sql.VALID_REVIEWS,

@@ -8,7 +8,8 @@ from starsift.operators import skew
 from starsift.operators.moments import describe, moments, pool_moments
 from starsift.operators.relational import keyed_sum, latest_per_key, numbered, rows_for_keys
 from starsift.operators.skew import SLICE, KeySplit, with_key_stats
-from tests.support import assert_rows, assert_same_rows, configured, frame, rows_of
+from starsift.session import configured
+from tests.support import assert_rows, assert_same_rows, frame, rows_of
 
 
 @pytest.fixture

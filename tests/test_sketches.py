@@ -10,8 +10,9 @@ from starsift.operators.sketches import (
     estimate_distinct,
 )
 from starsift.plans import collections, collections_sql, samples, words, words_sql
+from starsift.session import configured
 from starsift.sources.tables import SCHEMAS
-from tests.support import configured, frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql
 
 
 def test_merged_sketches_count_shared_keys_once(spark):

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starsift.session import configured
 from starsift.sources import lines, scratch
 from starsift.sources.quarantine import InvalidLineError, quarantining
 from starsift.sources.reviews import parse_reviews, read_reviews
@@ -15,7 +16,7 @@ from starsift.sources.transactions import (
     parse_transactions,
     read_transactions,
 )
-from tests.support import assert_rows, configured, frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 # These lines are made up, and most are broken on purpose.
 REVIEW_REASONS = {

@@ -13,21 +13,14 @@ from starsift.jobs.samples import by_field
 from starsift.operators.ratings import Rules
 from starsift.operators.sampling import Design, hash_sample_stats
 from starsift.plans import streams
+from starsift.session import configured
 from starsift.sources.store import Store
 from starsift.sources.tables import table_path
 from starsift.sources.transactions import stream_transactions
 from starsift.streaming import collections, reviews, transactions
 from starsift.streaming.runner import Pace
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import (
-    assert_rows,
-    assert_same_rows,
-    configured,
-    frame,
-    recorded_plans,
-    rows_of,
-    run_sql,
-)
+from tests.support import assert_rows, assert_same_rows, frame, recorded_plans, rows_of, run_sql
 from tests.test_plans import EXPECTED
 
 STREAMS = [plan for plan in EXPECTED if plan.__module__ == streams.__name__]
