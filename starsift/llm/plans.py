@@ -1,4 +1,4 @@
-"""Each corpus operator as a query over a folder of tables, with one row per document or page.
+"""Each corpus operator as a query over a folder of tables.
 
 Long outputs, such as texts and token ids, are reported as digests, so that runs can be compared.
 """
@@ -7,15 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.bpe import encode_documents
+from starsift.llm.collocations import mine_collocations
 from starsift.llm.decontamination import find_contamination
+from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.katz import score_documents, train_katz
 from starsift.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from starsift.llm.merkle import build_manifest
 from starsift.llm.numbered_corpus import number_words
 from starsift.llm.pii import RECOGNIZERS, find_pii
 from starsift.llm.quality import fit_quality_model, judge_quality
 from starsift.llm.sharding import plan_shards
 from starsift.llm.simhash import near_duplicate_groups
-from starsift.llm.tables import read_documents, read_table, tokenizer_path, trusted_ids
+from starsift.llm.tables import (
+    on_all_cores,
+    read_documents,
+    read_table,
+    tokenizer_path,
+    trusted_ids,
+)
 from starsift.llm.text import or_empty
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
@@ -166,5 +175,21 @@ def shard_manifest(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf, its language's subroot, the root, and the proof that links them."""
+    return build_manifest(read_table(spark, data_dir, "documents")).entries
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, and its length in code points."""
+    pages = extract_main_text(on_all_cores(read_table(spark, data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words stick together the most."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")

@@ -216,3 +216,60 @@ def url_rules(pages, rules):
             if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
         ]
         yield page_id, host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+
+
+def leaf(record):
+    values = (None if value is None else str(value) for value in record)
+    return sha256("".join("-" if v is None else f"{len(v.encode())}:{v}" for v in values))
+
+
+def merkle_tree(leaves, fanout):
+    """The top digest, and for each leaf the siblings before and after it on every level."""
+    level, proofs, span = list(leaves), [[] for _ in leaves], 1
+    while len(level) > 1:
+        groups = [level[i : i + fanout] for i in range(0, len(level), fanout)]
+        for i, proof in enumerate(proofs):
+            parent, slot = divmod(i // span, fanout)
+            proof.append(("".join(groups[parent][:slot]), "".join(groups[parent][slot + 1 :])))
+        level, span = [sha256("".join(group)) for group in groups], span * fanout
+    return level[0], proofs
+
+
+def manifest(records, fanout=2):
+    """Each (id, source, lang, n_chars, text) with its leaf, subroot, root and proof."""
+    by_lang = defaultdict(list)
+    for record in sorted(records, key=lambda r: (r[0] is not None, r[0], leaf(r))):
+        by_lang[record[2]].append(record)
+    langs = sorted(by_lang, key=lambda lang: (lang is not None, (lang or "").encode()))
+    trees = [merkle_tree(list(map(leaf, by_lang[lang])), fanout) for lang in langs]
+    root, above = merkle_tree([top for top, _ in trees], fanout) if trees else (None, [])
+    for lang, (subroot, proofs), upper in zip(langs, trees, above):
+        for record, proof in zip(by_lang[lang], proofs):
+            yield record, leaf(record), subroot, root, proof + upper
+
+
+def collocations(texts, top=2000, min_count=100, max_words=5, absorb_percent=100):
+    """The ranked phrases of (lang, text) pairs, from the counts of all their phrases."""
+    counts = defaultdict(Counter)
+    for lang, text in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            own = words(piece)
+            for width in range(1, min(max_words, len(own)) + 1):
+                counts["und" if lang is None else lang].update(runs(own, width))
+    for lang, f in counts.items():
+        n = sum(a for phrase, a in f.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        absorbed = {
+            part
+            for longer in candidates
+            for width in range(2, len(longer))
+            for part in runs(longer, width)
+            if 100 * f[longer] >= absorb_percent * f[part]
+        }
+        rows = []
+        for phrase in candidates - absorbed:
+            cuts = [(k, f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            score, _, *sides = min((1000 * f[phrase] * n // (x * y), k, x, y) for k, x, y in cuts)
+            rows.append((" ".join(phrase), f[phrase], *sides, n, score))
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        yield from ((lang, rank, *row) for rank, row in enumerate(rows[:top], 1))

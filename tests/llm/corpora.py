@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.tables import SCHEMAS
 from starsift.sources.tables import table_path
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, frame, rows_of
 
 TEXTS = "doc_id bigint, text string"
 SYLLABLES = "ka lo mi ne ru sa ti vo".split()
@@ -119,3 +119,8 @@ def read_pairs(folder: str, name: str) -> list[tuple]:
     """The first two columns of a table."""
     table = pq.read_table(table_path(folder, name))
     return list(zip(table[0].to_pylist(), table[1].to_pylist()))
+
+
+def read_columns(folder: str, name: str, columns) -> list[tuple]:
+    """Some columns of a table."""
+    return rows_of(pq.read_table(table_path(folder, name)).select(list(columns)))

@@ -17,9 +17,10 @@ from starsift.llm.simhash import near_duplicate_groups
 from starsift.llm.tables import tokenizer_path
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.url_filter import judge_urls
+from starsift.session import configured
 from starsift.sources.scratch import materialize, output_folder
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import configured, frame, plan_of, recorded_plans, rows_of
+from tests.support import frame, plan_of, recorded_plans, rows_of
 
 
 def katz_scores(docs):

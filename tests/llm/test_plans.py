@@ -1,5 +1,7 @@
 """Every corpus query against its brute-force version, on sample, odd and empty tables."""
 
+import html
+import re
 import zlib
 from collections import defaultdict
 
@@ -8,9 +10,10 @@ import pytest
 
 from starsift.llm import plans, plans_sql
 from starsift.llm.__main__ import main
+from starsift.llm.merkle import FIELDS
 from starsift.llm.tables import SCHEMAS
 from tests.llm import brute_force
-from tests.llm.corpora import read_pairs
+from tests.llm.corpora import read_columns, read_pairs
 from tests.support import assert_rows, assert_same_rows, rows_of, run_sql
 
 EXPECTED = {
@@ -145,6 +148,38 @@ def test_shard_manifest(spark, corpus, docs):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_dataset_manifest(spark, corpus):
+    records = read_columns(corpus, "documents", FIELDS)
+    expected = [
+        (record[0], *digests, [{"before": before, "after": after} for before, after in proof])
+        for record, *digests, proof in brute_force.manifest(records)
+    ]
+    assert_rows(plans.dataset_manifest(spark, corpus), expected)
+
+
+def test_page_texts(spark, corpus):
+    result = leading(
+        plans.page_texts(spark, corpus), "page_id bigint, url string, text string, n_chars bigint"
+    )
+    expected = []
+    for page_id, url, source in read_columns(corpus, "pages", ["page_id", "url", "html"]):
+        article = "".join(re.findall("<article>(.*)</article>", source or "", re.DOTALL))
+        blocks = (re.sub("<.*?>", "", block) for block in re.split("</?(?:p|h1)>", article))
+        text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+        expected.append((page_id, url, text, len(text)))
+    assert_rows(result, expected)
+
+
+def test_top_phrases(spark, corpus):
+    result = leading(
+        plans.top_phrases(spark, corpus),
+        "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, "
+        "score bigint",
+    )
+    texts = read_columns(corpus, "documents", ["lang", "text"])
+    assert_rows(result, list(brute_force.collocations(texts)))
+
+
 def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
     main(["shard_manifest", odd_corpus, "--output", str(tmp_path)])
     assert len(pq.read_table(tmp_path / "result")) == len(read_pairs(odd_corpus, "documents"))

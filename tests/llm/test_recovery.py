@@ -12,6 +12,8 @@ SHUFFLING = (
     plans.repeated_lines,
     plans.near_duplicates,
     plans.shard_manifest,
+    plans.dataset_manifest,
+    plans.top_phrases,
 )
 
 
