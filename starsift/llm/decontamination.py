@@ -1,26 +1,22 @@
 """Finding and removing benchmark passages in training documents.
 
-The benchmark's word windows are broadcast as a hash table. Every window of every document probes it
-by a 64-bit hash during the scan, a hit is verified word for word, and only hits are shuffled.
-"""
+The hashes of the benchmark's word windows are broadcast as a set. Every window of every document
+probes it during one scan of the corpus. Only the few that it holds leave the scan, and a join to
+the benchmark's own windows verifies those word for word.
 
-import math
-from functools import reduce
+The set's size is bounded whatever the benchmark's: some bits of a hash choose one of its rows, and
+the others are marks in that row. A benchmark that crowds the rows sends more windows to be
+verified, about 1 in 200 at 50 MB, and never changes the result.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import evaluated_once
 from starsift.llm.arrays import bind, covered, replace_spans, span, windows
-from starsift.llm.frames import (
-    annotated,
-    broadcast_limit,
-    document_key,
-    join_findings,
-    unpacked_bytes,
-    unused_name,
-)
+from starsift.llm.frames import ORIGIN, broadcast_limit, document_key, join_findings, with_origin
 from starsift.llm.text import ascii_lower, matches, or_empty
+from starsift.operators.skew import join_skewed
 from starsift.sources.scratch import materialize, release
 
 WINDOW = 13
@@ -28,6 +24,9 @@ MIN_HIT_PERCENT = 5
 # Every ASCII character but letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{SEPARATORS}]+"
+# A hash sets this many of a row's 64 marks, and a row takes about this many bytes when broadcast.
+MARKS_PER_HASH = 4
+SET_ROW_BYTES = 32
 
 
 def find_contamination(
@@ -36,7 +35,7 @@ def find_contamination(
     window: int = WINDOW,
     min_hit_percent: int = MIN_HIT_PERCENT,
 ) -> DataFrame:
-    """Add what each document shares with the ``benchmark``, a table of ``item_id`` and ``text``.
+    """What each ``doc_id`` shares with the ``benchmark``, a table of ``item_id`` and ``text``.
 
     Words are compared without ASCII case and punctuation. An item's windows are its runs of
     ``window`` words; a shorter item is one window, and one without words has none.
@@ -46,18 +45,16 @@ def find_contamination(
     * ``item_ids``: the distinct items they come from. An item without an id hits but is not listed.
     * ``contaminated``: some words are hit, and at least ``min_hit_percent`` of all.
 
-    A null text has no words. Repeated rows and rows that share an id are each judged alone.
+    Texts of any length are read whole, and only once. A null text has no words. Repeated rows and
+    rows that share an id each have a row of their own, and an empty table has none. Other columns
+    are left out, whatever their names.
     """
-    n_words = unused_name(docs, "_n_words")
-    counted = docs.withColumn(n_words, F.regexp_count(or_empty("text"), F.lit(WORD)).cast("bigint"))
-    joined, name = join_findings(counted, _findings(docs, benchmark, window, min_hit_percent))
-    found = F.col(name)
+    scanned, findings = _scan(docs, benchmark, window, min_hit_percent)
+    every_row = scanned.where("phrase = ''").select("document", "n_words")
+    joined, name = join_findings(every_row, findings, F.col("document"))
     clean = {"n_hit": 0, "hit_spans": F.array(), "item_ids": F.array(), "contaminated": False}
-    results = F.struct(
-        F.col(n_words).alias("n_words"),
-        *(F.coalesce(found[field], F.lit(value)).alias(field) for field, value in clean.items()),
-    )
-    return annotated(joined, results).drop(name, n_words)
+    found = (F.coalesce(f"{name}.{key}", F.lit(value)).alias(key) for key, value in clean.items())
+    return joined.select("document.doc_id", "n_words", *found)
 
 
 def drop_contaminated(
@@ -88,20 +85,39 @@ def cut_benchmark_passages(
 def _findings(
     docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: int
 ) -> DataFrame:
-    """A stored table with one row for each distinct document that has a hit."""
-    index = materialize(_window_index(benchmark, window))
-    widths = [row[0] for row in index.select(F.explode("widths")).distinct().collect()]
-    probes = _document_windows(docs, sorted(widths) or [window])
-
-    # An index beyond the broadcast limit is taken in parts, each with a scan of its own. That is
-    # far cheaper than shuffling every window of the corpus.
-    n_parts = max(1, math.ceil(unpacked_bytes(index) / broadcast_limit(index)))
-    parts = [
-        materialize(_verified_hits(probes, index.where(F.pmod("hash", F.lit(n_parts)) == part)))
-        for part in range(n_parts)
-    ]
+    scanned, findings = _scan(docs, benchmark, window, min_hit_percent)
+    release(scanned)
+    return findings
+
+
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store the windows that the hash set holds, and a row per distinct document with a true hit.
+
+    The set also holds the window of no words, so every document leaves one row with its length.
+    """
+    phrases = materialize(_benchmark_windows(benchmark, window))
+    words = phrases.select(F.split("phrase", " ").alias("words"))
+    words = words.union(docs.sparkSession.range(1).select(F.array().cast("array<string>")))
+    widths = sorted(width for (width,) in words.select(F.size("words")).distinct().collect())
+    n_rows = max(1, broadcast_limit(docs) // SET_ROW_BYTES)
+    hashes = words.select(F.xxhash64(_word_hashes(F.col("words"))).alias("hash"))
+    hash_set = _placed(hashes, n_rows).groupBy("row").agg(F.bit_or("marks").alias("held"))
+
+    start, width = F.col("start"), F.col("width")
+    probes = _placed(_document_windows(docs, widths), n_rows).join(F.broadcast(hash_set), "row")
+    scanned = materialize(
+        with_origin(probes.where("(marks & held) = marks")).select(
+            "document",
+            ORIGIN,
+            F.size("words").cast("bigint").alias("n_words"),
+            span(start, start + width).alias("span"),
+            F.concat_ws(" ", F.slice("words", start + 1, width)).alias("phrase"),
+        )
+    )
     findings = materialize(
-        reduce(DataFrame.union, parts)
+        join_skewed(scanned.where("phrase != ''"), phrases, "phrase", ["document", ORIGIN])
         .groupBy("document", "n_words")
         .agg(
             F.count("*").alias("n"),
@@ -111,8 +127,8 @@ def _findings(
         .withColumn("n_hit", covered(F.col("hit_spans")))
         .withColumn("contaminated", 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
     )
-    release(index, *parts)
-    return findings
+    release(phrases)
+    return scanned, findings
 
 
 def _words() -> Column:
@@ -123,24 +139,25 @@ def _word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _window_index(benchmark: DataFrame, window: int) -> DataFrame:
-    """For each ``hash``, the windows that have it with their items, and their ``widths``."""
+def _placed(hashed: DataFrame, n_rows: int) -> DataFrame:
+    """Add the ``row`` of the set that each ``hash`` belongs in, and its ``marks`` there."""
+    marks = (f"shiftleft(1L, int(shiftright(hash, {6 * i}) & 63))" for i in range(MARKS_PER_HASH))
+    row = F.pmod(F.shiftright("hash", 6 * MARKS_PER_HASH), F.lit(n_rows))
+    return hashed.withColumns({"row": row, "marks": F.expr(" | ".join(marks))})
+
+
+def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each distinct window as a ``phrase``, with the ``items`` that have it."""
 
     def phrases(words: Column) -> Column:
         whole = F.array(F.concat_ws(" ", words))
         sliding = windows(words, window, lambda *run: F.concat_ws(" ", *run))
         return F.when(F.size(words).between(1, window), whole).otherwise(sliding)
 
-    phrase_words = F.split("phrase", " ")
     return (
         benchmark.select("item_id", F.explode(bind(_words(), phrases)).alias("phrase"))
         .groupBy("phrase")
         .agg(F.collect_set("item_id").alias("items"))
-        .groupBy(F.xxhash64(_word_hashes(phrase_words)).alias("hash"))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("phrase", "items"))).alias("items_of"),
-            F.collect_set(F.size(phrase_words)).alias("widths"),
-        )
     )
 
 
@@ -151,20 +168,6 @@ def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
         .withColumn("hashes", _word_hashes(F.col("words")))
         .withColumn("width", F.explode(F.lit(widths)))
         .where("size(words) >= width")
-        .withColumn("start", F.explode(F.expr("sequence(0, size(words) - width)")))
+        .withColumn("start", F.expr("explode(sequence(0, IF(width = 0, 0, size(words) - width)))"))
         .withColumn("hash", F.expr("xxhash64(slice(hashes, start + 1, width))"))
     )
-
-
-def _verified_hits(probes: DataFrame, index: DataFrame) -> DataFrame:
-    phrase = F.expr("concat_ws(' ', slice(words, start + 1, width))")
-    return (
-        probes.join(F.broadcast(index), "hash")
-        .select(
-            "document",
-            F.size("words").cast("bigint").alias("n_words"),
-            span(F.col("start"), F.col("start") + F.col("width")).alias("span"),
-            F.try_element_at("items_of", phrase).alias("items"),
-        )
-        .where("items IS NOT NULL")
-    )

@@ -40,16 +40,18 @@ def document_key() -> Column:
     )
 
 
-def join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def join_findings(
+    docs: DataFrame, findings: DataFrame, key: Column | None = None
+) -> tuple[DataFrame, str]:
     """Add one struct column to the documents, and return its name too.
 
-    It holds the row of the stored ``findings`` whose ``document`` is the document's key, or null.
-    Texts stay where they are while the findings can be broadcast. Beyond that they are shuffled,
-    and a much repeated row is salted by the partition it comes from. For that, each finding's ``n``
-    must be at least the number of rows with its key.
+    It holds the row of the stored ``findings`` whose ``document`` is the row's ``key``, by default
+    its ``document_key``, or null. Texts stay where they are while the findings can be broadcast.
+    Beyond that they are shuffled, and a much repeated row is salted by the partition it comes from.
+    For that, each finding's ``n`` must be at least the number of rows with its key.
     """
     neutral = [f"column_{i}" for i in range(len(docs.columns))]
-    keyed = docs.select("*", document_key()).toDF(*neutral, "document")
+    keyed = docs.select("*", document_key() if key is None else key).toDF(*neutral, "document")
     packed = findings.select("document", F.struct(findings.drop("document").columns).alias("found"))
     if can_broadcast(findings):
         joined = keyed.join(F.broadcast(packed), "document", "left")

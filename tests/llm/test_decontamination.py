@@ -9,9 +9,10 @@ from starsift.llm.decontamination import (
 )
 from starsift.llm.frames import BROADCAST_BYTES_SETTING
 from starsift.session import configured
+from starsift.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_BENCHMARK, ODD_DOCUMENTS, documents
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, recorded_plans, rows_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -23,11 +24,18 @@ def assert_matches_brute_force(spark):
     assert_rows(found.select("doc_id", "n_words", "n_hit", F.size("item_ids")), expected)
 
 
-def test_a_benchmark_beyond_the_broadcast_limit_is_taken_in_parts(spark):
-    with configured(spark, {BROADCAST_BYTES_SETTING: 1200}):
+def test_a_benchmark_that_crowds_the_hash_set_gives_the_same_rows(spark, as_if_large):
+    with configured(spark, {BROADCAST_BYTES_SETTING: 40}):
         assert_matches_brute_force(spark)
 
 
+def test_the_texts_are_read_once_however_large_the_benchmark(spark):
+    docs = materialize(documents(spark, ODD_DOCUMENTS))
+    with configured(spark, {BROADCAST_BYTES_SETTING: 100}), recorded_plans() as written:
+        found = find_contamination(docs, frame(spark, ITEMS, ODD_BENCHMARK))
+    assert "".join([*written, plan_of(found)]).count("struct<doc_id:bigint,text:string>") == 1
+
+
 def test_colliding_hashes_are_not_hits(spark, monkeypatch):
     def same_for_all(words):
         return F.transform(words, lambda _: F.lit(0))
