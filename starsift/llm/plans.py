@@ -158,6 +158,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each document's place among 24 shards of nearly equal bytes; the map is kept in ``output``.
 
+    Equal texts share a shard, unless they would fill over half of it.
     ``slot`` is the position in the shard. ``grown_shard`` is null, because where a document goes
     when a shard is added depends on the sizes at that time and not on its id alone.
     """

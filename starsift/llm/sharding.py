@@ -1,41 +1,49 @@
 """Cutting a corpus into shards of nearly equal size, through fixed virtual slots.
 
-A record's hash decides its virtual slot for good. A small versioned map says which shard holds each
-slot, so rebalancing or adding shards edits the map and moves only the slots that changed hands.
+The hash of a record's key decides its virtual slot. A small versioned map says which shard holds
+each slot, so rebalancing or adding shards edits the map and moves only the slots that changed
+hands.
+
+Keyed by text, all copies share a shard, where they can be found without a further shuffle. Keyed by
+id, a document stays in its shard when it is edited.
 """
 
 import heapq
 from bisect import bisect_left, insort
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import hash_slot
 from starsift.llm.arrays import constant_array
 from starsift.llm.frames import annotated
 from starsift.llm.text import or_empty
+from starsift.operators.ordered import scan_groups, sum_before
 from starsift.operators.skew import rows_per_slice
 from starsift.sources import files
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, release
 
 N_SLOTS = 8192
 ID_BYTES = 8
 # Rebalancing stops when the fullest and the emptiest shard are this share of the mean apart.
 TOLERANCE = 0.005
-# A crowded slot is numbered in this many parts. It holds over as many times the mean number of
-# rows, so all parts together are no more than twice the slots.
-LANES = 64
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the assignment of virtual slots to shards."""
+    """One version of the assignment of virtual slots to shards.
+
+    Records are hashed by their column ``key``. The groups with the ``spread`` hashes would fill
+    over half a shard each, so their records are hashed by id as well.
+    """
 
     version: int
     n_shards: int
     shard_of_slot: list[int]
+    key: str = "text"
+    spread: list[int] = field(default_factory=list)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "SlotMap | None":
@@ -48,7 +56,9 @@ class SlotMap:
         """Add this version to a folder. An existing version is never replaced."""
         files.create_json(spark, files.child(folder, _file_name(self.version)), asdict(self))
 
-    def rebalanced(self, slot_bytes: Sequence[int], n_shards: int) -> "SlotMap":
+    def rebalanced(
+        self, slot_bytes: Sequence[int], n_shards: int, spread: Sequence[int] = ()
+    ) -> "SlotMap":
         """The next version, evened out over ``n_shards``; or this one if it needs no change."""
         held = [[] for _ in range(n_shards)]
         homeless = []
@@ -58,8 +68,17 @@ class SlotMap:
         _even_out(held)
         owners = {slot: shard for shard, slots in enumerate(held) for _, slot in slots}
         edited = [owners[slot] for slot in range(len(owners))]
-        unchanged = (n_shards, edited) == (self.n_shards, self.shard_of_slot)
-        return self if unchanged else SlotMap(self.version + 1, n_shards, edited)
+        same_version = replace(self, n_shards=n_shards, shard_of_slot=edited, spread=list(spread))
+        return self if same_version == self else replace(same_version, version=self.version + 1)
+
+    def group(self) -> Column:
+        """The hash of a document's key. Null is hashed like the empty text."""
+        return F.xxhash64(or_empty(F.col(self.key).cast("string")))
+
+    def virtual_slot(self, group: Column) -> Column:
+        """The slot of a document in the given ``group``."""
+        by_id = F.when(group.isin(self.spread), F.col("doc_id").cast("bigint"))
+        return hash_slot(len(self.shard_of_slot), group, by_id)
 
     def shard(self, virtual_slot: Column) -> Column:
         """The shard that holds a virtual slot."""
@@ -67,7 +86,7 @@ class SlotMap:
 
 
 def plan_shards(
-    docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = N_SLOTS
+    docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = N_SLOTS, key: str = "text"
 ) -> DataFrame:
     """Balance the map in ``map_folder`` on these documents, and return their manifest.
 
@@ -75,37 +94,43 @@ def plan_shards(
     a row for every input row, and no other columns than these:
 
     * ``doc_id``, ``size`` (the text's UTF-8 bytes plus 8) and ``text_crc32``. Null has no bytes.
-    * ``virtual_slot``, from the id and the text, so copies and null ids spread like other rows.
+    * ``virtual_slot``. Rows with equal ``key`` share it, and so share a shard, unless together they
+      would fill over half a shard. Even sizes come first, so such a group is spread by id.
     * ``shard`` and ``map_version``.
-    * ``position`` in the shard, gapless from 0, by virtual slot and then by id. In a slot too
-      crowded for one task, the order also depends on how the input was partitioned.
+    * ``position`` in the shard, gapless from 0, by virtual slot and then by id, nulls first.
 
-    A slot is never divided, so rows equal in both id and text share a shard, and sizes can only be
-    as even as the largest slot allows.
+    A slot is never divided, so rows equal in both id and key share a shard, and sizes can only be
+    as even as the largest slot allows. Texts of any length are read whole, once, and not shuffled.
+    An empty table gives no rows. Nothing depends on row order or partitioning.
     """
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"the number of shards must be from 1 to {n_slots}, not {n_shards}")
     spark = docs.sparkSession
-    previous = SlotMap.load(spark, map_folder) or SlotMap(0, 0, [-1] * n_slots)
-    if len(previous.shard_of_slot) != n_slots:
-        raise ValueError(f"the map in {map_folder} has {len(previous.shard_of_slot)} slots")
+    previous = SlotMap.load(spark, map_folder) or SlotMap(0, 0, [-1] * n_slots, key)
+    if (n_before := len(previous.shard_of_slot), previous.key) != (n_slots, key):
+        raise ValueError(f"the map in {map_folder} has {n_before} slots, keyed by {previous.key}")
 
     records = materialize(
         docs.select(
             "doc_id",
             (F.octet_length(or_empty("text")).cast("bigint") + ID_BYTES).alias("size"),
             F.crc32(or_empty("text")).alias("text_crc32"),
-            _virtual_slot(n_slots).alias("virtual_slot"),
-            (F.spark_partition_id() % LANES).alias("lane"),
+            previous.group().alias("group"),
         )
+        .groupBy("doc_id", "size", "text_crc32", "group")
+        .agg(F.count("*").alias("copies"), F.sum("size").alias("bytes"))
     )
-    slot_bytes, slot_rows = [0] * n_slots, [0] * n_slots
-    for slot, size, n in records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
-        slot_bytes[slot], slot_rows[slot] = size, n
-    current = previous.rebalanced(slot_bytes, n_shards)
+    spread = _oversized_groups(records, n_shards)
+    slot = replace(previous, spread=spread).virtual_slot(F.col("group"))
+    slotted, slot_bytes = records.withColumn("virtual_slot", slot), [0] * n_slots
+    for number, size in slotted.groupBy("virtual_slot").agg(F.sum("bytes")).collect():
+        slot_bytes[number] = size
+    current = previous.rebalanced(slot_bytes, n_shards, spread)
     if current is not previous:
         current.save(spark, map_folder)
-    return _numbered(records, current, slot_rows).withColumn("map_version", F.lit(current.version))
+    manifest = _numbered(slotted.withColumn("shard", current.shard(F.col("virtual_slot"))))
+    release(records)
+    return manifest.withColumn("map_version", F.lit(current.version))
 
 
 def write_shards(
@@ -113,14 +138,18 @@ def write_shards(
 ) -> None:
     """Write the documents with their ``virtual_slot`` to a new folder, partitioned by ``shard``.
 
-    With ``since``, write only those whose slot has changed shards since that version. A large
-    shard is written by many tasks, each with a range of its slots.
+    With ``since``, write only those that have changed shards since that version. A large shard is
+    written by many tasks, each with a range of its slots. Odd rows go where ``plan_shards`` puts
+    them, and columns named like these two are replaced.
     """
-    slot = F.col("virtual_slot")
-    slotted = F.struct(_virtual_slot(len(slot_map.shard_of_slot)).alias("virtual_slot"))
-    placed = annotated(docs, slotted).withColumn("shard", slot_map.shard(slot))
+
+    def place(version: SlotMap) -> Column:
+        slot = version.virtual_slot(version.group())
+        return F.struct(slot.alias("virtual_slot"), version.shard(slot).alias("shard"))
+
     if since:
-        placed = placed.where(F.col("shard") != since.shard(slot))
+        docs = docs.where(place(slot_map)["shard"] != place(since)["shard"])
+    placed = annotated(docs, place(slot_map))
     order = "shard", "virtual_slot", "doc_id"
     ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged.write.partitionBy("shard").parquet(path)
@@ -130,28 +159,25 @@ def _file_name(version: int) -> str:
     return f"slot-map-{version:08d}.json"
 
 
-def _virtual_slot(n_slots: int) -> Column:
-    return hash_slot(n_slots, F.col("doc_id").cast("bigint"), or_empty("text"))
-
-
-def _numbered(records: DataFrame, slot_map: SlotMap, slot_rows: Sequence[int]) -> DataFrame:
-    """Number rows inside each slot and add the rows of earlier slots, so no task gets a shard."""
-    most = max(rows_per_slice(records.sparkSession), LANES * sum(slot_rows) / len(slot_rows))
-    crowded = F.col("virtual_slot").isin([slot for slot, n in enumerate(slot_rows) if n > most])
-    records = records.withColumn("lane", F.when(crowded, F.col("lane")).otherwise(0))
-
-    part = ["virtual_slot", "lane"]
-    through_part = F.sum("count").over(Window.partitionBy("shard").orderBy(*part))
-    starts = (
-        records.groupBy(*part)
-        .count()
-        .withColumn("shard", slot_map.shard(F.col("virtual_slot")))
-        .withColumn("start", through_part - F.col("count"))
-    )
-    rank = F.row_number().over(Window.partitionBy(*part).orderBy("doc_id", "text_crc32", "size"))
-    position = (F.col("start") + rank - 1).alias("position")
-    return records.join(F.broadcast(starts), part).select(
-        "doc_id", "size", "text_crc32", "virtual_slot", "shard", position
+def _oversized_groups(records: DataFrame, n_shards: int) -> list[int]:
+    """The groups with over half a shard's bytes. They are fewer than twice the shards."""
+    half_a_shard = records.agg(F.sum("bytes")).scalar() / (2 * n_shards)
+    groups = records.groupBy("group").agg(F.sum("bytes").alias("total"))
+    return sorted(row.group for row in groups.where(F.col("total") > half_a_shard).collect())
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Give each distinct record a run of positions. Long runs are expanded by many tasks."""
+    most = rows_per_slice(records.sparkSession)
+    order = "virtual_slot", "doc_id", "text_crc32", "size"
+    return (
+        scan_groups(records.drop("group", "bytes"), ["shard"], order, start=sum_before("copies"))
+        .withColumn("last", F.expr("start + copies - 1"))
+        .withColumn("start", F.expr(f"explode(sequence(start, last, {most:d}))"))
+        .repartition("shard", "start")
+        .withColumn("last", F.least("last", F.col("start") + (most - 1)))
+        .withColumn("position", F.explode(F.sequence("start", "last")))
+        .select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
     )
 
 

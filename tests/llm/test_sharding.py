@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starsift.llm.sharding import SlotMap, plan_shards, write_shards
-from tests.llm.corpora import documents
+from tests.llm.corpora import ODD_DOCUMENTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
@@ -42,16 +42,33 @@ def test_one_more_shard_is_a_new_version_that_moves_little(spark, docs, tmp_path
         assert sorted(rows_of(written)) == list(expected.shard.items())
 
 
-def test_the_manifest_does_not_depend_on_partitioning(docs, tmp_path):
-    first, second = (plan_shards(docs.repartition(n), 5, str(tmp_path / str(n))) for n in (1, 7))
+def test_a_much_repeated_row_is_always_numbered_alike(spark, docs, tmp_path, as_if_large):
+    rows = docs.union(documents(spark, [(None, None)] * 1500))
+    first, second = (plan_shards(rows.repartition(n), 4, f"{tmp_path}/{n}", 64) for n in (1, 7))
     assert_same_rows(first, second)
+    assert len(manifest := first.toPandas()) == 4500
+    assert_gapless(manifest)
 
 
-def test_a_much_repeated_row_is_numbered_in_parts(spark, docs, tmp_path, as_if_large):
-    repeated = docs.union(documents(spark, [(None, None)] * 1500)).repartition(6)
-    manifest = plan_shards(repeated, 4, str(tmp_path)).toPandas()
-    assert len(manifest) == 4500
-    assert_gapless(manifest)
+def test_keyed_by_id_an_edited_document_keeps_its_slot(docs, tmp_path):
+    before, after = (
+        plan_shards(rows, 3, str(tmp_path), key="doc_id").select("doc_id", "virtual_slot")
+        for rows in (docs, docs.selectExpr("doc_id", "upper(text) AS text"))
+    )
+    assert_same_rows(before, after)
+    with pytest.raises(ValueError, match="keyed by doc_id"):
+        plan_shards(docs, 3, str(tmp_path))
+
+
+def test_odd_rows_are_written_where_the_manifest_puts_them(spark, tmp_path):
+    odd = with_clashing_columns(documents(spark, ODD_DOCUMENTS))
+    manifest = plan_shards(odd, 4, str(tmp_path))
+    write_shards(odd, SlotMap.load(spark, str(tmp_path)), str(tmp_path / "all"))
+    write_shards(odd.limit(0), SlotMap.load(spark, str(tmp_path)), str(tmp_path / "none"))
+    written, columns = spark.read.parquet(f"{tmp_path}/all"), ("doc_id", "virtual_slot", "shard")
+    assert_same_rows(written.select(*columns), manifest.select(*columns))
+    assert_same_rows(written.select("text", "`a.b`"), odd.select("text", "`a.b`"))
+    assert not list((tmp_path / "none").glob("shard=*"))
 
 
 def test_rebalancing_works_around_a_slot_too_large_to_move():
