@@ -1,122 +1,176 @@
-"""Allowing or blocking pages by their address: explicit rules first, then a weighted vocabulary."""
+"""Allowing or blocking pages by their address: explicit rules first, then a weighted vocabulary.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Rules are a table of any size. A page meets it in two joins: its host's suffixes find the lengths of
+their rules' paths, and the page's path, cut to those lengths, then finds the rules themselves.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from pathlib import Path
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import evaluated_once
 from starsift.llm.arrays import bind
-from starsift.llm.frames import annotated, unused_name
+from starsift.llm.frames import ORIGIN, annotated, join_findings, unused_name, with_origin
 from starsift.llm.text import ascii_lower, decodable
+from starsift.operators.skew import join_skewed
+from starsift.sources.scratch import materialize, release
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-
-# Terms of adult, gambling, pill, piracy and advertising sites: those that suffice alone, and those
-# that only count together because harmless sites use them too.
-STRICT_TERMS = "camgirls cialis hentai keygen onlinecasino porn porno viagra warez xxx".split()
-SOFT_TERMS = (
-    "ads adult bet bets betting blackjack bonus casino cheap crack escort free gambling jackpot "
-    "loans nude payday pharmacy pills poker replica roulette sex sexy slots spam torrent track "
-    "webcam win"
-).split()
+RULE_COLUMNS = ("verdict", "host", "path")
+TERMS_FILE = Path(__file__).with_name("url_terms.tsv")
+WEIGHT_LIMIT = 4
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict for a lower-case host and its subdomains, on paths that start with ``path``."""
+    """A verdict for a host and its subdomains, on paths that start with ``path``."""
 
     verdict: str
     host: str
     path: str = "/"
 
-    def __post_init__(self) -> None:
-        if self.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
-
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """Terms that block an address once the weights of the distinct ones reach ``limit``.
+    """One ``strict`` term blocks an address, and so do distinct ``soft`` ones that weigh ``limit``.
 
-    A soft term weighs 1 and a strict term the whole limit. A term in both lists is strict.
+    No soft term may reach the limit alone, but one may have a negative weight. A term in both lists
+    is strict.
     """
 
-    strict: Sequence[str] = tuple(STRICT_TERMS)
-    soft: Sequence[str] = tuple(SOFT_TERMS)
-    limit: int = 2
+    strict: Sequence[str]
+    soft: Mapping[str, int]
+    limit: int = WEIGHT_LIMIT
+
+    def __post_init__(self) -> None:
+        if max(self.soft.values(), default=0) >= self.limit:
+            raise ValueError("the limit must be positive and above the weight of every soft term")
+
+    @classmethod
+    def read(cls, path: str | Path = TERMS_FILE, limit: int = WEIGHT_LIMIT) -> "UrlVocabulary":
+        """Read a local file whose lines are ``strict`` or a weight, followed by terms."""
+        strict, soft = [], {}
+        for line in Path(path).read_text(encoding="utf-8").splitlines():
+            weight, *terms = line.partition("#")[0].split() or [""]
+            if weight == "strict":
+                strict += terms
+            else:
+                soft |= {term: int(weight) for term in terms}
+        return cls(strict, soft, limit)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame,
+    rules: DataFrame | Iterable[UrlRule] = (),
+    vocabulary: UrlVocabulary | None = None,
 ) -> DataFrame:
     """Add a ``verdict`` on each ``url``, and the reasons for it.
 
+    ``rules`` is a list, or a table of ``verdict, host, path`` in which a null path means ``/``. The
+    default vocabulary is the one that comes with this package.
+
     * ``host``, in lower case, and ``path``. Both are empty if the url is null or has no ``://``.
     * ``rule``: host and path of the longest rule that fits, or null. Of equally long rules, one
-      that blocks wins, and then the first.
-    * ``strict_terms``, ``soft_terms`` and their ``term_weight``. Terms are sought in the whole
-      url, percent-decoded and in lower case, and count only where no letter adjoins them.
+      that blocks wins, and then that with the longer host.
+    * ``strict_terms``, ``soft_terms`` and the latter's ``term_weight``. Terms are sought in the
+      whole url, percent-decoded and in lower case, and count only where no letter adjoins them.
     * ``verdict``: that of the rule, or else that of the vocabulary. A null url is allowed.
-    """
-    terms = unused_name(pages, "_terms")
-    url = decodable("url")
-    strict, soft = F.col(terms)["strict"], F.col(terms)["soft"]
-    weight = vocabulary.limit * F.size(strict) + F.size(soft)
-    by_terms = F.when(weight >= vocabulary.limit, BLOCK).otherwise(ALLOW)
-
-    def judge(host: Column, path: Column) -> Column:
-        return bind(
-            _longest_rule(host, path, rules),
-            lambda rule: F.struct(
-                host.alias("host"),
-                path.alias("path"),
-                rule["name"].alias("rule"),
-                F.coalesce(rule["verdict"], by_terms).alias("verdict"),
-                strict.alias("strict_terms"),
-                soft.alias("soft_terms"),
-                weight.alias("term_weight"),
-            ),
-        )
 
+    Urls of any length are read whole. Every row is judged alone, repeats too, and an empty table
+    gives no rows. Other columns pass through, unless they are named like these.
+    """
+    vocabulary, url = vocabulary or UrlVocabulary.read(), decodable("url")
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
-    results = bind(F.array(bind(host, ascii_lower), path), lambda parts: judge(parts[0], parts[1]))
-    return annotated(pages.withColumn(terms, _terms_in(url, vocabulary)), results).drop(terms)
-
-
-def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    def if_it_fits(rule: UrlRule) -> Column:
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        return F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict")))
-
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
-    return F.coalesce(*map(if_it_fits, ranked), no_rule)
+    address = F.struct(bind(host, ascii_lower).alias("host"), path.alias("path"))
+    addresses = pages.select(evaluated_once(address.alias("document")))
+    ruled, name = join_findings(pages, _longest_rules(addresses, rules), address)
+
+    terms = unused_name(ruled, "_terms")
+    rule, found = F.col(name), F.col(terms)
+    offends = (F.size(found["strict"]) > 0) | (found["weight"] >= vocabulary.limit)
+    results = F.struct(
+        address["host"].alias("host"),
+        address["path"].alias("path"),
+        rule["rule"].alias("rule"),
+        F.coalesce(rule["verdict"], F.when(offends, BLOCK).otherwise(ALLOW)).alias("verdict"),
+        found["strict"].alias("strict_terms"),
+        found["soft"].alias("soft_terms"),
+        found["weight"].alias("term_weight"),
+    )
+    return annotated(ruled.withColumn(terms, _terms_in(url, vocabulary)), results).drop(name, terms)
+
+
+def _store_rules(spark: SparkSession, rules: DataFrame | Iterable[UrlRule]) -> DataFrame:
+    """One ``verdict`` for each distinct ``host`` and ``path``. Rules without a host are ignored."""
+    if not isinstance(rules, DataFrame):
+        listed = [dict(zip(RULE_COLUMNS, astuple(rule))) for rule in rules]
+        schema = pa.schema(dict.fromkeys(RULE_COLUMNS, pa.string()))
+        rules = spark.createDataFrame(pa.Table.from_pylist(listed, schema))
+    if wrong := rules.where(~F.col("verdict").isin(ALLOW, BLOCK) | F.isnull("verdict")).first():
+        raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}, not {wrong.verdict!r}")
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit("/"))
+    distinct = rules.where("host IS NOT NULL").groupBy(host.alias("host"), path.alias("path"))
+    return materialize(distinct.agg(F.max("verdict").alias("verdict")))
+
+
+def _longest_rules(addresses: DataFrame, rules: DataFrame | Iterable[UrlRule]) -> DataFrame:
+    """A stored table of the ``rule`` and ``verdict`` of each address that has one."""
+    rules = _store_rules(addresses.sparkSession, rules)
+    hosts = materialize(rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths")))
+    most_labels = hosts.selectExpr("max(size(split(host, '[.]')))").first()[0] or 1
+    n_labels = f"least(size(split(document.host, '[.]')), {most_labels:d})"
+    suffixes = (
+        with_origin(addresses)
+        .withColumn("n_labels", F.expr(f"explode(sequence(1, {n_labels}))"))
+        .withColumn("host", F.expr("substring_index(document.host, '.', -n_labels)"))
+    )
+    prefixes = (
+        join_skewed(suffixes, hosts, "host", ["document", ORIGIN])
+        .withColumn("length", F.explode("lengths"))
+        .where("length <= length(document.path)")
+        .selectExpr("document", ORIGIN, "array(host, left(document.path, length)) AS scope")
+    )
+    scopes = rules.selectExpr("array(host, path) AS scope", "concat(host, path) AS rule", "verdict")
+    findings = materialize(
+        join_skewed(prefixes, scopes, "scope", ["document", ORIGIN])
+        .groupBy("document")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("max(struct(length(rule), verdict, length(scope[0]), rule)) AS best"),
+        )
+        .select("document", "n", "best.rule", "best.verdict")
+    )
+    release(rules, hosts)
+    return findings
 
 
 def _terms_in(url: Column, vocabulary: UrlVocabulary) -> Column:
     """The distinct strict and soft terms of a url, found in one Aho-Corasick pass."""
     automaton = ahocorasick.Automaton()
-    for level, terms in (("soft", vocabulary.soft), ("strict", vocabulary.strict)):
-        for term in map(str.lower, terms):
-            automaton.add_word(term, (level, term))
+    for term, weight in vocabulary.soft.items():
+        automaton.add_word(term.lower(), ("soft", term.lower(), weight))
+    for term in map(str.lower, vocabulary.strict):
+        automaton.add_word(term, ("strict", term, 0))
     automaton.make_automaton()
-    result_type = pa.struct({"strict": pa.list_(pa.string()), "soft": pa.list_(pa.string())})
+    words = pa.list_(pa.string())
+    result_type = pa.struct({"strict": words, "soft": words, "weight": pa.int32()})
 
-    def search(address: str) -> dict[str, list[str]]:
+    def search(address: str) -> tuple[list[str], list[str], int]:
         padded = f" {unquote(address).lower()} "
-        found = {"strict": set(), "soft": set()}
-        for last, (level, term) in automaton.iter(padded) if len(automaton) else ():
+        found = {"strict": {}, "soft": {}}
+        for last, (level, term, weight) in automaton.iter(padded) if len(automaton) else ():
             if not (padded[last - len(term)].isalpha() or padded[last + 1 : last + 2].isalpha()):
-                found[level].add(term)
-        return {level: sorted(terms) for level, terms in found.items()}
+                found[level][term] = weight
+        return sorted(found["strict"]), sorted(found["soft"]), sum(found["soft"].values())
 
-    @F.arrow_udf("struct<strict: array<string>, soft: array<string>>")
+    @F.arrow_udf("struct<strict: array<string>, soft: array<string>, weight: int>")
     def find_terms(urls: pa.Array) -> pa.Array:
         return pa.array(map(search, urls.to_pylist()), result_type)
 

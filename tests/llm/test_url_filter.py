@@ -2,10 +2,13 @@
 
 import pytest
 
+from starsift.llm.frames import BROADCAST_BYTES_SETTING
 from starsift.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlVocabulary, judge_urls
+from starsift.session import configured
 from tests.support import frame, rows_of
 
-VOCABULARY = UrlVocabulary(strict=["Warez", "free-money"], soft=["bet", "free", "win", "warez"])
+SOFT_TERMS = {"bet": 2, "free": 1, "win": 2, "warez": 1, "news": -2}
+VOCABULARY = UrlVocabulary(strict=["Warez", "free-money"], soft=SOFT_TERMS)
 
 
 def judged(spark, urls, *columns, **options):
@@ -14,7 +17,7 @@ def judged(spark, urls, *columns, **options):
     return {url: tuple(rest) for url, *rest in rows}
 
 
-def test_one_strict_or_two_distinct_soft_terms_block(spark):
+def test_one_strict_or_several_distinct_soft_terms_block(spark):
     expected = {
         "http://a.example/WAREZ": (BLOCK, ["warez"], []),
         "warez2024": (BLOCK, ["warez"], []),
@@ -25,6 +28,9 @@ def test_one_strict_or_two_distinct_soft_terms_block(spark):
         "http://bet.example/bet/bet": (ALLOW, [], ["bet"]),
         "http://alphabet.example/winter/free": (ALLOW, [], ["free"]),
         "http://a.example/%ff" + "x" * 100_000 + "/bet_win": (BLOCK, [], ["bet", "win"]),
+        "http://bet.example/free": (ALLOW, [], ["bet", "free"]),
+        "http://news.example/bet-win": (ALLOW, [], ["bet", "news", "win"]),
+        "http://news.example/warez": (BLOCK, ["warez"], ["news"]),
         "": (ALLOW, [], []),
         None: (ALLOW, [], []),
     }
@@ -50,10 +56,41 @@ def test_the_longest_rule_overrides_shorter_ones_and_the_vocabulary(spark):
 
 
 def test_an_empty_vocabulary_blocks_nothing(spark):
-    verdicts = judged(spark, ["warez"], "verdict", vocabulary=UrlVocabulary([], []))
+    verdicts = judged(spark, ["warez"], "verdict", vocabulary=UrlVocabulary([], {}))
     assert verdicts == {"warez": (ALLOW,)}
 
 
-def test_a_misspelt_verdict_is_refused():
+def test_the_default_vocabulary_spares_harmless_uses_of_its_terms(spark):
+    harmless = "free-adult-education sport/track/win pharmacy/free-prescriptions essex/casino-law"
+    harmful = "casino-bonus buy-cheap-pills free-torrent-download photo-editor-keygen"
+    expected = {
+        f"https://a.example/{path}": (verdict,)
+        for verdict, paths in ((ALLOW, harmless), (BLOCK, harmful))
+        for path in paths.split()
+    }
+    assert judged(spark, expected, "verdict") == expected
+
+
+def test_a_large_table_of_rules_is_joined(spark, as_if_large):
+    rules = spark.range(100_000).selectExpr(
+        "IF(id % 2 = 0, 'block', 'allow') AS verdict",
+        "IF(id % 3 = 0, 'hot.example', concat('S', nullif(id, 1), '.example')) AS host",
+        "IF(id % 3 = 0, concat('/', id), NULL) AS path",
+    )
+    expected = {
+        "http://a.b.s99998.example/x": ("s99998.example/", BLOCK),
+        "http://s99999.example/x": (None, ALLOW),
+        "http://hot.example/12": ("hot.example/12", BLOCK),
+        "http://hot.example/1234": ("hot.example/123", ALLOW),
+        "http://hot.example/1": (None, ALLOW),
+        **{f"http://www.hot.example/6/{n}": ("hot.example/6", BLOCK) for n in range(30)},
+    }
+    with configured(spark, {BROADCAST_BYTES_SETTING: 1}):
+        assert judged(spark, expected, "rule", "verdict", rules=rules) == expected
+
+
+def test_a_misspelt_verdict_or_an_overweight_soft_term_is_refused(spark):
     with pytest.raises(ValueError, match="verdict"):
-        UrlRule("deny", "a.example")
+        judged(spark, [], rules=[UrlRule("deny", "a.example")])
+    with pytest.raises(ValueError, match="soft term"):
+        UrlVocabulary([], {"bet": 4})
