@@ -1,6 +1,7 @@
 """Arrow batches as NumPy arrays, for the operators that run Python in their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.session import configured
 from starsift.sources.scratch import materialize
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -25,13 +27,13 @@ LARGE_ROW_OPTIONS = {
 }
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size to 4 MB, since work arrays take many times as much.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Arrow batches end at 4 MB, since work arrays take many times as much.
 
     A longer text is not cut: it ends its batch.
     """
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    usual = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    return configured(spark, {BATCH_BYTES_SETTING: min(usual, BATCH_BYTES)})
 
 
 def offsets_of(lengths: np.ndarray | pa.Array) -> np.ndarray:
@@ -64,11 +66,13 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Apply a memory-hungry function to about a megabyte of whole texts at a time."""
-    starts = bytes_of(texts)[1][:-1]
-    cuts = [0, *np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1, len(texts)]
-    return pa.concat_arrays([work(texts[start:end]) for start, end in pairwise(cuts)])
+def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Whole texts or lists, about a million bytes or elements at a time."""
+    for rows in batches:
+        is_list = pa.types.is_nested(rows.type)
+        sizes = (pc.list_value_length if is_list else pc.binary_length)(rows).fill_null(0)
+        cuts = [0, *np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES)) + 1, len(rows)]
+        yield from (rows[start:end] for start, end in pairwise(cuts))
 
 
 def map_blocks(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -141,7 +145,7 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
 def split_by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that groups items by shard, the shards that occur, and their offsets."""
     # In a narrow type, NumPy uses a radix sort.
-    narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
-    sizes = np.bincount(narrow)
-    used = np.flatnonzero(sizes)
-    return np.argsort(narrow, kind="stable"), used, offsets_of(sizes[used])
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    ordered = shards[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return order, ordered[starts], np.append(starts, len(order))

@@ -7,6 +7,7 @@ a failing seam are merged step by step. Each distinct word of a batch is encoded
 """
 
 import hashlib
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,15 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import (
-    as_lists,
-    as_strings,
-    bytes_of,
-    flat,
-    in_slices,
-    limit_batch_bytes,
-    offsets_of,
-)
+from starsift.llm.batches import as_lists, as_strings, bytes_of, flat, in_slices, offsets_of
 from starsift.llm.frames import annotated
 from starsift.llm.text import decodable
 from starsift.llm.vocabulary import NO_MERGE, Vocabulary, lists_by_owner, load_vocabulary
@@ -35,11 +28,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
 
     No token is added, and a special string inside a text becomes its one id. Null and empty texts
     give an empty list. ``ids_sha256`` is the checksum of the ids as little-endian unsigned 32-bit
-    integers, the form in which trainers usually read them. Nothing is shuffled.
+    integers, the form in which trainers usually read them. Nothing is shuffled. Repeated rows are
+    each encoded, an empty table gives no rows, and other columns pass through unless they are named
+    like a result.
 
     ``decode`` also does the work of ``decode_documents``, without a second Python worker per task.
     """
-    limit_batch_bytes(docs.sparkSession)
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer_path)
     encoder = SpeculativeEncoder(vocabulary)
     fields = ["token_ids: array<int>", "ids_sha256: string"] + ["decoded_text: string"] * decode
@@ -55,8 +49,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
         return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(f"struct<{', '.join(fields)}>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, encode_slice)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(encode_slice, in_slices(batches))
 
     return annotated(docs, encode(decodable("text")))
 
@@ -67,12 +61,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.
     """
-    limit_batch_bytes(encoded.sparkSession)
     tokens = load_vocabulary(encoded.sparkSession, tokenizer_path).tokens
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return _decode(lists, tokens)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_decode(lists, tokens) for lists in in_slices(batches))
 
     return annotated(encoded, F.struct(decode("token_ids").alias("decoded_text")))
 

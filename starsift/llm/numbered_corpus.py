@@ -19,10 +19,10 @@ from starsift.llm.batches import (
     answer_groups,
     as_lists,
     flat,
-    limit_batch_bytes,
     map_blocks,
     map_groups,
     offsets_of,
+    small_batches,
     split_by_shard,
     store_blocks,
 )
@@ -58,13 +58,12 @@ def number_words(
     A model learns from the rows where ``training`` is true. All their words are the vocabulary,
     unless that of an earlier corpus is given; other words are unknown. A null text is empty.
     """
-    limit_batch_bytes(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.lit(training).eqNullSafe(True).alias("training"),
         decodable("text").alias("text"),
     )
-    with short_lived_shuffles(docs.sparkSession):
+    with short_lived_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         local = rows.mapInArrow(_local_blocks, f"{DOC_FIELDS}, {WORD_FIELDS}, n_words bigint")
         local = store_blocks(local.withColumn("block", F.monotonically_increasing_id()))
         sizes = local.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))", "sum(n_words)")
@@ -83,6 +82,12 @@ def number_words(
     return NumberedCorpus(blocks, vocabulary, n_tokens)
 
 
+def same_vocabulary(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two vocabularies give the same words the same numbers."""
+    digest = F.count("*"), F.bit_xor(F.xxhash64("word", "number"))
+    return first is second or first.agg(*digest).first() == second.agg(*digest).first()
+
+
 def block_ngrams(block: pa.Table, order: int, lag: int = 0) -> Ngrams:
     """For each token of a one-row table of blocks, the n-gram that ends ``lag`` tokens before."""
     numbers, tokens = np.cumsum(_unpack(block["numbers"])), _unpack(block["tokens"])

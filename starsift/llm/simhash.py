@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import evaluated_once
 from starsift.functions.hashing import hash_slot
 from starsift.llm.arrays import bind, windows
-from starsift.llm.batches import as_lists, flat, limit_batch_bytes
+from starsift.llm.batches import as_lists, flat, small_batches
 from starsift.llm.bk_tree import build_tree, search_tree
 from starsift.llm.frames import (
     ORIGIN,
@@ -53,8 +53,9 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id reachable over links. It is null only if all those ids are.
     Null and blank texts have fingerprint 0, which links like any other. Rows that share an id are
     not linked by that. ``bucket_limit`` bounds the work of a task and never changes the result.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
-    return _groups(docs, shingle_words, max_distance, bucket_limit).select(
+    return keyed_groups(docs, shingle_words, max_distance, bucket_limit).select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -71,7 +72,7 @@ def drop_near_duplicates(
     smaller row as JSON.
     """
     findings = materialize(
-        _groups(docs, shingle_words, max_distance, bucket_limit)
+        keyed_groups(docs, shingle_words, max_distance, bucket_limit)
         .groupBy("document", F.expr("document = leader").alias("leads"))
         .agg(F.count("*").alias("n"))
         .where("n > 1 OR NOT leads")
@@ -100,7 +101,6 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         sliding = windows(words, shingle_words, shingle_hash)
         return F.when(short, F.array(shingle_hash(words))).otherwise(sliding)
 
-    limit_batch_bytes(docs.sparkSession)
     hashes = bind(matches(ascii_lower(or_empty("text")), WORD), shingle_hashes)
     hashed = docs.select(evaluated_once(document_key().alias("document"), hashes.alias("hashes")))
     vote = F.arrow_udf(_majority_bits, "bigint")
@@ -175,9 +175,12 @@ def deal_into_shards(fingerprints: DataFrame, radius: int, bucket_limit: int) ->
     return reduce(DataFrame.union, settled).select(shard.alias("shard"), "fingerprint")
 
 
-def _groups(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
+def keyed_groups(
+    docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int = BUCKET_LIMIT
+) -> DataFrame:
     """Each row's ``document`` key, ``fingerprint`` and ``leader``: its group's smallest key."""
-    rows = materialize(fingerprint_documents(docs, shingle_words))
+    with small_batches(docs.sparkSession):
+        rows = materialize(fingerprint_documents(docs, shingle_words))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("document").alias("first"))
     )

@@ -1,12 +1,14 @@
 """Counting tokens without encoding most words."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import limit_batch_bytes, offsets_of
+from starsift.llm.batches import in_slices, offsets_of
 from starsift.llm.frames import annotated
 from starsift.llm.text import decodable
 from starsift.llm.vocabulary import load_vocabulary
@@ -20,17 +22,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     merged, each distinct one once per batch. Nothing is shuffled.
 
     No token is added, and a special string inside a text is one token. Null and empty texts have 0.
+    Texts of any length are counted whole, and repeated rows each. An empty table gives no rows.
+    Other columns pass through, except one named ``n_tokens``, which is replaced.
     """
-    limit_batch_bytes(docs.sparkSession)
     vocabulary = load_vocabulary(docs.sparkSession, tokenizer_path)
     whole_tokens = vocabulary.tokens.take(vocabulary.whole_ids)
 
-    @F.arrow_udf("bigint")
-    def token_count(texts: pa.Array) -> pa.Array:
+    def count_slice(texts: pa.Array) -> pa.Array:
         words, offsets = vocabulary.pre_tokenizer.split(texts)
         rest = np.flatnonzero(pc.invert(pc.is_in(words.dictionary, whole_tokens)))
         counts = np.ones(len(words.dictionary), np.int64)
         counts[rest] = pc.list_value_length(vocabulary.merge(words.dictionary.take(rest)))
         return pa.array(np.diff(offsets_of(counts[np.asarray(words.indices)])[offsets]))
 
+    @F.arrow_udf("bigint")
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(count_slice, in_slices(batches))
+
     return annotated(docs, F.struct(token_count(decodable("text")).alias("n_tokens")))

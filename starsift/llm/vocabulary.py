@@ -2,6 +2,7 @@
 
 import functools
 import heapq
+import itertools
 import os
 from typing import Any
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from starsift.llm.batches import as_lists, bytes_of, offsets_of
+from starsift.llm.batches import as_lists, as_strings, bytes_of, offsets_of
 from starsift.llm.pretokens import PreTokenizer, character_kinds
 from starsift.sources import files
 
@@ -41,6 +42,11 @@ class Vocabulary:
         self.byte_ids = np.array([tokens.index(bytes([byte])) for byte in range(256)], np.int32)
         self.lefts, self.rights, self.merged = merges.T.copy()
         self._pairs = pd.Index(self._pair_keys(self.lefts, self.rights))
+        # Two bytes that are adjacent inside no token never end up in one.
+        data, offsets = bytes_of(self.tokens)
+        inner = np.setdiff1d(np.arange(len(data)), offsets)
+        self._joinable = np.zeros((256, 256), bool)
+        self._joinable[data[inner - 1], data[inner]] = True
         # Being in the vocabulary is no proof: merges of lower rank may lead elsewhere.
         whole = np.asarray(pc.list_value_length(self.merge(self.tokens))) == 1
         whole[special_ids] = True
@@ -52,12 +58,28 @@ class Vocabulary:
         return np.where(found < 0, NO_MERGE, found).reshape(left.shape)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids, by always applying the merge of lowest rank, leftmost first."""
+        """Each word's ids, by always applying the merge of lowest rank, leftmost first.
+
+        Words are first cut where no merge can cross. The long words of scripts without spaces thus
+        fall into short pieces, and each distinct piece is merged once.
+        """
+        data, offsets = bytes_of(words)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = as_strings(data, cuts).dictionary_encode()
+        merged = self._merge_pieces(pieces.dictionary).take(pieces.indices)
+        return as_lists(merged.values, np.asarray(merged.offsets)[np.searchsorted(cuts, offsets)])
+
+    def _merge_pieces(self, words: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(words)
         symbols, lengths = self.byte_ids[data], np.diff(offsets)
         owners, ids = self._merge_short(symbols, offsets, lengths)
-        for word in np.flatnonzero(lengths > SHORT_WORD):
-            ids.append(self._merge_long(symbols[offsets[word] : offsets[word + 1]]))
+        long_words = np.flatnonzero(lengths > SHORT_WORD)
+        ranks = dict(zip(self._pairs.tolist(), itertools.count())) if len(long_words) else {}
+        for word in long_words:
+            ids.append(self._merge_long(symbols[offsets[word] : offsets[word + 1]], ranks))
             owners.append(np.full(len(ids[-1]), word))
         return lists_by_owner(owners, ids, len(words))
 
@@ -87,16 +109,16 @@ class Vocabulary:
             rows[np.arange(len(at)), at] = self.merged[best[~done]]
         return owners, ids
 
-    def _merge_long(self, symbols: np.ndarray) -> np.ndarray:
-        ids, end = symbols.tolist(), len(symbols)
+    def _merge_long(self, symbols: np.ndarray, ranks: dict[int, int]) -> np.ndarray:
+        ids, end, n_tokens = symbols.tolist(), len(symbols), len(self.tokens)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         queue = []
 
         def offer(i: int) -> None:
             if i >= 0 and after[i] < end:
-                key = ids[i] * len(self.tokens) + ids[after[i]]
-                if key in self._pairs:
-                    heapq.heappush(queue, (self._pairs.get_loc(key), i, ids[i], ids[after[i]]))
+                rank = ranks.get(ids[i] * n_tokens + ids[after[i]])
+                if rank is not None:
+                    heapq.heappush(queue, (rank, i, ids[i], ids[after[i]]))
 
         for i in range(end):
             offer(i)

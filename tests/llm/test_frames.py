@@ -65,11 +65,13 @@ def test_a_long_text_among_columns_with_clashing_names(spark, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_bytes_that_are_not_utf8_stop_no_operator(spark, name):
+def test_an_operator_reads_broken_bytes_and_leaves_the_session_as_it_was(spark, name):
     # A text that is broken on purpose.
     docs = spark.range(1).selectExpr("id AS doc_id", "string(x'6120ff80c3') AS text")
     operator, result, *_ = OPERATORS[name]
+    settings = spark.conf.getAll
     assert len(operator(docs).selectExpr(result).collect()) == 1
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize(
