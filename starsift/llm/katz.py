@@ -13,17 +13,18 @@ depend on partitioning, and the weights lose no digits to cancellation.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import flat, map_blocks, offsets_of
+from starsift.llm.batches import LARGE_ROW_OPTIONS, flat, map_blocks, offsets_of
 from starsift.llm.ngram_tables import (
+    FAN_OUT,
     NGRAMS_PER_SHARD,
     SHARD_FIELDS,
     Layout,
@@ -32,12 +33,14 @@ from starsift.llm.ngram_tables import (
     map_blocks_with_lookups,
     store_sums,
 )
-from starsift.llm.numbered_corpus import FIRST_WORD, NumberedCorpus, block_ngrams
+from starsift.llm.numbered_corpus import FIRST_WORD, NumberedCorpus, block_ngrams, same_vocabulary
+from starsift.sources import files
 from starsift.sources.scratch import release, short_lived_shuffles
 
 UNIT = 2**16
 MAX_DISCOUNTED = 5
 BASE_PSEUDO_COUNT = 0.1
+MODEL_RECORD = "model.json"
 SCORE_FIELDS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -65,23 +68,56 @@ class KatzModel:
         """The number of training tokens."""
         return self.empty_context[0]
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. It can be loaded once its record, the last, is there."""
+        self.vocabulary.write.parquet(files.child(folder, "vocabulary"))
+        record = {
+            "discounts": [own.tolist() for own in self.discounts],
+            "empty_context": self.empty_context,
+            "n_types": self.n_types,
+        }
+        for kind, tables in {"counts": self.counts, "contexts": self.contexts}.items():
+            record[kind] = [asdict(table.layout) for table in tables]
+            for table in tables:
+                writer = table.shards.write.options(**LARGE_ROW_OPTIONS)
+                writer.parquet(files.child(folder, f"{kind}-{table.layout.order}"))
+        files.create_json(self.vocabulary.sparkSession, files.child(folder, MODEL_RECORD), record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """A model that ``save`` wrote, in this session or another."""
+        record = files.read_json(spark, files.child(folder, MODEL_RECORD))
+
+        def read(name: str) -> DataFrame:
+            return spark.read.parquet(files.child(folder, name))
+
+        counts, contexts = (
+            [NgramTable(read(f"{kind}-{own['order']}"), Layout(**own)) for own in record[kind]]
+            for kind in ("counts", "contexts")
+        )
+        discounts, unigrams = list(map(np.array, record["discounts"])), record["empty_context"]
+        return cls(read("vocabulary"), counts, discounts, contexts, (*unigrams,), record["n_types"])
+
 
 def train_katz(
     corpus: NumberedCorpus,
     order: int,
     max_discounted: int = MAX_DISCOUNTED,
     n_shards: int | None = None,
+    fan_out: int = FAN_OUT,
 ) -> KatzModel:
     """Learn from all n-grams of a corpus's training documents, up to ``order`` words long.
 
     Counts above ``max_discounted`` are trusted as they are. Repeated rows count as often as they
-    occur. ``n_shards`` follows the corpus's size by default and never changes the model.
+    occur. ``n_shards`` follows the corpus's size by default. Neither it nor ``fan_out``, the most
+    tasks that one task addresses, changes the model.
     """
-    if order < 1:
-        raise ValueError(f"the order must be at least 1, not {order}")
+    if order < 1 or fan_out < 2:
+        raise ValueError("the order must be at least 1, and the fan-out at least 2")
     n_shards = n_shards or math.ceil(corpus.n_tokens / NGRAMS_PER_SHARD) or 1
     max_word = FIRST_WORD + corpus.vocabulary.count()
-    layouts = [Layout(n_shards, n, 1, max_word, corpus.n_tokens) for n in range(1, order + 1)]
+    unigrams = Layout(n_shards, 1, 1, max_word, corpus.n_tokens, fan_out)
+    layouts = [replace(unigrams, order=n) for n in range(1, order + 1)]
     with short_lived_shuffles(corpus.blocks.sparkSession):
         counts = [_count_ngrams(corpus, layout) for layout in layouts]
         spectra, totals = zip(*(_count_counts(table, max_discounted + 2) for table in counts))
@@ -105,8 +141,9 @@ def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
     * ``base_score``: the same under add-0.1 unigrams, as a yardstick.
 
     A model that has learnt from nothing knows only the unknown word, and scores everything 0.
+    Texts of any length are scored whole.
     """
-    if corpus.vocabulary is not model.vocabulary:
+    if not same_vocabulary(corpus.vocabulary, model.vocabulary):
         raise ValueError("number the corpus with the model's vocabulary")
     order, discounts = len(model.counts), model.discounts
     no_context = np.array([model.empty_context])
@@ -136,18 +173,24 @@ def score_documents(corpus: NumberedCorpus, model: KatzModel) -> DataFrame:
 def good_turing_discounts(spectrum: Mapping[int, int], max_discounted: int) -> np.ndarray:
     """The mass given up at each count from 0, from the number of n-grams that have each count.
 
-    Where the estimate is undefined or leaves the range between 0 and the count, as in a tiny corpus
-    or one full of copies, half a count is given up instead.
+    Copies make those numbers ragged. Where an estimate is then undefined or leaves the range
+    between 0 and the count, it is taken from a power law fitted to them (Gale and Sampson, 1995).
+    Where that fails too, as in a tiny corpus, half a count is given up.
     """
-    n = [spectrum.get(count, 0) for count in range(max_discounted + 2)]
-    trusted_share = (max_discounted + 1) * n[-1] / n[1] if n[1] else 1
-    discounts = np.zeros(max_discounted + 2, np.int64)
-    for count in range(1, max_discounted + 1):
-        estimate = 0
-        if n[count] and trusted_share < 1:
-            turing_count = (count + 1) * n[count + 1] / n[count]
+    counts = np.arange(1, max_discounted + 2)
+    observed = np.array([spectrum.get(count, 0) for count in counts], float)
+    seen, spectra = observed > 0, [observed]
+    if seen.sum() > 1:
+        slope = np.polyfit(np.log(counts[seen]), np.log(observed[seen]), 1)[0]
+        spectra.insert(0, counts**slope)
+    discounts = np.array([0, *[UNIT // 2] * max_discounted, 0], np.int64)
+    for n in spectra:
+        trusted_share = counts[-1] * n[-1] / n[0] if n[0] else 1
+        for count in counts[:-1][(n[:-1] > 0) & (trusted_share < 1 - 1e-9)]:
+            turing_count = (count + 1) * n[count] / n[count - 1]
             estimate = round(UNIT * (count - turing_count) / (1 - trusted_share))
-        discounts[count] = estimate if 0 < estimate < count * UNIT else UNIT // 2
+            if 0 < estimate < count * UNIT:
+                discounts[count] = estimate
     return discounts
 
 
@@ -183,7 +226,7 @@ def _count_ngrams(corpus: NumberedCorpus, layout: Layout) -> NgramTable:
         learnt = np.repeat(flat(block["training"]).astype(np.int64), flat(block["lengths"]))
         return layout.partial_sums(block_ngrams(block, layout.order), learnt[:, None])
 
-    return store_sums(map_blocks(corpus.blocks, count, SHARD_FIELDS), layout)
+    return store_sums(map_blocks(corpus.blocks, count, SHARD_FIELDS), corpus.n_tokens, layout)
 
 
 def _count_counts(table: NgramTable, highest: int) -> tuple[dict[int, int], int]:
@@ -222,6 +265,6 @@ def _weigh_contexts(
 
     shards = table.shards.withColumnRenamed("shard", "block")
     partials = map_blocks_with_lookups(shards, n_tokens, [(shorter, suffixes)], weigh, SHARD_FIELDS)
-    contexts = store_sums(partials, weighed)
+    contexts = store_sums(partials, n_tokens, weighed)
     release(partials)
     return contexts

@@ -3,12 +3,17 @@
 These are a grouped sum and a join. A Spark row for each token would cost many times the corpus in
 shuffle, so a block of work first reduces its n-grams to the distinct ones, and those bound for the
 same shard travel together in one row. The shards grow in number with the data.
+
+A block has only so many n-grams, and its rows would dwindle if it addressed ever more shards. So no
+task addresses more than ``FAN_OUT`` others. Beyond that, n-grams travel in *hops*: first to a relay
+for a range of shards, which pools those of many blocks, and then acts as a block itself. Two hops
+serve some ten trillion tokens.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +37,8 @@ from starsift.llm.batches import (
 from starsift.sources.scratch import release
 
 NGRAMS_PER_SHARD = 750_000
+FAN_OUT = 4096
+ANSWER_FIELDS = "block bigint, shard bigint, values binary"
 SHARD_FIELDS = "shard bigint, ngrams binary, values binary"
 # The odd multiplier of Fibonacci hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +74,19 @@ class Layout:
     width: int
     max_word: int
     max_value: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def spans(self) -> list[int]:
+        """How many shards one address stands for in each hop. In the last, that is one."""
+        n_hops = next(n for n in range(1, 64) if self.fan_out**n >= self.n_shards)
+        even = next(n for n in range(1, self.fan_out + 1) if n**n_hops >= self.n_shards)
+        return [even**later for later in reversed(range(n_hops))]
+
+    def copies(self, n_ngrams: int, hop: int) -> int:
+        """How many tasks share each address of a hop, so that none gets over a shard's n-grams."""
+        n_addresses = math.ceil(self.n_shards / self.spans[hop])
+        return math.ceil(n_ngrams / (n_addresses * NGRAMS_PER_SHARD)) or 1
 
     def ngrams(self, rows: pa.Table) -> np.ndarray:
         """The n-grams of some rows, one below the other."""
@@ -76,18 +96,18 @@ class Layout:
         """The values of some rows, one below the other."""
         return _decode(rows["values"], self.max_value, self.width)
 
-    def partial_sums(self, ngrams: Ngrams, values: np.ndarray) -> pa.Table:
+    def partial_sums(self, ngrams: Ngrams, values: np.ndarray, hop: int = 0) -> pa.Table:
         """Add up rows of values by n-gram in a task, and address all but zeros to their shards."""
         sums = np.zeros((self.width, len(ngrams.distinct)), np.int64)
         for total, column in zip(sums, values.T):
             np.add.at(total, ngrams.places, column)
         used = np.flatnonzero(sums.any(axis=0))
-        order, shards, offsets = self.route(ngrams.distinct.take(used, axis=0))
+        order, shards, offsets = self.route(ngrams.distinct.take(used, axis=0), hop)
         keys, sums = (rows.take(used[order], axis=0) for rows in (ngrams.distinct, sums.T))
         columns = _encode(keys, self.max_word, offsets), _encode(sums, self.max_value, offsets)
         return pa.table([shards, *columns], ["shard", "ngrams", "values"])
 
-    def route(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def route(self, ngrams: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``split_by_shard``, keeping a rare first word together and spreading a frequent one.
 
         The word of rank r starts at most 1 / r of all n-grams. Cutting them into 4 * n_shards / r
@@ -96,7 +116,8 @@ class Layout:
         first, *others = ngrams.view(np.uint64).T
         rest = reduce(lambda mixed, word: _mix(mixed + word), others, np.zeros_like(first))
         n_slices = 4 * self.n_shards // (first + 1) + 1
-        return split_by_shard(_mix(_mix(first) + rest % n_slices) % self.n_shards)
+        shards = _mix(_mix(first) + rest % n_slices) % self.n_shards
+        return split_by_shard(shards // self.spans[hop])
 
 
 @dataclass(frozen=True)
@@ -110,20 +131,25 @@ class NgramTable:
 Lookup = tuple[NgramTable, Callable[[pa.Table], Ngrams]]
 
 
-def store_sums(partials: DataFrame, layout: Layout) -> NgramTable:
-    """Add up all ``partial_sums`` and store the result.
+def store_sums(partials: DataFrame, n_ngrams: int, layout: Layout) -> NgramTable:
+    """Add up all ``partial_sums``, which hold at most ``n_ngrams``, and store the result.
 
     A frequent n-gram has one from every block, so they are added a portion at a time.
     """
 
-    def combine(portions: Iterator[pa.Table]) -> list[pa.Table]:
+    def combine(next_hop: int, portions: Iterator[pa.Table]) -> list[pa.Table]:
         sums = []
         for portion in portions:
             parts = pa.concat_tables([*sums, portion], promote_options="permissive")
-            sums = [layout.partial_sums(Ngrams.of(layout.ngrams(parts)), layout.values(parts))]
+            ngrams = Ngrams.of(layout.ngrams(parts))
+            sums = [layout.partial_sums(ngrams, layout.values(parts), next_hop)]
         return sums
 
-    shards = map_groups(partials.groupBy("shard"), combine, SHARD_FIELDS)
+    for hop in range(len(layout.spans) - 1):
+        shared = partials.withColumn("copy", hash_slot(layout.copies(n_ngrams, hop), "ngrams"))
+        relays = shared.groupBy("shard", "copy")
+        partials = map_groups(relays, partial(combine, hop + 1), SHARD_FIELDS)
+    shards = map_groups(partials.groupBy("shard"), partial(combine, -1), SHARD_FIELDS)
     return NgramTable(store_blocks(shards), layout)
 
 
@@ -133,13 +159,14 @@ def map_blocks_with_lookups(
     lookups: Sequence[Lookup],
     work: Callable[[pa.Table, list[np.ndarray]], pa.Table],
     schema: str,
+    hop: int = 0,
 ) -> DataFrame:
     """Store what a function makes of each uniquely numbered ``block`` and the values it looks up.
 
     A lookup is a table and a function that lists a block's n-grams, at most ``n_ngrams`` over all
     blocks. It gives a row of values for each, zeros where the table has none.
     """
-    answers = [store_blocks(_answers(blocks, n_ngrams, lookup)) for lookup in lookups]
+    answers = [_store_answers(blocks, n_ngrams, lookup, hop) for lookup in lookups]
     questions = [(table.layout, ngrams_of) for table, ngrams_of in lookups]
 
     def run(block: pa.Table, received: pa.Table) -> pa.Table:
@@ -148,7 +175,7 @@ def map_blocks_with_lookups(
             # Routing again gives the order of the questions, so answers need not carry n-grams.
             ngrams = ngrams_of(block)
             asked_as = np.empty(len(ngrams.distinct), np.int64)
-            asked_as[layout.route(ngrams.distinct)[0]] = np.arange(len(asked_as))
+            asked_as[layout.route(ngrams.distinct, hop)[0]] = np.arange(len(asked_as))
             own = received.filter(pc.equal(received["lookup"], i)).sort_by("shard")
             found.append(layout.values(own).take(asked_as[ngrams.places], axis=0))
         return work(block, found)
@@ -160,13 +187,13 @@ def map_blocks_with_lookups(
     return result
 
 
-def _answers(blocks: DataFrame, n_ngrams: int, lookup: Lookup) -> DataFrame:
+def _store_answers(blocks: DataFrame, n_ngrams: int, lookup: Lookup, hop: int) -> DataFrame:
     table, ngrams_of = lookup
     layout = table.layout
 
     def ask(block: pa.Table) -> pa.Table:
         distinct = ngrams_of(block).distinct
-        order, shards, offsets = layout.route(distinct)
+        order, shards, offsets = layout.route(distinct, hop)
         ngrams = _encode(distinct.take(order, axis=0), layout.max_word, offsets)
         asker = pa.repeat(block["block"][0], len(shards))
         return pa.table({"block": asker, "shard": shards, "ngrams": ngrams})
@@ -176,21 +203,49 @@ def _answers(blocks: DataFrame, n_ngrams: int, lookup: Lookup) -> DataFrame:
         # Known n-grams come first, so they get their own row number and all others a higher one.
         rows = np.minimum(_row_numbers(np.vstack([known, asked]))[len(known) :], len(known))
         values = np.vstack([layout.values(shard), np.zeros((1, layout.width), np.int64)])
-        row_bytes = layout.order * np.min_scalar_type(layout.max_word).itemsize
-        offsets = offsets_of(pc.binary_length(questions["ngrams"])) // row_bytes
-        found = _encode(values.take(rows, axis=0), layout.max_value, offsets)
-        return questions.select(["block", "shard"]).append_column("values", found)
+        return _replies(questions, values.take(rows, axis=0), layout)
 
-    # A table that is small beside the questions is repeated, so no task gets too many of them.
-    copies = math.ceil(n_ngrams / (layout.n_shards * NGRAMS_PER_SHARD)) or 1
+    copies = layout.copies(n_ngrams, hop)
     questions = map_blocks(blocks, ask, "block bigint, shard bigint, ngrams binary")
-    return answer_groups(
-        questions.withColumn("copy", hash_slot(copies, "block")),
-        table.shards.withColumn("copy", every_slot(copies)),
-        ["shard", "copy"],
-        answer,
-        "block bigint, shard bigint, values binary",
+    questions = questions.withColumn("copy", hash_slot(copies, "block"))
+    if layout.spans[hop] > 1:
+        return _relayed_answers(questions, copies, n_ngrams, table, hop + 1)
+    # A table that is small beside the questions is repeated, so no task gets too many of them.
+    shards = table.shards.withColumn("copy", every_slot(copies))
+    return store_blocks(answer_groups(questions, shards, ["shard", "copy"], answer, ANSWER_FIELDS))
+
+
+def _relayed_answers(
+    questions: DataFrame, copies: int, n_ngrams: int, table: NgramTable, next_hop: int
+) -> DataFrame:
+    """Pool questions into relays, which look them up as their own and pass the answers back."""
+    layout = table.layout
+
+    def pooled(relay: pa.Table) -> pa.Table:
+        return pa.Table.from_struct_array(relay["asked"][0].values)
+
+    def ngrams_of(relay: pa.Table) -> Ngrams:
+        return Ngrams.of(layout.ngrams(pooled(relay)))
+
+    def pass_back(relay: pa.Table, found: list[np.ndarray]) -> pa.Table:
+        return _replies(pooled(relay), found[0], layout)
+
+    by_relay = questions.groupBy(F.col("shard") * copies + F.col("copy"))
+    asked = F.collect_list(F.struct("block", "shard", "ngrams"))
+    relays = store_blocks(by_relay.agg(asked).toDF("block", "asked"))
+    answers = map_blocks_with_lookups(
+        relays, n_ngrams, [(table, ngrams_of)], pass_back, ANSWER_FIELDS, next_hop
     )
+    release(relays)
+    return answers
+
+
+def _replies(questions: pa.Table, values: np.ndarray, layout: Layout) -> pa.Table:
+    """Cut the values of all n-grams asked into one row per question."""
+    row_bytes = layout.order * np.min_scalar_type(layout.max_word).itemsize
+    offsets = offsets_of(pc.binary_length(questions["ngrams"])) // row_bytes
+    found = _encode(values, layout.max_value, offsets)
+    return questions.select(["block", "shard"]).append_column("values", found)
 
 
 def _encode(matrix: np.ndarray, largest: int, offsets: np.ndarray) -> pa.Array:

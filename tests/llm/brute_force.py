@@ -3,9 +3,12 @@
 import hashlib
 import math
 import re
+import statistics
 import string
 import struct
+import zlib
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 import numpy as np
 import xxhash
@@ -100,10 +103,15 @@ class Katz:
     def discounted(self, count, n):
         if count > self.most:
             return count
-        share = (self.most + 1) * n[self.most + 1] / n[1] if n[1] else 1
-        turing_ratio = (count + 1) * n[count + 1] / (count * n[count])
-        ratio = (turing_ratio - share) / (1 - share) if share < 1 else 0
-        return round(ratio * count * 2**16) / 2**16 if 1e-9 < ratio < 1 - 1e-9 else count - 0.5
+        logs = [(math.log(r), math.log(n[r])) for r in range(1, self.most + 2) if n[r]]
+        slope = statistics.linear_regression(*zip(*logs)).slope if len(logs) > 1 else 0
+        for m in (n, {r: r**slope for r in range(1, self.most + 2)}):
+            share = (self.most + 1) * m[self.most + 1] / m[1] if m[1] else 1
+            turing_ratio = (count + 1) * m[count + 1] / (count * m[count])
+            ratio = (turing_ratio - share) / (1 - share) if share < 1 - 1e-9 else 0
+            if 1e-9 < ratio < 1 - 1e-9:
+                return round(ratio * count * 2**16) / 2**16
+        return count - 0.5
 
     def probability(self, context, word):
         if context not in self.fitted:
@@ -218,6 +226,38 @@ def url_rules(pages, rules):
         yield page_id, host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
 
 
+def url_verdict(url, vocabulary):
+    """The vocabulary's verdict, from trying every term at every place."""
+    text = f" {unquote(url or '').lower()} "
+
+    def occurs(term):
+        starts = (i for i in range(len(text)) if text.startswith(term, i))
+        return any(not text[i - 1].isalpha() and not text[i + len(term)].isalpha() for i in starts)
+
+    weight = sum(weight for term, weight in vocabulary.soft.items() if occurs(term))
+    return "block" if any(map(occurs, vocabulary.strict)) or weight >= vocabulary.limit else "allow"
+
+
+def shard_places(docs, n_shards, n_slots=8192):
+    """Each document's id, size, CRC, shard and position, with the largest slots dealt first."""
+    rows = [(i, (text or "").encode()) for i, text in docs]
+    group_bytes = {data: n * (len(data) + 8) for data, n in Counter(d for _, d in rows).items()}
+    slots = defaultdict(list)
+    for i, data in rows:
+        number = xxhash.xxh64_intdigest(struct.pack("<Q", xxhash.xxh64_intdigest(data, 42)), 42)
+        if i is not None and 2 * n_shards * group_bytes[data] > sum(group_bytes.values()):
+            number = xxhash.xxh64_intdigest(struct.pack("<q", i), number)
+        slots[number % n_slots].append((i is not None, i, zlib.crc32(data), len(data) + 8))
+    loads, shards = [0] * n_shards, defaultdict(list)
+    for size, slot in sorted(((sum(r[3] for r in own), s) for s, own in slots.items()))[::-1]:
+        emptiest = loads.index(min(loads))
+        loads[emptiest] += size
+        shards[emptiest] += [(slot, *row) for row in slots[slot]]
+    for shard, own in shards.items():
+        for position, (_, _, i, crc, size) in enumerate(sorted(own)):
+            yield i, size, crc, shard, position
+
+
 def leaf(record):
     values = (None if value is None else str(value) for value in record)
     return sha256("".join("-" if v is None else f"{len(v.encode())}:{v}" for v in values))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starsift.llm import ngram_tables
 from starsift.llm.katz import (
     UNIT,
+    KatzModel,
     good_turing_discounts,
     probability,
     score_documents,
@@ -77,6 +78,29 @@ def test_a_larger_new_corpus_is_scored_against_copies_of_the_tables(spark, numbe
     assert_rows(score_documents(new, model), list(expected))
 
 
+def test_a_saved_model_scores_alike_through_relays(spark, numbered, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "NGRAMS_PER_SHARD", 500)
+    train_katz(numbered, order=2, n_shards=7, fan_out=3).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
+    assert model.counts[0].layout.spans == [3, 1]
+    tables = [model.vocabulary, *(table.shards for table in (*model.counts, *model.contexts))]
+    assert all(str(tmp_path) in name for table in tables for name in table.inputFiles())
+    expected = brute_force.Katz(TRAINING, 2).scores(enumerate(TRAINING + HELD_OUT))
+    assert_rows(score_documents(numbered, model), list(expected))
+
+
+@pytest.mark.parametrize("n_shards", [4096, 200_000, 20_000_000])
+def test_rows_stay_packed_however_many_shards_there_are(n_shards):
+    bigrams = np.random.default_rng(0).integers(FIRST_WORD, 10**6, size=(450_000, 2))
+    _, addresses, _ = Layout(n_shards, 2, 1, 10**6, 255).route(bigrams, hop=0)
+    assert len(bigrams) / len(addresses) > 100
+
+
+def test_a_ragged_spectrum_is_smoothed():
+    discounts = good_turing_discounts({1: 9000, 2: 1500, 3: 450, 4: 300, 5: 280, 6: 90}, 5) / UNIT
+    assert 0.9 < discounts[4] < 1.3
+
+
 def test_a_corpus_with_other_word_numbers_is_refused(spark, trigrams):
     with pytest.raises(ValueError, match="model's vocabulary"):
         score_documents(number_words(documents(spark, ["other"])), trigrams)

@@ -3,7 +3,6 @@
 import html
 import re
 import zlib
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +11,7 @@ from starsift.llm import plans, plans_sql
 from starsift.llm.__main__ import main
 from starsift.llm.merkle import FIELDS
 from starsift.llm.tables import SCHEMAS
+from starsift.llm.url_filter import UrlVocabulary
 from tests.llm import brute_force
 from tests.llm.corpora import read_columns, read_pairs
 from tests.support import assert_rows, assert_same_rows, rows_of, run_sql
@@ -124,12 +124,12 @@ def test_url_verdicts(spark, corpus):
         plans.url_verdicts(spark, corpus),
         "page_id bigint, host string, path string, rule string, verdict string",
     )
-    by_rule = brute_force.url_rules(read_pairs(corpus, "pages"), plans.URL_RULES)
-    expected = {row[:4]: row[4] for row in by_rule}
-    assert result.num_rows == len(read_pairs(corpus, "pages"))
-    for *found, verdict in rows_of(result):
-        assert verdict in ("allow", "block")
-        assert expected[tuple(found)] in (verdict, None)
+    pages, vocabulary = read_pairs(corpus, "pages"), UrlVocabulary.read()
+    expected = [
+        (*found, verdict or brute_force.url_verdict(url, vocabulary))
+        for (_, url), (*found, verdict) in zip(pages, brute_force.url_rules(pages, plans.URL_RULES))
+    ]
+    assert_rows(result, expected)
 
 
 def test_shard_manifest(spark, corpus, docs):
@@ -138,14 +138,15 @@ def test_shard_manifest(spark, corpus, docs):
         "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, "
         "grown_shard int",
     )
-    encoded = [(i, (text or "").encode()) for i, text in docs]
-    expected = [(i, len(data) + 8, zlib.crc32(data), "bytes", None) for i, data in encoded]
-    assert_rows(result.drop_columns(["shard", "slot"]), expected)
-    slots = defaultdict(list)
-    for shard, slot in rows_of(result.select(["shard", "slot"])):
-        slots[shard].append(slot)
-    assert set(slots) == set(range(24 if docs else 0))
-    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    places = brute_force.shard_places(docs, plans.N_SHARDS)
+    assert_rows(result, [(*record, "bytes", shard, slot, None) for *record, shard, slot in places])
+
+
+def test_shards_of_the_sample_are_even_and_keep_copies_together(spark, data_root):
+    manifest = plans.shard_manifest(spark, str(data_root / "sf0.01")).toPandas()
+    sizes = manifest.groupby("shard")["size"].sum()
+    assert len(sizes) == plans.N_SHARDS and sizes.max() < 1.01 * sizes.min()
+    assert manifest.groupby("text_crc32").shard.nunique().max() == 1
 
 
 def test_dataset_manifest(spark, corpus):
