@@ -49,7 +49,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the remaining lines joined by line feeds.
 
-    A null or empty text is one empty line. A text that loses every line becomes empty.
+    A null or empty text is one empty line. A text that loses every line becomes empty. Texts of
+    any length are read whole, an empty table gives no rows, and other columns pass through unless
+    they are named like these.
     """
     joined, name = join_findings(docs, bitmaps)
     return annotated(joined, _outcome(or_empty("text"), F.col(name)["keep"])).drop(name)

@@ -154,7 +154,9 @@ def find_pii(
 
     Positions count code points from 0, end exclusive. Spans are ordered by start, then by kind in
     the order of the recognizers, then by end. They may overlap, but one that two recognizers find
-    is listed once, as the first found it. Null and empty texts have no spans.
+    is listed once, as the first found it. Null and empty texts have no spans. Texts of any length
+    are read whole, and repeated rows each. An empty table gives no rows. Other columns pass
+    through, except one named ``pii_spans``, which is replaced.
     """
     spans = _all_spans(or_empty("text"), recognizers, min_score)
     return annotated(docs, F.struct(spans.alias("pii_spans")))

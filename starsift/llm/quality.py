@@ -91,6 +91,19 @@ def fit_quality_model(
     return QualityModel(_log_ratios(raw, trusted, prior))
 
 
+def calibrate_min_score(trusted: DataFrame, model: QualityModel, quantile: float = 0.01) -> float:
+    """A ``min_score`` from trusted documents alone, for corpora that the default does not suit.
+
+    It lies as far below a low quantile of their scores as that lies below their median. The margin
+    allows for good documents that the model has not seen. Scores are counted in thousandths.
+    """
+    score = F.floor(model.score(or_empty("text")) * 1000) / 1000
+    low, median = trusted.agg(F.percentile(score, [quantile, 0.5])).first()[0] or (None, None)
+    if low is None:
+        raise ValueError("there is no trusted document with a word")
+    return 2 * low - median
+
+
 def judge_quality(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -105,7 +118,8 @@ def judge_quality(
     * ``kept``: it has not failed, and its score is at least the threshold.
 
     Null and blank texts have zero counts and a null score, and are not kept. Equal texts get equal
-    verdicts, whatever their ids.
+    verdicts, whatever their ids. Texts of any length are read whole, an empty table gives no rows,
+    and other columns pass through unless they are named like these.
     """
     return annotated(docs, _verdict(or_empty("text"), model, rules))
 
@@ -120,6 +134,19 @@ def keep_quality_documents(
     return docs.withColumn(kept, verdict).where(kept).drop(kept)
 
 
+def fails_base_rules(text: Column, rules: QualityRules = QualityRules()) -> Column:
+    """Whether a text has too few words or too many repeated ones. This needs no model."""
+    return bind(
+        matches(text, WORD),
+        lambda words: _fails(F.size(words), _n_repeat_words(words, rules.repeat_window), rules),
+    )
+
+
+def _fails(n_words: Column, n_repeat_words: Column, rules: QualityRules) -> Column:
+    repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words.cast("bigint")
+    return (n_words < rules.min_words) | repetitive
+
+
 def _bucket(n_buckets: int, *ngram: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(*ngram), F.lit(n_buckets))
 
@@ -150,8 +177,7 @@ def _verdict(text: Column, model: QualityModel, rules: QualityRules) -> Column:
         )
 
     def decide(found: Column) -> Column:
-        repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
-        failed = (found["n_words"] < rules.min_words) | repetitive
+        failed = _fails(found["n_words"], found["n_repeat_words"], rules)
         likely = F.coalesce(found["quality_score"] >= rules.min_score, F.lit(False))
         return found.withField("base_failed", failed).withField("kept", ~failed & likely)
 

@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from starsift.llm.quality import QualityModel, QualityRules, fit_quality_model, judge_quality
+from starsift.llm.quality import (
+    QualityModel,
+    QualityRules,
+    calibrate_min_score,
+    fit_quality_model,
+    judge_quality,
+)
 from starsift.llm.tables import read_table, trusted_ids
 from tests.llm.corpora import documents, prose, spam
 from tests.support import assert_rows, frame, rows_of
@@ -39,11 +45,15 @@ def test_scores_are_mean_log_ratios_of_two_multinomials(spark):
     assert_rows(judge_quality(docs, model).select("doc_id", "quality_score"), expected, 1e-6)
 
 
-def test_held_out_documents_are_told_apart(spark, data_root):
+@pytest.mark.parametrize("calibrated", [False, True])
+def test_held_out_documents_are_told_apart(spark, data_root, calibrated):
     folder = data_root / "sf0.01"
     docs = read_table(spark, str(folder), "documents")
-    model = fit_quality_model(docs, trusted_ids(spark, str(folder)).where("doc_id % 2 = 0"))
-    kept = dict(rows_of(judge_quality(docs, model).select("doc_id", "kept")))
+    trusted = trusted_ids(spark, str(folder)).where("doc_id % 2 = 0")
+    model, rules = fit_quality_model(docs, trusted), QualityRules()
+    if calibrated:
+        rules = QualityRules(min_score=calibrate_min_score(docs.join(trusted, "doc_id"), model))
+    kept = dict(rows_of(judge_quality(docs, model, rules).select("doc_id", "kept")))
     labels = rows_of(pq.read_table(folder / "labels.parquet"))
     outcomes = Counter((quality, kept[i]) for i, quality, _ in labels if i % 2)
     assert outcomes[1, True] >= 20 * max(outcomes[1, False], 1)
