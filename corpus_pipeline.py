@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns they were given, extra ones included. An empty input gives an
-empty output.
+empty output, and texts of any length are read whole. Repeated rows are all treated alike, except
+that near-duplicate removal keeps just one of them.
 """
 
 import argparse
@@ -14,8 +15,15 @@ from starsift.llm.decontamination import drop_contaminated
 from starsift.llm.line_dedup import drop_repeated_lines
 from starsift.llm.plans import round_trip
 from starsift.llm.quality import fit_quality_model, keep_quality_documents
+from starsift.llm.remains import drop_remains
 from starsift.llm.simhash import drop_near_duplicates
-from starsift.llm.tables import on_all_cores, read_table, tokenizer_path, trusted_ids
+from starsift.llm.tables import (
+    on_all_cores,
+    read_documents,
+    read_table,
+    tokenizer_path,
+    trusted_ids,
+)
 from starsift.session import build_session
 from starsift.sources.scratch import materialize, release
 
@@ -38,8 +46,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group. Null and blank texts are one group."""
-    return drop_near_duplicates(on_all_cores(docs), shingle_words=3, max_distance=2)
+    """Keep one row, with the smallest id, of each group. Null and blank texts are one group.
+
+    Line dedup has stripped most copies past recognition. So rows are first grouped by the texts
+    that they have in the folder, and those that were cut down to a stub go too.
+    """
+    nearness = {"shingle_words": 3, "max_distance": 2}
+    whole = drop_remains(on_all_cores(docs), read_documents(spark, sf_dir), **nearness)
+    return drop_near_duplicates(whole, **nearness)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
