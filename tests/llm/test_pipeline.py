@@ -4,7 +4,16 @@ import corpus_pipeline
 from starsift.llm.tables import read_table
 from starsift.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import FOOTER, prose, read_pairs, spam, with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    FOOTER,
+    ODD_BENCHMARK,
+    ODD_DOCUMENTS,
+    prose,
+    read_pairs,
+    spam,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_rows, rows_of
 
 
@@ -61,5 +70,22 @@ def test_every_stage_copes_with_odd_rows(staged, odd_corpus, tokenizer):
     assert_rows(staged[5].drop("token_ids"), list(brute_force.round_trips(given, tokenizer)))
 
 
+def test_the_remains_of_copies_are_not_encoded(spark, tmp_path, tokenizer):
+    """The stages are chained over odd rows, and over copies that line dedup leaves a part of."""
+    article, last_line = f"Heading\n{prose(70, 3000)}", prose(71, 20)
+    copies = {100: last_line, 101: last_line, 102: f"{last_line} edited"}
+    docs = [*ODD_DOCUMENTS, *((i, f"{article}\n{end}") for i, end in copies.items())]
+    docs.append((103, f"Few words\n{prose(70, 40)}"))
+    folder = write_corpus(tmp_path, docs, benchmark=ODD_BENCHMARK)
+    encoded = rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "token_ids"))
+    kept = [(i, tokenizer.decode(ids)) for i, ids in encoded]
+
+    assert {row[2] for row in brute_force.near_duplicates(docs[-4:-1])} == {100}
+    assert [i for i, _ in kept if i in (100, 101, 102, 103)] == [100]
+    assert [i for i, _ in kept if i in range(50, 70)] == [50]
+    assert not any(failed for *_, failed in brute_force.quality_measures(kept))
+    assert len({text for _, text in kept}) == len(kept)
+
+
 def test_empty_tables_give_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
