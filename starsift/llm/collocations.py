@@ -137,12 +137,13 @@ def _scored(known: DataFrame, totals: DataFrame, rules: PhraseRules) -> DataFram
         found = {name: F.coalesce("part_count", "a"), "exact": F.expr("exact AND part_count > 0")}
         joined = join_skewed(parts, counts, "part", ["phrase"], "left")
         cuts = joined.withColumns(found).drop("part", "part_count")
-    a, n, left, right = map(F.col, "anlr")
+    a, n = F.col("a"), F.col("n")
+    score = cut_score(a, n, F.col("l"), F.col("r")).alias("score")
     return (
         join_skewed(cuts, totals, "lang", ["phrase"])
         .groupBy(*known.columns, "n_words", "n")
         .agg(
-            F.min(F.struct(cut_score(a, n, left, right).alias("score"), "k", "l", "r")).alias("cut"),
+            F.min(F.struct(score, "k", "l", "r")).alias("cut"),
             F.max("l").alias("first_count"),
             F.expr("every(exact <=> true) AS exact"),
         )

@@ -61,7 +61,7 @@ def grown(monkeypatch):
     return steps
 
 
-def test_common_words_are_never_grown_once_the_list_is_out_of_their_reach(spark, grown, monkeypatch):
+def test_common_words_are_never_grown_once_the_list_is_out_of_reach(spark, grown, monkeypatch):
     monkeypatch.setattr(collocations, "BAND_RATIO", 2)
     assert_exact(spark, TEXTS, PhraseRules(top=6, min_count=4))
     asked = {phrase for step in grown for phrase in step}

@@ -28,15 +28,16 @@ LAYOUTS = {
     ),
     "nameless": (
         "<div class='x1'>{links}</div><div class='x2'><div class='x3'><h1>{title}</h1>{body}</div>"
-        "<div class='x4'><h3>More</h3>{links}<p>{blurb}</p></div></div><div class='x5'>{blurb}</div>"
+        "<div class='x4'><h3>More</h3>{links}<p>{blurb}</p></div></div>"
+        "<div class='x5'>{blurb}</div>"
     ),
     "table": (
         "<table><tr><td colspan=2>{links}<tr><td>{links}<td><h1>{title}</h1>{body}<td>{blurb}"
         "<tr><td>(c) Site</table>"
     ),
     "form around all": (
-        "<form><div class='nav'>{links}</div><div class='content-sidebar-wrap'><div><h1>{title}</h1>"
-        "{body}</div><div class='sidebar'><p>{blurb}</p></div></div></form>"
+        "<form><div class='nav'>{links}</div><div class='content-sidebar-wrap'><div>"
+        "<h1>{title}</h1>{body}</div><div class='sidebar'><p>{blurb}</p></div></div></form>"
     ),
     "flat": "<div>Site</div>{links}<h1>{title}</h1>{body}{links}<div>(c) Site</div>",
 }
@@ -113,8 +114,8 @@ def test_special_markup(source, text):
 
 
 FRAGMENTS = (
-    "<p>|</p>|<div>|</div>|<article>|</article>|<nav>|<li>|<td>|<tr>|<h1>|</h1>|<br>|<a href=x>|</a>"
-    "|<script>|</script>|<svg>|<p/>|<hr>|<!--|-->|<![|<!|<?|</|<|&#|&| |word|some more words"
+    "<p>|</p>|<div>|</div>|<article>|</article>|<nav>|<li>|<td>|<tr>|<h1>|</h1>|<br>|<a href=x>"
+    "|</a>|<script>|</script>|<svg>|<p/>|<hr>|<!--|-->|<![|<!|<?|</|<|&#|&| |word|some more words"
 ).split("|")
 
 
