@@ -1,72 +1,86 @@
 """Each reviewer's best unrated items across the whole catalogue.
 
-A bestseller is rated by most reviewers and is a neighbour of much of the catalogue. Joining ratings
-to neighbour lists then yields nearly reviewers times items rows, all but a few per reviewer to be
-thrown away. So the product is cut into tiles of some reviewers by some items, each tile is scored
-with array arithmetic inside a task, and only its best predictions ever become rows.
+A bestseller is rated by most reviewers and is a neighbour of much of the catalogue. Joining its
+ratings to the neighbour lists would yield nearly reviewers times items rows. So such *hubs* stay
+out of the join, which is then linear, and their share is added to the cells that the join reaches.
+
+The cells that only hubs reach are found with the threshold algorithm (Fagin, Lotem and Naor, 2001).
+No prediction exceeds the weighted mean of the two highest ratings behind it. For each *pattern* of
+two hubs and their ratings, a *chart* ranks the items by that bound. Ratings take few values, so
+there are few patterns, however many reviewers share them.
+
+Reviewers who rated the hubs alike search together, as one *cohort*. It reads down the charts of its
+patterns, and leaves each when its next item cannot enter any member's list. The result is exact.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from starsift.functions.hashing import every_slot, hash_slot
-from starsift.operators.arrays import Cells
+from starsift.functions.columns import ColumnOrName, as_column, evaluated_once
+from starsift.functions.numeric import round2
+from starsift.operators.ordered import scan_groups, sum_before
 from starsift.operators.ratings import RATING_KEYS, UtilityMatrix
-from starsift.operators.recommend import missing_ratings
+from starsift.operators.recommend import neighbor_ratings
 from starsift.operators.relational import top_per_group
 from starsift.operators.similarity import item_neighbors
-from starsift.sources.scratch import materialize
+from starsift.operators.skew import KeySplit, join_skewed
+from starsift.sources.scratch import materialize, release
 
 TOP_ITEMS = 10
-TILE_RATINGS = 500_000
-TILE_NEIGHBORS = 2_000_000
-# An item is a hub if it is a neighbour of more than this share of a tile's items.
-HUB_SHARE = 1 / 16
-# The first and the largest number of items that are searched in one step.
-SEARCH_STEPS = (256, 1024)
-# Inside a task, reviewers are scored in batches of at most about this size.
-BATCH_CELLS = 2**19
-BATCH_REVIEWERS = 2**10
-
-_MAX_TASKS = 100_000
-_PREDICTIONS = pa.schema(
-    {"reviewer_id": pa.string(), "asin": pa.string(), "prediction": pa.float64()}
-)
+# A hub has more ratings than this, and is on more lists. Any other item adds at most this many
+# joined rows for each of its ratings, or for each of its lists.
+HUB_SIZE = 200
+# Bounds the broadcast list of hubs. Further bestsellers are joined like other items.
+MAX_HUBS = 4096
+# Each pass reads this many times deeper into the charts.
+DEPTH_GROWTH = 16
+
+_CELL = (*RATING_KEYS, "prediction")
 
 
 def recommend_top_items(
     matrix: UtilityMatrix,
     k: int = TOP_ITEMS,
-    tile_ratings: int = TILE_RATINGS,
-    tile_neighbors: int = TILE_NEIGHBORS,
+    neighbors: DataFrame | None = None,
+    hub_size: int = HUB_SIZE,
 ) -> DataFrame:
     """Each reviewer's k highest predictions: ``reviewer_id, rank, asin, prediction``.
 
-    Ties go to the smaller asin. Tiles repeat both inputs, so where the plain join would move fewer
-    rows than that, as in a large catalogue without bestsellers, it is used instead.
+    Ties go to the smaller asin. ``neighbors`` are stored lists, by default those of the matrix.
+    ``hub_size`` changes no result.
     """
-    neighbors = materialize(item_neighbors(matrix))
-    reach = neighbors.groupBy(F.col("neighbor_asin").alias("asin")).count()
-    n_ratings, n_neighbors, n_joined = (
-        matrix.items.join(reach, "asin", "left")
-        .selectExpr("sum(n)", "sum(count)", "sum(double(n) * count)")
-        .fillna(0)
-        .first()
-    )
-    cores = neighbors.sparkSession.sparkContext.defaultParallelism
-    columns = max(1, math.ceil(n_neighbors / tile_neighbors))
-    rows = max(math.ceil(n_ratings / tile_ratings), math.ceil(cores / columns))
-    if n_joined <= n_ratings * columns + n_neighbors * rows:
-        predictions = missing_ratings(matrix.ratings, neighbors, matrix.rules, matrix.by_item)
-    else:
-        predictions = predict_in_tiles(matrix, neighbors, k, rows, columns)
-    return top_items(predictions, k)
+    neighbors = neighbors or materialize(item_neighbors(matrix))
+    hubs = _Hubs(matrix, neighbors, hub_size)
+    reached = materialize(_sparse_cells(matrix, neighbors, hubs.numbers))
+    unrated = reached.where("NOT rated").drop("rated")
+    best = materialize(top_items(hubs.predict(unrated, hubs.tastes, "reviewer_id"), k))
+
+    members, cohorts = hubs.cohorts(reached, k)
+    by_cohort = KeySplit.measure(cohorts, "cohort", ["reviewer_id"], "n_members")
+    readers, stored = hubs.patterns(cohorts), []
+    charts = hubs.charts(readers)
+    start, end = 0, 4 * k
+    while True:
+        bars = _bars(members, best, k)
+        lowest = bars.groupBy("cohort").agg(F.max("bar").alias("bar"))
+        barred = readers.select("cohort", "pattern").join(lowest, "cohort")
+        readers = materialize(_contenders(barred, charts, start, start + 1).drop("asin"))
+        release(*stored)
+        if readers.isEmpty():
+            break
+        found = materialize(_contenders(readers, charts, start, end).drop("pattern").distinct())
+        offers = by_cohort.join(bars, _best_for_cohorts(hubs, found, cohorts))
+        offers = materialize(offers.where(_order("prediction") < F.col("bar")).select(*_CELL))
+        # The semi join lets a few cells filter the many during their scan.
+        known = reached.join(offers, list(RATING_KEYS), "left_semi")
+        new = offers.join(known, list(RATING_KEYS), "left_anti")
+        stored = [readers, found, offers, best]
+        best = materialize(top_items(new.unionByName(best.select(*_CELL)).distinct(), k))
+        start, end = end, DEPTH_GROWTH * end
+    release(readers, charts, members, cohorts, reached, hubs.numbers, hubs.tastes, hubs.lists)
+    return best
 
 
 def top_items(predictions: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
@@ -75,202 +89,136 @@ def top_items(predictions: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
     return best.select("reviewer_id", "rank", "asin", "prediction")
 
 
-def predict_in_tiles(
-    matrix: UtilityMatrix, neighbors: DataFrame, k: int, rows: int, columns: int
-) -> DataFrame:
-    """Each reviewer's k best predictions in each tile of ``rows`` by ``columns``.
+class _Hubs:
+    """The hubs' ``numbers``, reviewers' ``tastes`` in them, and items' ``lists`` of them."""
 
-    A rating goes only to the tiles in which its item plays a part, so however prolific a reviewer
-    is, a tile gets no more of their ratings than it has neighbours.
-    """
-    reach = materialize(_reach_lists(neighbors, columns))
-    ratings = matrix.by_item.join(
-        matrix.ratings.select(*RATING_KEYS, "rating"), reach.select("asin", "column")
-    )
-    min_rated = matrix.rules.min_rated_neighbors
-
-    def tiled(side: DataFrame, row: Column) -> GroupedData:
-        numbered = side.withColumn("row", row).selectExpr(
-            "* EXCEPT (row, column)", f"row * {columns:d} + column AS tile"
+    def __init__(self, matrix: UtilityMatrix, neighbors: DataFrame, hub_size: int) -> None:
+        reach = neighbors.groupBy(F.col("neighbor_asin").alias("asin")).count()
+        self.numbers = materialize(
+            matrix.items.join(reach, "asin")
+            .where(F.least("n", "count") > hub_size)
+            .orderBy(F.expr("double(n) * count").desc(), "asin")
+            .limit(MAX_HUBS)
+            .select("asin", F.row_number().over(Window.orderBy("asin")).alias("hub"))
+        )
+        self.tastes = materialize(
+            matrix.ratings.join(F.broadcast(self.numbers), "asin")
+            .groupBy("reviewer_id")
+            .agg(F.expr("sort_array(collect_list(struct(hub, rating))) AS taste"))
+        )
+        self.lists = materialize(
+            neighbors.join(F.broadcast(self.numbers.toDF("neighbor_asin", "hub")), "neighbor_asin")
+            .groupBy("asin")
+            .agg(F.expr("sort_array(collect_list(struct(hub, sim))) AS hubs"))
+        )
+        self._min_rated = matrix.rules.min_rated_neighbors
+
+    def predict(self, cells: DataFrame, tastes: DataFrame, key: str) -> DataFrame:
+        """Add the hubs' share to stored cells' sums, and predict those with enough ratings."""
+        lookups = tastes.select(key, F.map_from_entries("taste").alias("taste"))
+        listed = join_skewed(cells, self.lists, "asin", [key], "left")
+        both = join_skewed(listed, lookups, key, ["asin"], "left", counted=cells)
+        sums = F.expr(
+            """aggregate(
+                filter(coalesce(hubs, array()), one -> taste[one.hub] IS NOT NULL),
+                struct(n, weight, total),
+                (sum, one) -> struct(
+                    sum.n + 1 AS n,
+                    sum.weight + one.sim AS weight,
+                    sum.total + one.sim * taste[one.hub] AS total
+                )
+            ) AS sums"""
+        )
+        kept = cells.drop("n", "weight", "total").columns
+        return (
+            both.select(evaluated_once(*kept, sums))
+            .where(F.col("sums.n") >= self._min_rated)
+            .select(*kept, round2(F.expr("sums.total / sums.weight")).alias("prediction"))
         )
-        return numbered.repartitionById(min(rows * columns, _MAX_TASKS), "tile").groupBy("tile")
 
-    def score(rated: pa.Table, lists: pa.Table) -> pa.Table:
-        if not rated.num_rows:
-            return _PREDICTIONS.empty_table()
-        return Tile(lists, min_rated, k).score(rated)
+    def cohorts(self, reached: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Store each reviewer's ``cohort``, and each cohort's ``taste`` and ``n_members``.
+
+        A cohort's ``need`` of best items leaves each member k that the join has not reached.
+        """
+        need = f"shiftleft(1L, int(ceil(log2({k:d} + coalesce(count, 0)))))"
+        members = materialize(
+            self.tastes.where(F.size("taste") >= self._min_rated)
+            .join(reached.groupBy("reviewer_id").count(), "reviewer_id", "left")
+            .selectExpr(
+                "reviewer_id",
+                "taste",
+                f"struct(unhex(sha2(to_json(taste), 256)) AS digest, {need} AS need) AS cohort",
+            )
+        )
+        shared = F.first("taste").alias("taste"), F.count("*").alias("n_members")
+        return members, materialize(members.groupBy("cohort").agg(*shared))
+
+    def patterns(self, cohorts: DataFrame) -> DataFrame:
+        """Each ``cohort`` with each ``pattern`` in its taste."""
+        pairs = self._pairs(cohorts.selectExpr("cohort", "taste AS hubs"))
+        return pairs.selectExpr("cohort", "struct(a, b) AS pattern")
+
+    def charts(self, readers: DataFrame) -> DataFrame:
+        """Store, for each ``pattern`` that is read, the items in ``order`` with their ``place``."""
+        patterns = materialize(readers.select("pattern").distinct())
+        by_pair = patterns.withColumn("pair", F.array("pattern.a.hub", "pattern.b.hub"))
+        postings = self._pairs(self.lists).withColumn("pair", F.array("a.hub", "b.hub"))
+        mean = "(a.sim * pattern.a.rating + b.sim * pattern.b.rating) / (a.sim + b.sim)"
+        entries = join_skewed(postings, by_pair, "pair", ["asin"]).select(
+            "pattern", _order(round2(F.expr(mean))).alias("order")
+        )
+        placed = scan_groups(entries, ["pattern"], ["order"], place=sum_before(F.lit(1)))
+        release(patterns)
+        return materialize(placed)
+
+    def _pairs(self, rows: DataFrame) -> DataFrame:
+        """Every two, ``a`` and ``b``, of ``hubs``; each with itself if one rating is enough."""
+        first = rows.withColumn("a", F.explode("hubs"))
+        if self._min_rated == 1:
+            return first.withColumn("b", F.col("a")).drop("hubs")
+        return first.withColumn("b", F.explode("hubs")).where("a.hub < b.hub").drop("hubs")
+
+
+def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The cells that are ``rated`` or reached without a hub, with their ``n, weight, total``."""
+    hub_ids = F.broadcast(hubs.selectExpr("asin AS neighbor_asin"))
+    own = neighbors.where("rank = 1").selectExpr("asin", "asin AS neighbor_asin", "NULL AS sim")
+    edges = neighbors.join(hub_ids, "neighbor_asin", "left_anti").select(own.columns).union(own)
+    return (
+        neighbor_ratings(matrix.ratings, edges, matrix.by_item)
+        .groupBy(*RATING_KEYS)
+        .agg(
+            F.expr("any(sim IS NULL) AS rated"),
+            F.expr("count(sim) AS n"),
+            F.expr("sum(sim) AS weight"),
+            F.expr("sum(sim * rating) AS total"),
+        )
+    )
 
-    tiles = tiled(ratings, hash_slot(rows, "reviewer_id")).cogroup(tiled(reach, every_slot(rows)))
-    return tiles.applyInArrow(score, from_arrow_schema(_PREDICTIONS))
 
+def _bars(members: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Each member with the ``bar``: the order that an item must precede to enter their list."""
+    last = members.join(best.where(f"rank = {k:d}"), "reviewer_id", "left")
+    bar = _order(F.coalesce("prediction", F.lit(-math.inf))).alias("bar")
+    return last.select("reviewer_id", "cohort", bar)
 
-def _reach_lists(neighbors: DataFrame, columns: int) -> DataFrame:
-    """The neighbour lists inverted: what each ``asin`` ``reaches`` in each tile ``column``.
 
-    A column's items each have a ``place``, in asin order. An item reaches those whose neighbour it
-    is, with the similarity in hundredths as ``weight``, and itself with weight 0.
-    """
-    places = (
-        neighbors.where("rank = 1")
-        .select("asin", hash_slot(columns, "asin").alias("column"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("column").orderBy("asin")) - 1)
-    )
-    others = (
-        neighbors.join(places, "asin")
-        .groupBy("column", F.col("neighbor_asin").alias("asin"))
-        .agg(F.expr("collect_list(struct(place, int(rint(sim * 100)) AS weight)) AS others"))
-    )
-    own = places.selectExpr("column", "asin", "array(struct(place, 0 AS weight)) AS own")
-    return others.join(own, ["column", "asin"], "full").selectExpr(
-        "column", "asin", "coalesce(concat(own, others), own, others) AS reaches"
-    )
+def _contenders(readers: DataFrame, charts: DataFrame, start: int, end: int) -> DataFrame:
+    """Each reader with each ``asin`` in these places of its chart that could pass its ``bar``."""
+    places = charts.where(f"place >= {start:d} AND place < {end:d}")
+    read = join_skewed(readers, places, "pattern", ["cohort"])
+    return read.where("order < bar").select(*readers.columns, "order.asin")
 
 
-class Tile:
-    """Scores reviewers against the items of one column.
+def _best_for_cohorts(hubs: _Hubs, found: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """As many of the items found as each ``cohort`` needs, with their ``prediction`` from hubs."""
+    cells = found.selectExpr("*", "0L AS n", "0D AS weight", "0D AS total")
+    passing = hubs.predict(cells, cohorts, "cohort").where(_order("prediction") < F.col("bar"))
+    rank = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("prediction"), "asin"))
+    return passing.withColumn("rank", rank).where("rank <= cohort.need").drop("bar", "rank")
 
-    The few items that a reviewer's ordinary ratings reach are scored outright. The many that only
-    hubs reach are searched in ranges of asin order. A reviewer skips each range whose best case
-    misses their top k, and the search ends when nobody's hubs are rated high enough to get in.
-    A *cell* is a reviewer and a place, as the number ``reviewer * width + place``.
-    """
 
-    def __init__(self, lists: pa.Table, min_rated: int, k: int) -> None:
-        reaches = lists["reaches"].combine_chunks()
-        items = pc.list_parent_indices(reaches).to_numpy()
-        places, weights = map(np.asarray, reaches.flatten().flatten())
-        self.min_rated, self.k = min_rated, k
-        self.items = lists["asin"]
-        self.asins = self.items.take(items[weights == 0]).sort()
-        self.width = len(self.asins)
-
-        self.is_hub = np.bincount(items) > HUB_SHARE * self.width
-        self.hub_numbers = np.cumsum(self.is_hub) - 1
-        dense = self.is_hub[items] & (weights > 0)
-        self.hub_weights = np.zeros((self.is_hub.sum(), self.width), np.float32)
-        self.hub_weights[self.hub_numbers[items[dense]], places[dense]] = weights[dense]
-        self.lists = Cells(items[~dense], places[~dense], weights[~dense])
-        self.ranges, start, step = [], 0, SEARCH_STEPS[0]
-        while start < self.width:
-            places = slice(start, start + step)
-            self.ranges.append((places, _largest_shares(self.hub_weights[:, places])))
-            start, step = start + step, min(2 * step, SEARCH_STEPS[1])
-
-    def score(self, rated: pa.Table) -> pa.Table:
-        """The best predictions for all reviewers in a table of ratings, a batch at a time."""
-        rated = rated.sort_by("reviewer_id")
-        reviewers = rated["reviewer_id"].combine_chunks().dictionary_encode()
-        rows = reviewers.indices.to_numpy().astype(np.int64)
-        items = pc.index_in(rated["asin"], self.items).to_numpy()
-        ratings = rated["rating"].to_numpy()
-        cost = np.bincount(rows, np.bincount(self.lists.rows, minlength=len(self.items))[items])
-        cost += np.bincount(rows, self.is_hub[items]) ** 2
-        batches = np.cumsum(cost / BATCH_CELLS + 1 / BATCH_REVIEWERS).astype(int)[rows]
-        found = []
-        for batch in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(batches)) + 1):
-            first = rows[batch[0]]
-            best = self._search(Cells(rows[batch] - first, items[batch], ratings[batch]))
-            names = reviewers.dictionary.take(best.rows + first), self.asins.take(best.columns)
-            found.append(pa.table([*names, best.values], schema=_PREDICTIONS))
-        return pa.concat_tables(found)
-
-    def _search(self, ratings: Cells) -> Cells:
-        """The k best places and predictions for each reviewer of a batch."""
-        at_hubs = self.is_hub[ratings.columns]
-        hubs = ratings._replace(columns=self.hub_numbers[ratings.columns]).take(at_hubs)
-        rating, entry = _matching(ratings.columns, self.lists.rows)
-        cells = ratings.rows[rating] * self.width + self.lists.columns[entry]
-        reached, cell = np.unique(cells, return_inverse=True)
-        weights = self.lists.values[entry]
-        totals = _totals(cell, weights, ratings.values[rating], len(reached))
-        # A rated item reaches itself, which rules it out.
-        totals[0, cell[weights == 0]] = -np.inf
-        best = self._top(self._predict(reached, totals, hubs))
-
-        hub_ratings = np.full((ratings.rows[-1] + 1, len(self.hub_weights)), np.nan)
-        hub_ratings[hubs.rows, hubs.columns] = hubs.values
-        scale = np.nan_to_num(np.abs(hub_ratings)).max(axis=1, initial=0)
-        # No prediction exceeds the weighted mean of the two highest ratings behind it.
-        first, second = _matching(hubs.rows, hubs.rows)
-        ordered = (hubs.values[first] >= hubs.values[second]) & (first != second)
-        ordered = ordered if self.min_rated > 1 else first == second
-        high, low = hubs.take(first[ordered]), hubs.take(second[ordered])
-        for places, shares in self.ranges:
-            bars = self._bars(best, scale, places.start)
-            high, low = (side.take(high.values >= bars[high.rows]) for side in (high, low))
-            if not len(high.rows):
-                break
-            share = shares[high.columns, low.columns]
-            best_case = low.values + share * (high.values - low.values)
-            hopeful = np.unique(high.rows[(share > 0) & (best_case >= bars[high.rows])])
-            rows, columns = self._contenders(hub_ratings[hopeful] - bars[hopeful, None], places)
-            cells = hopeful[rows] * self.width + places.start + columns
-            cells = cells[np.searchsorted(reached, cells) == np.searchsorted(reached, cells + 1)]
-            best = self._merge(best, self._predict(cells, np.zeros((3, len(cells))), hubs))
-        return best
-
-    def _bars(self, best: Cells, scale: np.ndarray, start: int) -> np.ndarray:
-        """The least mean that could round into each top k, with room for single precision."""
-        bars = -1 - scale
-        last = best.take(_ranks(best.rows) == self.k - 1)
-        bars[last.rows] = last.values + np.where(last.columns < start, 0.004, -0.006)
-        return bars - 1e-4 * scale
-
-    def _contenders(self, margins: np.ndarray, places: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Which places hubs alone lift to the bar, given their ratings' margins over it."""
-        weights = self.hub_weights[:, places]
-        above = np.nan_to_num(margins).astype(np.float32) @ weights >= 0
-        enough = (~np.isnan(margins)).astype(np.float32) @ np.sign(weights) >= self.min_rated
-        return np.divmod(np.flatnonzero(above & enough), weights.shape[1])
-
-    def _merge(self, best: Cells, more: Cells) -> Cells:
-        moved = np.isin(best.rows, more.rows)
-        merged = _join(best.take(~moved), self._top(_join(best.take(moved), more)))
-        return merged.take(np.argsort(merged.rows, kind="stable"))
-
-    def _predict(self, cells: np.ndarray, totals: np.ndarray, hubs: Cells) -> Cells:
-        """Add the hubs' share to the cells' totals, and round as ``round2`` does."""
-        rows, places = np.divmod(cells, self.width)
-        cell, rating = _matching(rows, hubs.rows)
-        weights = self.hub_weights[hubs.columns[rating], places[cell]]
-        counts, weights, sums = totals + _totals(cell, weights, hubs.values[rating], len(cells))
-        kept = counts >= self.min_rated
-        rounded = np.rint(np.rint(sums[kept] / weights[kept] * 1e9) / 1e7) / 100 + 0.0
-        return Cells(rows[kept], places[kept], rounded)
-
-    def _top(self, scores: Cells) -> Cells:
-        ordered = scores.take(np.lexsort((scores.columns, -scores.values, scores.rows)))
-        return ordered.take(_ranks(ordered.rows) < self.k)
-
-
-def _largest_shares(weights: np.ndarray) -> np.ndarray:
-    """For each two hubs (rows), the most that the first has of their weight in any one list."""
-    places, hubs = np.nonzero(weights.T)
-    own, (first, second) = weights[hubs, places], _matching(places, places)
-    shares = np.zeros(len(weights) ** 2, np.float32)
-    pairs = hubs[first] * len(weights) + hubs[second]
-    np.maximum.at(shares, pairs, own[first] / (own[first] + own[second]))
-    return shares.reshape(len(weights), len(weights))
-
-
-def _join(first: Cells, second: Cells) -> Cells:
-    return Cells(*map(np.concatenate, zip(first, second)))
-
-
-def _totals(cells: np.ndarray, weights: np.ndarray, ratings: np.ndarray, size: int) -> np.ndarray:
-    """Each cell's number of rated neighbours, their total weight and their weighted ratings."""
-    sums = [np.bincount(cells, terms, size) for terms in (weights > 0, weights, weights * ratings)]
-    return np.array(sums, float)
-
-
-def _matching(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index pairs at which ``keys`` equals the sorted array ``ordered``."""
-    starts = np.searchsorted(ordered, keys)
-    left = np.repeat(np.arange(len(keys)), np.searchsorted(ordered, keys, "right") - starts)
-    return left, starts[left] + _ranks(left)
-
-
-def _ranks(ordered: np.ndarray) -> np.ndarray:
-    """Each element's position among its equals in a sorted array of non-negative integers."""
-    counts = np.bincount(ordered)
-    return np.arange(len(ordered)) - (np.cumsum(counts) - counts)[ordered]
+def _order(prediction: ColumnOrName) -> Column:
+    """What sorts the best item first."""
+    return F.struct((0.0 - as_column(prediction)).alias("cost"), "asin")

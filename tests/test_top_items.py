@@ -1,55 +1,85 @@
-"""The search inside a tile skips most cells, so it is held to exact arithmetic on all of them."""
+"""The search skips most cells, so it is held to exact arithmetic on all of them."""
 
 import random
 from fractions import Fraction
 
-import pyarrow as pa
 import pytest
 
 from starsift.operators import top_items
-from tests.support import assert_rows
+from starsift.operators.ratings import Rules, UtilityMatrix
+from starsift.sources.scratch import materialize
+from tests.support import assert_rows, frame
 
 SCALES = [[1, 2, 3, 4, 5], [4, 5], [0], [-3, 0, 2.5], [4.99, 5, 5.005, 5.01], [1000, 1000.01]]
+RATINGS = "reviewer_id string, asin string, rating double, n_rated bigint"
+NEIGHBORS = "asin string, neighbor_asin string, rank int, sim double"
 
 
-def brute_force(targets, weights, ratings, min_rated, k):
+def brute_force(weights, ratings, min_rated, k):
     for reviewer, rated in ratings.items():
         scores = []
-        for target in set(targets) - set(rated):
+        for target in set(weights) - set(rated):
             terms = [(w, Fraction(str(rated[b]))) for b, w in weights[target].items() if b in rated]
             if len(terms) >= min_rated:
                 mean = sum(w * rating for w, rating in terms) / sum(w for w, _ in terms)
                 scores.append((-float(round(round(mean, 9), 2)), target))
-        yield from ((reviewer, target, -score) for score, target in sorted(scores)[:k])
-
-
-@pytest.mark.parametrize("hub_share", [0, 0.3, 2])
-def test_search_finds_the_true_top_items(monkeypatch, hub_share):
-    monkeypatch.setattr(top_items, "HUB_SHARE", hub_share)
-    for rng in map(random.Random, range(80)):
-        monkeypatch.setattr(top_items, "SEARCH_STEPS", rng.choice([(1, 1), (2, 8), (64, 64)]))
-        monkeypatch.setattr(top_items, "BATCH_REVIEWERS", rng.choice([1, 4, 1024]))
-        popularity = {f"i{n:02}": rng.choice([0.05, 0.2, 0.8]) for n in range(25)}
-        targets, scale = sorted(rng.sample(list(popularity), 22)), rng.choice(SCALES)
-        min_rated, k = rng.randint(1, 3), rng.randint(1, 4)
-
-        reaches = {target: [{"place": n, "weight": 0}] for n, target in enumerate(targets)}
-        weights = {target: {} for target in targets}
-        for place, target in enumerate(targets):
-            for item, chance in popularity.items():
-                if item != target and rng.random() < chance:
-                    weights[target][item] = weight = rng.choice([1, 1, 2, 50, 99, 100])
-                    reaches.setdefault(item, []).append({"place": place, "weight": weight})
-        ratings = {
-            f"u{n}": {i: float(rng.choice(scale)) for i in reaches if rng.random() < popularity[i]}
-            for n in range(12)
-        }
-
-        lists = pa.table({"asin": list(reaches), "reaches": list(reaches.values())})
-        rated = [
-            {"reviewer_id": reviewer, "asin": item, "rating": rating}
-            for reviewer, history in ratings.items()
-            for item, rating in history.items()
-        ]
-        found = top_items.Tile(lists, min_rated, k).score(pa.Table.from_pylist(rated))
-        assert_rows(found, list(brute_force(targets, weights, ratings, min_rated, k)))
+        for rank, (score, target) in enumerate(sorted(scores)[:k], 1):
+            yield reviewer, rank, target, -score
+
+
+def draw_catalogue(seed):
+    """Neighbour weights in hundredths and ratings, under ids that no other seed uses."""
+    rng = random.Random(seed)
+    popularity = {f"{seed}i{n:02}": rng.choice([0.05, 0.2, 0.8]) for n in range(25)}
+    scale = rng.choice(SCALES)
+
+    def some_items():
+        return [item for item, chance in popularity.items() if rng.random() < chance]
+
+    weights = {
+        target: {i: rng.choice([1, 1, 2, 50, 99, 100]) for i in some_items() if i != target}
+        for target in rng.sample(list(popularity), 22)
+    }
+    reviewers = [f"{seed}u{n}" for n in range(12)]
+    return weights, {u: {i: float(rng.choice(scale)) for i in some_items()} for u in reviewers}
+
+
+@pytest.mark.parametrize(
+    ("hub_size", "min_rated", "k"), [(0, 2, 1), (5, 2, 4), (5, 1, 2), (3, 3, 1), (99, 2, 3)]
+)
+def test_search_finds_the_true_top_items(spark, hub_size, min_rated, k):
+    rated, edges, expected = [], [], []
+    for weights, ratings in map(draw_catalogue, range(80)):
+        expected += brute_force(weights, ratings, min_rated, k)
+        for reviewer, own in ratings.items():
+            rated += [(reviewer, item, rating, len(own)) for item, rating in own.items()]
+        for target, own in weights.items():
+            edges += [(target, item, n, own[item] / 100) for n, item in enumerate(own, 1)]
+    matrix = UtilityMatrix(
+        materialize(frame(spark, RATINGS, rated)), Rules(min_rated_neighbors=min_rated)
+    )
+    neighbors = materialize(frame(spark, NEIGHBORS, edges))
+    assert_rows(top_items.recommend_top_items(matrix, k, neighbors, hub_size), expected)
+
+
+def test_the_rows_per_reviewer_do_not_grow_with_the_catalogue(spark, monkeypatch):
+    """Everyone rated the same three bestsellers, and those are on every item's list."""
+    sizes, stored = (400, 1600), []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(top_items, "materialize", counting)
+    for size in sizes:
+        stored.append(0)
+        cells = spark.range(3 * size).selectExpr(
+            "string(id DIV 3) AS name", "concat('h', id % 3) AS hub", "abs(hash(id)) AS luck", "id"
+        )
+        ratings = cells.selectExpr("name", "hub", "double(1 + luck % 5)", "3L")
+        edges = cells.selectExpr("name", "hub", "int(1 + id % 3)", "(1 + luck % 97) / 100")
+        matrix = UtilityMatrix(ratings.toDF("reviewer_id", "asin", "rating", "n_rated"))
+        neighbors = edges.toDF("asin", "neighbor_asin", "rank", "sim")
+        assert top_items.recommend_top_items(matrix, 3, neighbors).count() == 3 * size
+    assert stored[1] / sizes[1] < 1.3 * stored[0] / sizes[0]
