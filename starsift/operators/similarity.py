@@ -5,6 +5,8 @@ mean, rounded to 2 decimals. That mean covers all the item's ratings, so this is
 correlation of the common ones. The rounded value decides signs, ranks and weights.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,8 +26,12 @@ FAMILY_MIN_CO_RATERS = 10
 FAMILY_MIN_SIMILARITY = 0.8
 
 APPROX_QUALITY = 0.9
-# The approximate search starts with the pairs of items whose hashes agree in this many bits.
-APPROX_HALVINGS = 3
+# The approximate search scores one item in this many exactly, but at least and at most so many.
+PILOT_ONE_IN, PILOT_ITEMS = 64, (64, 1024)
+# The quality measured on those must exceed the one asked for by this many standard errors.
+PILOT_MARGIN = 3
+# An item's grade rises by this much when its work doubles.
+GRADES_PER_DOUBLING = 4
 
 _EACH_PAIR_ONCE = "a.asin < b.asin"
 
@@ -139,45 +145,42 @@ def item_neighbors(
     return top_neighbors(positive_similarities(similarities), matrix.rules.max_neighbors)
 
 
-def approx_item_neighbors(
-    matrix: UtilityMatrix, quality: float = APPROX_QUALITY, halvings: int = APPROX_HALVINGS
-) -> DataFrame:
-    """Neighbour lists whose true similarities add up to at least ``quality`` of the best possible.
+def approx_item_neighbors(matrix: UtilityMatrix, quality: float = APPROX_QUALITY) -> DataFrame:
+    """Neighbour lists whose true similarities add up to ``quality`` of the best possible, or more.
 
-    The pairs are scored exactly, in ``halvings + 1`` looks. The first takes one in 2 ** halvings,
-    chosen by hash, and each later one as many new pairs as all before it. Items with many partners
-    cost the most, but also soon have good lists. After each look the best-off items are settled,
-    and a pair of two settled items is never scored.
+    Items with many partners cost the most, but find good neighbours among any part of them. So all
+    items get the same budget of work. One that exceeds it halves its partners, by a bit of their
+    hashes, until it fits. A single join scores, exactly, each pair that either of its items keeps.
 
-    No similarity exceeds 1, which bounds what a settled item can still miss. Only as many are
-    settled as keep the sum of these bounds within the loss allowed, so the quality is proven for
-    any data. Lists that stay far from full are exact.
+    A pilot sets the budget. A random few items are scored against all others, which shows what each
+    budget would have cost them. The smallest one that safely keeps the quality is taken. Where
+    lists are far from full, that leaves no pair out.
     """
-    if not 0 < quality <= 1 or not 0 <= halvings < 63:
-        raise ValueError("quality must be in (0, 1], and halvings from 0 to 62")
+    if not 0 < quality <= 1:
+        raise ValueError(f"quality must be in (0, 1], got {quality}")
     common, k = CoRatings(matrix), matrix.rules.max_neighbors
-
-    def part(items: DataFrame, bits: int, flip: int = 0) -> DataFrame:
-        prefix = F.expr(f"shiftright(xxhash64(asin) & {2**63 - 1}, {63 - bits}) ^ {flip}")
-        return items.withColumn("part", prefix)
-
-    def best(pairs: DataFrame, *earlier: DataFrame) -> DataFrame:
-        found = positive_similarities(item_similarity(_in_both_orders(pairs)))
-        for lists in earlier:
-            found = found.union(lists.select("asin", "neighbor_asin", "n_common", "sim"))
-        return materialize(top_neighbors(found, k))
-
-    everyone = part(common.items, halvings)
-    lists = best(common.sums(everyone, everyone, _EACH_PAIR_ONCE, ["part"]))
-    items = common.items.withColumn("settled", F.lit(False))
-    for bits in range(halvings, 0, -1):
-        superseded = lists, items
-        items = _settle(items, lists, k, quality)
-        # These pairs agree in all of their first bits but the last.
-        sides = part(items.where("NOT settled"), bits), part(items, bits, flip=1)
-        lists = best(common.sums(*sides, f"b.settled OR {_EACH_PAIR_ONCE}", ["part"]), lists)
-        release(*superseded)
-    return lists
+    grade = F.expr(f"int({GRADES_PER_DOUBLING} * log2(sum(n_rated))) AS grade")
+    graded = materialize(common.items.join(matrix.ratings.groupBy("asin").agg(grade), "asin"))
+    n_by_grade = dict(graded.groupBy("grade").count().collect())
+    n_pilots = min(max(sum(n_by_grade.values()) // PILOT_ONE_IN, PILOT_ITEMS[0]), PILOT_ITEMS[1])
+    pilots = graded.orderBy(F.md5("asin")).limit(n_pilots).selectExpr("asin", "true AS pilot")
+    items = graded.join(F.broadcast(pilots), "asin", "left").fillna({"pilot": False})
+    items = materialize(items)
+
+    exact = common.sums(items.where("pilot"), items, f"NOT b.pilot OR {_EACH_PAIR_ONCE}")
+    exact = materialize(exact)
+    budget = _smallest_budget(_positive(exact), items, max(n_by_grade, default=0), k, quality)
+    halvings = {max(one - budget, 0) // GRADES_PER_DOUBLING for one in n_by_grade} or {0}
+    rest = items.where("NOT pilot").withColumn(
+        "halvings", F.expr(f"greatest(grade - {budget:d}, 0) DIV {GRADES_PER_DOUBLING}")
+    )
+    # A pair meets in the part of the item that keeps more partners.
+    keeping = rest.withColumn("part", _part("halvings"))
+    kept = rest.withColumn("bits", F.explode(F.lit(sorted(halvings)))).where("bits <= halvings")
+    wanted = f"a.halvings < b.halvings OR {_EACH_PAIR_ONCE}"
+    sampled = common.sums(keeping, kept.withColumn("part", _part("bits")), wanted, ["part"])
+    release(graded)
+    return top_neighbors(_positive(exact.union(sampled)), k)
 
 
 def item_families(
@@ -198,23 +201,45 @@ def item_families(
     )
 
 
-def _settle(items: DataFrame, lists: DataFrame, k: int, quality: float) -> DataFrame:
-    """Mark more items as ``settled``, fullest lists first, as far as the loss allowed goes."""
-    totals = lists.groupBy("asin").agg(F.sum("sim").alias("total"))
-    graded = (
-        items.join(totals, "asin", "left")
-        .fillna({"total": 0})
-        .withColumn("grade", F.expr(f"IF(settled, 101, floor(100 * round(total, 6) / {k:d}))"))
+def _positive(pairs: DataFrame) -> DataFrame:
+    return positive_similarities(item_similarity(_in_both_orders(pairs)))
+
+
+def _part(bits: str) -> Column:
+    """The last ``bits`` of an item's hash, behind a 1 that tells how many they are."""
+    return F.expr(f"pmod(xxhash64(asin), shiftleft(1L, int({bits}))) + shiftleft(1L, int({bits}))")
+
+
+def _smallest_budget(
+    similarities: DataFrame, items: DataFrame, highest: int, k: int, quality: float
+) -> int:
+    """The lowest grade that, as the budget, safely leaves the pilots' lists their quality."""
+    grades = items.selectExpr("asin AS other_asin", "grade AS other_grade")
+    differing = f"(xxhash64(asin) ^ xxhash64(other_asin)) | {2**62}"
+    shared_bits = f"bit_count((({differing}) & -({differing})) - 1)"
+    # The lowest budget under which one of a pair's items keeps the other.
+    needed = f"least(grade, other_grade) + 1 - {GRADES_PER_DOUBLING} * ({shared_bits} + 1)"
+    order = [F.desc("sim"), "other_asin"]
+    pairs = (
+        similarities.join(F.broadcast(items.where("pilot")), "asin")
+        .join(grades, "other_asin")
+        .selectExpr("asin", "other_asin", "sim", f"greatest({needed}, 0) AS needed")
     )
-    grades = graded.groupBy("grade").agg(F.count("*"), F.sum("total")).collect()
-    allowed, lowest = (1 / quality - 1) * sum(total for _, _, total in grades), 101
-    for grade, n_items, total in sorted(grades, reverse=True):
-        allowed -= k * n_items - total
-        if allowed < 0:
-            break
-        lowest = grade
-    marked = graded.withColumn("settled", F.col("grade") >= lowest)
-    return materialize(marked.select(*items.columns))
+    few = top_per_group(pairs, ["asin", "needed"], order, k)
+    under_each = few.withColumn("budget", F.explode(F.sequence("needed", F.lit(highest))))
+    lists = top_per_group(under_each, ["asin", "budget"], order, k)
+    totals = defaultdict(dict)
+    for budget, asin, total in lists.groupBy("budget", "asin").agg(F.sum("sim")).collect():
+        totals[budget][asin] = total
+
+    def is_safe(budget: int) -> bool:
+        found, best = totals[budget], totals[highest]
+        surplus = [found.get(asin, 0) - quality * total for asin, total in best.items()]
+        mean = sum(surplus) / max(len(surplus), 1)
+        # One more list that is lost entirely stands in for the items that no pilot resembles.
+        return sum(surplus) >= PILOT_MARGIN * math.hypot(k, *(one - mean for one in surplus))
+
+    return next(filter(is_safe, range(highest)), highest)
 
 
 def _set_aside(matrix: UtilityMatrix, busiest: Row | None) -> tuple[DataFrame, DataFrame]:

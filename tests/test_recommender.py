@@ -8,13 +8,7 @@ import pytest
 
 from starsift.operators import backtest, recommend, similarity, top_items
 from starsift.operators.graph import connected_components
-from starsift.operators.ratings import (
-    Rules,
-    UtilityMatrix,
-    item_profiles,
-    rating_core,
-    user_profiles,
-)
+from starsift.operators.ratings import Rules, UtilityMatrix, rating_core
 from starsift.operators.text_neighbors import text_item_neighbors
 from starsift.plans import inputs, neighbors_sql
 from starsift.sources.scratch import materialize
@@ -129,35 +123,13 @@ def test_tiles_and_the_busiest_reviewer_change_no_sum(
     assert_rows(similarity.co_rated_pairs(matrix, targets, partners, tile_ratings=6), expected)
 
 
-def test_top_items_are_the_same_in_tiles_and_by_join(spark, lopsided, as_if_large, monkeypatch):
-    monkeypatch.setattr(top_items, "HUB_SHARE", 0.3)
-    monkeypatch.setattr(top_items, "SEARCH_STEPS", (2, 4))
+def test_top_items_are_the_same_with_hubs_and_by_join(spark, lopsided, as_if_large, monkeypatch):
+    monkeypatch.setattr(top_items, "MAX_HUBS", 12)
     matrix = matrix_of(spark, lopsided, replace(ANY_SUPPORT, max_neighbors=10))
     neighbors = materialize(similarity.item_neighbors(matrix))
     joined = top_items.top_items(recommend.missing_ratings(matrix.ratings, neighbors), 3).toArrow()
-    tiled = top_items.predict_in_tiles(matrix, neighbors, 3, rows=2, columns=3)
     assert joined.num_rows > 100
-    assert_same_rows(top_items.top_items(tiled, 3), joined)
-    assert_same_rows(top_items.recommend_top_items(matrix, 3, tile_ratings=1), joined)
-
-
-def test_a_hot_items_profile_can_come_in_parts(spark, lopsided):
-    profiles = item_profiles(matrix_of(spark, lopsided).ratings, part_rows=10)
-    parts = profiles.where("asin = 'i0'").collect()
-    assert len(parts) == 5
-    assert dict(pair for part in parts for pair in part.ratings) == lopsided["i0"]
-
-
-@pytest.mark.parametrize("profiles", [item_profiles, user_profiles])
-def test_a_profile_with_a_third_of_the_ratings_is_cut_evenly(spark, as_if_large, profiles):
-    ratings = spark.range(3000).selectExpr(
-        "IF(id % 3 = 0, 'hot', string(id)) AS asin",
-        "IF(id % 3 = 1, 'hot', string(id)) AS reviewer_id",
-        "3D AS rating",
-    )
-    sizes = [row.n for row in profiles(ratings, part_rows=100).select("n").collect()]
-    assert sum(sizes) == 3000
-    assert max(sizes) < 150
+    assert_same_rows(top_items.recommend_top_items(matrix, 3, neighbors, hub_size=2), joined)
 
 
 def test_approximate_neighbours_are_true_and_nearly_the_best(spark):
