@@ -42,10 +42,11 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(matching or []) == len(system.listStatus(resolved))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
-    system, resolved = resolve(spark, folder)
-    return system.getContentSummary(resolved).getLength()
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files under a path, which may be a glob pattern."""
+    system, resolved = resolve(spark, path)
+    found = system.globStatus(resolved) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -26,19 +26,17 @@ from starsift.operators.similarity import item_neighbors
 from starsift.operators.skew import KeySplit, broadcast_if_few, join_skewed
 from starsift.operators.vocabulary import VOCABULARY_SIZE, usable_reviews, vocabulary_of
 from starsift.operators.word_summary import WordSummary
+from starsift.session import configured
 from starsift.sources import files
 from starsift.sources.reviews import parse_ratings, parse_texts
 from starsift.sources.scratch import materialize, release, with_known_size
 from starsift.sources.settings import pin_settings
 from starsift.sources.sinks import read_results, write_results
 from starsift.sources.store import DELETED, Store, Table
+from starsift.streaming.revisions import CHAINED_STATE, rating_changes, running_item_means
 from starsift.streaming.runner import CATCH_UP, Pace, RunningJob, follow_keyed_state, follow_lines
 
 LATEST_RATINGS = Table("ratings", RATING_SCHEMA, RATING_KEYS)
-REVISITED = Table("revisited", "reviewer_id string, asin string, rating double", RATING_KEYS)
-ITEM_SUMS = Table(
-    "item_sums", "asin string, magnitude int, n bigint, total double", ("asin", "magnitude")
-)
 ITEM_MEANS = Table(
     "item_means", "asin string, n_reviewers bigint, mean double, supported boolean", ("asin",)
 )
@@ -47,6 +45,9 @@ PREDICTIONS = Table(
     "predictions", "asin string, reviewer_id string, prediction double", ("asin", "reviewer_id")
 )
 ARCHIVE_RATINGS = "archive_ratings"
+# Without a figure from the caller, state is sized for one pair per byte of the first backlog, which
+# leaves room for some fifty times as much, and for at least this many pairs.
+MIN_EXPECTED_PAIRS = 1_000_000
 
 
 def stream_latest_ratings(
@@ -67,37 +68,30 @@ def stream_item_means(
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
     strict: bool = False,
+    expected_pairs: int = 0,
 ) -> RunningJob:
     """Keep each item's ``n_reviewers``, ``mean`` rating and whether it is ``supported``.
 
-    A new rating is added to its item's count and sum, and the one it replaces is taken out. Ratings
-    of very different magnitude have separate sums, so even an absurd one leaves no trace.
+    A new rating is added to its item's sums, and the one it replaces is taken out. Both ratings and
+    sums are keyed state, so a batch reads no stored table. ``expected_pairs`` is how many pairs of
+    reviewer and item the state is laid out for at the first start; 0 goes by the files then there.
     """
     pin_settings(spark, output, {"min_item_reviewers": rules.min_item_reviewers})
-    store = Store(spark, output)
-
-    def add_up(pairs: DataFrame) -> None:
-        magnitude = "int(coalesce(rint(log2(abs(rating)) / 16), 0)) AS magnitude"
-        sums = materialize(
-            _rating_changes(store, pairs)
-            .selectExpr("asin", magnitude, "n", "n * rating AS total")
-            .unionByName(store.lookup(ITEM_SUMS, pairs.select("asin")))
-            .groupBy(*ITEM_SUMS.keys)
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    store, layout = Store(spark, output), files.child(output, "_state_layout.json")
+    if not files.exists(spark, layout):
+        n_pairs = expected_pairs or max(files.size_in_bytes(spark, path), MIN_EXPECTED_PAIRS)
+        files.create_json(spark, layout, {"expected_pairs": n_pairs})
+
+    def means(reviews: DataFrame) -> DataFrame:
+        changes = rating_changes(all_ratings(reviews), **files.read_json(spark, layout))
+        supported = F.col("n_reviewers") >= rules.min_item_reviewers
+        return running_item_means(changes).withColumn("supported", supported)
+
+    upsert = partial(store.upsert, ITEM_MEANS)
+    with configured(spark, CHAINED_STATE):
+        return follow_keyed_state(
+            path, store, parse_ratings, means, upsert, ITEM_MEANS, pace, strict
         )
-        means = (
-            sums.where("n > 0")
-            .groupBy("asin")
-            .agg(F.expr("sum(n) AS n_reviewers"), F.expr("sum(total) / sum(n) AS mean"))
-            .withColumn("supported", F.col("n_reviewers") >= rules.min_item_reviewers)
-        )
-        store.upsert(ITEM_SUMS, sums.withColumn(DELETED, F.col("n") == 0))
-        store.upsert(ITEM_MEANS, means)
-        release(sums)
-
-    return follow_keyed_state(
-        path, store, parse_ratings, _latest_and_earlier, add_up, ITEM_MEANS, pace, strict
-    )
 
 
 def stream_word_effects(
@@ -201,43 +195,3 @@ def _predictions(evidence: DataFrame, rules: Rules) -> DataFrame:
             F.expr("by_rank[0] IS NOT NULL").alias(DELETED),
         )
     )
-
-
-def _latest_and_earlier(reviews: DataFrame) -> DataFrame:
-    """Each pair's latest ``rating``, and its ``earlier`` one in another batch, null if it is new.
-
-    The state holds a pair's latest ratings in the batches with the highest and the lowest time
-    stamp. So ``earlier`` is the rating being replaced when the pair comes for the second time.
-    """
-    now = "unix_millis(current_timestamp())"
-    return (
-        all_ratings(reviews)
-        .withColumn("batch", F.expr(now))
-        .groupBy(*RATING_KEYS)
-        .agg(
-            F.expr("max(struct(unix_review_time, rating)).rating AS rating"),
-            F.expr("max(struct(batch, unix_review_time, rating)) AS last"),
-            F.expr("max(struct(-batch AS batch, unix_review_time, rating)) AS first"),
-        )
-        .selectExpr(
-            *RATING_KEYS,
-            "rating",
-            f"CASE WHEN last.batch != {now} THEN last.rating "
-            f"WHEN -first.batch != {now} THEN first.rating END AS earlier",
-        )
-    )
-
-
-def _rating_changes(store: Store, pairs: DataFrame) -> DataFrame:
-    """Each ``rating`` of an ``asin`` that starts to count (``n`` is 1) or is replaced (-1).
-
-    A streaming aggregate does not give the value it replaces. For the few pairs that come in more
-    than one batch, the rating that counts is therefore also kept in a table.
-    """
-    added, again = pairs.selectExpr("asin", "rating", "1 AS n"), pairs.where("earlier IS NOT NULL")
-    if again.isEmpty():
-        return added
-    counted = store.lookup(REVISITED, again.select(*RATING_KEYS)).toDF(*RATING_KEYS, "counted")
-    store.upsert(REVISITED, again)
-    replaced = again.join(counted, list(RATING_KEYS), "left")
-    return added.union(replaced.selectExpr("asin", "coalesce(counted, earlier)", "-1"))

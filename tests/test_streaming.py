@@ -173,6 +173,16 @@ def test_a_replaced_rating_leaves_no_trace_in_the_mean(spark, inbox, tmp_path):
     assert rows_of(Store(spark, output).read(QUARANTINED).select("line")) == [("{",)] * len(steps)
 
 
+def test_quick_batches_count_a_pair_once_whatever_size_is_asked_for_later(spark, inbox, tmp_path):
+    paths, pace = (str(inbox), str(tmp_path / "output")), Pace(files_per_batch=1)
+    for first, expected_pairs in ((0, 1), (3, 10**9)):
+        for n in range(first, first + 3):
+            arrive(inbox, f"{n}.json", "\n".join(rating_line(u, "A", n, n) for u in ("p", f"q{n}")))
+        job = reviews.stream_item_means(spark, *paths, pace=pace, expected_pairs=expected_pairs)
+        means = job.finish()
+    assert_rows(means, [("A", 7, 20 / 7, False)])
+
+
 def test_a_strict_stream_with_state_stops_and_loses_nothing(spark, inbox, tmp_path):
     arrive(inbox, "1.json", rating_line("p", "A", 3, 1) + "\n[]")
     paths = str(inbox), str(tmp_path / "output")
@@ -196,6 +206,5 @@ def test_a_batch_of_one_line_reads_no_stored_ratings(spark, tmp_path, plan):
         result = plan(spark, folder, output)
     scanned = set(re.findall(r"output/(?:tables/)?([a-z]\w+)", "".join(seen)))
     assert seen
-    assert scanned <= {"item_sums", "neighbors"}
-    assert ("item_sums" in scanned) == (plan is streams.stream_item_means)
+    assert scanned <= {"neighbors"}
     assert rows_of(result) != before
