@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.intake import take_in_files
 from starsift.operators.text import token_counts
+from starsift.operators.topics import TOPIC_WORDS_SCHEMA, TopicModel, TopicSettings, topic_report
 from starsift.operators.vocabulary import VOCABULARY_SIZE, usable_reviews
 from starsift.operators.word_effects import TOP_WORDS, word_associations, word_effect_changes
 from starsift.operators.word_summary import RATING_SUMS_SCHEMA, TOKEN_SUMS_SCHEMA, WordSummary
@@ -15,6 +16,7 @@ from starsift.sources.quarantine import quarantining
 from starsift.sources.reviews import parse_texts
 from starsift.sources.sinks import FORMATS, write_results
 from starsift.sources.store import Store, Table
+from starsift.sources.tables import empty_table
 
 SummaryTables = tuple[Table, Table]
 
@@ -44,6 +46,26 @@ def report_word_associations(
         )
 
 
+def report_topics(
+    archive: DataFrame, output: str, topic_settings: TopicSettings = TopicSettings()
+) -> DataFrame:
+    """Learn the topics of all review texts, and report which go with high and low ratings.
+
+    Writes the model, its ``topic_words``, each review's ``topic_shares`` and the report,
+    ``topics``. Texts without any word give no model and no topics.
+    """
+    spark = archive.sparkSession
+    if model := TopicModel.fit(archive, topic_settings):
+        model.save(spark, output)
+        words, shares = model.topic_words(spark), model.shares(archive)
+    else:
+        words = empty_table(spark, TOPIC_WORDS_SCHEMA)
+        shares = archive.selectExpr("review_id", "overall", "CAST(NULL AS array<double>) AS shares")
+    words = write_results(words, output, "topic_words")
+    shares = write_results(shares, output, "topic_shares")
+    return write_results(topic_report(words, shares), output, "topics", sort_by=["topic"])
+
+
 def export_token_counts(reviews: DataFrame, output: str) -> DataFrame:
     """Write every token's count, sorted by token, into one folder per format.
 

@@ -139,6 +139,11 @@ def joint_word_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_models.joint_word_effects(tokenized_reviews(spark, data_dir))
 
 
+def review_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store ten topics with each review's shares of them, and report their ties to the rating."""
+    return jobs.report_topics(review_texts(spark, data_dir), output_folder(spark, output))
+
+
 def rating_from_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and store a word model on reviews before 2019, and score the later ones with it."""
     usable = tokenized_reviews(spark, data_dir)
