@@ -13,6 +13,7 @@ from starsift.functions.hashing import DEFAULT_SEED
 from starsift.jobs import collections, intake, ratings, samples, words
 from starsift.operators.ratings import DEFAULT_RULES, Rules
 from starsift.operators.sampling import DEFAULT_FRACTION, Design
+from starsift.operators.topics import TopicSettings
 from starsift.session import build_session
 from starsift.sources.quarantine import InvalidLineError
 from starsift.sources.reviews import REVIEW_SCHEMA
@@ -75,6 +76,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "audit-reviews": intake.audit_reviews,
     "upsert-ratings": ratings.upsert_latest_ratings,
     "refresh-neighbors": ratings.refresh_item_neighbors,
+    "rating-history": ratings.store_rating_history,
+    "ratings-at": ratings.export_ratings_at,
+    "topics": words.report_topics,
     "refresh-words": words.refresh_word_effects,
     "stream-transactions": transaction_streams.land_transactions,
     "stream-key-sample": transaction_streams.stream_key_sample,
@@ -146,9 +150,16 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "output":
             add("--output", required=True, help="the folder for this job's tables")
         case "part_rows":
-            add("--part-rows", type=int, help="cut a profile into parts of this many ratings")
+            add("--part-rows", type=int, help="the ratings on one page of a profile")
         case "archive":
             add("--archive", required=True, help="Parquet table of earlier reviews")
+        case "history":
+            add("history", metavar="HISTORY", help="the output folder of rating-history")
+        case "time":
+            add("--time", type=int, required=True, help="seconds since 1970 UTC")
+        case "topic_settings":
+            for name, default in asdict(parameter.default).items():
+                _add_setting(command, name, default)
         case "strict":
             add("--strict", action="store_true", help="stop at an invalid line")
         case "only_once":
@@ -195,6 +206,8 @@ def _value(name: str, spark: SparkSession, options: argparse.Namespace) -> Any:
             return options.targets or spark.read.text(options.targets_file).toDF("asin")
         case "rules":
             return Rules(**{rule: getattr(options, rule) for rule in asdict(DEFAULT_RULES)})
+        case "topic_settings":
+            return TopicSettings(*(getattr(options, name) for name in asdict(TopicSettings())))
         case "designs":
             return [
                 samples.by_field(options.key_position, fraction, options.seed, options.bucket)

@@ -5,6 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.intake import take_in_files
+from starsift.jobs.support import RATING_TALLIES, advance_matrix
+from starsift.operators.history import HISTORY_SCHEMA, rating_history, ratings_as_of
 from starsift.operators.ratings import (
     DEFAULT_RULES,
     RATING_KEYS,
@@ -20,8 +22,9 @@ from starsift.operators.similarity import item_neighbors
 from starsift.sources.lines import Paths, read_lines
 from starsift.sources.quarantine import quarantining
 from starsift.sources.reviews import parse_ratings
+from starsift.sources.scratch import materialize
 from starsift.sources.settings import pin_settings
-from starsift.sources.sinks import write_results
+from starsift.sources.sinks import read_results, write_results
 from starsift.sources.store import Store, Table, differences
 
 RATINGS = Table("ratings", f"{RATING_SCHEMA}, status string", RATING_KEYS)
@@ -31,6 +34,7 @@ NEIGHBORS = Table(
     ("asin", "neighbor_asin"),
 )
 ARCHIVE_NEIGHBORS = Table("archive_neighbors", NEIGHBORS.schema, NEIGHBORS.keys)
+HISTORY = "rating_history"
 
 
 def predict_targets(
@@ -83,25 +87,27 @@ def refresh_item_neighbors(
 
     Returns every neighbour of the archive's lists or the current ones, with ``sim_before`` and
     ``sim_after``. One new rating moves its item's mean and with it all that item's similarities, so
-    the lists are scored anew from the stored ratings. Only new ratings and the differences between
-    the lists are written. Other targets or rules than at the first run need another output.
+    the lists are scored anew, but only from the ratings of the targets' reviewers. Support counts
+    and item means are stored and follow the changes. A refresh thus scans the stored ratings three
+    times and writes only differences. Other targets or rules need another output.
     """
     pin_recommender(archive.sparkSession, output, targets, rules)
     store = Store(archive.sparkSession, output)
 
-    def current_neighbors() -> DataFrame:
-        return item_neighbors(UtilityMatrix.around(store.read(RATINGS), targets, rules), targets)
+    def neighbors_after(changes: DataFrame) -> DataFrame:
+        matrix = advance_matrix(store, store.read(RATINGS), changes, targets, rules)
+        return item_neighbors(matrix, targets)
 
     def apply_reviews(reviews: DataFrame) -> None:
-        merge_ratings(store, reviews)
-        changes = differences(store.read(NEIGHBORS), current_neighbors(), NEIGHBORS.keys)
-        store.upsert(NEIGHBORS, changes)
+        current = neighbors_after(merge_ratings(store, reviews))
+        store.upsert(NEIGHBORS, differences(store.read(NEIGHBORS), current, NEIGHBORS.keys))
 
     if not store.has_table(ARCHIVE_NEIGHBORS):
         with store.commit():
-            seed_ratings(store, archive)
-            store.replace(NEIGHBORS, current_neighbors())
+            store.replace(NEIGHBORS, neighbors_after(seed_ratings(store, archive)))
             store.keep_copy(NEIGHBORS, ARCHIVE_NEIGHBORS)
+    elif not store.has_table(RATING_TALLIES):
+        raise ValueError(f"{output} was written without support counts and cannot resume")
     take_in_files(store, paths, parse_ratings, apply_reviews, strict)
 
     before = store.read(ARCHIVE_NEIGHBORS).selectExpr(*NEIGHBORS.keys, "sim AS sim_before")
@@ -109,6 +115,25 @@ def refresh_item_neighbors(
     return before.join(after, list(NEIGHBORS.keys), "full")
 
 
+def store_rating_history(archive: DataFrame, output: str) -> DataFrame:
+    """Store every rating with the period it was current and the standings just before it.
+
+    The table is sorted by time, so reading the ratings of a past day skips all later files.
+    """
+    history = rating_history(archive)
+    return write_results(history, output, HISTORY, sort_by=["valid_from", *RATING_KEYS])
+
+
+def read_ratings_at(spark: SparkSession, output: str, time: int) -> DataFrame:
+    """The ratings current at a Unix time, from the history that is stored in an output folder."""
+    return ratings_as_of(read_results(spark, output, HISTORY, HISTORY_SCHEMA), time)
+
+
+def export_ratings_at(spark: SparkSession, history: str, time: int, output: str) -> DataFrame:
+    """Write the ratings that were current at a Unix time, as the table ``ratings``."""
+    return write_results(read_ratings_at(spark, history, time), output, "ratings")
+
+
 def pin_recommender(spark: SparkSession, output: str, targets: Targets, rules: Rules) -> None:
     """Tie an output to its rules and to its set of targets, in whatever order those are given."""
     distinct = target_table(spark, targets).distinct()
@@ -116,23 +141,26 @@ def pin_recommender(spark: SparkSession, output: str, targets: Targets, rules: R
     pin_settings(spark, output, asdict(rules) | digest.first().asDict())
 
 
-def seed_ratings(store: Store, archive: DataFrame) -> None:
-    """Make the archive's latest ratings the stored ones."""
+def seed_ratings(store: Store, archive: DataFrame) -> DataFrame:
+    """Make the archive's latest ratings the stored ones, and return them as changes."""
     store.replace(RATINGS, latest_ratings(archive).selectExpr("*", "'unchanged' AS status"))
+    return store.read(RATINGS).selectExpr(*RATING_KEYS, "rating", "1 AS n")
 
 
 def merge_ratings(store: Store, reviews: DataFrame) -> DataFrame:
-    """Store the ratings that are newer than those stored, and return their keys.
+    """Store the ratings that are newer than those stored, and return the changes that this makes.
 
     A late, older review changes nothing, so the order of deliveries does not matter.
     """
     stored = store.lookup(RATINGS, reviews.select(*RATING_KEYS)).selectExpr(
         *RATING_KEYS, "struct(unix_review_time, rating) AS stored", "status AS stored_status"
     )
-    newer = (
+    newer = materialize(
         latest_ratings(reviews)
         .join(stored, list(RATING_KEYS), "left")
         .where("stored_status IS NULL OR struct(unix_review_time, rating) > stored")
         .selectExpr("*", "IF(stored_status != 'inserted', 'updated', 'inserted') AS status")
     )
-    return store.upsert(RATINGS, newer)
+    store.upsert(RATINGS, newer)
+    replaced = newer.where("stored IS NOT NULL").selectExpr(*RATING_KEYS, "stored.rating", "-1")
+    return newer.selectExpr(*RATING_KEYS, "rating", "1 AS n").union(replaced)

@@ -72,15 +72,12 @@ def scan_groups(
     across = Window.partitionBy(*by).orderBy("_piece")
     place, order = F.struct("_piece", *by).alias("_place"), F.struct(*order_by)
 
+    far = (one.over(F.col(name), across).alias(f"_far_{name}") for name, one in measures.items())
     # Only groups that cross a range's end are left: at most two rows for each range.
     carried = (
         pieces.groupBy("_piece", *by)
         .agg(*(one.summary(one.value, order).alias(name) for name, one in measures.items()))
-        .select(
-            place,
-            F.count("*").over(Window.partitionBy(*by)).alias("_n_pieces"),
-            *(one.over(F.col(name), across).alias(f"_far_{name}") for name, one in measures.items()),
-        )
+        .select(place, F.count("*").over(Window.partitionBy(*by)).alias("_n_pieces"), *far)
         .where("_n_pieces > 1")
     )
     near = (one.over(one.value, inside).alias(f"_near_{name}") for name, one in measures.items())

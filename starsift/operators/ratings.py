@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import is_finite
-from starsift.operators.relational import in_parts, latest_per_key
+from starsift.operators.relational import latest_per_key
 from starsift.operators.skew import KeySplit, broadcast_if_few, with_key_stats
 from starsift.sources.scratch import is_small, materialize, release, with_known_size
 
@@ -74,12 +74,13 @@ def min_support_filter(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 class UtilityMatrix:
     """The stored output of ``min_support_filter``, with the item statistics that jobs share.
 
-    If ``ratings`` holds only some of the reviewers, the statistics come from the ``whole`` matrix.
+    If ``ratings`` holds only some of the reviewers, the statistics come from the whole matrix's
+    ``tallies``: rows that say that an ``asin`` has ``n`` more of some ``rating``.
     """
 
     ratings: DataFrame
     rules: Rules = DEFAULT_RULES
-    whole: DataFrame | None = None
+    tallies: DataFrame | None = None
 
     @classmethod
     def from_reviews(cls, reviews: DataFrame, rules: Rules = DEFAULT_RULES) -> "UtilityMatrix":
@@ -99,13 +100,15 @@ class UtilityMatrix:
             select_targets(whole, targets).select("reviewer_id", "n_rated").distinct()
         )
         split = KeySplit.measure(raters, "reviewer_id", ["asin"], "n_rated")
-        return cls(materialize(split.join(whole, raters, "left_semi")), rules, whole)
+        tallies = whole.selectExpr("asin", "rating", "1 AS n")
+        return cls(materialize(split.join(whole, raters, "left_semi")), rules, tallies)
 
     @cached_property
     def items(self) -> DataFrame:
         """Each ``asin`` with the number ``n`` and the ``mean`` of its ratings."""
-        stats = F.count("*").alias("n"), F.avg("rating").alias("mean")
-        return with_known_size((self.whole or self.ratings).groupBy("asin").agg(*stats))
+        tallies = self.tallies or self.ratings.withColumn("n", F.lit(1))
+        stats = F.expr("sum(n) AS n"), F.expr("sum(n * rating) / sum(n) AS mean")
+        return with_known_size(tallies.groupBy("asin").agg(*stats))
 
     @cached_property
     def by_item(self) -> KeySplit:
@@ -129,26 +132,6 @@ def select_targets(items: DataFrame, targets: Targets) -> DataFrame:
     return items.join(target_table(items.sparkSession, targets), "asin", "left_semi")
 
 
-def item_profiles(ratings: DataFrame, part_rows: int | None = None) -> DataFrame:
-    """The matrix by rows: ``asin, n, mean`` and the ``ratings`` listed by reviewer.
-
-    Spark limits a row to 2 GB, some 40 million ratings. With ``part_rows``, a larger item comes
-    as several rows numbered by ``part``, each describing its own share of the ratings.
-    """
-    listed = F.expr("sort_array(collect_list(struct(reviewer_id, rating))) AS ratings")
-    groups = in_parts(ratings, "asin", "reviewer_id", part_rows)
-    return groups.agg(F.count("*").alias("n"), F.avg("rating").alias("mean"), listed)
-
-
-def user_profiles(ratings: DataFrame, part_rows: int | None = None) -> DataFrame:
-    """The matrix by columns: ``reviewer_id, n`` and the ``ratings`` listed by item.
-
-    ``part_rows`` does the same as for ``item_profiles``.
-    """
-    listed = F.expr("sort_array(collect_list(struct(asin, rating))) AS ratings")
-    return in_parts(ratings, "reviewer_id", "asin", part_rows).agg(F.count("*").alias("n"), listed)
-
-
 def with_newest_rating(ratings: DataFrame) -> DataFrame:
     """Add the reviewer's ``newest_asin`` and ``newest_rating``; ties go to the larger asin.
 

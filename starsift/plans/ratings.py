@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import ratings as jobs
-from starsift.operators import baselines, factors, ratings
+from starsift.operators import baselines, factors, itemsets, profiles, ratings
+from starsift.operators.profiles import PAGE_RATINGS, Axis
 from starsift.operators.ratings import RATING_KEYS, latest_ratings
 from starsift.plans.inputs import targets, utility_matrix
 from starsift.sources.reviews import read_reviews
@@ -39,14 +40,42 @@ def upsert_latest_ratings(
     return jobs.upsert_latest_ratings(archive, feed, output_folder(spark, output))
 
 
-def item_profiles(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
-    """Each item's row of the utility matrix with its mean, or parts of about ``part_rows``."""
-    return ratings.item_profiles(_supported(spark, data_dir), part_rows)
+def rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every rating with the period it was current and the standings just before it."""
+    archive = read_table(spark, data_dir, "reviews")
+    return jobs.store_rating_history(archive, output_folder(spark, output))
 
 
-def user_profiles(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
-    """Each reviewer's column of the utility matrix, or parts of about ``part_rows`` ratings."""
-    return ratings.user_profiles(_supported(spark, data_dir), part_rows)
+def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's row of the utility matrix, with its mean."""
+    return profiles.item_profiles(utility_matrix(spark, data_dir).ratings)
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's column of the utility matrix."""
+    return profiles.user_profiles(utility_matrix(spark, data_dir).ratings)
+
+
+def item_profile_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, part_rows: int = PAGE_RATINGS
+) -> DataFrame:
+    """Store each item's row of the utility matrix in ordered pages of ``part_rows`` ratings."""
+    return _store_pages(spark, data_dir, output, "item_profiles", profiles.BY_ITEM, part_rows)
+
+
+def user_profile_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None, part_rows: int = PAGE_RATINGS
+) -> DataFrame:
+    """Store each reviewer's column of the utility matrix in ordered pages of ``part_rows``."""
+    return _store_pages(spark, data_dir, output, "user_profiles", profiles.BY_REVIEWER, part_rows)
+
+
+def rated_together_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the rules 'reviewers who rated all these items also rated that one'."""
+    rules = itemsets.rated_together_rules(utility_matrix(spark, data_dir))
+    return write_results(rules, output_folder(spark, output), "rules")
 
 
 def target_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +109,12 @@ def factor_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_item_neighbors(model.item_factors)
 
 
+def _store_pages(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, axis: Axis, size: int
+) -> DataFrame:
+    pages = profiles.profile_pages(utility_matrix(spark, data_dir).ratings, axis, size)
+    return write_results(pages, output_folder(spark, output), name, sort_by=[axis.key, "page"])
+
+
 def _supported(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.min_support_filter(materialize(current_ratings(spark, data_dir)))

@@ -22,6 +22,20 @@ def kept_ratings(source: str = "reviews") -> str:
     """
 
 
+def profile_pages(key: str, member: str) -> str:
+    """Each key's kept ratings in pages of 1000, listed by member."""
+    return f"""
+    SELECT {key}, place // 1000 AS page, (n + 999) // 1000 AS n_pages, n, min(mean) AS mean,
+           min({member}) AS first_id, max({member}) AS last_id,
+           list(struct_pack({member}, rating) ORDER BY {member}) AS ratings
+    FROM (
+        SELECT *, row_number() OVER (own ORDER BY {member}) - 1 AS place,
+               count(*) OVER own AS n, avg(rating) OVER own AS mean
+        FROM ({kept_ratings()}) WINDOW own AS (PARTITION BY {key})
+    ) GROUP BY ALL
+    """
+
+
 LATEST_RATINGS = latest_ratings()
 SUPPORTED_RATINGS = f"SELECT reviewer_id, asin, rating FROM ({kept_ratings()})"
 POOLED_SUPPORTED_RATINGS = f"""
@@ -49,6 +63,48 @@ SELECT reviewer_id, count(*) AS n, list(struct_pack(asin, rating) ORDER BY asin)
 FROM ({SUPPORTED_RATINGS}) GROUP BY reviewer_id
 """
 
+ITEM_PROFILE_PAGES = profile_pages("asin", "reviewer_id")
+USER_PROFILE_PAGES = profile_pages("reviewer_id", "asin")
+
+_STANDING = """(
+    SELECT count(*) AS n, avg(past.rating) AS mean FROM versions AS past
+    WHERE past.{key} = now.{key} AND now.valid_from IS NOT NULL
+          AND (past.valid_from IS NULL OR past.valid_from < now.valid_from)
+          AND (past.valid_to IS NULL OR past.valid_to >= now.valid_from)
+)"""
+RATING_HISTORY = f"""
+WITH versions AS (
+    SELECT reviewer_id, asin, (row_number() OVER pair)::INT AS version, max(overall) AS rating,
+           unix_review_time AS valid_from, lead(unix_review_time) OVER pair AS valid_to
+    FROM reviews WHERE reviewer_id IS NOT NULL AND asin IS NOT NULL AND isfinite(overall)
+    GROUP BY reviewer_id, asin, unix_review_time
+    WINDOW pair AS (PARTITION BY reviewer_id, asin ORDER BY unix_review_time NULLS FIRST)
+)
+SELECT now.*, item.n AS item_n, item.mean AS item_mean,
+       reviewer.n AS reviewer_n, reviewer.mean AS reviewer_mean
+FROM versions AS now,
+     LATERAL {_STANDING.format(key="asin")} AS item,
+     LATERAL {_STANDING.format(key="reviewer_id")} AS reviewer
+"""
+
+RATED_TOGETHER_RULES = f"""
+WITH RECURSIVE kept AS ({SUPPORTED_RATINGS}),
+held AS (
+    SELECT reviewer_id, [asin] AS asins FROM kept
+    UNION ALL
+    SELECT reviewer_id, asins || [asin] AS larger FROM held JOIN kept USING (reviewer_id)
+    WHERE asin > asins[-1] QUALIFY count(*) OVER (PARTITION BY asins, asin) >= 25
+),
+sets AS (SELECT asins, count(*) AS n FROM held GROUP BY asins),
+members AS (SELECT *, unnest(asins) AS asin FROM sets WHERE len(asins) > 1)
+SELECT given.asins AS given_asins, asin, members.n AS n_reviewers,
+       members.n / given.n AS confidence,
+       confidence / (alone.n / (SELECT count(DISTINCT reviewer_id) FROM kept)) AS lift
+FROM members
+JOIN sets AS given ON given.asins = [other FOR other IN members.asins IF other != asin]
+JOIN sets AS alone ON alone.asins = [asin]
+"""
+
 TARGET_MEANS = f"SELECT asin, n, mean FROM ({ITEM_PROFILES}) SEMI JOIN target_items USING (asin)"
 
 RATING_CORE = f"""

@@ -91,9 +91,10 @@ def test_profiles_can_be_written_in_parts(spark, tmp_path):
     pairs = [(f"u{(item + n) % 100}", f"i{item}") for item in range(60) for n in range(25)]
     reviews = [(n, *pair, 3.0, True, 1, "") for n, pair in enumerate(pairs)]
     folder, output = write_tables(tmp_path, {"reviews": reviews}), tmp_path / "output"
-    cli.main(["plan", "ratings.user_profiles", folder, "--part-rows", "5", "--output", str(output)])
-    parts = pq.read_table(output / "result").to_pandas().query("reviewer_id == 'u30'")
-    assert (parts.n.sum(), set(parts.part) <= set(range(5)), len(parts) > 2) == (25, True, True)
+    options = "--part-rows", "5", "--output", str(output)
+    cli.main(["plan", "ratings.user_profile_pages", folder, *options])
+    pages = pq.read_table(output / "result").to_pandas().query("reviewer_id == 'u30'")
+    assert (sorted(pages.page), set(pages.ratings.map(len))) == ([0, 1, 2, 3, 4], {5})
     with pytest.raises(ValueError, match="cannot be cut"):
         cli.run_plan(spark, "ratings.rating_core", folder, str(output), part_rows=5)
 

@@ -1,19 +1,24 @@
 """Incremental jobs, fed with real files in several deliveries."""
 
 import gzip
+import json
+import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from starsift.jobs import intake, ratings, words
-from starsift.operators.ratings import Rules
+from starsift.operators.ratings import Rules, UtilityMatrix
+from starsift.operators.similarity import item_neighbors
 from starsift.plans import feeds_sql, inputs, neighbors_sql, ratings_sql, words_sql
+from starsift.session import configured
 from starsift.sources import files
 from starsift.sources.quarantine import InvalidLineError
 from starsift.sources.store import Store
 from starsift.sources.tables import read_table, table_path
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame, recorded_plans, rows_of, run_sql
 
 
 def deliver(folder, table):
@@ -122,6 +127,28 @@ def test_neighbours_are_refreshed_in_steps(spark, odd_dir, archive, tmp_path, ou
     assert not [path for path in Store(spark, output).unused_paths() if "/ratings/" in path]
 
 
+def test_support_is_gained_in_three_scans_per_delivery(spark, as_if_large, tmp_path, output):
+    rng, rules, targets = random.Random(4), Rules(6, 3), ["i0", "i1", "i9"]
+    reviews = [("u0", "i0", 1e100, -1)] + [
+        (f"u{rng.randrange(20)}", f"i{int(12 * rng.random() ** 2)}", rng.randint(1, 5), time % 90)
+        for time in range(220)
+    ]
+    reviews[150] = ("u0", "i0", 2, 100)
+    schema = "reviewer_id string, asin string, overall double, unix_review_time bigint"
+    archive, names = frame(spark, schema, reviews[:60]), "reviewerID asin overall unixReviewTime"
+    for end in (140, 220):
+        lines = (json.dumps(dict(zip(names.split(), row))) for row in reviews[end - 80 : end])
+        (path := tmp_path / f"{end}.json").write_text("\n".join(lines))
+        whole_paths = configured(spark, {"spark.sql.maxMetadataStringLength": 10_000})
+        with whole_paths, recorded_plans() as seen:
+            ratings.refresh_item_neighbors(archive, str(path), targets, output, rules)
+        anew = UtilityMatrix.from_reviews(frame(spark, schema, reviews[:end]), rules)
+        stored = Store(spark, output).read(ratings.NEIGHBORS)
+        assert_same_rows(stored, item_neighbors(anew, targets).drop("n_common"))
+    assert not stored.isEmpty()
+    assert len(re.findall("tables/ratings/0+1-", "".join(seen))) == 3
+
+
 def test_neighbours_are_not_refreshed_for_other_targets_or_rules(archive, tmp_path, output):
     paths = deliver(tmp_path, "review_lines")
     first = rows_of(ratings.refresh_item_neighbors(archive, paths, ["I0", "I1"], output))

@@ -65,6 +65,10 @@ EXPECTED = {
     ratings.upsert_latest_ratings: ratings_sql.MERGED_RATINGS,
     ratings.item_profiles: ratings_sql.ITEM_PROFILES,
     ratings.user_profiles: ratings_sql.USER_PROFILES,
+    ratings.item_profile_pages: ratings_sql.ITEM_PROFILE_PAGES,
+    ratings.user_profile_pages: ratings_sql.USER_PROFILE_PAGES,
+    ratings.rating_history: ratings_sql.RATING_HISTORY,
+    ratings.rated_together_rules: ratings_sql.RATED_TOGETHER_RULES,
     ratings.target_means: ratings_sql.TARGET_MEANS,
     ratings.rating_core: ratings_sql.RATING_CORE,
     neighbors.predict_ratings: neighbors_sql.FEED_PREDICTIONS,
@@ -133,6 +137,7 @@ ESTIMATES = {
     words.word_permutation_test: [],
     words.joint_word_effects: [],
     words.rating_from_words: [],
+    words.review_topics: [],
     ratings.rating_baselines: [],
     ratings.factor_model_ratings: [],
     ratings.factor_item_neighbors: [],
