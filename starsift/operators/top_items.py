@@ -18,15 +18,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import ColumnOrName, as_column, evaluated_once
+from starsift.functions.columns import ColumnOrName, as_column
 from starsift.functions.numeric import round2
 from starsift.operators.ordered import scan_groups, sum_before
 from starsift.operators.ratings import RATING_KEYS, UtilityMatrix
-from starsift.operators.recommend import neighbor_ratings
 from starsift.operators.relational import top_per_group
 from starsift.operators.similarity import item_neighbors
 from starsift.operators.skew import KeySplit, join_skewed
 from starsift.sources.scratch import materialize, release
+from starsift.sources.tables import spread
 
 TOP_ITEMS = 10
 # A hub has more ratings than this, and is on more lists. Any other item adds at most this many
@@ -53,10 +53,10 @@ def recommend_top_items(
     """
     neighbors = neighbors or materialize(item_neighbors(matrix))
     hubs = _Hubs(matrix, neighbors, hub_size)
-    reached = materialize(_sparse_cells(matrix, neighbors, hubs.numbers))
-    unrated = reached.where("NOT rated").drop("rated")
-    best = materialize(top_items(hubs.predict(unrated, hubs.tastes, "reviewer_id"), k))
+    cells = materialize(_sparse_cells(matrix, neighbors, hubs))
+    best = materialize(top_items(cells.where("prediction IS NOT NULL"), k))
 
+    reached = cells.where("charted").select(*RATING_KEYS)
     members, cohorts = hubs.cohorts(reached, k)
     by_cohort = KeySplit.measure(cohorts, "cohort", ["reviewer_id"], "n_members")
     readers, stored = hubs.patterns(cohorts), []
@@ -73,13 +73,13 @@ def recommend_top_items(
         found = materialize(_contenders(readers, charts, start, end).drop("pattern").distinct())
         offers = by_cohort.join(bars, _best_for_cohorts(hubs, found, cohorts))
         offers = materialize(offers.where(_order("prediction") < F.col("bar")).select(*_CELL))
-        # The semi join lets a few cells filter the many during their scan.
-        known = reached.join(offers, list(RATING_KEYS), "left_semi")
+        # Joined this way first, a few offers filter the many cells during their scan.
+        known = reached.join(offers, list(RATING_KEYS))
         new = offers.join(known, list(RATING_KEYS), "left_anti")
         stored = [readers, found, offers, best]
         best = materialize(top_items(new.unionByName(best.select(*_CELL)).distinct(), k))
         start, end = end, DEPTH_GROWTH * end
-    release(readers, charts, members, cohorts, reached, hubs.numbers, hubs.tastes, hubs.lists)
+    release(readers, charts, members, cohorts, cells, hubs.numbers, hubs.tastes, hubs.lists)
     return best
 
 
@@ -111,30 +111,7 @@ class _Hubs:
             .groupBy("asin")
             .agg(F.expr("sort_array(collect_list(struct(hub, sim))) AS hubs"))
         )
-        self._min_rated = matrix.rules.min_rated_neighbors
-
-    def predict(self, cells: DataFrame, tastes: DataFrame, key: str) -> DataFrame:
-        """Add the hubs' share to stored cells' sums, and predict those with enough ratings."""
-        lookups = tastes.select(key, F.map_from_entries("taste").alias("taste"))
-        listed = join_skewed(cells, self.lists, "asin", [key], "left")
-        both = join_skewed(listed, lookups, key, ["asin"], "left", counted=cells)
-        sums = F.expr(
-            """aggregate(
-                filter(coalesce(hubs, array()), one -> taste[one.hub] IS NOT NULL),
-                struct(n, weight, total),
-                (sum, one) -> struct(
-                    sum.n + 1 AS n,
-                    sum.weight + one.sim AS weight,
-                    sum.total + one.sim * taste[one.hub] AS total
-                )
-            ) AS sums"""
-        )
-        kept = cells.drop("n", "weight", "total").columns
-        return (
-            both.select(evaluated_once(*kept, sums))
-            .where(F.col("sums.n") >= self._min_rated)
-            .select(*kept, round2(F.expr("sums.total / sums.weight")).alias("prediction"))
-        )
+        self.min_rated = matrix.rules.min_rated_neighbors
 
     def cohorts(self, reached: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
         """Store each reviewer's ``cohort``, and each cohort's ``taste`` and ``n_members``.
@@ -143,7 +120,7 @@ class _Hubs:
         """
         need = f"shiftleft(1L, int(ceil(log2({k:d} + coalesce(count, 0)))))"
         members = materialize(
-            self.tastes.where(F.size("taste") >= self._min_rated)
+            self.tastes.where(F.size("taste") >= self.min_rated)
             .join(reached.groupBy("reviewer_id").count(), "reviewer_id", "left")
             .selectExpr(
                 "reviewer_id",
@@ -175,28 +152,52 @@ class _Hubs:
     def _pairs(self, rows: DataFrame) -> DataFrame:
         """Every two, ``a`` and ``b``, of ``hubs``; each with itself if one rating is enough."""
         first = rows.withColumn("a", F.explode("hubs"))
-        if self._min_rated == 1:
+        if self.min_rated == 1:
             return first.withColumn("b", F.col("a")).drop("hubs")
         return first.withColumn("b", F.explode("hubs")).where("a.hub < b.hub").drop("hubs")
 
 
-def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The cells that are ``rated`` or reached without a hub, with their ``n, weight, total``."""
-    hub_ids = F.broadcast(hubs.selectExpr("asin AS neighbor_asin"))
+def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> DataFrame:
+    """The cells that are rated or reached without a hub, each with its ``prediction`` or null.
+
+    A cell is ``charted`` if the hubs alone would give it one too.
+    """
+    hub_ids = F.broadcast(hubs.numbers.selectExpr("asin AS neighbor_asin"))
     own = neighbors.where("rank = 1").selectExpr("asin", "asin AS neighbor_asin", "NULL AS sim")
     edges = neighbors.join(hub_ids, "neighbor_asin", "left_anti").select(own.columns).union(own)
+    edges = edges.join(hubs.lists, "asin", "left").toDF("target", "asin", "sim", "hubs")
+    evidence = matrix.by_item.join(spread(matrix.ratings.select(*RATING_KEYS, "rating")), edges)
+
+    n_rows = (F.col("n_rated") * matrix.rules.max_neighbors).alias("n")
+    sizes = matrix.ratings.select("reviewer_id", n_rows).distinct()
+    # Unless a reviewer is hot, this join and the aggregate share one shuffle.
+    tasted = KeySplit.measure(sizes, "reviewer_id", ["target"]).join(evidence, hubs.tastes, "left")
+    enough = matrix.rules.min_rated_neighbors
+    is_open = F.expr(f"every(sim IS NOT NULL) AND n + count(*) >= {enough:d}")
+    mean = F.expr("(total + sum(sim * rating)) / (weight + sum(sim))")
     return (
-        neighbor_ratings(matrix.ratings, edges, matrix.by_item)
-        .groupBy(*RATING_KEYS)
-        .agg(
-            F.expr("any(sim IS NULL) AS rated"),
-            F.expr("count(sim) AS n"),
-            F.expr("sum(sim) AS weight"),
-            F.expr("sum(sim * rating) AS total"),
-        )
+        tasted.select("reviewer_id", F.col("target").alias("asin"), "sim", "rating", _hub_sums())
+        .groupBy(*RATING_KEYS, "n", "weight", "total")
+        .agg(F.when(is_open, round2(mean)).alias("prediction"))
+        .select(*_CELL, (F.col("n") >= enough).alias("charted"))
+        .where("charted OR prediction IS NOT NULL")
     )
 
 
+def _hub_sums() -> Column:
+    """``n, weight, total``: the number of rated ``hubs``, their sims and weighted ratings."""
+    nothing = "struct(0 AS n, 0D AS weight, 0D AS total)"
+    rating = "element_at(taste, int(array_position(taste.hub, one.hub))).rating"
+    sums = f"""aggregate(
+        filter(hubs, one -> array_contains(taste.hub, one.hub)),
+        {nothing},
+        (sum, one) -> struct(
+            sum.n + 1 AS n, sum.weight + one.sim AS weight, sum.total + one.sim * {rating} AS total
+        )
+    )"""
+    return F.inline(F.array(F.expr(f"IF(arrays_overlap(hubs.hub, taste.hub), {sums}, {nothing})")))
+
+
 def _bars(members: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Each member with the ``bar``: the order that an item must precede to enter their list."""
     last = members.join(best.where(f"rank = {k:d}"), "reviewer_id", "left")
@@ -213,10 +214,16 @@ def _contenders(readers: DataFrame, charts: DataFrame, start: int, end: int) ->
 
 def _best_for_cohorts(hubs: _Hubs, found: DataFrame, cohorts: DataFrame) -> DataFrame:
     """As many of the items found as each ``cohort`` needs, with their ``prediction`` from hubs."""
-    cells = found.selectExpr("*", "0L AS n", "0D AS weight", "0D AS total")
-    passing = hubs.predict(cells, cohorts, "cohort").where(_order("prediction") < F.col("bar"))
+    listed = join_skewed(found, hubs.lists, "asin", ["cohort"])
+    passing = (
+        join_skewed(listed, cohorts, "cohort", ["asin"], counted=found)
+        .select(*found.columns, _hub_sums())
+        .withColumn("prediction", round2(F.col("total") / F.col("weight")))
+        .where((F.col("n") >= hubs.min_rated) & (_order("prediction") < F.col("bar")))
+        .select("cohort", "asin", "prediction")
+    )
     rank = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("prediction"), "asin"))
-    return passing.withColumn("rank", rank).where("rank <= cohort.need").drop("bar", "rank")
+    return passing.withColumn("rank", rank).where("rank <= cohort.need").drop("rank")
 
 
 def _order(prediction: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """The search skips most cells, so it is held to exact arithmetic on all of them."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 import pytest
@@ -11,6 +12,8 @@ from starsift.sources.scratch import materialize
 from tests.support import assert_rows, frame
 
 SCALES = [[1, 2, 3, 4, 5], [4, 5], [0], [-3, 0, 2.5], [4.99, 5, 5.005, 5.01], [1000, 1000.01]]
+# The hub size, the rated neighbours needed, and the length of the lists.
+SEARCHES = [(0, 2, 1), (5, 2, 4), (5, 1, 2), (3, 3, 1), (99, 2, 3)]
 RATINGS = "reviewer_id string, asin string, rating double, n_rated bigint"
 NEIGHBORS = "asin string, neighbor_asin string, rank int, sim double"
 
@@ -44,10 +47,7 @@ def draw_catalogue(seed):
     return weights, {u: {i: float(rng.choice(scale)) for i in some_items()} for u in reviewers}
 
 
-@pytest.mark.parametrize(
-    ("hub_size", "min_rated", "k"), [(0, 2, 1), (5, 2, 4), (5, 1, 2), (3, 3, 1), (99, 2, 3)]
-)
-def test_search_finds_the_true_top_items(spark, hub_size, min_rated, k):
+def found_and_expected(spark, hub_size, min_rated, k):
     rated, edges, expected = [], [], []
     for weights, ratings in map(draw_catalogue, range(80)):
         expected += brute_force(weights, ratings, min_rated, k)
@@ -59,7 +59,18 @@ def test_search_finds_the_true_top_items(spark, hub_size, min_rated, k):
         materialize(frame(spark, RATINGS, rated)), Rules(min_rated_neighbors=min_rated)
     )
     neighbors = materialize(frame(spark, NEIGHBORS, edges))
-    assert_rows(top_items.recommend_top_items(matrix, k, neighbors, hub_size), expected)
+    return top_items.recommend_top_items(matrix, k, neighbors, hub_size), expected
+
+
+@pytest.fixture(scope="module")
+def searches(spark):
+    with ThreadPoolExecutor(len(SEARCHES)) as pool:
+        return {search: pool.submit(found_and_expected, spark, *search) for search in SEARCHES}
+
+
+@pytest.mark.parametrize("search", SEARCHES, ids=str)
+def test_search_finds_the_true_top_items(searches, search):
+    assert_rows(*searches[search].result())
 
 
 def test_the_rows_per_reviewer_do_not_grow_with_the_catalogue(spark, monkeypatch):
