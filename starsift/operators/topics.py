@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import is_finite
@@ -23,6 +23,9 @@ from starsift.sources import files
 from starsift.sources.scratch import materialize, release
 
 TOP_WORDS = 10
+# How far a word's probability over all topics counts against it as a name for one of them. This is
+# the relevance of Sievert and Shirley (2014), with the weight that they recommend.
+COMMONNESS_PENALTY = 0.4
 TOPIC_WORDS_SCHEMA = "topic int, word string, probability double"
 
 
@@ -36,7 +39,7 @@ class TopicSettings:
 
     n_topics: int = 10
     vocabulary_size: int = 5000
-    n_steps: int = 40
+    n_steps: int = 25
     step_share: float = 0.2
     mixing: float = 0.1
     seed: int = 42
@@ -117,14 +120,16 @@ class TopicModel:
 
 
 def topic_report(topic_words: DataFrame, shares: DataFrame, k: int = TOP_WORDS) -> DataFrame:
-    """Each ``topic`` with its k likeliest ``words``, its use, and its tie to the rating.
+    """Each ``topic`` with its k most telling ``words``, its use, and its tie to the rating.
 
     ``n_reviews`` have it as their main topic, and ``mean_share`` is its part of an average review.
     Over the rated reviews, ``mean_rating`` is weighted by its share, and ``beta`` is the share's
     standardised effect on the rating, with a Bonferroni ``p_corrected``. ``shares`` is read twice.
     """
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("probability"), "word")))
-    names = topic_words.groupBy("topic").agg(F.slice(ranked["word"], 1, k).alias("words"))
+    commonness = F.sum("probability").over(Window.partitionBy("word")) ** COMMONNESS_PENALTY
+    weighed = topic_words.withColumn("relevance", F.col("probability") / commonness)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("relevance"), "word")))
+    names = weighed.groupBy("topic").agg(F.slice(ranked["word"], 1, k).alias("words"))
     parts = shares.select(
         F.when(is_finite("overall"), F.col("overall")).alias("rating"),
         F.expr("array_position(shares, array_max(shares)) - 1 AS main"),
