@@ -64,6 +64,7 @@ def run_plan(
 COMMANDS: dict[str, Callable[..., DataFrame | RunningJob]] = {
     "word-report": words.report_word_associations,
     "predict": ratings.predict_targets,
+    "profiles": ratings.build_profiles,
     "exact-sample": samples.exact_sample_stats,
     "hash-sample": samples.hash_sample_stats,
     "compare-samplers": samples.compare_samplers,

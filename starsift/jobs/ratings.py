@@ -1,4 +1,4 @@
-"""Predictions from review files, and stored ratings and neighbours that new files keep current."""
+"""Predictions, profiles and history, and stored ratings and neighbours that new files update."""
 
 from dataclasses import asdict
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.jobs.intake import take_in_files
 from starsift.jobs.support import RATING_TALLIES, advance_matrix
 from starsift.operators.history import HISTORY_SCHEMA, rating_history, ratings_as_of
+from starsift.operators.profiles import BY_ITEM, BY_REVIEWER, PAGE_RATINGS, Axis, profile_pages
 from starsift.operators.ratings import (
     DEFAULT_RULES,
     RATING_KEYS,
@@ -35,6 +36,7 @@ NEIGHBORS = Table(
 )
 ARCHIVE_NEIGHBORS = Table("archive_neighbors", NEIGHBORS.schema, NEIGHBORS.keys)
 HISTORY = "rating_history"
+PROFILES = {BY_ITEM: "item_profiles", BY_REVIEWER: "user_profiles"}
 
 
 def predict_targets(
@@ -59,6 +61,32 @@ def predict_targets(
     )
 
 
+def build_profiles(
+    spark: SparkSession,
+    paths: Paths,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    page_ratings: int = PAGE_RATINGS,
+    strict: bool = False,
+) -> DataFrame:
+    """From review files to every item's and every reviewer's ratings, in ordered pages.
+
+    Writes ``user_profiles`` and ``item_profiles``, and returns the latter.
+    """
+    with quarantining(parse_ratings(read_lines(spark, paths)), output, strict) as reviews:
+        matrix = UtilityMatrix.from_reviews(reviews, rules)
+    store_profiles(matrix, BY_REVIEWER, output, page_ratings)
+    return store_profiles(matrix, BY_ITEM, output, page_ratings)
+
+
+def store_profiles(
+    matrix: UtilityMatrix, axis: Axis, output: str, page_ratings: int = PAGE_RATINGS
+) -> DataFrame:
+    """Write one side's pages in order, so that a lookup skips all files but its own."""
+    pages = profile_pages(matrix.ratings, axis, page_ratings)
+    return write_results(pages, output, PROFILES[axis], sort_by=[axis.key, "page"])
+
+
 def upsert_latest_ratings(
     archive: DataFrame, paths: Paths, output: str, strict: bool = False
 ) -> DataFrame:

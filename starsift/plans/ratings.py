@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import ratings as jobs
 from starsift.operators import baselines, factors, itemsets, profiles, ratings
-from starsift.operators.profiles import PAGE_RATINGS, Axis
+from starsift.operators.profiles import PAGE_RATINGS
 from starsift.operators.ratings import RATING_KEYS, latest_ratings
 from starsift.plans.inputs import targets, utility_matrix
 from starsift.sources.reviews import read_reviews
@@ -60,14 +60,16 @@ def item_profile_pages(
     spark: SparkSession, data_dir: str, output: str | None = None, part_rows: int = PAGE_RATINGS
 ) -> DataFrame:
     """Store each item's row of the utility matrix in ordered pages of ``part_rows`` ratings."""
-    return _store_pages(spark, data_dir, output, "item_profiles", profiles.BY_ITEM, part_rows)
+    matrix, output = utility_matrix(spark, data_dir), output_folder(spark, output)
+    return jobs.store_profiles(matrix, profiles.BY_ITEM, output, part_rows)
 
 
 def user_profile_pages(
     spark: SparkSession, data_dir: str, output: str | None = None, part_rows: int = PAGE_RATINGS
 ) -> DataFrame:
     """Store each reviewer's column of the utility matrix in ordered pages of ``part_rows``."""
-    return _store_pages(spark, data_dir, output, "user_profiles", profiles.BY_REVIEWER, part_rows)
+    matrix, output = utility_matrix(spark, data_dir), output_folder(spark, output)
+    return jobs.store_profiles(matrix, profiles.BY_REVIEWER, output, part_rows)
 
 
 def rated_together_rules(
@@ -109,12 +111,5 @@ def factor_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.factor_item_neighbors(model.item_factors)
 
 
-def _store_pages(
-    spark: SparkSession, data_dir: str, output: str | None, name: str, axis: Axis, size: int
-) -> DataFrame:
-    pages = profiles.profile_pages(utility_matrix(spark, data_dir).ratings, axis, size)
-    return write_results(pages, output_folder(spark, output), name, sort_by=[axis.key, "page"])
-
-
 def _supported(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.min_support_filter(materialize(current_ratings(spark, data_dir)))
