@@ -82,6 +82,7 @@ def language_model_scores(
     """Each document's probability under a Katz model of nine tenths of the corpus.
 
     A document without an id is scored but not learnt from, and its ``held_out`` is null.
+    ``perplexity`` is per token, so unlike ``score`` it compares texts of different lengths.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
     corpus = number_words(_texts(spark, data_dir), training=~held_out)
@@ -94,6 +95,7 @@ def language_model_scores(
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -114,6 +116,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(recognizer.kind) for recognizer in RECOGNIZERS if recognizer.base),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("bigint").alias("n_spans"),
     )
 
 

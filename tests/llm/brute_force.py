@@ -47,6 +47,26 @@ def quality_measures(docs):
         yield doc_id, *counts, len(own) < 10 or 100 * repeated > 20 * len(own)
 
 
+def quality_scores(docs, trusted_ids, n_buckets=16_384, prior=10):
+    """Each text's mean log ratio of its hashed n-grams' trusted and raw probabilities."""
+    marks = re.escape(string.punctuation)
+
+    def buckets(text):
+        tokens = [t.encode() for t in re.findall(f"[^{marks} \t-\r]+|[{marks}]+", text or "")]
+        unigrams = [xxhash.xxh64_intdigest(token, 42) for token in tokens]
+        bigrams = map(xxhash.xxh64_intdigest, tokens[1:], unigrams)
+        return [number % n_buckets for number in (*unigrams, *bigrams)]
+
+    hashed = [(doc_id in trusted_ids, buckets(text)) for doc_id, text in docs]
+    raw = Counter(b for _, own in hashed for b in own)
+    trusted = Counter(b for is_trusted, own in hashed if is_trusted for b in own)
+    share = trusted.total() / max(raw.total(), 1)
+    ratios = {b: (trusted[b] + prior) / (n * share + prior) for b, n in raw.items()}
+    mass = sum(n * ratios[b] for b, n in raw.items()) / max(raw.total(), 1)
+    for _, own in hashed:
+        yield statistics.fmean(math.log(ratios[b] / mass) for b in own) if own else None
+
+
 def token_counts(docs, tokenizer):
     for doc_id, text in docs:
         n = len(tokenizer.encode(text or "", add_special_tokens=False))
@@ -159,6 +179,31 @@ def base_pii_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def added_pii_spans(text, recognizers, doubts):
+    """The (kind, start, end) that the other recognizers confirm and score at 0.5 or more."""
+
+    def luhn_sum(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
+
+    def iban_number(compact):
+        return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4]))
+
+    confirms = {
+        "card": lambda found: luhn_sum(re.findall("[0-9]", found)) % 10 == 0,
+        "phone": bool,
+        "iban": lambda found: iban_number(found.replace(" ", "")) % 97 == 1,
+        "ssn": lambda found: all(map(int, found.split("-"))) and not found.startswith(("666", "9")),
+        "secret": lambda found: len(set(found)) > 9 and re.match("(?i)(?=.*[0-9]).*[a-z]", found),
+    }
+    for one in (one for one in recognizers if not one.base):
+        gaps = re.split(one.pattern, text, flags=re.ASCII)
+        for i, match in enumerate(re.finditer(one.pattern, text, re.ASCII)):
+            near = set(re.findall("[a-z]+", lower(f"{gaps[i][-40:]} {gaps[i + 1][:20]}")))
+            score = one.score + 0.35 * bool(near & {*one.cues}) - 0.3 * bool(near & {*doubts})
+            if confirms[one.kind](match[0]) and round(score, 2) >= 0.5:
+                yield one.kind, *match.span()
+
+
 def base_pii(docs):
     for doc_id, text in docs:
         spans = base_pii_spans(text)

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starsift.llm.pii import Recognizer, find_pii, mask_pii
+from starsift.llm.pii import DOUBTS, RECOGNIZERS, Recognizer, find_pii, mask_pii
 from tests.llm import brute_force
 from tests.llm.corpora import documents
 from tests.support import rows_of
@@ -76,3 +76,21 @@ def test_a_callers_own_recognizer_needs_no_digit(spark):
     badge = Recognizer("badge", "ID-[A-Z]+", lambda match: F.length(match) == 6, 0.2, ["staff"])
     found = spans_of(spark, ["staff ID-ABC, staff ID-AB", "ID-ABC"], recognizers=[badge])
     assert found == [[{"start": 6, "end": 12, "kind": "badge", "score": 0.55, "base": False}], []]
+
+
+def test_added_spans_in_random_texts_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    numbers = [CARD, OTHER_CARD, "4111111111111112", "202-555-0100", "123-45-6789", "666-45-6789"]
+    others = [KEY, "a" * 30, "BE68539007547034", "BE69 5390 0754 7034", "é😀", "and so on and on"]
+    pieces = [*numbers, *others, *"Call ssn card token order iban tokens".split()]
+    texts = [rng.choice([" ", ", ", ": "]).join(rng.choices(pieces, k=8)) for _ in range(400)]
+    found = find_pii(documents(spark, texts)).select("doc_id", F.inline("pii_spans"))
+    expected = {
+        (i, *span)
+        for i, text in enumerate(texts)
+        for span in brute_force.added_pii_spans(text, RECOGNIZERS, DOUBTS)
+        if span not in brute_force.base_pii_spans(text)
+    }
+    assert {kind for _, kind, _, _ in expected} == {"card", "phone", "iban", "ssn", "secret"}
+    added = found.where("NOT base").select("doc_id", "kind", "start", "end")
+    assert set(rows_of(added)) == expected

@@ -45,7 +45,10 @@ def test_document_quality(spark, corpus, docs):
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean, kept boolean",
     )
-    assert_rows(result.drop_columns("kept"), list(brute_force.quality_measures(docs)))
+    labels = read_columns(corpus, "labels", ["doc_id", "quality", "toxic"])
+    trusted = {i for i, quality, toxic in labels if quality == 1 and toxic != 1} - {None}
+    scored = zip(brute_force.quality_measures(docs), brute_force.quality_scores(docs, trusted))
+    assert_rows(result, [(*row, not row[-1] and score >= -0.25) for row, score in scored])
     verdicts = set(rows_of(result.select(["base_failed", "kept"])))
     assert verdicts == ({(True, False), (False, False), (False, True)} if docs else set())
 
