@@ -127,11 +127,11 @@ def judge_quality(
 def keep_quality_documents(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    kept = unused_name(docs, "_kept")
+    """The rows that ``judge_quality`` keeps, unchanged. Those that fail a rule are not scored."""
+    kept, text = unused_name(docs, "_kept"), or_empty("text")
+    passes = ~fails_base_rules(text, rules) & (model.score(text) >= rules.min_score)
     # The generator keeps this costly filter from being pushed below a repartitioning.
-    verdict = F.explode(F.array(_verdict(or_empty("text"), model, rules)["kept"]))
-    return docs.withColumn(kept, verdict).where(kept).drop(kept)
+    return docs.withColumn(kept, F.explode(F.array(passes))).where(kept).drop(kept)
 
 
 def fails_base_rules(text: Column, rules: QualityRules = QualityRules()) -> Column:
