@@ -33,17 +33,17 @@ def drop_remains(
     """
     groups = keyed_groups(originals, shingle_words, max_distance).select("document", "leader")
     before = _with_sole_ids(groups).withColumnRenamed("document", "original")
-    now = _with_sole_ids(edited.select(document_key().alias("document")))
+    fails = fails_base_rules(or_empty("text"), rules).alias("fails")
+    now = _with_sole_ids(edited.select(document_key().alias("document"), fails))
     matched = materialize(now.join(before, "doc_id"))
     findings = materialize(
         with_key_stats(matched, "leader", F.min("doc_id").alias("first"), spread_by=["doc_id"])
-        .where("document != original OR doc_id != first")
-        .selectExpr("document", "1 AS n", "doc_id != first AS is_copy")
+        .where("doc_id != first OR (fails AND document != original)")
+        .selectExpr("document", "1 AS n")
     )
     release(matched)
     joined, name = join_findings(edited, findings)
-    goes = F.col(name)["is_copy"] | fails_base_rules(or_empty("text"), rules)
-    return joined.where(F.when(F.isnull(name), True).otherwise(~goes)).drop(name)
+    return joined.where(F.isnull(name)).drop(name)
 
 
 def _with_sole_ids(keyed: DataFrame) -> DataFrame:
