@@ -162,11 +162,13 @@ def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> D
 
     A cell is ``charted`` if the hubs alone would give it one too.
     """
+    # The join multiplies rows, and either side may be the one that is not broadcast.
+    ratings, neighbors = spread(matrix.ratings.select(*RATING_KEYS, "rating")), spread(neighbors)
     hub_ids = F.broadcast(hubs.numbers.selectExpr("asin AS neighbor_asin"))
     own = neighbors.where("rank = 1").selectExpr("asin", "asin AS neighbor_asin", "NULL AS sim")
     edges = neighbors.join(hub_ids, "neighbor_asin", "left_anti").select(own.columns).union(own)
     edges = edges.join(hubs.lists, "asin", "left").toDF("target", "asin", "sim", "hubs")
-    evidence = matrix.by_item.join(spread(matrix.ratings.select(*RATING_KEYS, "rating")), edges)
+    evidence = matrix.by_item.join(ratings, edges)
 
     n_rows = (F.col("n_rated") * matrix.rules.max_neighbors).alias("n")
     sizes = matrix.ratings.select("reviewer_id", n_rows).distinct()
