@@ -6,7 +6,7 @@ the benchmark's own windows verifies those word for word.
 
 The set's size is bounded whatever the benchmark's: some bits of a hash choose one of its rows, and
 the others are marks in that row. A benchmark that crowds the rows sends more windows to be
-verified, about 1 in 200 at 50 MB, and never changes the result.
+verified, a few in a thousand at 50 MB, and never changes the result.
 """
 
 from pyspark.sql import Column, DataFrame
