@@ -9,6 +9,7 @@ A line is a block of text, not a line of the source, so minified pages are read
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,22 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import offsets_of
 from starsift.llm.frames import annotated
-from starsift.llm.html_lines import BOXES, HEADINGS, PROSE, Element, Page
+from starsift.llm.html_lines import (
+    ADVERT_CAPTION,
+    BOXES,
+    HEADINGS,
+    PROSE,
+    THREAD_CAPTION,
+    Element,
+    Page,
+)
 from starsift.llm.text import decodable
 
 SIGMA = 1.0
 # Text counts this many times where the markup itself calls it the article.
 DECLARED_WEIGHT = 4
+# A longer box that opens with an advert's caption holds more than the advert.
+MAX_ADVERT_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -99,12 +110,12 @@ def _outside_furniture(page: Page) -> np.ndarray:
     titles = offsets_of(is_title)
     text = offsets_of([line.n_plain * (line.block.tag in PROSE - HEADINGS) for line in page.lines])
     mains = {element.parent for element in page.elements if element.tag == "main"}
-    furniture = set()
+    furniture, implied = set(), set(_implied_furniture(page))
     for element in page.elements:
         has_title = titles[element.end] > titles[element.start] or element in mains
         has_most = 2 * (text[element.end] - text[element.start]) > text[-1]
         wraps = has_title and has_most and element.tag != "header"
-        if element.parent in furniture or (element.furniture and not wraps):
+        if element.parent in furniture or ((element.furniture or element in implied) and not wraps):
             furniture.add(element)
 
     def is_outside(block: Element) -> bool:
@@ -114,6 +125,32 @@ def _outside_furniture(page: Page) -> np.ndarray:
     return np.array([is_outside(line.block) for line in page.lines], bool)
 
 
+def _implied_furniture(page: Page) -> Iterator[Element]:
+    """The adverts and comments that no attribute names, known by their caption or their place.
+
+    Comments follow some text and have boxes of their own, unlike a chapter about comments. By the
+    HTML standard, an article inside another one's text is a comment on it.
+    """
+    paragraphs = offsets_of([line.block.tag == "p" for line in page.lines]).tolist()
+    chapters = {element.parent for element in page.elements if element.tag in ("p", "pre")}
+    for element in page.elements[1:]:
+        n_lines, outer = element.end - element.start, element.parent.article
+        if not n_lines:
+            continue
+        opening, n_before = page.lines[element.start], paragraphs[element.start]
+        if element.tag == "article":
+            is_implied = outer and outer.tag == "article" and n_before > paragraphs[outer.start]
+        elif opening.block is element:
+            is_short = element.tag in ("div", "p", "section") and n_lines <= MAX_ADVERT_LINES
+            is_implied = is_short and ADVERT_CAPTION.fullmatch(opening.text)
+        else:
+            is_headed = opening.block.tag in HEADINGS and opening.block.parent is element
+            is_list = is_headed and n_before and n_lines > 1 and element not in chapters
+            is_implied = is_list and THREAD_CAPTION.fullmatch(opening.text)
+        if is_implied:
+            yield element
+
+
 def _home(page: Page, dense_text: np.ndarray) -> Element:
     """The element that holds the article, found by following the dense text down from the root."""
     before, children = offsets_of(dense_text).tolist(), defaultdict(list)

@@ -36,8 +36,15 @@ FURNITURE_NAMES = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
-# Such a class says what an element has or is about, not what it is.
-ATTRIBUTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+# Such a class says what an element has or is about, or the state of a part, not what it is.
+ATTRIBUTIVE_NAME = re.compile(
+    r"\b(?:category|has|no|tag|with)[-_]\S*|(?<!\S)\w+-(?:open|closed|enabled|disabled)\b"
+)
+# What pages commonly write above an advert, and above readers' comments.
+ADVERT_CAPTION = re.compile(r"(?i)advert(?:isement)?s?|sponsored(?: content| links)?")
+THREAD_CAPTION = re.compile(
+    r"(?i)(?:readers?'? )?comments(?: \(\d+\))?:?|\d+ (?:comments?|repl(?:y|ies)|responses?)"
+)
 NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z]?[a-z]+|[A-Z]+)(?![a-z]|\d+[a-z])")
 # The parser raises on a number of thousands of digits. Eight are already beyond Unicode.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -167,8 +174,11 @@ class Page(HTMLParser):
 def _names_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
     if not attrs:
         return False
+    label = attrs.get("aria-label")
+    if label and (ADVERT_CAPTION.fullmatch(label) or THREAD_CAPTION.fullmatch(label)):
+        return True
     # A heading's id is made from its words.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop")
     names = ATTRIBUTIVE_NAME.sub("", " ".join(attrs.get(name) or "" for name in naming))
     return not FURNITURE_NAMES.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
 

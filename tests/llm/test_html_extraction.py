@@ -39,6 +39,15 @@ LAYOUTS = {
         "<form><div class='nav'>{links}</div><div class='content-sidebar-wrap'><div>"
         "<h1>{title}</h1>{body}</div><div class='sidebar'><p>{blurb}</p></div></div></form>"
     ),
+    "captioned": (
+        "{links}<div class='x1'><h1>{title}</h1><div><span>Advertisement</span><p>{blurb}</p></div>"
+        "{body}</div><div class='x2'><h3>4 Comments</h3>{comments}</div>"
+    ),
+    "comments inside": (
+        "{links}<article class='post comments-open'><h2>{title}</h2>{body}"
+        "<div aria-label='Advertisement'><p>{blurb}</p></div><section>{comments}</section>"
+        "<div itemprop='comment'><p>{blurb}</p></div></article>"
+    ),
     "flat": "<div>Site</div>{links}<h1>{title}</h1>{body}{links}<div>(c) Site</div>",
 }
 
@@ -113,6 +122,23 @@ def test_special_markup(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize(
+    ("source", "heading"),
+    [
+        ("<section><h2>Comments</h2><p>{}</section>", "Comments"),
+        ("<section><h2>Advertisements</h2><p>{}</section>", "Advertisements"),
+        ("<section><h2>Responses</h2><ul><li>{}</ul></section>", "Responses"),
+        ("<table><tr><th>Comments<td>{}</table>", "Comments"),
+    ],
+)
+def test_an_article_may_be_about_comments_and_adverts(source, heading):
+    assert main_text(f"<article><p>{LONG}{source.format(LONG)}") == f"{LONG}\n\n{heading}\n\n{LONG}"
+
+
+def test_an_article_that_only_wraps_another_keeps_it():
+    assert main_text(f"<article><h1>Title</h1><article><p>{LONG}") == f"Title\n\n{LONG}"
+
+
 FRAGMENTS = (
     "<p>|</p>|<div>|</div>|<article>|</article>|<nav>|<li>|<td>|<tr>|<h1>|</h1>|<br>|<a href=x>"
     "|</a>|<script>|</script>|<svg>|<p/>|<hr>|<!--|-->|<![|<!|<?|</|<|&#|&| |word|some more words"
