@@ -2,16 +2,19 @@
 
 A bestseller's list outgrows any task, and a Spark row ends at 2 GB. So a profile is a run of
 *pages*: consecutive, equally long slices of its sorted list. A hot profile is sorted and numbered
-by many tasks, and each page is gathered on its own.
+by many tasks, and each page is gathered on its own. All others take a single shuffle: their lists
+are known to fit in a task, so they are gathered first and cut afterwards.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ordered import group_sum, scan_groups, sum_before
 from starsift.operators.ratings import RATING_KEYS
+from starsift.operators.skew import join_skewed, rows_per_slice
+from starsift.sources.scratch import materialize, release
 
 PAGE_RATINGS = 1000
 # About as many ratings as one row can hold: some 900 MB.
@@ -34,32 +37,31 @@ def profile_pages(ratings: DataFrame, axis: Axis, page_ratings: int = PAGE_RATIN
 
     ``page`` counts from 0 to ``n_pages - 1``. ``n`` and ``mean`` describe the whole profile, so any
     one page answers for it. ``ratings`` ascend from the member ``first_id`` to ``last_id``, and the
-    pages in order make up the whole list. ``ratings`` is read twice, so it should be stored.
+    pages in order make up the whole list. ``ratings`` is read repeatedly, so it should be stored.
     """
     if not 1 <= page_ratings <= MAX_PAGE_RATINGS:
         raise ValueError(f"a page holds 1 to {MAX_PAGE_RATINGS} ratings, not {page_ratings}")
-    placed = scan_groups(
-        ratings.select(*RATING_KEYS, "rating"),
-        [axis.key],
-        [axis.member],
-        place=sum_before(F.lit(1)),
-        n=group_sum(F.lit(1)),
-        total=group_sum("rating"),
-    )
-    listed = F.sort_array(F.collect_list(F.struct(axis.member, "rating")))
-    return (
-        placed.groupBy(axis.key, F.expr(f"place DIV {page_ratings:d} AS page"), "n")
-        .agg(F.max("total").alias("total"), listed.alias("ratings"))
-        .selectExpr(
-            axis.key,
-            "page",
-            f"(n - 1) DIV {page_ratings:d} + 1 AS n_pages",
-            "n",
-            "total / n AS mean",
-            f"ratings[0].{axis.member} AS first_id",
-            f"element_at(ratings, -1).{axis.member} AS last_id",
-            "ratings",
+    ratings, most = ratings.select(*RATING_KEYS, "rating"), rows_per_slice(ratings.sparkSession)
+    hot_keys = materialize(ratings.groupBy(axis.key).count().where(F.col("count") > most))
+    if hot_keys.isEmpty():
+        release(hot_keys)
+        pages = _cut_from_lists(ratings, axis, page_ratings)
+    else:
+        hot, others = (
+            join_skewed(ratings, hot_keys, axis.key, [axis.member], how)
+            for how in ("left_semi", "left_anti")
         )
+        pages = _cut_from_lists(others, axis, page_ratings)
+        pages = pages.unionByName(_numbered_in_ranges(hot, axis, page_ratings))
+    return pages.selectExpr(
+        axis.key,
+        "bigint(page) AS page",
+        f"(n - 1) DIV {page_ratings:d} + 1 AS n_pages",
+        "n",
+        "total / n AS mean",
+        f"ratings[0].{axis.member} AS first_id",
+        f"element_at(ratings, -1).{axis.member} AS last_id",
+        "ratings",
     )
 
 
@@ -93,3 +95,24 @@ def profile_slice(
         pages = pages.where(F.col("first_id") <= last_id)
         within &= F.col(axis.member) <= last_id
     return pages.select(axis.key, F.inline("ratings")).where(within)
+
+
+def _cut_from_lists(ratings: DataFrame, axis: Axis, size: int) -> DataFrame:
+    """The pages of profiles that fit in a task, with each profile's ``n`` and ``total``."""
+    figures = F.count("*").alias("n"), F.sum("rating").alias("total")
+    starts = F.sequence(F.lit(1), F.size("ratings"), F.lit(size))
+    pages = F.posexplode(F.transform(starts, lambda start: F.slice("ratings", start, size)))
+    lists = ratings.groupBy(axis.key).agg(*figures, _listed(axis))
+    return lists.select(axis.key, "n", "total", pages.alias("page", "ratings"))
+
+
+def _numbered_in_ranges(ratings: DataFrame, axis: Axis, size: int) -> DataFrame:
+    """The same for profiles of any length. No list longer than a page is gathered."""
+    figures = {"n": group_sum(F.lit(1)), "total": group_sum("rating")}
+    placed = scan_groups(ratings, [axis.key], [axis.member], place=sum_before(F.lit(1)), **figures)
+    by_page = placed.groupBy(axis.key, F.expr(f"place DIV {size:d} AS page"), "n")
+    return by_page.agg(F.max("total").alias("total"), _listed(axis))
+
+
+def _listed(axis: Axis) -> Column:
+    return F.sort_array(F.collect_list(F.struct(axis.member, "rating"))).alias("ratings")
