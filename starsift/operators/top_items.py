@@ -24,8 +24,8 @@ from starsift.operators.ordered import scan_groups, sum_before
 from starsift.operators.ratings import RATING_KEYS, UtilityMatrix
 from starsift.operators.relational import top_per_group
 from starsift.operators.similarity import item_neighbors
-from starsift.operators.skew import KeySplit, join_skewed
-from starsift.sources.scratch import materialize, release
+from starsift.operators.skew import MAX_BROADCAST_ROWS, KeySplit, join_skewed
+from starsift.sources.scratch import is_small, materialize, release
 from starsift.sources.tables import spread
 
 TOP_ITEMS = 10
@@ -90,7 +90,10 @@ def top_items(predictions: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
 
 
 class _Hubs:
-    """The hubs' ``numbers``, reviewers' ``tastes`` in them, and items' ``lists`` of them."""
+    """The hubs' ``numbers``, reviewers' ``tastes`` in them, and items' ``lists`` of them.
+
+    Tastes and lists are maps by ascending hub, whose keys Spark reads without unpacking them.
+    """
 
     def __init__(self, matrix: UtilityMatrix, neighbors: DataFrame, hub_size: int) -> None:
         reach = neighbors.groupBy(F.col("neighbor_asin").alias("asin")).count()
@@ -104,12 +107,12 @@ class _Hubs:
         self.tastes = materialize(
             matrix.ratings.join(F.broadcast(self.numbers), "asin")
             .groupBy("reviewer_id")
-            .agg(F.expr("sort_array(collect_list(struct(hub, rating))) AS taste"))
+            .agg(F.expr("map_from_entries(sort_array(collect_list(struct(hub, rating)))) AS taste"))
         )
         self.lists = materialize(
             neighbors.join(F.broadcast(self.numbers.toDF("neighbor_asin", "hub")), "neighbor_asin")
             .groupBy("asin")
-            .agg(F.expr("sort_array(collect_list(struct(hub, sim))) AS hubs"))
+            .agg(F.expr("map_from_entries(sort_array(collect_list(struct(hub, sim)))) AS hubs"))
         )
         self.min_rated = matrix.rules.min_rated_neighbors
 
@@ -133,14 +136,14 @@ class _Hubs:
 
     def patterns(self, cohorts: DataFrame) -> DataFrame:
         """Each ``cohort`` with each ``pattern`` in its taste."""
-        pairs = self._pairs(cohorts.selectExpr("cohort", "taste AS hubs"))
+        pairs = self._pairs(cohorts.selectExpr("cohort", "taste AS hubs"), "rating")
         return pairs.selectExpr("cohort", "struct(a, b) AS pattern")
 
     def charts(self, readers: DataFrame) -> DataFrame:
         """Store, for each ``pattern`` that is read, the items in ``order`` with their ``place``."""
         patterns = materialize(readers.select("pattern").distinct())
         by_pair = patterns.withColumn("pair", F.array("pattern.a.hub", "pattern.b.hub"))
-        postings = self._pairs(self.lists).withColumn("pair", F.array("a.hub", "b.hub"))
+        postings = self._pairs(self.lists, "sim").withColumn("pair", F.array("a.hub", "b.hub"))
         mean = "(a.sim * pattern.a.rating + b.sim * pattern.b.rating) / (a.sim + b.sim)"
         entries = join_skewed(postings, by_pair, "pair", ["asin"]).select(
             "pattern", _order(round2(F.expr(mean))).alias("order")
@@ -149,9 +152,10 @@ class _Hubs:
         release(patterns)
         return materialize(placed)
 
-    def _pairs(self, rows: DataFrame) -> DataFrame:
+    def _pairs(self, rows: DataFrame, value: str) -> DataFrame:
         """Every two, ``a`` and ``b``, of ``hubs``; each with itself if one rating is enough."""
-        first = rows.withColumn("a", F.explode("hubs"))
+        entries = F.map_entries("hubs").cast(f"array<struct<hub: int, {value}: double>>")
+        first = rows.withColumn("hubs", entries).withColumn("a", F.explode("hubs"))
         if self.min_rated == 1:
             return first.withColumn("b", F.col("a")).drop("hubs")
         return first.withColumn("b", F.explode("hubs")).where("a.hub < b.hub").drop("hubs")
@@ -162,14 +166,7 @@ def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> D
 
     A cell is ``charted`` if the hubs alone would give it one too.
     """
-    # The join multiplies rows, and either side may be the one that is not broadcast.
-    ratings, neighbors = spread(matrix.ratings.select(*RATING_KEYS, "rating")), spread(neighbors)
-    hub_ids = F.broadcast(hubs.numbers.selectExpr("asin AS neighbor_asin"))
-    own = neighbors.where("rank = 1").selectExpr("asin", "asin AS neighbor_asin", "NULL AS sim")
-    edges = neighbors.join(hub_ids, "neighbor_asin", "left_anti").select(own.columns).union(own)
-    edges = edges.join(hubs.lists, "asin", "left").toDF("target", "asin", "sim", "hubs")
-    evidence = matrix.by_item.join(ratings, edges)
-
+    evidence = _evidence(matrix, neighbors, hubs)
     n_rows = (F.col("n_rated") * matrix.rules.max_neighbors).alias("n")
     sizes = matrix.ratings.select("reviewer_id", n_rows).distinct()
     # Unless a reviewer is hot, this join and the aggregate share one shuffle.
@@ -178,7 +175,9 @@ def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> D
     is_open = F.expr(f"every(sim IS NOT NULL) AND n + count(*) >= {enough:d}")
     mean = F.expr("(total + sum(sim * rating)) / (weight + sum(sim))")
     return (
-        tasted.select("reviewer_id", F.col("target").alias("asin"), "sim", "rating", _hub_sums())
+        _with_rated_hubs(tasted)
+        .withColumn("sums", _hub_sums())
+        .selectExpr("reviewer_id", "target AS asin", "sim", "rating", "sums.*")
         .groupBy(*RATING_KEYS, "n", "weight", "total")
         .agg(F.when(is_open, round2(mean)).alias("prediction"))
         .select(*_CELL, (F.col("n") >= enough).alias("charted"))
@@ -186,18 +185,46 @@ def _sparse_cells(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> D
     )
 
 
+def _evidence(matrix: UtilityMatrix, neighbors: DataFrame, hubs: _Hubs) -> DataFrame:
+    """Each rating with each ``target`` that lists its item, the ``sim`` and the target's ``hubs``.
+
+    Hubs count as listed by none. A rating also has its own item as a target, with a null sim.
+    """
+    spark, ratings = neighbors.sparkSession, matrix.ratings.select(*RATING_KEYS, "rating")
+    hub_ids = F.broadcast(hubs.numbers.selectExpr("asin AS neighbor_asin"))
+
+    def edges(lists: DataFrame) -> DataFrame:
+        own = lists.where("rank = 1").selectExpr("asin", "asin AS neighbor_asin", "NULL AS sim")
+        plain = lists.join(hub_ids, "neighbor_asin", "left_anti").select(own.columns).union(own)
+        return plain.join(hubs.lists, "asin", "left").toDF("target", "asin", "sim", "hubs")
+
+    if is_small(neighbors) and neighbors.count() <= MAX_BROADCAST_ROWS:
+        # A reviewer's rows, no more than there are edges, are then summed where they arise.
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_reviewer = ratings.repartition(n_tasks, "reviewer_id")
+        return by_reviewer.join(F.broadcast(edges(neighbors)), "asin")
+    # The join multiplies rows, and either side may be the one that is not broadcast.
+    return matrix.by_item.join(spread(ratings), edges(spread(neighbors)))
+
+
+def _with_rated_hubs(cells: DataFrame) -> DataFrame:
+    """Add the ``hubs`` that are in the ``taste``. As a step of its own, this is compiled."""
+    return cells.withColumn("rated", F.array_intersect(F.map_keys("taste"), F.map_keys("hubs")))
+
+
 def _hub_sums() -> Column:
-    """``n, weight, total``: the number of rated ``hubs``, their sims and weighted ratings."""
+    """``n, weight, total``: the number of ``rated`` hubs, their sims and weighted ratings."""
     nothing = "struct(0 AS n, 0D AS weight, 0D AS total)"
-    rating = "element_at(taste, int(array_position(taste.hub, one.hub))).rating"
     sums = f"""aggregate(
-        filter(hubs, one -> array_contains(taste.hub, one.hub)),
+        rated,
         {nothing},
-        (sum, one) -> struct(
-            sum.n + 1 AS n, sum.weight + one.sim AS weight, sum.total + one.sim * {rating} AS total
+        (sum, hub) -> struct(
+            sum.n + 1 AS n,
+            sum.weight + hubs[hub] AS weight,
+            sum.total + hubs[hub] * taste[hub] AS total
         )
     )"""
-    return F.inline(F.array(F.expr(f"IF(arrays_overlap(hubs.hub, taste.hub), {sums}, {nothing})")))
+    return F.expr(f"IF(size(rated) > 0, {sums}, {nothing})")
 
 
 def _bars(members: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -218,8 +245,8 @@ def _best_for_cohorts(hubs: _Hubs, found: DataFrame, cohorts: DataFrame) -> Data
     """As many of the items found as each ``cohort`` needs, with their ``prediction`` from hubs."""
     listed = join_skewed(found, hubs.lists, "asin", ["cohort"])
     passing = (
-        join_skewed(listed, cohorts, "cohort", ["asin"], counted=found)
-        .select(*found.columns, _hub_sums())
+        _with_rated_hubs(join_skewed(listed, cohorts, "cohort", ["asin"], counted=found))
+        .select(*found.columns, F.inline(F.array(_hub_sums())))
         .withColumn("prediction", round2(F.col("total") / F.col("weight")))
         .where((F.col("n") >= hubs.min_rated) & (_order("prediction") < F.col("bar")))
         .select("cohort", "asin", "prediction")

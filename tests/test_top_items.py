@@ -73,6 +73,10 @@ def test_search_finds_the_true_top_items(searches, search):
     assert_rows(*searches[search].result())
 
 
+def test_search_without_broadcast_lists_finds_them_too(spark, as_if_large):
+    assert_rows(*found_and_expected(spark, hub_size=5, min_rated=2, k=6))
+
+
 def test_the_rows_per_reviewer_do_not_grow_with_the_catalogue(spark, monkeypatch):
     """Everyone rated the same three bestsellers, and those are on every item's list."""
     sizes, stored = (400, 1600), []
