@@ -3,7 +3,7 @@
 * Cleaning: ``html_extraction``, ``quality``, ``url_filter``, ``pii`` and ``decontamination``.
 * Removing repeats: ``line_dedup`` and ``simhash``.
 * Scoring and tokens: ``katz``, ``collocations``, ``token_counts`` and ``bpe``.
-* Output: ``sharding`` and ``merkle``.
+* Output: ``sharding``, and ``merkle`` with ``manifest_audit``.
 * ``plans``: each of these as a ready-made query over a folder of tables.
 
 Documents are rows with an integer ``doc_id`` and a string ``text``. Either may be null, and neither

@@ -12,6 +12,7 @@ from starsift.llm.decontamination import find_contamination
 from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.katz import score_documents, train_katz
 from starsift.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from starsift.llm.manifest_audit import audit_dataset, publish_manifest
 from starsift.llm.merkle import build_manifest
 from starsift.llm.numbered_corpus import number_words
 from starsift.llm.pii import RECOGNIZERS, find_pii
@@ -184,6 +185,18 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_manifest(read_table(spark, data_dir, "documents")).entries
 
 
+def published_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the documents' manifest in ``output``, and give each language's subroot."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = publish_manifest(docs, output_folder(spark, output))
+    return manifest.subroots.withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def changed_documents(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """The documents added, removed or altered since the manifest in ``output`` was published."""
+    return audit_dataset(read_table(spark, data_dir, "documents"), output).changes
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, and its length in code points."""
     pages = extract_main_text(on_all_cores(read_table(spark, data_dir, "pages")))
