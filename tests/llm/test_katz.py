@@ -1,3 +1,7 @@
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +26,20 @@ from tests.support import assert_rows
 TRAINING = [*(prose(seed, 150) for seed in range(12)), *["Always this"] * 9, "", None]
 HELD_OUT = [prose(99), "always unheard-of words", "this always", ""]
 SMALL_BLOCKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}
+SCORING_APPLICATION = """
+import sys
+
+from starsift.llm.katz import KatzModel, score_documents
+from starsift.llm.numbered_corpus import number_words
+from starsift.session import build_session
+
+folder = sys.argv[1]
+settings = {"spark.checkpoint.dir": f"{folder}/checkpoints", "spark.sql.shuffle.partitions": "2"}
+spark = build_session("scoring", "local[2]", settings)
+model = KatzModel.load(spark, f"{folder}/model")
+corpus = number_words(spark.read.parquet(f"{folder}/docs"), vocabulary=model.vocabulary)
+score_documents(corpus, model).write.parquet(f"{folder}/scores")
+"""
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +107,15 @@ def test_a_saved_model_scores_alike_through_relays(spark, numbered, tmp_path, mo
     assert_rows(score_documents(numbered, model), list(expected))
 
 
+def test_a_saved_model_scores_alike_in_another_application(spark, trigrams, tmp_path):
+    trigrams.save(f"{tmp_path}/model")
+    documents(spark, HELD_OUT).write.parquet(f"{tmp_path}/docs")
+    command = [sys.executable, "-c", SCORING_APPLICATION, str(tmp_path)]
+    subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=600)
+    expected = brute_force.Katz(TRAINING, 3).scores(enumerate(HELD_OUT))
+    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), list(expected))
+
+
 @pytest.mark.parametrize("n_shards", [4096, 200_000, 20_000_000])
 def test_rows_stay_packed_however_many_shards_there_are(n_shards):
     bigrams = np.random.default_rng(0).integers(FIRST_WORD, 10**6, size=(450_000, 2))
