@@ -9,7 +9,7 @@ A line is a block of text, not a line of the source, so minified pages are read
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from starsift.llm.html_lines import (
     BOXES,
     HEADINGS,
     PROSE,
+    SIGNATURE,
     THREAD_CAPTION,
     Element,
     Page,
@@ -109,13 +110,14 @@ def _outside_furniture(page: Page) -> np.ndarray:
     is_title = np.array([line.block.tag == "h1" for line in page.lines], bool)
     titles = offsets_of(is_title)
     text = offsets_of([line.n_plain * (line.block.tag in PROSE - HEADINGS) for line in page.lines])
-    mains = {element.parent for element in page.elements if element.tag == "main"}
-    furniture, implied = set(), set(_implied_furniture(page))
+    mains = _around(element for element in page.elements if element.tag == "main")
+    layouts = set(_sidebar_layouts(page, text))
+    furniture, implied = set(), {*_implied_furniture(page), *_signed_comments(page)}
     for element in page.elements:
         has_title = titles[element.end] > titles[element.start] or element in mains
         has_most = 2 * (text[element.end] - text[element.start]) > text[-1]
-        wraps = has_title and has_most and element.tag != "header"
-        if element.parent in furniture or ((element.furniture or element in implied) and not wraps):
+        wraps = element in layouts or (has_title and has_most and element.tag != "header")
+        if element.outer in furniture or ((element.furniture or element in implied) and not wraps):
             furniture.add(element)
 
     def is_outside(block: Element) -> bool:
@@ -125,6 +127,47 @@ def _outside_furniture(page: Page) -> np.ndarray:
     return np.array([is_outside(line.block) for line in page.lines], bool)
 
 
+def _around(elements: Iterable[Element]) -> set[Element]:
+    """All blocks that hold one of the elements, at any depth."""
+    found = set()
+    for element in elements:
+        while (element := element.outer) and element not in found:
+            found.add(element)
+    return found
+
+
+def _sidebar_layouts(page: Page, text: np.ndarray) -> Iterator[Element]:
+    """The boxes that have a sidebar, though a class like ``sidebar-left`` seems to make them one.
+
+    They hold it next to most of the page's text. ``text`` is the length of that before each line.
+    """
+    aside = {}
+    for element in reversed(page.elements):
+        own = text[element.end] - text[element.start]
+        is_named = element.tag in BOXES and "sidebar" in element.classes.lower()
+        if is_named and element in aside and 2 * (own - aside[element]) > text[-1]:
+            yield element
+        elif is_named or element.tag == "aside":
+            aside[element] = own
+        if element in aside:
+            aside[element.outer] = aside.get(element.outer, 0) + aside[element]
+
+
+def _signed_comments(page: Page) -> Iterator[Element]:
+    """Boxes that begin or end like a comment, where several alike follow some text side by side."""
+    first = next((i for i, line in enumerate(page.lines) if line.block.tag == "p"), len(page.lines))
+    threads = defaultdict(list)
+    for box in page.elements:
+        if box.tag in ("article", "div", "li") and first < box.start < box.end - 1:
+            ends = page.lines[box.start], page.lines[box.end - 1]
+            is_quote = any("blockquote" in (end.block.tag, end.block.outer.tag) for end in ends)
+            if not is_quote and any(SIGNATURE.fullmatch(end.text) for end in ends):
+                threads[box.outer, box.tag].append(box)
+    for thread in threads.values():
+        if len(thread) > 1:
+            yield from thread
+
+
 def _implied_furniture(page: Page) -> Iterator[Element]:
     """The adverts and comments that no attribute names, known by their caption or their place.
 
@@ -132,7 +175,7 @@ def _implied_furniture(page: Page) -> Iterator[Element]:
     HTML standard, an article inside another one's text is a comment on it.
     """
     paragraphs = offsets_of([line.block.tag == "p" for line in page.lines]).tolist()
-    chapters = {element.parent for element in page.elements if element.tag in ("p", "pre")}
+    chapters = {element.outer for element in page.elements if element.tag in ("p", "pre")}
     for element in page.elements[1:]:
         n_lines, outer = element.end - element.start, element.parent.article
         if not n_lines:
@@ -144,7 +187,7 @@ def _implied_furniture(page: Page) -> Iterator[Element]:
             is_short = element.tag in ("div", "p", "section") and n_lines <= MAX_ADVERT_LINES
             is_implied = is_short and ADVERT_CAPTION.fullmatch(opening.text)
         else:
-            is_headed = opening.block.tag in HEADINGS and opening.block.parent is element
+            is_headed = opening.block.tag in HEADINGS and opening.block.outer is element
             is_list = is_headed and n_before and n_lines > 1 and element not in chapters
             is_implied = is_list and THREAD_CAPTION.fullmatch(opening.text)
         if is_implied:
@@ -164,7 +207,7 @@ def _home(page: Page, dense_text: np.ndarray) -> Element:
         return alike and bool(box.classes or box.tag == "section" or len(openings) == 1)
 
     for element in filter(weight, page.elements):
-        children[element.parent].append(element)
+        children[element.outer].append(element)
     home = page.elements[0]
     while home.tag != "article" and children[home]:
         box = max(children[home], key=weight)

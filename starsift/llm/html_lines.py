@@ -45,6 +45,11 @@ ADVERT_CAPTION = re.compile(r"(?i)advert(?:isement)?s?|sponsored(?: content| lin
 THREAD_CAPTION = re.compile(
     r"(?i)(?:readers?'? )?comments(?: \(\d+\))?:?|\d+ (?:comments?|repl(?:y|ies)|responses?)"
 )
+# How a comment commonly begins or ends: with its author, its age, or a link to answer it.
+SIGNATURE = re.compile(
+    r"(?i).{1,40} (?:says|said|wrote|writes):|reply"
+    r"|.{0,40}\b\d+ (?:minute|hour|day|week|month|year)s? ago"
+)
 NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z]?[a-z]+|[A-Z]+)(?![a-z]|\d+[a-z])")
 # The parser raises on a number of thousands of digits. Eight are already beyond Unicode.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -69,6 +74,11 @@ class Element:
     start: int = 0
     end: int = 0
 
+    @property
+    def outer(self) -> "Element | None":
+        """The block around this element, whatever inline or custom elements lie between."""
+        return self.parent and self.parent.block
+
 
 class Line(NamedTuple):
     """A block's text, its characters outside links, and the tags since the line before."""

@@ -48,9 +48,28 @@ LAYOUTS = {
         "<div aria-label='Advertisement'><p>{blurb}</p></div><section>{comments}</section>"
         "<div itemprop='comment'><p>{blurb}</p></div></article>"
     ),
+    "custom elements": (
+        "<app-root>{links}<div><p>{blurb}</p></div><x-page><article><h1>{title}</h1>{body}"
+        "<aside><x-card><p>{blurb}</p></x-card></aside><form><label><p>{blurb}</p></label></form>"
+        "</article><div class='comments'><font>{comments}</div></x-page></app-root>"
+    ),
+    "named after its sidebar": (
+        "<div class='page sidebar-left'><div class='sidebar'><div class='sidebar-inner'>{links}"
+        "<p>{blurb}</p></div></div><div class='x1'><h2>{title}</h2>{body}</div></div>"
+    ),
+    "main deep in a form": (
+        "<form>{links}<div><div><main><h2>{title}</h2>{body}</main></div></div></form>"
+    ),
+    "signed": "{links}<div><h1>{title}</h1>{body}</div><div>{signed_comments}</div>",
     "flat": "<div>Site</div>{links}<h1>{title}</h1>{body}{links}<div>(c) Site</div>",
 }
 
+SIGNED = (
+    "<div><b>Somebody</b> says:<p>{}</p></div>",
+    "<div><p>{}</p><a href='#answer'>Reply</a></div>",
+    "<div><div>Nobody, 3 days ago</div><p>{}</p></div>",
+)
+
 
 def sentence(chance, fewest, most):
     return " ".join(prose(chance.random(), chance.randint(fewest, most)).split())
@@ -77,6 +96,7 @@ def page(layout, seed):
         links=f"<ul>{links}</ul>",
         blurb=sentence(chance, 5, 18),
         comments="".join(f"<article><p>{sentence(chance, 5, 200)}</p></article>" for _ in range(4)),
+        signed_comments="".join(form.format(sentence(chance, 200, 600)) for form in SIGNED),
     )
     return f"{HEAD}<body>{source}", "\n\n".join([title, *blocks])
 
@@ -135,6 +155,17 @@ def test_an_article_may_be_about_comments_and_adverts(source, heading):
     assert main_text(f"<article><p>{LONG}{source.format(LONG)}") == f"{LONG}\n\n{heading}\n\n{LONG}"
 
 
+def test_quotations_are_not_taken_for_signed_comments():
+    quote = f"<div>Somebody wrote:<blockquote><p>{LONG}</p></blockquote></div>"
+    blocks = [LONG, *["Somebody wrote:", LONG] * 2]
+    assert main_text(f"<article><p>{LONG}</p>{quote * 2}") == "\n\n".join(blocks)
+
+
+def test_a_long_sidebar_does_not_replace_a_short_article():
+    sidebar = f"<div class='sidebar-left'><div class='sidebar-box'><p>{LONG * 9}</div></div>"
+    assert main_text(f"{sidebar}<div><p>{LONG}</div>") == LONG
+
+
 def test_an_article_that_only_wraps_another_keeps_it():
     assert main_text(f"<article><h1>Title</h1><article><p>{LONG}") == f"Title\n\n{LONG}"
 
