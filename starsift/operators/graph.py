@@ -6,25 +6,44 @@ from pyspark.sql import functions as F
 from starsift.operators.skew import join_skewed, with_key_stats
 from starsift.sources.scratch import materialize, release
 
+# Whatever a hub merges into comes early in the order. While that order lasts, it takes in the rest
+# of the hub's neighbours at once; a fresh order would leave half of them each time.
+STEPS_PER_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of a two-column edge table, its ``component`` and that one's ``size``.
 
-    A component is named after its smallest node. The method is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): every node merges into the first of itself and its neighbours in a fresh
-    random order, until no edge is left. The graph shrinks geometrically, so even a long chain
-    takes a logarithmic number of steps. The edges of hubs are salted in every join.
+    A component is named after its smallest node. The edges of hubs are salted in every join.
+    """
+    *earlier, roots = contraction_steps(edges)
+    for parents in reversed(earlier):
+        # Stored step by step, the roots have a known size, and are broadcast while they are few.
+        later = roots
+        joined = join_skewed(parents, later.toDF("parent", "root"), "parent", ["node"], "left")
+        roots = materialize(joined.selectExpr("node", "coalesce(root, parent) AS parent"))
+        release(later, parents)
+    stats = F.min("node").alias("component"), F.count("*").alias("size")
+    return with_key_stats(roots, "parent", *stats, spread_by=["node"]).drop("parent")
+
+
+def contraction_steps(edges: DataFrame) -> list[DataFrame]:
+    """For each step, a stored table of every remaining ``node`` and the ``parent`` it merges into.
+
+    The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into
+    the first of itself and its neighbours in a random order, until no edge is left. The graph
+    shrinks geometrically, so even a long chain takes a logarithmic number of steps. A star of any
+    size takes at most two.
     """
-    edges = materialize(edges.toDF("a", "b"))
-    merges = []
-    while not merges or not edges.isEmpty():
-        first = F.least(*(_place(end, seed=len(merges)) for end in ("a", "b")))
+    edges, steps = materialize(edges.toDF("a", "b")), []
+    while not steps or not edges.isEmpty():
+        first = F.least(*(_place(end, seed=len(steps) // STEPS_PER_ORDER) for end in ("a", "b")))
         parents = materialize(
             edges.select(first.alias("first"), F.explode(F.array("a", "b")).alias("node"))
             .groupBy("node")
             .agg(F.expr("min(first).node AS parent"))
         )
-        merges.append(parents)
+        steps.append(parents)
         moved = join_skewed(edges, parents.toDF("a", "parent_a"), "a", ["b"])
         contracted = materialize(
             join_skewed(moved, parents.toDF("b", "parent_b"), "b", ["a"], counted=edges)
@@ -34,15 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         release(edges)
         edges = contracted
-
-    roots = merges[-1].toDF("node", "root")
-    for parents in reversed(merges[:-1]):
-        joined = join_skewed(parents, roots.toDF("parent", "root"), "parent", ["node"], "left")
-        roots = joined.selectExpr("node", "coalesce(root, parent) AS root")
-    roots = materialize(roots)
-    release(edges, *merges)
-    stats = F.min("node").alias("component"), F.count("*").alias("size")
-    return with_key_stats(roots, "root", *stats, spread_by=["node"]).drop("root")
+    release(edges)
+    return steps
 
 
 def _place(node: str, seed: int) -> Column:

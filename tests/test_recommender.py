@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starsift.operators import backtest, recommend, similarity, top_items
-from starsift.operators.graph import connected_components
+from starsift.operators.graph import connected_components, contraction_steps
 from starsift.operators.ratings import Rules, UtilityMatrix, rating_core
 from starsift.operators.text_neighbors import text_item_neighbors
 from starsift.plans import inputs, neighbors_sql
@@ -182,6 +182,11 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(components.select("node", "component", "size"), expected)
 
 
+def test_stars_contract_in_two_steps_whatever_their_size(spark):
+    stars = spark.range(20_000).selectExpr("id", "id % 8")
+    assert len(contraction_steps(stars)) == 2
+
+
 def test_text_neighbours_do_not_depend_on_the_tiling(spark, odd_dir):
     reviews, targets = inputs.tokenized_reviews(spark, odd_dir), inputs.targets(spark, odd_dir)
     found = text_item_neighbors(reviews, targets, tile_cells=3000)
