@@ -82,9 +82,9 @@ def build_profiles(
 def store_profiles(
     matrix: UtilityMatrix, axis: Axis, output: str, page_ratings: int = PAGE_RATINGS
 ) -> DataFrame:
-    """Write one side's pages in order, so that a lookup skips all files but its own."""
-    pages = profile_pages(matrix.ratings, axis, page_ratings)
-    return write_results(pages, output, PROFILES[axis], sort_by=[axis.key, "page"])
+    """Write one side's pages as sorted ranges, so that a lookup skips the files of other ranges."""
+    pages = profile_pages(matrix.ratings, axis, page_ratings, clustered=True)
+    return write_results(pages, output, PROFILES[axis])
 
 
 def upsert_latest_ratings(

@@ -32,12 +32,17 @@ BY_ITEM = Axis("asin", "reviewer_id")
 BY_REVIEWER = Axis("reviewer_id", "asin")
 
 
-def profile_pages(ratings: DataFrame, axis: Axis, page_ratings: int = PAGE_RATINGS) -> DataFrame:
+def profile_pages(
+    ratings: DataFrame, axis: Axis, page_ratings: int = PAGE_RATINGS, clustered: bool = False
+) -> DataFrame:
     """Each key's ratings in pages of ``page_ratings``; only the last may be shorter.
 
     ``page`` counts from 0 to ``n_pages - 1``. ``n`` and ``mean`` describe the whole profile, so any
     one page answers for it. ``ratings`` ascend from the member ``first_id`` to ``last_id``, and the
     pages in order make up the whole list. ``ratings`` is read repeatedly, so it should be stored.
+
+    If ``clustered``, the shuffle that gathers the pages also deals them out in sorted ranges, ready
+    to be written. Hot profiles have ranges of their own.
     """
     if not 1 <= page_ratings <= MAX_PAGE_RATINGS:
         raise ValueError(f"a page holds 1 to {MAX_PAGE_RATINGS} ratings, not {page_ratings}")
@@ -45,14 +50,16 @@ def profile_pages(ratings: DataFrame, axis: Axis, page_ratings: int = PAGE_RATIN
     hot_keys = materialize(ratings.groupBy(axis.key).count().where(F.col("count") > most))
     if hot_keys.isEmpty():
         release(hot_keys)
-        pages = _cut_from_lists(ratings, axis, page_ratings)
+        pages = _cut_from_lists(ratings, axis, page_ratings, clustered)
     else:
         hot, others = (
             join_skewed(ratings, hot_keys, axis.key, [axis.member], how)
             for how in ("left_semi", "left_anti")
         )
-        pages = _cut_from_lists(others, axis, page_ratings)
-        pages = pages.unionByName(_numbered_in_ranges(hot, axis, page_ratings))
+        pages = _cut_from_lists(others, axis, page_ratings, clustered)
+        pages = pages.unionByName(_numbered_in_ranges(hot, axis, page_ratings, clustered))
+    if clustered:
+        pages = pages.sortWithinPartitions(axis.key, "page")
     return pages.selectExpr(
         axis.key,
         "bigint(page) AS page",
@@ -97,21 +104,23 @@ def profile_slice(
     return pages.select(axis.key, F.inline("ratings")).where(within)
 
 
-def _cut_from_lists(ratings: DataFrame, axis: Axis, size: int) -> DataFrame:
+def _cut_from_lists(ratings: DataFrame, axis: Axis, size: int, clustered: bool) -> DataFrame:
     """The pages of profiles that fit in a task, with each profile's ``n`` and ``total``."""
     figures = F.count("*").alias("n"), F.sum("rating").alias("total")
     starts = F.sequence(F.lit(1), F.size("ratings"), F.lit(size))
     pages = F.posexplode(F.transform(starts, lambda start: F.slice("ratings", start, size)))
-    lists = ratings.groupBy(axis.key).agg(*figures, _listed(axis))
+    dealt = ratings.repartitionByRange(axis.key) if clustered else ratings
+    lists = dealt.groupBy(axis.key).agg(*figures, _listed(axis))
     return lists.select(axis.key, "n", "total", pages.alias("page", "ratings"))
 
 
-def _numbered_in_ranges(ratings: DataFrame, axis: Axis, size: int) -> DataFrame:
+def _numbered_in_ranges(ratings: DataFrame, axis: Axis, size: int, clustered: bool) -> DataFrame:
     """The same for profiles of any length. No list longer than a page is gathered."""
     figures = {"n": group_sum(F.lit(1)), "total": group_sum("rating")}
     placed = scan_groups(ratings, [axis.key], [axis.member], place=sum_before(F.lit(1)), **figures)
-    by_page = placed.groupBy(axis.key, F.expr(f"place DIV {size:d} AS page"), "n")
-    return by_page.agg(F.max("total").alias("total"), _listed(axis))
+    paged = placed.withColumn("page", F.expr(f"place DIV {size:d}")).drop("place")
+    dealt = paged.repartitionByRange(axis.key, "page") if clustered else paged
+    return dealt.groupBy(axis.key, "page", "n").agg(F.max("total").alias("total"), _listed(axis))
 
 
 def _listed(axis: Axis) -> Column:
