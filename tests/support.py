@@ -2,6 +2,8 @@
 
 import math
 import threading
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -94,6 +96,24 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_costs(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the ``rows`` and ``bytes`` that its jobs shuffled and wrote."""
+    context, tag, costs = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield costs
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, jobs = context.statusTracker(), context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in status.getJobInfo(job).stageIds}:
+        if status.getStageInfo(stage):
+            done = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            costs["rows"] += done.shuffleWriteRecords() + done.outputRecords()
+            costs["bytes"] += done.shuffleWriteBytes() + done.outputBytes()
+
+
 @contextmanager
 def losing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Inside the block, Spark loses all shuffle output once per job, as when an executor dies.
