@@ -1,6 +1,6 @@
 """What reviews talk about, and how each topic goes with the rating.
 
-Topics are learned by Spark's online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010).
+Topics are learned by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010).
 Only a matrix of topics by vocabulary words, both bounded, passes through the driver.
 """
 
@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numeric import is_finite
 from starsift.functions.text import tokenize
+from starsift.operators.lda import fit_in_batches, topic_mixture
 from starsift.operators.regression import bonferroni, grouped_ols, slope_t_test
 from starsift.operators.text import token_counts
 from starsift.operators.vocabulary import top_vocabulary
@@ -79,7 +79,7 @@ class TopicModel:
             learningOffset=1.0,
             seed=settings.seed,
         )
-        topics = trainer.fit(bags)
+        topics = fit_in_batches(trainer, bags)
         release(bags)
         return cls(PipelineModel([counter, topics]))
 
@@ -113,8 +113,9 @@ class TopicModel:
 
         The shares are null if the review has no word of the vocabulary.
         """
-        mixed = self.pipeline.transform(_with_tokens(reviews, "review_id", "overall"))
-        listed = mixed.withColumn("shares", vector_to_array("mixture"))
+        counter, topics = self.pipeline.stages
+        bags = counter.transform(_with_tokens(reviews, "review_id", "overall"))
+        listed = bags.withColumn("shares", topic_mixture(reviews.sparkSession, topics))
         known = F.when(F.array_max("shares") > 0, F.col("shares")).alias("shares")
         return listed.select("review_id", "overall", known)
 
