@@ -1,5 +1,6 @@
 """A latent-factor model: rating ≈ item mean + reviewer bias + reviewer factors · item factors."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import with_scalars
-from starsift.functions.hashing import DEFAULT_SEED
+from starsift.functions.hashing import DEFAULT_SEED, hash_slot
 from starsift.operators.arrays import to_matrix, to_matrix_rows
 from starsift.operators.baselines import SHRINKAGE
 from starsift.operators.nearest import CELL_ITEMS, nearest_items
-from starsift.operators.skew import KeySplit, join_skewed
+from starsift.operators.skew import SLICE, KeySplit, join_skewed
 from starsift.sources.scratch import materialize, release
 from starsift.sources.sinks import read_results, write_results
 
 RANK = 8
 ITERATIONS = 6
 REGULARIZATION = 0.15
+# About the most ratings in a block. An item's factors and sums travel once for each of its blocks.
+BLOCK_RATINGS = 2_500_000
 
 NEIGHBORS = 10
 
@@ -74,6 +77,8 @@ def fit_factor_model(
     The method is alternating least squares with a penalty in proportion to an id's ratings (Zhou
     et al., 2008). An id's normal equations are sums over all its ratings, which tasks add up in
     part. No task gathers a hot item or reviewer, and how they are sliced does not affect the model.
+
+    The ratings are dealt into blocks of reviewers once, and stay there. Only factors and sums move.
     """
     if min(rank, iterations) < 1 or regularization <= 0:
         raise ValueError("rank, iterations and regularization must be positive")
@@ -82,18 +87,22 @@ def fit_factor_model(
     ).toArrow()
     centred = F.col("rating") - scale["mean"][0].as_py()
     rest = ratings.select("reviewer_id", "asin", centred.alias("rest"))
-    item_biases, by_item, rest = _take_out_bias(rest, "asin", spread_by="reviewer_id")
+    item_biases, _, rest = _take_out_bias(rest, "asin", spread_by="reviewer_id")
     reviewer_biases, by_reviewer, rest = _take_out_bias(rest, "reviewer_id", spread_by="asin")
     rest = materialize(rest)
+    blocks = _Blocks(rest, by_reviewer)
 
     draws = ", ".join(f"xxhash64(asin, {seed:d}, {i}) / {2**64}D" for i in range(rank))
     traits = taste = item_biases.selectExpr("asin", f"array({draws}) AS factors")
-    for _ in range(iterations):
-        superseded = taste, traits
-        taste = _solve(by_item.join(rest, traits), "reviewer_id", rank, regularization)
-        traits = _solve(by_reviewer.join(rest, taste), "asin", rank, regularization)
-        release(*superseded)
-    release(rest)
+    try:
+        for _ in range(iterations):
+            superseded = taste, traits
+            taste = _solve(blocks.reviewer_sums(traits, rank), rank, regularization)
+            traits = _solve(blocks.item_sums(taste, rank), rank, regularization)
+            release(*superseded)
+    finally:
+        blocks.ratings.unpersist()
+    release(rest, blocks.routes)
     return FactorModel(
         reviewer_biases.join(taste, "reviewer_id"),
         item_biases.join(traits, "asin"),
@@ -119,11 +128,56 @@ def _take_out_bias(
     return biases, split, left_over.drop("bias")
 
 
-def _solve(rated: DataFrame, key: str, rank: int, regularization: float) -> DataFrame:
-    """Store each key's best ``factors``, given its ratings with the other side's factors."""
+class _Blocks:
+    """Cached ``ratings`` in blocks of reviewers, and ``routes``: the blocks that rate each item."""
+
+    def __init__(self, rest: DataFrame, by_reviewer: KeySplit) -> None:
+        cores = rest.sparkSession.sparkContext.defaultParallelism
+        self._n_blocks = cores * max(math.ceil(rest.count() / (cores * BLOCK_RATINGS)), 1)
+        self._by_reviewer = by_reviewer
+        self.ratings = self._dealt(self._with_block(by_reviewer.salt(rest))).persist()
+        blocks = F.collect_set("block").alias("blocks")
+        rated = self.ratings.select("asin", "block").distinct()
+        self.routes = materialize(rated.groupBy("asin").agg(blocks))
+
+    def reviewer_sums(self, traits: DataFrame, rank: int) -> DataFrame:
+        """Each reviewer's normal equations, given the items' factors."""
+        routed = self.routes.join(traits, "asin")
+        sent = routed.select("asin", "factors", F.explode("blocks").alias("block"))
+        sums = _normal_sums(self._join(sent, "asin"), ["block", "reviewer_id"], rank).drop("block")
+        if self._by_reviewer.hot is None:
+            return sums
+        # A hot reviewer's slices lie in several blocks.
+        return sums.groupBy("reviewer_id").sum(*sums.columns[1:])
+
+    def item_sums(self, taste: DataFrame, rank: int) -> DataFrame:
+        """Each item's normal equations, given the reviewers' factors."""
+        sent = self._with_block(self._by_reviewer.replicate(taste))
+        return _normal_sums(self._join(sent, "reviewer_id", SLICE), ["asin"], rank)
+
+    def _with_block(self, sliced: DataFrame) -> DataFrame:
+        return sliced.withColumn("block", hash_slot(self._n_blocks, "reviewer_id", SLICE))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
+
+    def _join(self, sent: DataFrame, *on: str) -> DataFrame:
+        return self.ratings.join(self._dealt(sent).hint("shuffle_hash"), ["block", *on])
+
+
+def _normal_sums(rated: DataFrame, by: list[str], rank: int) -> DataFrame:
+    """Per group of ratings with the other side's factors: their count, moments and Gram matrix."""
+    moments = (f"sum(factors[{i}] * rest) AS b{i}" for i in range(rank))
+    upper = zip(*np.triu_indices(rank))
+    gram = (f"sum(factors[{i}] * factors[{j}]) AS a{i}_{j}" for i, j in upper)
+    return rated.groupBy(*by).agg(*map(F.expr, ["count(*) AS n", *moments, *gram]))
+
+
+def _solve(sums: DataFrame, rank: int, regularization: float) -> DataFrame:
+    """Store each key's best ``factors``, given its ``_normal_sums``."""
     upper = np.triu_indices(rank)
-    gram = ", ".join(f"sum(factors[{i}] * factors[{j}])" for i, j in zip(*upper))
-    moments = ", ".join(f"sum(factors[{i}] * rest)" for i in range(rank))
+    key, n, *terms = (f"`{name}`" for name in sums.columns)
+    moments, gram = (F.expr(f"array({', '.join(part)})") for part in (terms[:rank], terms[rank:]))
 
     @F.arrow_udf("array<double>")
     def solution(counts: pa.Array, grams: pa.Array, targets: pa.Array) -> pa.Array:
@@ -133,7 +187,4 @@ def _solve(rated: DataFrame, key: str, rank: int, regularization: float) -> Data
         factors = np.linalg.solve(normal, to_matrix(targets)[:, :, None])[:, :, 0]
         return to_matrix_rows(factors)["cells"]
 
-    sums = rated.groupBy(key).agg(
-        F.expr("count(*) AS n"), F.expr(f"array({gram}) AS a"), F.expr(f"array({moments}) AS b")
-    )
-    return materialize(sums.select(key, solution("n", "a", "b").alias("factors")))
+    return materialize(sums.select(key, solution(n, gram, moments).alias("factors")))

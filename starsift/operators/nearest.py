@@ -51,11 +51,13 @@ def nearest_items(items: DataFrame, k: int, cell_items: int = CELL_ITEMS) -> Dat
     radii = np.full(n_cells, -np.inf)
     for cell, radius in placed.groupBy("cell").agg(F.max("angle")).collect():
         radii[cell] = radius
-    probes = materialize(
+    reaching = materialize(
         members.join(near.where(F.col("rank") == k), "asin", "left")
-        .withColumn("reach", F.acos(F.coalesce("sim", F.lit(0.0))))
-        .select("asin", "vector", F.explode(_cells_in_reach(centres, radii)).alias("cell"))
+        .withColumn("bar", F.coalesce("sim", F.lit(0.0)))
+        .withColumn("reach", F.acos("bar"))
+        .select("asin", "vector", "bar", _cells_in_reach(centres, radii).alias("cells"))
     )
+    probes = reaching.select("asin", "vector", "bar", F.explode("cells").alias("cell"))
     release(items)
     return rank_matches(near.drop("rank").unionByName(search_cells(probes, members, k)), k)
 

@@ -32,7 +32,8 @@ def best_in_tiles(
 
     Both sides have ``asin``, the ``tile`` columns and whatever ``vectors_of`` needs to make a
     matrix of their rows. The caller sizes the tiles. A tile's cosines stay inside its task, and
-    only ``asin, neighbor_asin, sim`` of the best come out.
+    only ``asin, neighbor_asin, sim`` of the best come out. If queries have a ``bar``, matches that
+    rank below that cosine are left out.
     """
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -48,6 +49,9 @@ def best_in_tiles(
         columns = np.argpartition(merit, -kept, axis=1)[:, -kept:].ravel()
         rows = np.repeat(np.arange(left.num_rows), kept)
         positive = merit[rows, columns] > 0
+        if "bar" in left.column_names:
+            bars = np.rint(left["bar"].to_numpy() * 1e9)
+            positive &= np.rint(cosines[rows, columns] * 1e9) >= bars[rows]
         rows, columns = rows[positive], columns[positive]
         matches = [left["asin"].take(rows), right["asin"].take(columns), cosines[rows, columns]]
         return pa.table(matches, schema=_MATCHES)
