@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import with_scalars
@@ -20,7 +20,7 @@ from starsift.sources.sinks import read_results, write_results
 RANK = 8
 ITERATIONS = 6
 REGULARIZATION = 0.15
-# About the most ratings in a block. An item's factors and sums travel once for each of its blocks.
+# About the most ratings in a block. An item's factors travel once for each of its blocks.
 BLOCK_RATINGS = 2_500_000
 
 NEIGHBORS = 10
@@ -78,7 +78,9 @@ def fit_factor_model(
     et al., 2008). An id's normal equations are sums over all its ratings, which tasks add up in
     part. No task gathers a hot item or reviewer, and how they are sliced does not affect the model.
 
-    The ratings are dealt into blocks of reviewers once, and stay there. Only factors and sums move.
+    The ratings are dealt into blocks of reviewers once, and biases and factors are sent to them.
+    An item with too few ratings to be worth a sum per block gathers its reviewers' factors instead.
+    So a step moves about two vectors per rating at most, however many blocks there are.
     """
     if min(rank, iterations) < 1 or regularization <= 0:
         raise ValueError("rank, iterations and regularization must be positive")
@@ -87,14 +89,11 @@ def fit_factor_model(
     ).toArrow()
     centred = F.col("rating") - scale["mean"][0].as_py()
     rest = ratings.select("reviewer_id", "asin", centred.alias("rest"))
-    item_biases, _, rest = _take_out_bias(rest, "asin", spread_by="reviewer_id")
-    reviewer_biases, by_reviewer, rest = _take_out_bias(rest, "reviewer_id", spread_by="asin")
-    rest = materialize(rest)
-    blocks = _Blocks(rest, by_reviewer)
-
-    draws = ", ".join(f"xxhash64(asin, {seed:d}, {i}) / {2**64}D" for i in range(rank))
-    traits = taste = item_biases.selectExpr("asin", f"array({draws}) AS factors")
+    blocks = _Blocks(rest)
     try:
+        item_biases, reviewer_biases = blocks.take_out_biases()
+        draws = ", ".join(f"xxhash64(asin, {seed:d}, {i}) / {2**64}D" for i in range(rank))
+        traits = taste = item_biases.selectExpr("asin", f"array({draws}) AS factors")
         for _ in range(iterations):
             superseded = taste, traits
             taste = _solve(blocks.reviewer_sums(traits, rank), rank, regularization)
@@ -102,7 +101,6 @@ def fit_factor_model(
             release(*superseded)
     finally:
         blocks.ratings.unpersist()
-    release(rest, blocks.routes)
     return FactorModel(
         reviewer_biases.join(taste, "reviewer_id"),
         item_biases.join(traits, "asin"),
@@ -117,43 +115,66 @@ def factor_item_neighbors(
     return nearest_items(item_factors.selectExpr("asin", "factors AS vector"), k, cell_items)
 
 
-def _take_out_bias(
-    rest: DataFrame, key: str, spread_by: str
-) -> tuple[DataFrame, KeySplit, DataFrame]:
-    """One side's ids with their ``bias``, how to join on them, and the ratings left over."""
-    bias = (F.sum("rest") / (F.count("*") + SHRINKAGE)).alias("bias")
-    stats = materialize(rest.groupBy(key).agg(F.count("*").alias("n"), bias))
-    biases, split = stats.drop("n"), KeySplit.measure(stats, key, [spread_by])
-    left_over = split.join(rest, biases).withColumn("rest", F.expr("rest - bias"))
-    return biases, split, left_over.drop("bias")
-
-
 class _Blocks:
-    """Cached ``ratings`` in blocks of reviewers, and ``routes``: the blocks that rate each item."""
+    """Cached ``ratings`` in blocks of reviewers, with the means to send them what they need."""
 
-    def __init__(self, rest: DataFrame, by_reviewer: KeySplit) -> None:
+    def __init__(self, rest: DataFrame) -> None:
         cores = rest.sparkSession.sparkContext.defaultParallelism
         self._n_blocks = cores * max(math.ceil(rest.count() / (cores * BLOCK_RATINGS)), 1)
-        self._by_reviewer = by_reviewer
-        self.ratings = self._dealt(self._with_block(by_reviewer.salt(rest))).persist()
-        blocks = F.collect_set("block").alias("blocks")
-        rated = self.ratings.select("asin", "block").distinct()
-        self.routes = materialize(rated.groupBy("asin").agg(blocks))
+        sizes = materialize(rest.groupBy("reviewer_id").count())
+        self._by_reviewer = KeySplit.measure(sizes, "reviewer_id", ["asin"], "count")
+        placed = self._with_block(self._by_reviewer.salt(rest))
+        stats = "sum(n) AS n", "sum(total) AS total", "collect_list(block) AS blocks"
+        items = _totals(placed, "asin").groupBy("asin").agg(*map(F.expr, stats))
+        self._items = materialize(items.select("asin", "blocks", "n", _bias()))
+        self.ratings = self._dealt(placed).persist()
+
+    def take_out_biases(self) -> tuple[DataFrame, DataFrame]:
+        """Subtract the items' biases from the ratings, then the reviewers', and return both."""
+        dealt, left_over = self.ratings, F.expr("rest - bias")
+        # The planner sees how a cached table is partitioned only once that is filled.
+        dealt.count()
+        rated = self._join_items(dealt, self._items.withColumnRenamed("n", "n_of_item"))
+        rated = rated.withColumn("rest", left_over).drop("bias")
+        totals = self._whole_reviewers(_totals(rated, "reviewer_id"))
+        reviewer_biases = materialize(totals.select("reviewer_id", _bias()))
+        rated = self._join_reviewers(rated, reviewer_biases)
+        self.ratings = rated.withColumn("rest", left_over).drop("bias").persist()
+        try:
+            self.ratings.count()
+        finally:
+            dealt.unpersist()
+        return self._items.select("asin", "bias"), reviewer_biases
 
     def reviewer_sums(self, traits: DataFrame, rank: int) -> DataFrame:
         """Each reviewer's normal equations, given the items' factors."""
-        routed = self.routes.join(traits, "asin")
-        sent = routed.select("asin", "factors", F.explode("blocks").alias("block"))
-        sums = _normal_sums(self._join(sent, "asin"), ["block", "reviewer_id"], rank).drop("block")
+        routed = self._items.select("asin", "blocks").join(traits, "asin")
+        rated = self._join_items(self.ratings, routed)
+        return self._whole_reviewers(_normal_sums(rated, ["block", "reviewer_id"], rank))
+
+    def item_sums(self, taste: DataFrame, rank: int) -> DataFrame:
+        """Each item's normal equations, given the reviewers' factors."""
+        rated = self._join_reviewers(self.ratings, taste)
+        # One block's sums have as many numbers as rank / 2 + 1 ratings with their factors.
+        sparse = F.col("n_of_item") < self._n_blocks * (rank / 2 + 1)
+        gathered = rated.where(sparse).select("asin", "rest", "factors").repartition("asin")
+        summed = _normal_sums(rated.where(~sparse), ["asin"], rank)
+        return summed.union(_normal_sums(gathered, ["asin"], rank))
+
+    def _whole_reviewers(self, sums: DataFrame) -> DataFrame:
+        sums = sums.drop("block")
         if self._by_reviewer.hot is None:
             return sums
         # A hot reviewer's slices lie in several blocks.
-        return sums.groupBy("reviewer_id").sum(*sums.columns[1:])
+        return sums.groupBy("reviewer_id").sum(*sums.columns[1:]).toDF(*sums.columns)
 
-    def item_sums(self, taste: DataFrame, rank: int) -> DataFrame:
-        """Each item's normal equations, given the reviewers' factors."""
-        sent = self._with_block(self._by_reviewer.replicate(taste))
-        return _normal_sums(self._join(sent, "reviewer_id", SLICE), ["asin"], rank)
+    def _join_items(self, ratings: DataFrame, routed: DataFrame) -> DataFrame:
+        sent = routed.withColumn("block", F.explode("blocks")).drop("blocks")
+        return self._join(ratings, sent, "asin")
+
+    def _join_reviewers(self, ratings: DataFrame, reviewers: DataFrame) -> DataFrame:
+        sent = self._with_block(self._by_reviewer.replicate(reviewers))
+        return self._join(ratings, sent, "reviewer_id", SLICE)
 
     def _with_block(self, sliced: DataFrame) -> DataFrame:
         return sliced.withColumn("block", hash_slot(self._n_blocks, "reviewer_id", SLICE))
@@ -161,8 +182,17 @@ class _Blocks:
     def _dealt(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block")
 
-    def _join(self, sent: DataFrame, *on: str) -> DataFrame:
-        return self.ratings.join(self._dealt(sent).hint("shuffle_hash"), ["block", *on])
+    def _join(self, ratings: DataFrame, sent: DataFrame, *on: str) -> DataFrame:
+        return ratings.join(self._dealt(sent).hint("shuffle_hash"), ["block", *on])
+
+
+def _totals(rated: DataFrame, key: str) -> DataFrame:
+    """The number ``n`` and the ``total`` of each key's ratings in each block."""
+    return rated.groupBy("block", key).agg(F.count("*").alias("n"), F.sum("rest").alias("total"))
+
+
+def _bias() -> Column:
+    return (F.col("total") / (F.col("n") + SHRINKAGE)).alias("bias")
 
 
 def _normal_sums(rated: DataFrame, by: list[str], rank: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """What learning and searching factors move between tasks, which no result would reveal."""
 
+from starsift.operators import factors
 from starsift.operators.factors import fit_factor_model
 from starsift.session import configured
-from tests.support import UNCOALESCED, recorded_costs
+from tests.support import UNCOALESCED, assert_same_rows, recorded_costs
 
 
 def test_an_iteration_moves_factors_but_no_ratings(spark):
@@ -16,3 +17,33 @@ def test_an_iteration_moves_factors_but_no_ratings(spark):
                 fit_factor_model(ratings, iterations=iterations)
             moved.append(costs["rows"])
     assert 0 < moved[1] - moved[0] < 30_000 / 10
+
+
+def test_the_ratings_are_moved_once_for_both_biases_and_the_factors(spark):
+    ratings = spark.range(30_000).selectExpr(
+        "string(id DIV 100) AS reviewer_id", "string(id % 100) AS asin", "1D + id % 7 AS rating"
+    )
+    with configured(spark, {**UNCOALESCED, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with recorded_costs(spark) as costs:
+            fit_factor_model(ratings, iterations=1)
+    assert 30_000 <= costs["rows"] < 1.5 * 30_000
+
+
+def test_many_blocks_do_not_cost_a_gram_matrix_for_each_rating(spark, monkeypatch):
+    """Each of 2,000 items has about 10 ratings, which 30 blocks tear apart."""
+    ratings = spark.range(20_000).selectExpr(
+        "string(id DIV 40) AS reviewer_id",
+        "string(id % 40 * 50 + pmod(hash(id), 50)) AS asin",
+        "1D + pmod(xxhash64(id), 5) AS rating",
+    )
+    scored, moved = [], []
+    with configured(spark, {**UNCOALESCED, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        for block_ratings in (7000, 700):
+            monkeypatch.setattr(factors, "BLOCK_RATINGS", block_ratings)
+            with recorded_costs(spark) as costs:
+                model = fit_factor_model(ratings, iterations=1)
+            scored.append(model.score(ratings))
+            moved.append(costs["bytes"])
+    assert_same_rows(*scored)
+    gram_bytes = 8 * factors.RANK * (factors.RANK + 1) // 2
+    assert max(moved) < 20_000 * gram_bytes
