stream_item_means: size the state by lines, not by bytes

Symptom: Most of the stream's CPU went to Python, though it only compares and sums ratings.
Evidence: State was laid out for one pair per byte of the first backlog, so each call into Python handled about 16 lines; that stage took 85 of 104 task seconds on 520,000 lines.
Fix: Count the backlog's lines at the first start and leave room for four times as many pairs. Existing outputs keep their layout; a stream that will grow much further should pass expected_pairs.
Effect: at 1 GB of input CPU 1504 -> 909 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7524 -> 2247 s, shuffle 1.44 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 1 GB of input CPU 1486 -> 759 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,6 +28,7 @@ from starsift.operators.vocabulary import VOCABULARY_SIZE, usable_reviews, vocab
 from starsift.operators.word_summary import WordSummary
 from starsift.session import configured
 from starsift.sources import files
+from starsift.sources.lines import read_lines
 from starsift.sources.reviews import parse_ratings, parse_texts
 from starsift.sources.scratch import materialize, release, with_known_size
 from starsift.sources.settings import pin_settings
@@ -45,8 +46,9 @@ PREDICTIONS = Table(
     "predictions", "asin string, reviewer_id string, prediction double", ("asin", "reviewer_id")
 )
 ARCHIVE_RATINGS = "archive_ratings"
-# Without a figure from the caller, state is sized for one pair per byte of the first backlog, which
-# leaves room for some fifty times as much, and for at least this many pairs.
+# Without a figure from the caller, state is sized for this many pairs per line of the first
+# backlog. More room would mean emptier buckets, and each bucket touched costs a call into Python.
+ROOM_TO_GROW = 4
 MIN_EXPECTED_PAIRS = 1_000_000
 
 
@@ -74,12 +76,12 @@ def stream_item_means(
 
     A new rating is added to its item's sums, and the one it replaces is taken out. Both ratings and
     sums are keyed state, so a batch reads no stored table. ``expected_pairs`` is how many pairs of
-    reviewer and item the state is laid out for at the first start; 0 goes by the files then there.
+    reviewer and item the state is laid out for at the first start; 0 goes by the lines then there.
     """
     pin_settings(spark, output, {"min_item_reviewers": rules.min_item_reviewers})
     store, layout = Store(spark, output), files.child(output, "_state_layout.json")
     if not files.exists(spark, layout):
-        n_pairs = expected_pairs or max(files.size_in_bytes(spark, path), MIN_EXPECTED_PAIRS)
+        n_pairs = expected_pairs or _pairs_to_expect(spark, path)
         files.create_json(spark, layout, {"expected_pairs": n_pairs})
 
     def means(reviews: DataFrame) -> DataFrame:
@@ -167,6 +169,12 @@ def stream_predictions(
     )
 
 
+def _pairs_to_expect(spark: SparkSession, path: str) -> int:
+    """How many pairs to lay state out for. Lines are counted, as their size varies too widely."""
+    n_lines = read_lines(spark, path).count() if files.size_in_bytes(spark, path) else 0
+    return max(ROOM_TO_GROW * n_lines, MIN_EXPECTED_PAIRS)
+
+
 def _edges(neighbors: DataFrame) -> DataFrame:
     """Each ``asin`` with every ``target`` it bears on: as a neighbour, or as itself at rank 0."""
     others = neighbors.selectExpr("neighbor_asin AS asin", "asin AS target", "rank", "sim")

@@ -183,6 +183,25 @@ def test_quick_batches_count_a_pair_once_whatever_size_is_asked_for_later(spark,
     assert_rows(means, [("A", 7, 20 / 7, False)])
 
 
+def test_state_is_laid_out_by_lines_however_long_they_are(spark, inbox, tmp_path, monkeypatch):
+    """The lines are made up: some repeated, some without a key or a time, and all padded."""
+    monkeypatch.setattr(reviews, "MIN_EXPECTED_PAIRS", 1)
+    ratings = [(f"u{n % 600}", "A", 1 + n // 600, n) for n in range(1200)]
+    ratings += [ratings[-1], (None, "A", 5, 1), ("u0", None, 5, 1), ("u0", "", 4, None)]
+    arrive(inbox, "1.json", "\n".join(rating_line(*one) + " " * 500 for one in ratings))
+    means = reviews.stream_item_means(spark, str(inbox), str(tmp_path / "output")).finish()
+    assert_rows(means, [("A", 600, 2.0, True), ("", 1, 4.0, False)])
+    layout = json.loads((tmp_path / "output" / "_state_layout.json").read_text())
+    assert len(ratings) <= layout["expected_pairs"] <= 5 * len(ratings)
+
+
+def test_item_means_can_start_before_the_first_file(spark, inbox, tmp_path):
+    paths = str(inbox), str(tmp_path / "output")
+    assert rows_of(reviews.stream_item_means(spark, *paths).finish()) == []
+    arrive(inbox, "1.json", rating_line("p", "A", 3, 1))
+    assert rows_of(reviews.stream_item_means(spark, *paths).finish()) == [("A", 1, 3.0, False)]
+
+
 def test_a_strict_stream_with_state_stops_and_loses_nothing(spark, inbox, tmp_path):
     arrive(inbox, "1.json", rating_line("p", "A", 3, 1) + "\n[]")
     paths = str(inbox), str(tmp_path / "output")
