@@ -1,5 +1,6 @@
 """Predictions, profiles and history, and stored ratings and neighbours that new files update."""
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,17 +123,19 @@ def refresh_item_neighbors(
     pin_recommender(archive.sparkSession, output, targets, rules)
     store = Store(archive.sparkSession, output)
 
-    def neighbors_after(changes: DataFrame) -> DataFrame:
-        matrix = advance_matrix(store, store.read(RATINGS), changes, targets, rules)
+    def neighbors_after(write: Callable[..., DataFrame], reviews: DataFrame) -> DataFrame:
+        earlier = store.read(RATINGS)
+        changes = write(store, reviews)
+        matrix = advance_matrix(store, earlier, store.read(RATINGS), changes, targets, rules)
         return item_neighbors(matrix, targets)
 
     def apply_reviews(reviews: DataFrame) -> None:
-        current = neighbors_after(merge_ratings(store, reviews))
+        current = neighbors_after(merge_ratings, reviews)
         store.upsert(NEIGHBORS, differences(store.read(NEIGHBORS), current, NEIGHBORS.keys))
 
     if not store.has_table(ARCHIVE_NEIGHBORS):
         with store.commit():
-            store.replace(NEIGHBORS, neighbors_after(seed_ratings(store, archive)))
+            store.replace(NEIGHBORS, neighbors_after(seed_ratings, archive))
             store.keep_copy(NEIGHBORS, ARCHIVE_NEIGHBORS)
     elif not store.has_table(RATING_TALLIES):
         raise ValueError(f"{output} was written without support counts and cannot resume")
@@ -190,5 +193,5 @@ def merge_ratings(store: Store, reviews: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(stored_status != 'inserted', 'updated', 'inserted') AS status")
     )
     store.upsert(RATINGS, newer)
-    replaced = newer.where("stored IS NOT NULL").selectExpr(*RATING_KEYS, "stored.rating", "-1")
-    return newer.selectExpr(*RATING_KEYS, "rating", "1 AS n").union(replaced)
+    new_and_replaced = "stack(2, rating, 1, stored.rating, -1) AS (rating, n)"
+    return newer.selectExpr(*RATING_KEYS, new_and_replaced).where("rating IS NOT NULL")
